@@ -23,12 +23,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code. These two let one compilation serve them all.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# On one machine the session's own JVM runs the tasks, so it is tuned for throughput.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
+        " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. No result depends on these settings, so any other session serves as well."""
-    builder = SparkSession.builder.appName("tillvoice").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    tuning = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tillvoice").config(map={**DEFAULT_SETTINGS, **tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
