@@ -55,7 +55,7 @@ def sender_time(text: Column) -> Column:
 
 def sender_stamp(instant: Column) -> Column:
     """An instant in the form that ``sender_time`` reads."""
-    return F.date_format(_utc_clock(instant), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.translate(_utc_clock(instant).cast("string"), " ", "T")
 
 
 def utc_date(instant: Column) -> Column:

@@ -8,7 +8,7 @@ as text, with a mark in front of the quoted ones that keeps "5" apart from 5.
 The ``parse_*`` functions return such a frame; ``content`` takes the object out of it.
 """
 
-import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from tillvoice.schemas import BOOLEAN, TEXT, schema_of
 
 _QUOTED_MARK = ":"
+# No sender can know this name, so no body can close the frame by itself.
+_CLOSING_KEY = f"end_{secrets.token_hex(8)}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN(?!\s*:)'
 _STRICT = {
@@ -34,28 +36,24 @@ def encode_fields(names: Sequence[str]) -> Column:
 
 def parse_typed(body: Column, schema: T.StructType) -> Column:
     """The quick way for a faultless body. One NaN or value of the wrong kind leaves it without content."""
-    return _parse_framed(body, body.cast(TEXT), schema)
+    return _parse_framed(body, body.cast("string"), schema)
 
 
-def parse_as_texts(body: Column, schema: T.StructType) -> Column:
-    """The text of each declared key, for ``typed_field``. Only a malformed body is without content."""
-    text = body.cast(TEXT)
-    unquoted_keys = "|".join(re.escape(field.name) for field in schema if field.dataType != TEXT)
-    if unquoted_keys:
-        text = F.regexp_replace(text, rf'"(?:{unquoted_keys})"\s*+:\s*+"', f"$0{_QUOTED_MARK}")
-    return _parse_framed(body, _quote_nan(body, text), schema_of(**dict.fromkeys(schema.names, TEXT)))
+def parse_texts(body: Column, keys: Sequence[str]) -> Column:
+    """The values of the keys, each as its text whatever its kind. Only a malformed body is without content."""
+    return _parse_framed(body, _quote_nan(body, body.cast("string")), _all_text(keys))
 
 
-def parse_all_keys(body: Column) -> Column:
-    """Like ``parse_as_texts``, but as a map of all top-level keys, whose values ``value_kind`` can tell."""
+def parse_marked(body: Column, keys: Sequence[str] | None = None) -> Column:
+    """Like ``parse_texts``, but for ``value_kind`` and ``unquoted``. Without ``keys``, a map of all of them."""
     # The colon before a string value is copied into the string, and so becomes its mark.
-    marked = F.regexp_replace(body.cast(TEXT), rf'(:?+)(?:(?<=:)\s++)?+"({_STRING_BODY}"?)', '$1"$1$2')
-    return _parse_framed(body, _quote_nan(body, marked), T.MapType(TEXT, TEXT))
+    marked = F.regexp_replace(body.cast("string"), rf'(:?+)(?:(?<=:)\s++)?+"({_STRING_BODY}"?)', '$1"$1$2')
+    return _parse_framed(body, _quote_nan(body, marked), _all_text(keys) if keys else T.MapType(TEXT, TEXT))
 
 
 def content(frame: Column) -> Column:
     """The parsed object, or null unless the body was exactly one object and parsed without error."""
-    whole = frame["closed"] & frame["error"].isNull() & (F.size(frame["bodies"]) == 1)
+    whole = frame[_CLOSING_KEY] & frame["error"].isNull() & (F.size(frame["bodies"]) == 1)
     return F.when(whole, F.get(frame["bodies"], 0))
 
 
@@ -70,30 +68,32 @@ def last_of_each_key(fields: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == size, fields).otherwise(thinned)
 
 
-def typed_field(text: Column, kind: T.DataType) -> Column:
-    """A field's text as the declared type; null if it was quoted, of another kind or out of range."""
-    if isinstance(kind, T.StructType | T.ArrayType | T.MapType):
-        return F.from_json(text, F.lit(kind.simpleString()))
-    return text if kind == TEXT else text.try_cast(kind)
+def unquoted(marked: Column, kind: T.DataType) -> Column:
+    """A marked value as a number or boolean; null if it was quoted, of another kind or out of range."""
+    return marked.try_cast(kind)
 
 
-def value_kind(text: Column) -> Column:
-    """The JSON kind of a value of ``parse_all_keys``."""
+def value_kind(marked: Column) -> Column:
+    """The JSON kind of a marked value."""
     return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(_QUOTED_MARK), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(_QUOTED_MARK), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
+def _all_text(keys: Sequence[str]) -> T.StructType:
+    return schema_of(**dict.fromkeys(keys, TEXT))
+
+
 def _quote_nan(body: Column, text: Column) -> Column:
-    return F.when(body.cast(TEXT).contains("NaN"), F.regexp_replace(text, _BARE_NAN, '$1"NaN"')).otherwise(text)
+    return F.when(F.contains(body, F.lit(b"NaN")), F.regexp_replace(text, _BARE_NAN, '$1"NaN"')).otherwise(text)
 
 
 def _parse_framed(body: Column, text: Column, shape: T.DataType) -> Column:
-    framed = F.concat(F.lit('{"bodies":['), text, F.lit('],"closed":true}'))
-    frame = schema_of(bodies=T.ArrayType(shape), closed=BOOLEAN, error=TEXT)
-    return F.when(F.is_valid_utf8(body.cast(TEXT)), F.from_json(framed, frame, _STRICT))
+    framed = F.concat(F.lit('{"bodies":['), text, F.lit(f'],"{_CLOSING_KEY}":true}}'))
+    frame = schema_of(bodies=T.ArrayType(shape), error=TEXT, **{_CLOSING_KEY: BOOLEAN})
+    return F.when(F.is_valid_utf8(body.cast("string")), F.from_json(framed, frame, _STRICT))

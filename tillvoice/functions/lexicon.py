@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillvoice.functions.text import set_words_apart
+from tillvoice.functions.text import has_whole_word
 
 UNKNOWN = "Unknown"
 GENERAL_INQUIRY = "General Inquiry"
@@ -75,33 +75,36 @@ class KeywordRules:
     positive_words: tuple[str, ...] = POSITIVE_WORDS
     whole_words: bool = False
 
-    def fold(self, text: Column) -> Column:
-        """The text in the form in which keywords are searched; null becomes empty."""
-        return self._delimit(F.lower(F.coalesce(text, F.lit(""))))
-
-    def needle(self, keyword: str) -> Column:
-        """A keyword in the form in which it appears in folded text."""
-        return self._delimit(F.lit(keyword.lower()))
+    def holds(self, folded: Column, keyword: str) -> Column:
+        """Whether the keyword occurs in the text."""
+        occurs = F.contains(folded, F.lit(keyword.lower().encode()))
+        return occurs & has_whole_word(folded.cast("string"), keyword.lower()) if self.whole_words else occurs
 
     def first_match(self, folded: Column, lexicon: Lexicon) -> Column:
         """The label of the first list with a keyword in the text; 'Unknown' if there is no text."""
-        chosen = F.when(folded == "", UNKNOWN)
+        chosen = F.when(F.length(folded) == 0, UNKNOWN)
         for label, keywords in lexicon.lists:
-            hits = [folded.contains(self.needle(keyword)) for keyword in keywords]
+            hits = [self.holds(folded, keyword) for keyword in keywords]
             chosen = chosen.when(reduce(operator.or_, hits, F.lit(False)), label)
         return chosen.otherwise(lexicon.default)
 
     def words_found(self, folded: Column, words: Sequence[str]) -> Column:
         """How many of the words occur; a word counts once however often it does."""
-        return sum((folded.contains(self.needle(word)).cast("int") for word in words), F.lit(0))
-
-    def _delimit(self, text: Column) -> Column:
-        return set_words_apart(text) if self.whole_words else text
+        return sum((self.holds(folded, word).cast("int") for word in words), F.lit(0))
 
 
 BUILT_IN_RULES = KeywordRules()
 
 
+def fold(text: Column) -> Column:
+    """A text in the form in which keywords are searched: lower-cased, and empty in place of null.
+
+    It is also cast to bytes, which Spark searches twice as fast. The matches are the same, since no UTF-8
+    character starts inside another.
+    """
+    return F.lower(F.coalesce(text, F.lit(""))).cast("binary")
+
+
 def sentiment(negative_words: Column, positive_words: Column) -> Column:
     """The mood with more words, and 'Neutral' on a tie."""
     return (

@@ -1,9 +1,11 @@
 """Words, terms and order citations in free text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[\p{L}\p{Nd}_]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{Nd}_]"
 # A handle is consumed without being captured, so that no part of it becomes a term.
 _HANDLE_OR_TERM = r"@\p{L}++|(\p{L}{3,}+)"
 _CITATION = r"(?<![A-Za-z0-9])[A-Za-z]{2}-[0-9]{4}-[0-9]+"
@@ -14,13 +16,9 @@ def word_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
 
 
-def set_words_apart(text: Column) -> Column:
-    """Put a space on both sides of every word.
-
-    Done to a text and a keyword alike, it turns substring search into whole-word search at the price
-    of one pass over the text, however many keywords there are.
-    """
-    return F.regexp_replace(text, _WORD, " $0 ")
+def has_whole_word(text: Column, word: str) -> Column:
+    """Whether the word or phrase occurs with no letter, decimal digit or underscore directly beside it."""
+    return text.rlike(rf"(?:\A|{_BETWEEN_WORDS}){re.escape(word)}(?:\z|{_BETWEEN_WORDS})")
 
 
 def terms(text: Column) -> Column:
@@ -31,4 +29,6 @@ def terms(text: Column) -> Column:
 
 def cited_orders(text: Column) -> Column:
     """The distinct order ids, such as WB-2023-0002927, that a text cites, in upper case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_CITATION), 0), F.upper))
+    # Most texts have no hyphen, which is far quicker to see than that the pattern fits nowhere.
+    searched = F.when(text.contains("-"), text).otherwise("")
+    return F.array_distinct(F.transform(F.regexp_extract_all(searched, F.lit(_CITATION), 0), F.upper))

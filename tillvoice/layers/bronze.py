@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BooleanType, NumericType, StructField
 
-from tillvoice.functions.json_messages import content, parse_as_texts, parse_typed, typed_field
+from tillvoice.functions.json_messages import content, parse_marked, parse_texts, parse_typed, unquoted
 from tillvoice.operators.frames import evaluate_once
 from tillvoice.schemas import Feed
 
@@ -15,20 +16,27 @@ def decode(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
 
     A value of the wrong kind nulls its own column. A body that is not one complete JSON object nulls
     every message field, and the row stays. Undeclared keys are ignored. Only the few messages that
-    fail the typed parse are parsed a second time, field by field.
+    fail the typed parse are parsed again, to be typed field by field.
     """
-    body, schema = F.col("msg_value"), feed.message_schema
-    typed, texts = F.col("_typed"), F.col("_texts")
+    body, schema, typed = F.col("msg_value"), feed.message_schema, F.col("_typed")
     parsed = evaluate_once(messages, "_typed", parse_typed(body, schema)).withColumn("_typed", content(typed))
-    retried = evaluate_once(parsed, "_texts", F.when(typed.isNull(), parse_as_texts(body, schema)))
-    fields = [
-        F.coalesce(typed[field.name], typed_field(texts[field.name], field.dataType)).alias(field.name)
-        for field in schema
-    ]
-    return retried.withColumn("_texts", content(texts)).select(
+
+    frames = F.array(parse_texts(body, schema.names), parse_marked(body, schema.names))
+    retried = evaluate_once(parsed, "_frames", F.when(typed.isNull(), frames)).withColumns(
+        {"_texts": content(F.col("_frames")[0]), "_marked": content(F.col("_frames")[1])}
+    )
+    return retried.select(
         *keep,
-        *fields,
+        *(F.coalesce(typed[field.name], _salvaged(field)).alias(field.name) for field in schema),
         F.col("msg_timestamp").alias("kafka_timestamp"),
         F.current_timestamp().alias("bronze_load_date"),
         F.lit(feed.data_source).alias("data_source"),
     )
+
+
+def _salvaged(field: StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, NumericType | BooleanType):
+        return unquoted(F.col(f"_marked.`{field.name}`"), kind)
+    text = F.col(f"_texts.`{field.name}`")
+    return text.try_cast(kind.simpleString()) if isinstance(kind, AtomicType) else F.from_json(text, kind)

@@ -6,12 +6,24 @@ from pyspark.sql import functions as F
 from tillvoice.functions.dates import sender_stamp, slashed_date
 from tillvoice.functions.json_messages import encode_fields
 from tillvoice.functions.numbers import is_missing_amount, parse_number
-from tillvoice.schemas import BYTES, DOUBLE, ORDER_FIELDS, TEXT, TWEET_FIELDS, Feed
+from tillvoice.schemas import DOUBLE, ORDER_FIELDS, TEXT, TWEET_FIELDS, Feed
 from tillvoice.sources.topics import HEADERS
 
 NUMBER_FIELDS = {name: kind for name, kind in ORDER_FIELDS.items() if kind != TEXT}
 DATE_FIELDS = ("order_date", "ship_date")
 
+# Spreadsheet spellings of a number that can be read in only one way, each with its plain form.
+_PLAIN = r"([0-9]+(?:\.[0-9]+)?)"
+_DECIMAL_COMMA = {r"(-?[0-9]+),([0-9][0-9]?)": "$1.$2"}
+_MONEY = {rf"(-?)\${_PLAIN}": "$1$2", rf"\(\$?{_PLAIN}\)": "-$1", **_DECIMAL_COMMA}
+_RESPELLINGS = {
+    "sales": _MONEY,
+    "quantity": {r"([0-9]+)(?:\.0+| pcs)": "$1"},
+    "discount": {f"{_PLAIN}%": "$1e-2", **_DECIMAL_COMMA},
+    "profit": _MONEY,
+}
+_GROUPED_THOUSANDS = r"^[-($]*[0-9]{1,3}(?:,[0-9]{3})++\.[0-9]+\)?\z"
+
 
 def _is_at_fault(name: str) -> Column:
     cell, kind = F.col(name), NUMBER_FIELDS[name]
@@ -34,21 +46,37 @@ def is_accepted() -> Column:
     return F.col("bad_fields") == ""
 
 
+def repair_sales(cells: DataFrame) -> DataFrame:
+    """Respell numbers such as '$1,204.50', '(3.20)', '20%', '0,2' and '3 pcs', so that their rows pass.
+
+    Nothing is guessed: '1,204' could mean two things and 'two' is no number, so both stay at fault.
+    """
+
+    def respelled(name: str) -> Column:
+        cell = F.trim(name)
+        cell = F.when(cell.rlike(_GROUPED_THOUSANDS), F.replace(cell, F.lit(","))).otherwise(cell)
+        for spelling, plain in _RESPELLINGS[name].items():
+            cell = F.regexp_replace(cell, rf"^{spelling}\z", plain)
+        return cell
+
+    return cells.withColumns({name: respelled(name) for name in _RESPELLINGS})
+
+
 def type_sales(cells: DataFrame) -> DataFrame:
     """Numbers as numbers, and day-first dates as ISO midnights; a date that cannot be read becomes null."""
     numbers = {name: parse_number(F.col(name), kind) for name, kind in NUMBER_FIELDS.items()}
-    dates = {name: F.concat(slashed_date(F.col(name)).cast(TEXT), F.lit("T00:00:00")) for name in DATE_FIELDS}
+    dates = {name: F.concat(slashed_date(F.col(name)).cast("string"), F.lit("T00:00:00")) for name in DATE_FIELDS}
     return cells.withColumns(numbers | dates)
 
 
 def is_from_customer() -> Column:
     """Whether ``inbound`` is true, as a boolean or as a CSV cell in any case."""
-    return F.col("inbound").cast(TEXT).rlike(r"^(?i)true\z")
+    return F.col("inbound").cast("string").rlike(r"^(?i)true\z")
 
 
 def type_tweets(tweets: DataFrame) -> DataFrame:
     """Every tweet field as text, ids in plain decimal form, and null in place of an empty value."""
-    return tweets.withColumns({name: F.nullif(F.col(name).cast(TEXT), F.lit("")) for name in TWEET_FIELDS})
+    return tweets.withColumns({name: F.nullif(F.col(name).cast("string"), F.lit("")) for name in TWEET_FIELDS})
 
 
 def to_messages(records: DataFrame, feed: Feed) -> DataFrame:
@@ -57,7 +85,7 @@ def to_messages(records: DataFrame, feed: Feed) -> DataFrame:
     A record from a delivered file takes the file's arrival as its message time, so that the later of
     two files wins in silver in whichever order they are processed, and names its file_id in a header.
     """
-    file_header = F.array(F.struct(F.lit("file_id"), F.col("file_id").cast(TEXT).cast(BYTES))).cast(HEADERS)
+    file_header = F.array(F.struct(F.lit("file_id"), F.col("file_id").cast("string").cast("binary"))).cast(HEADERS)
     return records.withColumn("ingestion_timestamp", sender_stamp(F.current_timestamp())).select(
         F.lit(feed.topic).alias("topic"),
         encode_fields(feed.message_schema.names).alias("msg_value"),

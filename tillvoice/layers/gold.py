@@ -87,14 +87,26 @@ def tweets_detail(tweets: DataFrame) -> DataFrame:
     return tweets.select(*GOLD["tweets_detail"].names)
 
 
-def all_tables(sales: DataFrame, tweets: DataFrame, regions: RegionRule = HOME_REGIONS) -> dict[str, DataFrame]:
-    """The four gold tables by their lake names."""
-    return {
-        "gold.product_complaints": product_complaints(tweets),
-        "gold.regional_analysis": regional_analysis(sales, tweets, regions),
-        "gold.sales_vs_complaints": sales_vs_complaints(sales, tweets),
-        "gold.tweets_detail": tweets_detail(tweets),
-    }
+@dataclass(frozen=True)
+class Tables:
+    """The four gold tables over one state of silver."""
+
+    sales: DataFrame
+    tweets: DataFrame
+    regions: RegionRule = HOME_REGIONS
+
+    def compute(self, name: str) -> DataFrame:
+        """The rows of the table with that lake name."""
+        match name:
+            case "gold.product_complaints":
+                return product_complaints(self.tweets)
+            case "gold.regional_analysis":
+                return regional_analysis(self.sales, self.tweets, self.regions)
+            case "gold.sales_vs_complaints":
+                return sales_vs_complaints(self.sales, self.tweets)
+            case "gold.tweets_detail":
+                return tweets_detail(self.tweets)
+        raise ValueError(f"{name} is not a gold table")
 
 
 def severity_counts() -> list[Column]:

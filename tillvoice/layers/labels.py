@@ -32,7 +32,7 @@ def with_labels(rows: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFr
     Works on batches and streams. Labels that a caller does not select are never computed.
     """
     return (
-        evaluate_once(rows, "_folded", rules.fold(F.col("text")))
+        evaluate_once(rows, "_folded", lexicon.fold(F.col("text")))
         .withColumns(_keyword_columns(rules))
         .withColumn("sentiment", lexicon.sentiment(F.col("negative_words"), F.col("positive_words")))
         .drop("_folded")

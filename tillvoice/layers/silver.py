@@ -84,3 +84,11 @@ def enrich_tweets(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> Da
 def clean_tweets(bronze: DataFrame, rules: KeywordRules = BUILT_IN_RULES, feed: Feed = TWEETS) -> DataFrame:
     """Silver tweets from bronze tweets."""
     return enrich_tweets(surviving_tweets(bronze, feed), rules)
+
+
+def latest_tweets(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The current row of each tweet among two sets of silver tweets.
+
+    Silver keeps a tweet's bronze columns unchanged and in front, so the same row wins as in a rebuild.
+    """
+    return keep_greatest(stored.unionByName(arrivals), TWEET_KEY, first_by=["kafka_timestamp"])

@@ -48,8 +48,8 @@ class TextClassifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` label, and ``chances``, a map from each label to its probability."""
         if not self.labels:
-            nothing = F.lit(None)
-            return rows.withColumns({"predicted": nothing.cast("string"), "chances": nothing.cast("map<string,double>")})
+            unknown = {"predicted": "string", "chances": "map<string,double>"}
+            return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
         chances = F.map_from_arrays(F.lit(self.labels), vector_to_array("probability")).alias("chances")
         return self._stages.transform(rows.fillna({"text": ""})).select(*rows.columns, "predicted", chances)
 

@@ -32,7 +32,8 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     measured = customers.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     points = scaler.fit(measured).transform(measured)
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.02).fit(points)
+    # The block solver fails on a block of customers who all lie exactly at the mean.
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.02, solver="row").fit(points)
 
     spending = [centre[1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)

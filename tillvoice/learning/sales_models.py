@@ -64,6 +64,7 @@ def forecast_category_sales(
     adjusted = F.when(F.col("known"), F.try_divide(sold, "index"))
     trend = F.regr_intercept(adjusted, step).over(category) + F.regr_slope(adjusted, step).over(category) * step
     baseline = F.sum(F.when(step.between(-YEAR, -1), sold)).over(category) / YEAR
+    forecast = F.coalesce(finite_or_null(F.col("trend") * F.col("index")), "baseline_sales")
     return (
         months.join(_seasonal_index(months.where("known")), "season", "left")
         .fillna({"index": 1.0})
@@ -72,9 +73,7 @@ def forecast_category_sales(
         .select(
             "category",
             F.add_months(start, step).alias("month_start"),
-            F.greatest(F.coalesce(finite_or_null(F.col("trend") * F.col("index")), "baseline_sales"), F.lit(0.0)).alias(
-                "forecast_sales"
-            ),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_sales"),
             sold.alias("actual_sales"),
             "baseline_sales",
         )

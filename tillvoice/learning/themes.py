@@ -9,66 +9,80 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
+from tillvoice.functions.lexicon import GENERAL_INQUIRY
 from tillvoice.functions.text import terms
-from tillvoice.operators.frames import local_table
+from tillvoice.operators.frames import local_table, no_rows
 from tillvoice.schemas import INT, LONG, TEXT, schema_of
 from tillvoice.session import materialise
 
+# A term counts if unlabelled tweets use it at least this many times as often as labelled ones do.
+MIN_LIFT = 1.5
+
 _LINK = r"https?://\S+"
 _THEME = schema_of(theme_id=INT, theme_terms=TEXT, theme_tweets=LONG)
 
 
 def discover_themes(
     tweets: DataFrame,
-    themes: int = 30,
+    themes: int = 60,
     typical_terms: int = 5,
     vocabulary_size: int = 5000,
-    rules: KeywordRules = BUILT_IN_RULES,
+    default_label: str = GENERAL_INQUIRY,
     seed: int = 7,
 ) -> DataFrame:
     """One row per tweet with the default complaint label: its theme, the theme's terms and its size.
 
-    Themes are k-means clusters of TF-IDF vectors under cosine distance. A tweet is too short to mix
-    subjects, and on such texts this separates them better than LDA does. A large theme whose terms
-    describe a grievance is a candidate for a new keyword list. A tweet with no term of the vocabulary
-    has a null theme.
+    Themes are k-means clusters of TF-IDF vectors under cosine distance; a tweet is too short to mix
+    subjects. A large theme whose terms describe a grievance is a candidate for a new keyword list. A tweet
+    with no term of the vocabulary has a null theme.
     """
-    documents = materialise(_documents(tweets, rules), "theme-documents")
-    weights = _term_weights(documents, vocabulary_size)
+    worded = tweets.select(
+        "tweet_id",
+        (F.col("complaint_category") == default_label).alias("unlabelled"),
+        terms(F.regexp_replace("text", _LINK, " ")).alias("terms"),
+    )
+    documents = materialise(worded, "theme-documents")
+    unlabelled, weights = documents.where("unlabelled"), _term_weights(documents, vocabulary_size)
     if not weights:
-        return documents.select("tweet_id", *(F.lit(None).cast(f.dataType).alias(f.name) for f in _THEME))
+        return unlabelled.select("tweet_id").unionByName(no_rows(tweets.sparkSession, _THEME), allowMissingColumns=True)
 
-    vocabulary = list(weights)
-    known = StopWordsRemover(inputCol="terms", outputCol="unknown", stopWords=vocabulary, caseSensitive=True)
-    documents = known.transform(documents).withColumn("usable", F.size("unknown") < F.size("terms"))
+    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
+    sieve = StopWordsRemover(inputCol="terms", outputCol="others", stopWords=vocabulary, caseSensitive=True)
+    sifted, has_known_term = sieve.transform(unlabelled), F.size("others") < F.size("terms")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features")
-    points = weigher.transform(counter.transform(documents.where("usable")))
+    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
+    points = weigher.transform(counter.transform(sifted.where(has_known_term)))
     model = KMeans(k=themes, distanceMeasure="cosine", maxIter=12, seed=seed).fit(points)
 
     described = [
-        (theme, ", ".join(vocabulary[i] for i in np.argsort(-centre, kind="stable")[:typical_terms] if centre[i]), size)
+        (theme, _describe(centre, vocabulary, typical_terms), size)
         for theme, (centre, size) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
     ]
     assigned = model.transform(points).select("tweet_id", F.col("prediction").alias("theme_id"))
     themed = assigned.join(local_table(tweets.sparkSession, described, _THEME), "theme_id")
-    return documents.where("NOT usable").select("tweet_id").unionByName(themed, allowMissingColumns=True)
+    return sifted.where(~has_known_term).select("tweet_id").unionByName(themed, allowMissingColumns=True)
 
 
-def _documents(tweets: DataFrame, rules: KeywordRules) -> DataFrame:
-    """Product and mood words go the way of stop words: they have labels already, and would become themes."""
-    product_words = [keyword for _, keywords in rules.products.lists for keyword in keywords]
-    english = StopWordsRemover.loadDefaultStopWords("english")
-    ignored = [*english, *product_words, *rules.negative_words, *rules.positive_words]
-    unlabelled = tweets.where(F.col("complaint_category") == rules.complaints.default)
-    worded = unlabelled.select("tweet_id", terms(F.regexp_replace("text", _LINK, " ")).alias("words"))
-    return StopWordsRemover(inputCol="words", outputCol="terms", stopWords=ignored).transform(worded).drop("words")
+def _term_weights(documents: DataFrame, vocabulary_size: int) -> dict[str, float]:
+    """The commonest terms that set unlabelled tweets apart, each with its inverse document frequency.
 
+    Greetings, product names and mood words are as common in labelled tweets, and so drop out.
+    """
+    counts = [F.count_if("unlabelled").alias("inside"), F.count_if(~F.col("unlabelled")).alias("outside")]
+    unlabelled, labelled = documents.agg(*counts).first()
+    telling = F.col("inside") * float(labelled) >= F.col("outside") * (unlabelled * MIN_LIFT)
+    commonest = (
+        documents.withColumn("term", F.explode("terms"))
+        .groupBy("term")
+        .agg(*counts)
+        .where(telling & (F.col("inside") > 1) & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .orderBy(F.desc("inside"), "term")
+        .take(vocabulary_size)
+    )
+    return {row.term: math.log1p(unlabelled / row.inside) for row in commonest}
 
-def _term_weights(documents: DataFrame, vocabulary_size: int) -> dict[str, float]:
-    """The commonest terms that occur more than once, each with its inverse document frequency."""
-    counted = documents.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
-    total = documents.count()
-    commonest = counted.orderBy(F.desc("count"), "term").take(vocabulary_size)
-    return {term: math.log1p(total / count) for term, count in commonest}
+
+def _describe(centre: np.ndarray, vocabulary: list[str], most: int) -> str:
+    """A theme's heaviest terms, leaving out those that weigh less than a tenth of the first."""
+    heaviest = np.argsort(-centre, kind="stable")[:most]
+    return ", ".join(vocabulary[index] for index in heaviest if centre[index] * 10 >= centre.max())

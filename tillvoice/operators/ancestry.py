@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.session import materialise
 
-SPLICES_PER_PASS = 7
+SPLICES_PER_PASS = 4
 
 
 def trace_roots(nodes: DataFrame, node: str, parent: str, mark: Column | None = None) -> DataFrame:

@@ -29,7 +29,9 @@ def frequent_pairs(lines: DataFrame, basket: str, item: str, min_shared: int) ->
         F.max(F.when(~is_withheld, bulk)).alias("limit"),
         F.array_sort(F.collect_list(F.when(is_withheld, F.col("basket")))).alias("withheld"),
     )
-    # An item in too few baskets has no limit, and so drops out here.
+    # An item in too few baskets has no limit and drops out. The others are stored, since adaptive
+    # execution can split the join on a best seller only if neither side is an aggregate.
+    items = materialise(items.where(F.col("limit").isNotNull()), "items")
     offered = entries.join(items, "item").where(bulk <= F.col("limit"))
     members = offered.select("basket", "item", F.struct("limit", "item", "withheld").alias("member"))
     met = _meetings(materialise(members, "baskets")).groupBy("strict", "other", "withheld").count()

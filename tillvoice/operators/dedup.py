@@ -2,24 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_greatest(
-    rows: DataFrame, keys: Sequence[str], first_by: Sequence[str] = (), **over_copies: Column
-) -> DataFrame:
+def keep_greatest(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str] = ()) -> DataFrame:
     """One row per key, nulls equal: the greatest by ``first_by``, then by all other columns in order.
 
     Null is lowest, NaN highest, and text compares by code point. As an aggregation this is applied
-    before the shuffle too, so a key with very many copies sends one row per input task. Each keyword
-    argument adds a column with an aggregate over all of a key's copies.
+    before the shuffle too, so a key with very many copies sends one row per input task.
     """
     order = [*first_by, *(name for name in rows.columns if name not in (*keys, *first_by))]
+    # Packed ahead of the aggregation, a row passes through the sorts and the shuffle as one block of bytes.
+    packed = rows.selectExpr(*keys, f"struct({', '.join(f'`{name}`' for name in order)}) AS _row")
     # Spark sorts by the first eight bytes of the first key before it looks at whole rows. A hash in front
     # of a composite key makes those bytes decide.
-    spread = [F.xxhash64(*keys).alias("_hash")] if len(keys) > 1 else []
-    grouped = rows.groupBy(*spread, *keys).agg(
-        F.max(F.struct(*order)).alias("_greatest"), *(value.alias(name) for name, value in over_copies.items())
-    )
-    return grouped.select(*(name if name in keys else f"_greatest.`{name}`" for name in rows.columns), *over_copies)
+    spread = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    greatest = packed.groupBy(*spread, *keys).agg(F.max("_row").alias("_row"))
+    return greatest.selectExpr(*(name if name in keys else f"_row.`{name}`" for name in rows.columns))

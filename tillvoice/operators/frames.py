@@ -27,6 +27,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Catalyst knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The result has the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

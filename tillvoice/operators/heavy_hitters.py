@@ -1,7 +1,5 @@
 """The items that occur in a large share of a group's rows, found without counting every rare item."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,31 +8,29 @@ from tillvoice.session import materialise
 
 # A frequent-items sketch with m counters overcounts by at most 3.5 / m of all the items fed to it.
 SKETCH_ERROR = 3.5
-MAX_COUNTERS = 1_000_000
+COUNTERS = 90_000
 
 
-def frequent_items(
-    rows: DataFrame, group: str, items: str, share: float, max_counters: int = MAX_COUNTERS
-) -> DataFrame:
+def frequent_items(rows: DataFrame, group: str, items: str, share: float, counters: int = COUNTERS) -> DataFrame:
     """The group, ``item``, its estimated ``rows`` and the exact ``group_rows``, for each frequent item.
 
     ``items`` is an array without repeats. Every item in at least ``share`` of its group's rows is
-    returned, and an estimate is at most a quarter of that share too high. The sketch is sized from the
-    data to keep this promise; where Spark allows none that large, the items are counted exactly.
+    returned, and an estimate is at most a quarter of that share too high. This takes one pass with a
+    sketch of fixed size. Only if rows prove too wide for it to keep the promise are items counted exactly.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"), F.avg(F.size(items)).alias("width"))
-    sizes = materialise(sizes, "group-sizes")
-    items_per_row = max(sizes.agg(F.max("width")).first()[0] or 0, 1)
-    counters = math.ceil(SKETCH_ERROR * items_per_row / (share / 4))
+    occurrences = rows.select(group, F.posexplode_outer(items).alias("place", "item"))
+    group_rows = F.count_if(F.coalesce("place", F.lit(0)) == 0)
+    tracked = F.call_function("approx_top_k", F.col("item"), F.lit(counters), F.lit(counters))
+    sketched = occurrences.groupBy(group).agg(
+        group_rows.alias("group_rows"),
+        (F.count("item") / group_rows * SKETCH_ERROR / counters).alias("error_share"),
+        tracked.alias("tracked"),
+    )
+    groups = materialise(sketched, "frequent-items")
 
-    occurrences = rows.select(group, F.explode(items).alias("item"))
-    if counters <= max_counters:
-        tracked = F.call_function("approx_top_k", F.col("item"), F.lit(counters), F.lit(counters))
-        counted = occurrences.groupBy(group).agg(tracked.alias("tracked")).select(group, F.inline("tracked"))
+    if groups.where(F.col("error_share") > share / 4).isEmpty():
+        counted = groups.select(group, "group_rows", F.inline("tracked"))
     else:
-        counted = occurrences.groupBy(group, "item").count()
-    return (
-        join_nulls_equal(counted, sizes, [group])
-        .where(F.col("count") / F.col("group_rows") >= share)
-        .select(group, "item", F.col("count").alias("rows"), "group_rows")
-    )
+        counted = join_nulls_equal(occurrences.groupBy(group, "item").count(), groups.drop("tracked"), [group])
+    frequent = counted.where(F.col("item").isNotNull() & (F.col("count") / F.col("group_rows") >= share))
+    return frequent.select(group, "item", F.col("count").alias("rows"), "group_rows")

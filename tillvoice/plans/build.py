@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -41,6 +41,7 @@ class Build:
 
     def run(self, bronze_sales: DataFrame | None = None, bronze_tweets: DataFrame | None = None) -> list[Row]:
         """Build what is missing, by default from the lake's bronze, and preview the main gold table."""
+        log.info("run %s, attempt %d", self.run_id, self.attempt)
         commit_all(self.stage_silver(bronze_sales, bronze_tweets))
         commit_all(self.stage_gold())
         preview = self.lake.read("gold.sales_vs_complaints").orderBy(F.desc("total_sales")).take(PREVIEW_ROWS)
@@ -49,36 +50,36 @@ class Build:
 
     def stage_silver(self, sales: DataFrame | None = None, tweets: DataFrame | None = None) -> list[Version]:
         """Write the silver tables that this run lacks, without committing them."""
-        sales = self.lake.read("bronze.sales") if sales is None else sales
-        tweets = self.lake.read("bronze.tweets") if tweets is None else tweets
-        return self._stage(
-            {"silver.sales": silver.clean_sales(sales), "silver.tweets": silver.clean_tweets(tweets, self.rules)}
-        )
+
+        def cleaned(name: str) -> DataFrame:
+            if name == "silver.sales":
+                return silver.clean_sales(self.lake.read("bronze.sales") if sales is None else sales)
+            return silver.clean_tweets(self.lake.read("bronze.tweets") if tweets is None else tweets, self.rules)
+
+        return self._stage(SILVER_TABLES, cleaned)
 
     def stage_gold(self, names: Iterable[str] = GOLD_TABLES) -> list[Version]:
-        """Write those of the named gold tables that this run lacks, without committing them."""
+        """Write the named gold tables that this run lacks or made from older silver, without committing them."""
         sales, tweets = (self.lake.table(name).committed() for name in SILVER_TABLES)
-        tables = gold.all_tables(sales.read(), tweets.read(), self.regions)
-        wanted = {name: tables[name] for name in names}
-        return self._stage(wanted, sales_version=sales.number, tweets_version=tweets.number)
-
-    def progress(self) -> dict[str, int]:
-        """The tables that this run has committed, each with the attempt that did so."""
-        notes = {name: self.lake.table(name).current().notes for name in BUILT_TABLES}
-        return {name: note["attempt"] for name, note in notes.items() if note.get("run_id") == self.run_id}
+        return self._stage(
+            names,
+            gold.Tables(sales.read(), tweets.read(), self.regions).compute,
+            sales_version=sales.number,
+            tweets_version=tweets.number,
+        )
 
     @cached_property
-    def _earlier_progress(self) -> dict[str, int]:
-        return self.progress()
-
-    def _stage(self, tables: Mapping[str, DataFrame], **sources: int) -> list[Version]:
-        done = self._earlier_progress
-        notes = {"run_id": self.run_id, "attempt": max(done.values(), default=0) + 1, **sources}
-
-        def stage(name: str) -> Version:
-            return self.lake.table(name).current().stage(tables[name], notes=notes)
-
-        return side_by_side(self.lake.spark, stage, [name for name in tables if name not in done])
+    def attempt(self) -> int:
+        """One more than the last attempt of this run that committed a table."""
+        notes = [self.lake.table(name).current().notes for name in BUILT_TABLES]
+        return 1 + max((note["attempt"] for note in notes if note.get("run_id") == self.run_id), default=0)
+
+    def _stage(self, names: Iterable[str], compute: Callable[[str], DataFrame], **sources: int) -> list[Version]:
+        origin = {"run_id": self.run_id, **sources}
+        notes = {**origin, "attempt": self.attempt}
+        stored = {name: self.lake.table(name).current() for name in names}
+        missing = [name for name, version in stored.items() if not origin.items() <= version.notes.items()]
+        return side_by_side(self.lake.spark, lambda name: stored[name].stage(compute(name), notes), missing)
 
 
 def commit_all(staged: Iterable[Version]) -> None:

@@ -44,10 +44,10 @@ def run_from_records(records: Mapping[str, DataFrame], lake: Lake, database: str
 
     def land(feed: Feed) -> dict[str, int]:
         topic = FolderTopic(lake.spark, lake.path(f"messages.{run_id}.{feed.topic}"))
-        counts = publish(records[feed.name], feed, topic, lake)
+        counts = publish(records[feed.name], feed, topic, lake, start_afresh=True)
         return {
             f"files.{feed.name}": counts.read,
-            f"quarantine.{feed.name}": counts.malformed + counts.rejected,
+            f"quarantine.{feed.name}": counts.faulty,
             f"messages.{feed.name}": counts.sent,
             f"bronze.{feed.name}": load_topic(topic.read(), feed, lake),
         }

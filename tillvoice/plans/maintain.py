@@ -2,17 +2,21 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers import gold, silver
 from tillvoice.layers.labels import has_known_product
 from tillvoice.layers.silver import SALES_KEY, TWEET_KEY
-from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.schemas import TWEETS
+from tillvoice.operators.dedup import keep_greatest
+from tillvoice.operators.frames import any_of, join_nulls_equal
 from tillvoice.session import materialise
 from tillvoice.sources.lake import Lake
+from tillvoice.sources.merge import Merge
+
+# A refresh broadcasts at most two eight-byte hashes for each of this many changed tweets.
+MAX_CHANGED_TWEETS = 2_000_000
 
 
 def upsert_sales(bronze: DataFrame, lake: Lake) -> DataFrame:
@@ -22,42 +26,37 @@ def upsert_sales(bronze: DataFrame, lake: Lake) -> DataFrame:
     line's; otherwise the stored line is 'kept'. So merging the same batch again changes nothing.
     """
     batch = materialise(silver.clean_sales(bronze), "sales-batch")
-    match = lake.table("silver.sales").match(batch, SALES_KEY)
+    merge = Merge.begin(lake.table("silver.sales"), batch, SALES_KEY)
 
-    stored_times = match.rows.select(*SALES_KEY, F.col("kafka_timestamp").alias("stored_at"))
+    stored_times = merge.matched.select(*SALES_KEY, F.col("kafka_timestamp").alias("stored_at"))
     action = (
         F.when(F.col("stored_at").isNull(), "inserted")
         .when(F.col("kafka_timestamp") > F.col("stored_at"), "updated")
         .otherwise("kept")
     )
     judged = join_nulls_equal(batch, stored_times, SALES_KEY, "left").withColumn("merge_action", action)
-    winners = judged.where(F.col("merge_action") != "kept").select(*batch.columns)
-    match.upsert(winners)
+    merge.upsert(judged.where(F.col("merge_action") != "kept").drop("stored_at", "merge_action"))
     return judged.select(*SALES_KEY, "merge_action")
 
 
 def in_months(months: Collection[tuple[int, int]]) -> Column:
     """Whether a silver line belongs to one of the (year, month) pairs; false for an undated one."""
-    chosen = (F.col("order_year") * 100 + F.col("order_month")).isin(*(y * 100 + m for y, m in months))
-    return F.coalesce(chosen, F.lit(False))
+    year, month = F.col("order_year"), F.col("order_month")
+    return any_of(year.eqNullSafe(chosen[0]) & month.eqNullSafe(chosen[1]) for chosen in months)
 
 
 def backfill_months(bronze: DataFrame, lake: Lake, months: Collection[tuple[int, int]]) -> None:
     """Make the given (year, month) partitions of silver sales what a full rebuild would make them.
 
     Files of other months stay as they are. A correction may move a line into or out of a month, so all
-    copies of a key compete, but only for the keys that have a copy dated in one of the months.
+    copies of a key compete. But copies from different months differ in order_date at the latest, so that
+    contest takes five columns, and only the rows dated in the months are read whole.
     """
-    prefixes = [f"{year:04d}-{month:02d}" for year, month in months]
-    concerned = bronze.where(silver.is_sale() & F.substring("order_date", 1, 7).isin(*prefixes))
-    rivals = join_nulls_equal(bronze, concerned.select(*SALES_KEY).distinct(), SALES_KEY, "semi")
-    lake.table("silver.sales").replace_partitions(silver.clean_sales(rivals), in_months(months))
-
-
-def merged_tweets(stored: DataFrame, arrivals: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFrame:
-    """The silver rows that stored tweets and newly arrived ones give together."""
-    columns = TWEETS.bronze_schema.names
-    return silver.clean_tweets(stored.select(*columns).unionByName(arrivals.select(*columns)), rules)
+    is_inside = any_of(F.col("order_date").startswith(f"{year:04d}-{month:02d}") for year, month in months)
+    contestants = bronze.where(silver.is_sale()).select(*SALES_KEY, "kafka_timestamp", "row_id", "order_date")
+    won_inside = keep_greatest(contestants, SALES_KEY).where(is_inside).select(*SALES_KEY)
+    rebuilt = join_nulls_equal(silver.clean_sales(bronze.where(is_inside)), won_inside, SALES_KEY, "semi")
+    lake.table("silver.sales").replace_partitions(rebuilt, in_months(months))
 
 
 def rebuild_product_complaints(lake: Lake) -> None:
@@ -67,43 +66,52 @@ def rebuild_product_complaints(lake: Lake) -> None:
     lake.table("gold.product_complaints").overwrite(rebuilt, {"tweets_version": tweets.number})
 
 
-def refresh_product_complaints(bronze: DataFrame, lake: Lake, rules: KeywordRules = BUILT_IN_RULES) -> None:
+def refresh_product_complaints(
+    bronze: DataFrame, lake: Lake, rules: KeywordRules = BUILT_IN_RULES, max_changed: int = MAX_CHANGED_TWEETS
+) -> None:
     """Merge new and edited tweets into silver, and move the gold counts by just what they changed.
 
-    If gold does not stand for the silver version that the merge started from, as after a stop between
-    the two commits, it is rebuilt instead.
+    Gold is rebuilt instead if more than ``max_changed`` tweets arrive, or if it does not stand for the
+    silver version that the merge started from, as after a stop between the two commits.
     """
-    arrivals = materialise(silver.surviving_tweets(bronze), "tweet-batch")
-    match = lake.table("silver.tweets").match(arrivals, TWEET_KEY)
-    current = materialise(merged_tweets(match.rows, arrivals, rules), "tweet-batch")
-    merged = match.replace_with(current)
+    arrived = Observation()
+    cleaned = silver.clean_tweets(bronze, rules).observe(arrived, F.count("*").alias("tweets"))
+    arrivals = materialise(cleaned, "tweet-batch")
+    merge = Merge.begin(lake.table("silver.tweets"), arrivals, TWEET_KEY)
+    current = materialise(silver.latest_tweets(merge.matched, arrivals), "tweet-batch")
+    merged = merge.replace_with(current)
 
     counts = lake.table("gold.product_complaints").current()
-    if counts.notes.get("tweets_version") != match.version.number:
+    if counts.notes.get("tweets_version") != merge.version.number or arrived.get["tweets"] > max_changed:
         rebuild_product_complaints(lake)
         return
-    moved = counts.read().unionByName(_count_changes(match.version.read(), match.rows, current))
+    moved = counts.read().unionByName(_count_changes(merge.version.read(), merge.matched, current))
     refreshed = moved.groupBy(*gold.CELL).agg(
         F.sum("total_complaints").alias("total_complaints"), F.sum("unique_customers").alias("unique_customers")
     )
-    counts.stage(refreshed.where("total_complaints > 0"), notes={"tweets_version": merged.number}).commit()
+    counts.stage(refreshed.where("total_complaints > 0"), {"tweets_version": merged.number}).commit()
 
 
 def _count_changes(before: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """By how much each gold cell moves when rows are removed from and added to the tweets of ``before``.
+    """By how much each author moves each gold cell when tweets are removed from and added to ``before``.
 
     An author moves a distinct count only by gaining a first tweet in a cell or losing the last, so only
-    the tweets of authors who are affected need counting.
+    the tweets of affected authors need counting. Another author who shares a hash with one moves nothing.
     """
     grain = [*gold.CELL, "author_id"]
-    signed = removed.select(*grain, F.lit(-1).alias("sign")).union(added.select(*grain, F.lit(1)))
-    moves = signed.where(has_known_product()).groupBy(*grain).agg(F.sum("sign").alias("gained"))
-    held = before.join(moves, grain, "semi").groupBy(*grain).agg(F.count("*").alias("held"))
-
-    had = F.coalesce("held", F.lit(0))
-    presence = (had + F.col("gained") > 0).cast("int") - (had > 0).cast("int")
-    return moves.join(held, grain, "left").select(
-        *gold.CELL,
-        F.col("gained").alias("total_complaints"),
-        F.when(F.col("author_id").isNotNull(), presence).otherwise(0).alias("unique_customers"),
+
+    def weighted(tweets: DataFrame, had: int, gained: int) -> DataFrame:
+        return tweets.where(has_known_product()).select(*grain, F.lit(had).alias("had"), F.lit(gained).alias("gained"))
+
+    moves = weighted(removed, had=0, gained=-1).union(weighted(added, had=0, gained=1))
+    affected = F.broadcast(moves.select(F.xxhash64(*grain).alias("affected")))
+    held = weighted(before, had=1, gained=0).join(affected, F.xxhash64(*grain) == F.col("affected"), "semi")
+
+    had, gained = F.sum("had"), F.sum("gained")
+    presence = (had + gained > 0).cast("int") - (had > 0).cast("int")
+    return (
+        moves.union(held)
+        .groupBy(*grain)
+        .agg(gained.alias("total_complaints"), F.nvl2("author_id", presence, F.lit(0)).alias("unique_customers"))
+        .drop("author_id")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillvoice.layers import feeds
-from tillvoice.schemas import SALES, TEXT, Feed
+from tillvoice.schemas import SALES, Feed
 from tillvoice.sources.csv_files import MALFORMED, as_records
 from tillvoice.sources.lake import Lake, Table
 from tillvoice.sources.topics import Topic
@@ -27,6 +27,10 @@ class FeedCounts:
     skipped: int
     sent: int
 
+    @property
+    def faulty(self) -> int:
+        return self.malformed + self.rejected
+
 
 def triage(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add each record's ``outcome`` (malformed, rejected, skipped or sent) and its ``bad_fields``.
@@ -51,7 +55,7 @@ def outgoing_messages(triaged: DataFrame, feed: Feed) -> DataFrame:
 def set_aside(triaged: DataFrame, feed: Feed) -> DataFrame:
     """The malformed and the rejected records, whole and with their reason, for repair and resending."""
     return triaged.where(_is("malformed", "rejected")).withColumns(
-        {name: F.col(name).cast(TEXT) for name in feed.csv_columns}
+        {name: F.col(name).cast("string") for name in feed.csv_columns}
         | {"bad_fields": F.when(_is("rejected"), F.col("bad_fields"))}
     )
 
@@ -67,16 +71,19 @@ def quarantine_faults(rows: DataFrame, feed: Feed, lake: Lake) -> FeedCounts:
     return _report(feed, counts)
 
 
-def publish(rows: DataFrame, feed: Feed, topic: Topic, lake: Lake) -> FeedCounts:
+def publish(rows: DataFrame, feed: Feed, topic: Topic, lake: Lake, start_afresh: bool = False) -> FeedCounts:
     """Send one message per good record, and add the faulty ones to the quarantine.
 
-    The counts are taken while sending, and the input is read a second time only if it has faults.
+    With ``start_afresh`` they replace what the quarantine held. The counts are taken while sending, and
+    the input is read a second time only if it has faults.
     """
     triaged, counts = triage(rows, feed), Observation()
     topic.publish(outgoing_messages(_counted(triaged, counts), feed))
-    report = _report(feed, counts)
-    if report.malformed or report.rejected:
-        quarantine_table(lake, feed).append(set_aside(triaged, feed))
+    report, quarantine = _report(feed, counts), quarantine_table(lake, feed)
+    if start_afresh:
+        quarantine.overwrite(set_aside(triaged if report.faulty else triaged.limit(0), feed))
+    elif report.faulty:
+        quarantine.append(set_aside(triaged, feed))
     return report
 
 

@@ -1,8 +1,8 @@
 """Every job and analysis as one call: ``query(spark, data_dir) -> DataFrame``.
 
-``data_dir`` is a folder as described in ``sources.dataset``. A query needs no earlier run: it derives
-the silver rows that it needs from the landed tables, and whatever it stores goes to a new lake in the
-session's scratch space. To work on a lake that lasts, use ``plans``, ``streaming`` and ``reports``.
+``data_dir`` is a folder as described in ``sources.dataset``, or a lake; see ``inputs``. A query needs no
+earlier run and never changes that folder: whatever it stores goes to a new lake in the session's scratch
+space. To keep a lake that lasts up to date, use ``plans`` and ``streaming``.
 
 The ``sql`` folder states most results once more in DuckDB's SQL; see ``duckdb_sql``.
 """

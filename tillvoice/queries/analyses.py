@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.queries.inputs import sales, sales_and_tweets, tweets
-from tillvoice.reports import comparisons, complaints
+from tillvoice.reports import citations, comparisons, complaints
 from tillvoice.reports import sales as sales_reports
 from tillvoice.sources.dataset import read_table
 
@@ -33,6 +33,16 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.customer_value(sales(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each quarter's new customers buy again in the quarters after."""
+    return sales_reports.cohort_retention(sales(spark, data_dir))
+
+
+def ship_mode_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ship mode takes in each region, to find the source of shipping complaints."""
+    return sales_reports.ship_mode_performance(sales(spark, data_dir))
+
+
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that share at least three orders, with their lift."""
     return sales_reports.product_pairs(sales(spark, data_dir))
@@ -83,4 +93,14 @@ def shipping_delay_vs_complaints(spark: SparkSession, data_dir: str) -> DataFram
 
 def order_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets linked to the orders that they cite."""
-    return comparisons.order_mentions(*sales_and_tweets(spark, data_dir))
+    return citations.order_mentions(*sales_and_tweets(spark, data_dir))
+
+
+def cited_product_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product's orders are cited in tweets."""
+    return citations.product_complaint_rates(*sales_and_tweets(spark, data_dir))
+
+
+def region_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the region assumed from a tweet's product matches that of the order that it cites."""
+    return citations.region_rule_accuracy(*sales_and_tweets(spark, data_dir))

@@ -23,9 +23,18 @@ def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer tweet's first company reply, and the wait for it."""
-    return conversations.first_responses(read_table(spark, data_dir, "tweet_export"))
+    return _responses(spark, data_dir).drop("asked_time")
 
 
 def support_account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response times by company account and kind of complaint."""
-    return conversations.account_scorecard(first_response_times(spark, data_dir))
+    return conversations.account_scorecard(_responses(spark, data_dir))
+
+
+def support_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customer tweets of each kind still wait for a first reply at the end of each day."""
+    return conversations.backlog(_responses(spark, data_dir))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conversations.first_responses(read_table(spark, data_dir, "tweet_export"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.layers.bronze import decode
 from tillvoice.plans import load, publish
-from tillvoice.queries.inputs import new_lake, topics
+from tillvoice.queries.inputs import landed_orders, new_lake, topics
 from tillvoice.reports import runs
 from tillvoice.schemas import FEEDS, SALES, TEXT, TWEETS, Feed
 from tillvoice.session import side_by_side
@@ -71,7 +71,7 @@ def bronze_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite landed sales from the topic after messages gained sales_channel and lost postal_code."""
     lake = new_lake(spark)
-    lake.table("bronze.sales").overwrite(read_table(spark, data_dir, "landed_orders"))
+    lake.table("bronze.sales").overwrite(landed_orders(spark, data_dir))
     changed_feed = SALES.evolve(add={"sales_channel": TEXT}, drop=["postal_code"])
     load.load_topic(read_table(spark, data_dir, "order_topic"), changed_feed, lake)
     return lake.read("bronze.sales")

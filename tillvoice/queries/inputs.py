@@ -1,7 +1,11 @@
-"""What the queries start from."""
+"""What the queries start from.
+
+A data folder that is a lake supplies its committed bronze and silver tables, of which a query then scans
+only the columns and months that it needs. In any other, silver is derived from the landed tables.
+"""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +17,28 @@ from tillvoice.sources.dataset import read_table
 from tillvoice.sources.lake import Lake
 
 
+def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze history of order lines."""
+    return _stored_or(spark, data_dir, "bronze.sales", lambda: read_table(spark, data_dir, "landed_orders"))
+
+
+def landed_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze history of tweets."""
+    return _stored_or(spark, data_dir, "bronze.tweets", lambda: read_table(spark, data_dir, "landed_tweets"))
+
+
 def landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The bronze history of order lines and of tweets."""
-    return read_table(spark, data_dir, "landed_orders"), read_table(spark, data_dir, "landed_tweets")
+    return landed_orders(spark, data_dir), landed_tweets(spark, data_dir)
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver sales, derived on the fly."""
-    return silver.clean_sales(read_table(spark, data_dir, "landed_orders"))
+    """Silver sales."""
+    return _stored_or(spark, data_dir, "silver.sales", lambda: silver.clean_sales(landed_orders(spark, data_dir)))
 
 
 def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver tweets, derived on the fly."""
-    return silver.clean_tweets(read_table(spark, data_dir, "landed_tweets"))
+    """Silver tweets."""
+    return _stored_or(spark, data_dir, "silver.tweets", lambda: silver.clean_tweets(landed_tweets(spark, data_dir)))
 
 
 def sales_and_tweets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -44,11 +57,16 @@ def new_lake(spark: SparkSession) -> Lake:
 
 def gold_lake(spark: SparkSession, data_dir: str, names: Sequence[str] = GOLD_TABLES) -> Lake:
     """A new lake with the named gold tables."""
-    lake, tables = new_lake(spark), gold.all_tables(*sales_and_tweets(spark, data_dir))
-    side_by_side(spark, lambda name: lake.table(name).overwrite(tables[name]), names)
+    lake, tables = new_lake(spark), gold.Tables(*sales_and_tweets(spark, data_dir))
+    side_by_side(spark, lambda name: lake.table(name).overwrite(tables.compute(name)), names)
     return lake
 
 
 def new_database_name() -> str:
     """A name of its own for each run, so that registering never drops a database that is in use."""
     return f"reporting_{uuid.uuid4().hex}"
+
+
+def _stored_or(spark: SparkSession, data_dir: str, name: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
+    stored = Lake(spark, data_dir).table(name).current()
+    return stored.read() if stored.number else otherwise()

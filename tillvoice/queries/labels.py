@@ -3,26 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.layers.labels import label_by_rule_table, with_labels
-from tillvoice.queries.inputs import tweets
+from tillvoice.queries.inputs import landed_tweets, tweets
 from tillvoice.reports import keywords
 from tillvoice.sources.dataset import read_table
 
 
 def complaint_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaint category of every landed tweet, repeats and short texts included."""
-    labelled = with_labels(read_table(spark, data_dir, "landed_tweets"))
+    labelled = with_labels(landed_tweets(spark, data_dir))
     return labelled.select("tweet_id", "text", "complaint_category")
 
 
 def product_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product category of every landed tweet, repeats and short texts included."""
-    labelled = with_labels(read_table(spark, data_dir, "landed_tweets"))
+    labelled = with_labels(landed_tweets(spark, data_dir))
     return labelled.select("tweet_id", "text", "product_category")
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every landed tweet, with the word counts that decide it."""
-    labelled = with_labels(read_table(spark, data_dir, "landed_tweets"))
+    labelled = with_labels(landed_tweets(spark, data_dir))
     return labelled.select("tweet_id", "text", "negative_words", "positive_words", "sentiment")
 
 

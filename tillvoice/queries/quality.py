@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillvoice.layers import silver
 from tillvoice.operators.frames import stack
 from tillvoice.plans.load import quarantine_messages
-from tillvoice.queries.inputs import landed, new_lake, sales, topics
+from tillvoice.queries.inputs import landed, landed_orders, new_lake, sales, topics
 from tillvoice.reports import quality
 from tillvoice.reports.topics import field_drift
 from tillvoice.schemas import FEEDS
@@ -17,6 +17,16 @@ def sales_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_audit(read_table(spark, data_dir, "order_export"))
 
 
+def sales_reject_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rejected export rows could be sent once their numbers are respelled, and with what values."""
+    return quality.reject_repairs(read_table(spark, data_dir, "order_export"))
+
+
+def sales_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of regions, categories and the like that split the reports' groups."""
+    return quality.spelling_variants(sales(spark, data_dir))
+
+
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the faulty messages of both topics, and list them with their reason."""
     return quarantine_messages(topics(spark, data_dir), new_lake(spark)).drop("msg_value")
@@ -36,7 +46,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that landed more than once, and the sales that deduplication removes."""
-    return quality.duplicate_conflicts(read_table(spark, data_dir, "landed_orders"), sales(spark, data_dir))
+    return quality.duplicate_conflicts(landed_orders(spark, data_dir), sales(spark, data_dir))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ WITH
 SELECT
     feed,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
+    count(cells.feed) AS row_count,
+    count(cells.feed) - count(cell) AS null_count,
     count(*) FILTER (cell = if(column_name IN ('sales', 'discount', 'profit'), 'NaN'::DOUBLE::VARCHAR, 'nan'))
         AS nan_count,
     count(*) FILTER (regexp_full_match(cell, ' *')) AS blank_count,
@@ -26,5 +26,6 @@ FROM (
     SELECT 'sales' AS feed, * FROM order_cells UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'tweets', * FROM tweet_cells UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-)
+) AS cells
+RIGHT JOIN (SELECT feed, unnest(declared_keys[:-2]) AS column_name FROM {{declared_keys}}) USING (feed, column_name)
 GROUP BY ALL

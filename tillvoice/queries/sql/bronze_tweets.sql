@@ -1 +1 @@
-SELECT * EXCLUDE (msg_partition, msg_offset) FROM {{tweet_messages}}
+SELECT * EXCLUDE (msg_partition, msg_offset) FROM {{stream_bronze_tweets}}

@@ -1,4 +1,4 @@
-WITH texts AS {{tweet_messages}}, citing AS {{with_labels}}
+WITH texts AS {{stream_bronze_tweets}}, citing AS {{with_labels}}
 SELECT
     tweet.msg_partition AS tweet_partition,
     tweet.msg_offset AS tweet_offset,

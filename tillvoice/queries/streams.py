@@ -30,8 +30,12 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze sales table, streamed from its topic."""
-    job = partial(layers.stream_bronze, feed=SALES)
-    return _replayed(spark, data_dir, job, ["order_topic"], "bronze.sales")
+    return _replayed(spark, data_dir, layers.stream_bronze_sales, ["order_topic"], "bronze.sales")
+
+
+def stream_bronze_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze tweets table, streamed from its topic."""
+    return _replayed(spark, data_dir, layers.stream_bronze_tweets, ["tweet_topic"], "bronze.tweets")
 
 
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,16 @@ from tillvoice.layers.bronze import decode
 from tillvoice.operators.frames import join_nulls_equal
 from tillvoice.plans import end_to_end, maintain
 from tillvoice.plans.build import BUILT_TABLES, GOLD_TABLES, Build, commit_all
-from tillvoice.queries.inputs import gold_lake, landed, new_database_name, new_lake, sales, sales_and_tweets, tweets
+from tillvoice.queries.inputs import (
+    gold_lake,
+    landed,
+    landed_orders,
+    new_database_name,
+    new_lake,
+    sales,
+    sales_and_tweets,
+    tweets,
+)
 from tillvoice.reports import runs
 from tillvoice.schemas import SALES, TWEETS
 from tillvoice.sources import catalog
@@ -105,7 +114,7 @@ def silver_month_backfill(
     months: Sequence[tuple[int, int]] = BACKFILLED_MONTHS,
 ) -> DataFrame:
     """Store silver sales as of ``first_build``, backfill the months from all rows, and total each partition."""
-    lake, bronze = new_lake(spark), read_table(spark, data_dir, "landed_orders")
+    lake, bronze = new_lake(spark), landed_orders(spark, data_dir)
     lake.table("silver.sales").overwrite(silver.clean_sales(bronze.where(F.col("kafka_timestamp") < first_build)))
     maintain.backfill_months(bronze, lake, months)
     totals = runs.month_totals(lake.read("silver.sales")).withColumn("rebuilt", maintain.in_months(months))

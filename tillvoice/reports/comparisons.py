@@ -1,19 +1,15 @@
-"""Sales set against complaints: by month, region, sub-category, week and single order."""
+"""Sales set against complaints: by month, region, sub-category and week."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.functions.dates import created_day
 from tillvoice.functions.lexicon import SHIPPING_ISSUE
 from tillvoice.functions.numbers import per_hundred
-from tillvoice.functions.text import cited_orders
 from tillvoice.layers.gold import HOME_REGIONS, RegionRule, severity_counts
 from tillvoice.layers.labels import has_known_product, is_negative, label_by_rule_table
 from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.operators.salting import salted_lookup
 from tillvoice.reports.complaints import dated
-from tillvoice.reports.sales import distinct_orders, order_lines, total
-from tillvoice.session import materialise
+from tillvoice.reports.sales import SLOW_AFTER_DAYS, distinct_orders, order_lines, total, with_shipping_delay
 
 
 def by_month(sales: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -40,10 +36,11 @@ def by_region_and_quarter(
     A tweet is placed by the 'region' rule set if it names a place, and by its product otherwise.
     """
     grain = ["region", "product_category", "quarter_start"]
+    complaints = dated(tweets.where(has_known_product()))
     places = label_by_rule_table(tweets, rules.where(F.col("rule_set") == "region"))
     region = F.coalesce("rule_label", regions.region_of(F.col("product_category")))
     heard = (
-        join_nulls_equal(dated(tweets.where(has_known_product())), places, ["tweet_id"], "left")
+        join_nulls_equal(complaints, places, ["tweet_id"], "left")
         .withColumns({"region": region, "quarter_start": F.trunc("created_day", "quarter")})
         .groupBy(*grain)
         .agg(
@@ -70,12 +67,11 @@ def by_sub_category(sales: DataFrame, tweets: DataFrame, rules: DataFrame) -> Da
     return compared.withColumn("complaints_per_100_orders", per_hundred("total_complaints", "distinct_orders"))
 
 
-def shipping_by_week(sales: DataFrame, tweets: DataFrame, slow_after_days: int = 7) -> DataFrame:
+def shipping_by_week(sales: DataFrame, tweets: DataFrame, slow_after_days: int = SLOW_AFTER_DAYS) -> DataFrame:
     """The shipping times of each week's orders, beside the share of its tweets that are about shipping."""
     delay = F.col("delay")
     shipped = (
-        sales.withColumn("delay", F.datediff("ship_date", "order_date"))
-        .where(delay >= 0)
+        with_shipping_delay(sales)
         .groupBy(F.trunc("order_date", "week").alias("week_start"))
         .agg(
             F.count("*").alias("shipped_lines"),
@@ -95,23 +91,3 @@ def shipping_by_week(sales: DataFrame, tweets: DataFrame, slow_after_days: int =
     )
     counts = ["shipped_lines", "slow_lines", "tweet_count", "shipping_complaints"]
     return shipped.join(heard, "week_start", "full").fillna(0, counts)
-
-
-def order_mentions(sales: DataFrame, tweets: DataFrame) -> DataFrame:
-    """One row per tweet and order that it cites, with the order's size and age; 0 lines if it is unknown."""
-    cited = tweets.withColumn("order_id", F.explode(cited_orders(F.col("text")))).select(
-        "tweet_id", "order_id", "complaint_category", "sentiment", created_day(F.col("created_at")).alias("day")
-    )
-    orders = sales.groupBy("order_id").agg(
-        order_lines(), F.sum("sales").alias("order_sales"), F.min("order_date").alias("order_date")
-    )
-    return salted_lookup(materialise(cited, "citations"), orders, "order_id", spread_by="tweet_id").select(
-        "tweet_id",
-        "order_id",
-        "complaint_category",
-        "sentiment",
-        F.coalesce("order_lines", F.lit(0)).alias("order_lines"),
-        "order_sales",
-        "order_date",
-        F.datediff("day", "order_date").alias("days_after_order"),
-    )

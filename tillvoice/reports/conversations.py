@@ -3,10 +3,10 @@
 Replies are linked by in_response_to_tweet_id alone; the lists in response_tweet_id are often incomplete.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.functions.dates import created_time
+from tillvoice.functions.dates import created_time, utc_date
 from tillvoice.functions.lexicon import UNKNOWN
 from tillvoice.layers.labels import has_known_product, with_labels
 from tillvoice.operators.ancestry import trace_roots
@@ -75,7 +75,7 @@ def outcomes(export: DataFrame) -> DataFrame:
 
 
 def first_responses(export: DataFrame) -> DataFrame:
-    """Each customer tweet's number of company replies, and the first that is not dated before it."""
+    """Each customer tweet's ``asked_time``, its number of company replies, and the first not dated before it."""
     tweets = _distinct_tweets(export, "inbound", "author_id", "second", "complaint_category")
     questions = tweets.where("inbound")
     replies = tweets.where(~F.col("inbound") & F.col(PARENT).isNotNull()).select(
@@ -98,6 +98,7 @@ def first_responses(export: DataFrame) -> DataFrame:
         "first.reply_id",
         "first.reply_account",
         "first.wait_seconds",
+        F.timestamp_seconds("second").alias("asked_time"),
     )
 
 
@@ -117,3 +118,20 @@ def account_scorecard(responses: DataFrame) -> DataFrame:
             percentile("wait_seconds", 90).alias("p90_wait_seconds"),
         )
     )
+
+
+def backlog(responses: DataFrame) -> DataFrame:
+    """From ``first_responses``: the tweets opened and answered on each UTC day, and those left waiting.
+
+    A tweet that never gets a reply keeps waiting. Days on which nothing happens have no row.
+    """
+    answered_time = F.timestamp_seconds(F.unix_seconds("asked_time") + F.col("wait_seconds"))
+    moments = [F.col("asked_time").alias("opened"), answered_time.alias("answered")]
+    so_far = Window.partitionBy("complaint_category").orderBy("day")
+    return (
+        responses.unpivot("complaint_category", moments, "event", "time")
+        .where(F.col("time").isNotNull())
+        .groupBy("complaint_category", utc_date(F.col("time")).alias("day"))
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in ("opened", "answered")))
+        .withColumn("waiting", F.sum(F.col("opened") - F.col("answered")).over(so_far))
+    )

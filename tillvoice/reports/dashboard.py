@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillvoice.functions.dates import created_day
 from tillvoice.functions.lexicon import COMPLAINTS
 from tillvoice.layers import gold
-from tillvoice.schemas import TEXT
 from tillvoice.sources.lake import Lake
 
 SOURCE_TABLES = ("gold.sales_vs_complaints", "gold.product_complaints", "gold.regional_analysis")
@@ -84,7 +83,7 @@ def figures(lake: Lake) -> DataFrame:
 def _panel(
     panel: Column, rows: DataFrame, measures: Sequence[str], row: str | None = None, column: str | None = None
 ) -> DataFrame:
-    row_label, column_label = (F.col(name) if name else F.lit(None).cast(TEXT) for name in (row, column))
+    row_label, column_label = (F.col(name) if name else F.lit(None).cast("string") for name in (row, column))
     labels = [panel.alias("panel"), row_label.alias("row_label"), column_label.alias("column_label")]
     amounts = [F.col(name).cast("double").alias(name) for name in measures]
     return rows.unpivot(labels, amounts, "measure", "amount")

@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
-from tillvoice.functions.text import set_words_apart, terms
+from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules, fold
+from tillvoice.functions.text import has_whole_word, terms
+from tillvoice.layers.gold import CELL
 from tillvoice.layers.labels import LABELS, with_labels
 from tillvoice.operators.dedup import keep_greatest
 from tillvoice.operators.frames import evaluate_once, local_table
@@ -20,6 +21,8 @@ TASKS = {
     "sentiment": ("sentiment", "judged_sentiment"),
 }
 
+_ABSENT, _INSIDE_WORD, _WHOLE_WORD = range(3)
+
 
 def whole_word_labels(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFrame:
     """Each tweet's labels if keywords had to be whole words, and whether that ``changed`` any of them."""
@@ -30,34 +33,47 @@ def whole_word_labels(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -
 
 
 def keyword_hit_stats(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFrame:
-    """Per keyword, the tweets that contain it, and among those the ones in which it stands as a whole
-    word, is overruled by an earlier list, or alone decides the label."""
+    """Per complaint and product keyword, the tweets that contain it.
+
+    Among those, it counts the ones in which the keyword stands as a whole word, is overruled by an
+    earlier list, or alone decides the label.
+    """
     lists = [
         (rule_set, label, [keyword.lower() for keyword in keywords])
         for rule_set, lexicon in (("complaint", rules.complaints), ("product", rules.products))
         for label, keywords in lexicon.lists
     ]
+    folded = F.col("folded")
+
+    def finding(keyword: str) -> Column:
+        where_found = F.when(has_whole_word(folded.cast("string"), keyword), _WHOLE_WORD).otherwise(_INSIDE_WORD)
+        return F.when(rules.holds(folded, keyword), where_found).otherwise(_ABSENT)
 
     def search(rule_set: str, label: str, keywords: list[str]) -> Column:
-        found = [F.when(F.col("lowered").contains(keyword), keyword).otherwise("") for keyword in keywords]
         return F.struct(
             F.lit(rule_set).alias("rule_set"),
             F.lit(label).alias("rule_label"),
-            (F.col(TASKS[rule_set][0]) == label).alias("won"),
-            F.array_remove(F.array(*found), "").alias("hits"),
+            F.lit(keywords).alias("keywords"),
+            F.array(*map(finding, keywords)).alias("findings"),
         )
 
-    lowered = evaluate_once(tweets, "lowered", F.lower("text"))
+    searched = evaluate_once(tweets, "folded", fold(F.col("text"))).withColumns(
+        {f"list_{number}": search(*keyword_list) for number, keyword_list in enumerate(lists)}
+    )
+    label_given = F.when(F.col("rule_set") == "complaint", F.col("complaint_category"))
+    won = label_given.otherwise(F.col("product_category")) == F.col("rule_label")
     counted = (
-        evaluate_once(lowered, "words", set_words_apart(F.col("lowered")))
-        .select("words", F.inline(F.array(*(search(*keyword_list) for keyword_list in lists))))
-        .withColumn("keyword", F.explode("hits"))
-        .groupBy("rule_set", "keyword", "rule_label")
+        searched.select(*CELL, F.inline(F.array(*searched.columns[-len(lists) :])))
+        .withColumn("list_hits", F.size(F.array_remove("findings", _ABSENT)))
+        .where(F.array_max("findings") > _ABSENT)
+        .select("*", F.posexplode("findings").alias("place", "finding"))
+        .where(F.col("finding") > _ABSENT)
+        .groupBy("rule_set", F.get("keywords", "place").alias("keyword"), "rule_label")
         .agg(
             F.count("*").alias("hit_tweets"),
-            F.count_if(F.col("words").contains(set_words_apart(F.col("keyword")))).alias("whole_word_tweets"),
-            F.count_if(~F.col("won")).alias("overruled_tweets"),
-            F.count_if(F.col("won") & (F.size("hits") == 1)).alias("sole_tweets"),
+            F.count_if(F.col("finding") == _WHOLE_WORD).alias("whole_word_tweets"),
+            F.count_if(~won).alias("overruled_tweets"),
+            F.count_if(won & (F.col("list_hits") == 1)).alias("sole_tweets"),
         )
     )
     every_keyword = local_table(

@@ -1,16 +1,20 @@
 """Audits of the exports and of bronze: what is dirty, what is late, and what cleaning removes."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.functions.dates import sender_time, slashed_date, utc_date
 from tillvoice.functions.numbers import finite_or_null
-from tillvoice.layers.feeds import DATE_FIELDS
+from tillvoice.layers.feeds import DATE_FIELDS, check_sales, is_accepted, repair_sales, type_sales
 from tillvoice.layers.labels import has_known_product
 from tillvoice.layers.silver import SALES_KEY, has_enough_text, is_sale
 from tillvoice.operators.frames import join_nulls_equal, stack
 from tillvoice.operators.ranking import percentile, value_distribution
-from tillvoice.schemas import DOUBLE, ORDER_FIELDS, SALES, TEXT, TWEET_FIELDS, TWEETS
+from tillvoice.schemas import DOUBLE, ORDER_FIELDS, SALES, TWEET_FIELDS, TWEETS
+
+GROUPING_FIELDS = ("region", "category", "sub_category", "segment", "ship_mode")
 
 
 def date_audit(export: DataFrame) -> DataFrame:
@@ -30,7 +34,37 @@ def date_audit(export: DataFrame) -> DataFrame:
         .otherwise("unreadable")
     )
     counted = readings.groupBy("field_name", verdict.alias("verdict")).agg(F.count("*").alias("cell_count"))
-    return counted.withColumn("share", F.expr("cell_count / sum(cell_count) OVER (PARTITION BY field_name)"))
+    return counted.withColumn("share", F.col("cell_count") / F.sum("cell_count").over(Window.partitionBy("field_name")))
+
+
+def reject_repairs(export: DataFrame) -> DataFrame:
+    """Each rejected export row with its numbers as repair would read them, and whether it could then be sent.
+
+    ``rejected_for`` names the cells at fault before the repair, and ``bad_fields`` those that still are.
+    """
+    rejected = check_sales(export).where(~is_accepted()).withColumnRenamed("bad_fields", "rejected_for")
+    return type_sales(check_sales(repair_sales(rejected))).select(
+        *("row_id", "order_id", "product_id", "sales", "quantity", "discount", "profit"),
+        "rejected_for",
+        "bad_fields",
+        is_accepted().alias("can_resend"),
+    )
+
+
+def spelling_variants(sales: DataFrame, fields: Sequence[str] = GROUPING_FIELDS) -> DataFrame:
+    """The values that differ from a commoner one only in case or surrounding spaces.
+
+    Reports compare text exactly, so each variant is a group of its own, and its sales are missing from
+    the group of its ``usual_spelling``.
+    """
+    alike = Window.partitionBy("field_name", F.lower(F.trim("spelling"))).orderBy(F.desc("order_lines"), "spelling")
+    return (
+        sales.unpivot("sales", list(fields), "field_name", "spelling")
+        .groupBy("field_name", "spelling")
+        .agg(F.count("*").alias("order_lines"), F.sum("sales").alias("total_sales"))
+        .withColumn("usual_spelling", F.first("spelling").over(alike))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
 
 
 def layer_reconciliation(
@@ -115,7 +149,7 @@ def column_profile(bronze_sales: DataFrame, bronze_tweets: DataFrame) -> DataFra
     def profile(rows: DataFrame, feed: str, fields: dict) -> DataFrame:
         doubles = [name for name, kind in fields.items() if kind == DOUBLE]
         # Adding zero turns -0.0 into 0.0, so that the two are one value.
-        texts = [(F.col(name) + 0 if name in doubles else F.col(name)).cast(TEXT).alias(name) for name in fields]
+        texts = [(F.col(name) + 0 if name in doubles else F.col(name)).cast("string").alias(name) for name in fields]
         values = rows.select(*texts).unpivot([], list(fields), "column_name", "value")
         counted = values.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
         every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(fields))).alias("column_name"))

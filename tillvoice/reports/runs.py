@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.gold import CELL
 from tillvoice.operators.frames import stack
-from tillvoice.schemas import FEEDS, SALES, TEXT, Feed
+from tillvoice.schemas import FEEDS, SALES, Feed
 from tillvoice.sources.lake import Lake
 from tillvoice.sources.topics import header_value
 
@@ -34,7 +34,7 @@ def bronze_summary(lake: Lake) -> DataFrame:
     """Per bronze table: its rows, those with no message field at all, and the span of message times."""
 
     def summarise(feed: Feed) -> DataFrame:
-        any_field = F.coalesce(*(F.col(name).cast(TEXT) for name in feed.message_schema.names))
+        any_field = F.coalesce(*(F.col(name).cast("string") for name in feed.message_schema.names))
         return lake.read(f"bronze.{feed.name}").agg(
             F.lit(feed.name).alias("table_name"),
             F.count("*").alias("total_records"),

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.operators.cooccurrence import frequent_pairs
-from tillvoice.operators.ranking import top_per_group, value_distribution
+from tillvoice.operators.ranking import percentile, top_per_group, value_distribution
 from tillvoice.session import materialise
 
 # The highest discount of each band; anything above the last is 'high'.
 DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.4}
+SLOW_AFTER_DAYS = 7
 
 
 def order_lines() -> Column:
@@ -23,6 +24,11 @@ def total(amount: str) -> Column:
     return F.sum(amount).alias(f"total_{amount}")
 
 
+def with_shipping_delay(sales: DataFrame) -> DataFrame:
+    """The lines that have both dates in the right order, with the ``delay`` between them in days."""
+    return sales.withColumn("delay", F.datediff("ship_date", "order_date")).where(F.col("delay") >= 0)
+
+
 def order_totals(sales: DataFrame) -> DataFrame:
     """One row per order. Its margin is taken on the lines that have a profit, so a gap does not dilute it."""
     sales_with_profit = F.sum(F.when(F.col("profit").isNotNull(), F.col("sales")))
@@ -114,6 +120,43 @@ def customer_value(sales: DataFrame) -> DataFrame:
     return ranked.select(*customers.columns, idle_days.alias("days_since_order"), "sales_rank")
 
 
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the quarter of their first order, and the share of them that buys in later ones.
+
+    Lines are first reduced to one row per customer and quarter, so the guest checkout weighs no more in
+    the window than any other customer.
+    """
+    visits = (
+        sales.dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", F.trunc("order_date", "quarter").alias("quarter_start"))
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("cohort_start", F.min("quarter_start").over(Window.partitionBy("customer_id")))
+    )
+    quarters_since = (F.months_between("quarter_start", "cohort_start") / 3).cast("int").alias("quarters_since")
+    return (
+        visits.groupBy("cohort_start", quarters_since)
+        .agg(F.count("*").alias("active_customers"), total("sales"))
+        .withColumn("cohort_customers", F.max("active_customers").over(Window.partitionBy("cohort_start")))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_customers"))
+    )
+
+
+def ship_mode_performance(sales: DataFrame, slow_after_days: int = SLOW_AFTER_DAYS) -> DataFrame:
+    """The days from order to shipping for each region and ship mode, with exact percentiles."""
+    group, copies = ["region", "ship_mode"], F.col("copies")
+    slow_lines = F.sum(F.when(F.col("delay") > slow_after_days, copies).otherwise(0))
+    return (
+        value_distribution(with_shipping_delay(sales), group, "delay")
+        .groupBy(*group)
+        .agg(
+            F.sum(copies).alias("shipped_lines"),
+            percentile("delay", 50).alias("median_delay_days"),
+            percentile("delay", 95).alias("p95_delay_days"),
+            (slow_lines / F.sum(copies)).alias("slow_share"),
+        )
+    )
+
+
 def product_pairs(sales: DataFrame, min_shared_orders: int = 3) -> DataFrame:
     """Products that are ordered together, with their ``lift`` over what chance would give."""
     lines = materialise(sales.select("order_id", "product_id").dropna(), "order-lines")

@@ -1,20 +1,17 @@
 """What the topics really carry, measured against the declared message schemas."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.functions.json_messages import content, last_of_each_key, parse_all_keys, typed_field, value_kind
-from tillvoice.operators.frames import evaluate_once
+from tillvoice.functions.json_messages import content, last_of_each_key, parse_marked, unquoted, value_kind
+from tillvoice.operators.frames import any_of, evaluate_once
 from tillvoice.schemas import POSITION, TEXT, Feed
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields``, a map of each body's top-level keys; null if the body is not one whole object."""
     return (
-        evaluate_once(messages, "fields", parse_all_keys(F.col("msg_value")))
+        evaluate_once(messages, "fields", parse_marked(F.col("msg_value")))
         .withColumn("fields", content(F.col("fields")))
         .withColumn("fields", last_of_each_key(F.col("fields")))
     )
@@ -28,7 +25,7 @@ def faulty_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     """
     fields, size = F.col("fields"), F.length("msg_value")
     mistyped = [
-        fields[field.name].isNotNull() & typed_field(fields[field.name], field.dataType).isNull()
+        fields[field.name].isNotNull() & unquoted(fields[field.name], field.dataType).isNull()
         for field in feed.message_schema
         if field.dataType != TEXT
     ]
@@ -36,7 +33,7 @@ def faulty_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     reason = (
         F.when(size.isNull() | (size == 0), "no_value")
         .when(fields.isNull(), "not_object")
-        .when(reduce(operator.or_, mistyped, F.lit(False)), "wrong_type")
+        .when(any_of(mistyped), "wrong_type")
         .when(F.size(absent_keys) > 0, "missing_key")
     )
     return (

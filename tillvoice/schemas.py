@@ -137,6 +137,8 @@ TWEET_REVIEWS = schema_of(
     holdout=BOOLEAN,
 )
 
+PARTITIONING = {"silver.sales": ("order_year", "order_month")}
+
 GOLD = {
     "product_complaints": schema_of(
         product_category=TEXT,

@@ -23,15 +23,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs share most of their generated code. These two let one compilation serve them all.
+    # The jobs share most of their generated code. These let one compilation serve them all.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 # On one machine the session's own JVM runs the tasks, so it is tuned for throughput.
 LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
-        " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+        " -XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
 }
 

@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,7 @@ log = logging.getLogger(__name__)
 DEFAULT_DATABASE = "reporting"
 
 
-def register_gold(
-    lake: Lake, database: str = DEFAULT_DATABASE, tables: Sequence[str] = tuple(GOLD)
-) -> list[str]:
+def register_gold(lake: Lake, database: str = DEFAULT_DATABASE, tables: Sequence[str] = tuple(GOLD)) -> list[str]:
     """Rebuild the database with an external table on the current version of each gold table.
 
     Whatever else the database held is dropped with it; gold files are not, as the tables are external.
@@ -29,6 +28,7 @@ def register_gold(
         raise ValueError(f"{database!r} is not a plain database name")
     spark = lake.spark
     locations = {name: _checked_location(lake, name) for name in tables}
+    _check_outside_database(spark, database, locations.values())
     home = lake.path(f"databases.{database}").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     spark.sql(f"CREATE DATABASE `{database}` LOCATION '{home}'")
@@ -50,6 +50,14 @@ def _checked_location(lake: Lake, name: str) -> str:
     return f"{table.data_path}/{version.paths[0]}"
 
 
+def _check_outside_database(spark: SparkSession, database: str, locations: Iterable[str]) -> None:
+    """Spark drops a database together with its own folder, even where external tables lie in it."""
+    if spark.catalog.databaseExists(f"`{database}`"):
+        folder = unquote(spark.catalog.getDatabase(f"`{database}`").locationUri).rstrip("/")
+        if any(location.startswith(f"{folder}/") for location in locations):
+            raise ValueError(f"dropping {database} would delete the gold files below {folder}")
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """The database's tables, without the session's temporary views."""
     listed = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).collect()

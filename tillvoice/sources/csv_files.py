@@ -5,8 +5,9 @@ same *records*: file_id, file_name, arrived_at, the cells as untrimmed text (emp
 ``malformed``, which holds the raw record if it has too few or too many cells and is null otherwise.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillvoice.schemas import FILE_ARCHIVE, TEXT, Feed
@@ -14,7 +15,14 @@ from tillvoice.schemas import FILE_ARCHIVE, TEXT, Feed
 MALFORMED = "malformed"
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MALFORMED,
+    # Beyond this many cells, the parser fails the job rather than the record.
+    "maxColumns": "1000000",
+}
 
 # A record runs to the first line end outside quotes. A quote opens only at the start of a cell, so a
 # stray one harms no other record. Possessive quantifiers keep the search linear and off the stack.
@@ -26,34 +34,41 @@ def _record_schema(feed: Feed) -> StructType:
     return feed.csv_schema.add(MALFORMED, TEXT)
 
 
-def read_csv(
-    spark: SparkSession, path: str, feed: Feed, multi_line: bool = True, streaming: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = True) -> DataFrame:
     """The records of a CSV file or a folder of them. A file arrived when it was last modified.
 
     Cells may hold line breaks, so each file is read by one task. For large files known to have none,
     ``multi_line=False`` lets Spark split them.
     """
-    reader = spark.readStream if streaming else spark.read
-    cells = (
-        reader.schema(_record_schema(feed))
-        # With column pruning, the parser would not notice a wrong number of cells.
-        .options(header=True, encoding=feed.csv_encoding, multiLine=multi_line, columnPruning=False)
-        .options(**_DIALECT)
-        .csv(path)
-    )
-    return cells.select(
+    return _records(spark.read, path, feed, multi_line)
+
+
+def watch_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = True) -> DataFrame:
+    """Like ``read_csv``, but as a stream of the files that are in a folder or arrive there."""
+    return _records(spark.readStream, path, feed, multi_line)
+
+
+def _records(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed, multi_line: bool) -> DataFrame:
+    # Left to guess the line end, Spark would go by a file's first one, and alter those inside cells.
+    # With column pruning, it would not notice a wrong number of cells.
+    layout = {"header": True, "multiLine": multi_line, "lineSep": "\n", "columnPruning": False}
+    cells = reader.schema(_record_schema(feed)).options(encoding=feed.csv_encoding, **layout, **_DIALECT).csv(path)
+    from_file = cells.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         *cells.columns,
     )
+    first_cell, *_, last_cell = feed.csv_columns
+    is_blank_line = F.col(first_cell).eqNullSafe("\r") & (F.instr(MALFORMED, ",").eqNullSafe(0))
+    without_return = F.nullif(F.regexp_replace(last_cell, r"\r\z", ""), F.lit(""))
+    return from_file.where(~is_blank_line).withColumn(last_cell, without_return)
 
 
 def unpack_archive(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of one feed's files in a batch or stream with the columns of ``schemas.FILE_ARCHIVE``."""
     if feed.csv_encoding == "UTF-8":
-        content = F.make_valid_utf8(F.col("file_bytes").cast(TEXT))
+        content = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     else:
         content = F.decode("file_bytes", feed.csv_encoding)
     split = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 1)).alias("place", "record")

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote
 
@@ -24,105 +25,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.schemas import TEXT
+from tillvoice.operators.frames import no_rows
+from tillvoice.schemas import PARTITIONING, TEXT
 from tillvoice.sources.folders import Folder
 
 Notes = Mapping[str, Any]
 
+FILE = "_file"
 _WRITE_ID = "write_id"
 
-PARTITIONING = {
-    "silver.sales": ("order_year", "order_month"),
-}
-
 
 class SchemaMismatch(ValueError):
     """Rows or a declaration do not fit the columns of a stored table."""
 
 
-def column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table; number 0 stands for a table that was never written.
-
-    ``notes`` are committed together with the rows, which lets a job record its progress exactly.
-    """
-
-    table: Table
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    paths: Sequence[str] = ()
-    notes: Notes = field(default_factory=dict)
-
-    def read(self, *extra: Column) -> DataFrame:
-        spark, data = self.table.spark, self.table.data_path
-        if not self.paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return spark.range(0).select(*nulls).limit(0)
-        stored = StructType([*self.schema, StructField(_WRITE_ID, TEXT)])
-        reader = spark.read.schema(stored).option("basePath", data)
-        return reader.parquet(*(f"{data}/{path}" for path in self.paths)).select(*self.schema.names, *extra)
-
-    def read_added(self) -> DataFrame:
-        """Only the rows that were written for this version."""
-        return replace(self, paths=self.paths[-1:]).read()
-
-    def files(self) -> set[str]:
-        return {_relative(uri) for uri in self.read().inputFiles()}
-
-    def stage(self, rows: DataFrame, keep: Collection[str] = (), notes: Notes | None = None) -> Version:
-        """Write the next version: ``rows`` plus the paths to ``keep``. Nobody sees it until ``commit``."""
-        partition_by = self.table.partition_by
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        # Rebalancing gives each partition few files, yet splits a very large one over several tasks.
-        arranged = rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(f"{self.table.data_path}/{folder}")
-        return Version(self.table, self.number + 1, rows.schema, [*sorted(keep), folder], notes or {})
-
-    def commit(self) -> Version:
-        record = {"schema": self.schema.jsonValue(), "paths": list(self.paths), "notes": dict(self.notes)}
-        self.table.folder.write_text(_version_file(self.number), json.dumps(record))
-        return self
-
-    def amend(self, rows: DataFrame, retire: Collection[str] = (), notes: Notes | None = None) -> Version:
-        """Stage the next version with ``rows`` added and the files to ``retire`` left out.
-
-        Columns may come and go: a row is null in those that it was written without.
-        """
-        keep = self.files() - set(retire) if retire else self.paths
-        return self.stage(_widen(rows, self.schema), keep, {**self.notes, **(notes or {})})
-
-
 @dataclass(frozen=True)
-class Match:
-    """A merge under way: the files that hold a batch's keys. No other file will be rewritten."""
-
-    version: Version
-    files: Sequence[str]
-    held: DataFrame
-    batch_keys: DataFrame
+class Lake:
+    """A folder of tables that are named by layer: 'silver.sales' lies in ``<root>/silver/sales``."""
 
-    @property
-    def rows(self) -> DataFrame:
-        """The stored rows that share a key with the batch."""
-        return join_nulls_equal(self.held, self.batch_keys, self.batch_keys.columns, "semi")
+    spark: SparkSession
+    root: str
 
-    def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Commit ``rows`` in place of all matched rows."""
-        return self._commit(self.batch_keys, rows, notes)
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name.replace('.', '/')}"
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Commit a part of the batch; matched rows whose key is not in that part stay."""
-        return self._commit(rows.select(*self.batch_keys.columns), rows, notes)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.path(name), PARTITIONING.get(name, ()))
 
-    def _commit(self, dropped_keys: DataFrame, rows: DataFrame, notes: Notes | None) -> Version:
-        staying = join_nulls_equal(self.held, dropped_keys, dropped_keys.columns, "anti")
-        rewritten = staying.unionByName(rows, allowMissingColumns=True) if self.files else rows
-        return self.version.amend(rewritten.hint("rebalance"), self.files, notes).commit()
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
 
 
 class Table:
@@ -135,6 +66,7 @@ class Table:
         self.partition_by = partition_by
 
     def current(self) -> Version:
+        """The newest version; it has the number 0 if the table was never written."""
         newest = self.folder.last_name("versions/*.json")
         return self.version(int(newest.removesuffix(".json"))) if newest else Version(self)
 
@@ -155,7 +87,7 @@ class Table:
     def overwrite(self, rows: DataFrame, notes: Notes | None = None, merge_schema: bool = False) -> Version:
         """Replace all rows. With ``merge_schema``, columns that only the old rows had stay, as nulls."""
         old = self.current()
-        return old.stage(_widen(rows, old.schema) if merge_schema else rows, notes=notes).commit()
+        return old.stage(_widen(rows, old.schema) if merge_schema else rows, notes).commit()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         return self.current().amend(rows, notes=notes).commit()
@@ -163,60 +95,116 @@ class Table:
     def replace_partitions(self, rows: DataFrame, chosen: Column) -> Version:
         """Replace the partitions that meet a condition on the partition columns, even with no rows."""
         old = self.committed()
-        located = old.read(_file()).select(*self.partition_by, "_file").distinct()
-        return old.amend(rows.where(chosen), _files_of(located.where(chosen))).commit()
-
-    def match(self, batch: DataFrame, keys: Sequence[str]) -> Match:
-        """Begin a merge by finding the batch's keys, nulls equal. Only key columns are scanned."""
-        version, wanted = self.current(), batch.select(*keys)
-        if not version.number:
-            return Match(version, [], batch.limit(0), wanted)
-        files = _files_of(join_nulls_equal(version.read(_file()), wanted, keys, "semi"))
-        return Match(version, files, replace(version, paths=files).read(), wanted)
+        return old.amend(rows.where(chosen), retire=files_of(old.read_with_file().where(chosen))).commit()
 
     def compact(self) -> Version:
-        """Rewrite the same rows as few, large files. Worth doing after many small appends."""
+        """Rewrite the same rows as few, large files. Worth doing after many small appends or merges."""
         old = self.committed()
-        return old.stage(old.read().hint("rebalance"), notes=old.notes).commit()
+        return old.stage(old.read().hint("rebalance"), old.notes).commit()
 
 
 @dataclass(frozen=True)
-class Lake:
-    """A folder of tables that are named by layer: 'silver.sales' lies in ``<root>/silver/sales``."""
+class Version:
+    """One state of a table.
 
-    spark: SparkSession
-    root: str
+    ``notes`` are committed together with the rows, which lets a job record its progress exactly.
+    """
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name.replace('.', '/')}"
+    table: Table
+    number: int = 0
+    schema: StructType = field(default_factory=StructType)
+    paths: Sequence[str] = ()
+    notes: Notes = field(default_factory=dict)
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name), PARTITIONING.get(name, ()))
+    def read(self) -> DataFrame:
+        return self._scan().drop(_WRITE_ID)
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def read_with_file(self) -> DataFrame:
+        """The rows, and in the column ``FILE`` the file that holds each."""
+        return self._scan().withColumn(FILE, F.col("_metadata.file_path")).drop(_WRITE_ID)
 
+    def read_added(self) -> DataFrame:
+        """Only the rows that were written for this version."""
+        return replace(self, paths=self.paths[-1:]).read()
 
-def _version_file(number: int) -> str:
-    return f"versions/{number:012d}.json"
+    def files(self) -> set[str]:
+        """The data files, relative to the table's data folder."""
+        return {_relative(uri) for uri in self._scan().inputFiles()}
+
+    def stage(self, rows: DataFrame, notes: Notes | None = None) -> Version:
+        """Write a next version that holds only ``rows``. Nobody sees it until ``commit``."""
+        return self._write(self._arranged(rows), (), notes or {})
+
+    def amend(
+        self, rows: DataFrame, retire: Collection[str] = (), carry: DataFrame | None = None, notes: Notes | None = None
+    ) -> Version:
+        """Write a next version with ``rows`` added and the files to ``retire`` left out.
+
+        ``carry`` holds the rows of those files that stay, with their ``FILE``. They are written apart from
+        the new rows and file by file, or else old rows would mix with recent ones and be rewritten by
+        every merge. Columns may come and go: a row is null in those that it was written without.
+        """
+        written = self._arranged(_widen(rows, self.schema))
+        if carry is not None:
+            written = written.unionByName(carry.hint("rebalance", F.col(FILE)).drop(FILE), allowMissingColumns=True)
+        return self._write(written, self._paths_without(retire), {**self.notes, **(notes or {})})
+
+    def commit(self) -> Version:
+        record = {"schema": self.schema.jsonValue(), "paths": list(self.paths), "notes": dict(self.notes)}
+        self.table.folder.write_text(_version_file(self.number), json.dumps(record))
+        return self
 
+    def _scan(self) -> DataFrame:
+        data, stored = self.table.data_path, StructType([*self.schema, StructField(_WRITE_ID, TEXT)])
+        reader = self.table.spark.read.schema(stored).option("basePath", data)
+        rows = reader.parquet(*(f"{data}/{path}" for path in self.paths))
+        # Spark puts partition columns last.
+        return rows.selectExpr(*(f"`{name}`" for name in stored.names)) if self.table.partition_by else rows
 
-def _file() -> Column:
-    return F.col("_metadata.file_path").alias("_file")
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few files, yet splits a very large one over several tasks."""
+        return rows.hint("rebalance", *map(F.col, self.table.partition_by)) if self.table.partition_by else rows
 
+    def _write(self, rows: DataFrame, keep: Sequence[str], notes: Notes) -> Version:
+        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.table.partition_by).parquet(f"{self.table.data_path}/{folder}")
+        return Version(self.table, self.number + 1, rows.schema, [*keep, folder], notes)
 
-def _files_of(located: DataFrame) -> list[str]:
-    return [_relative(uri) for (uri,) in located.select("_file").distinct().collect()]
+    def _paths_without(self, retired: Collection[str]) -> Sequence[str]:
+        """To keep the list short, a file is named by its highest folder that has never lost a file."""
+        if not retired:
+            return self.paths
+        incomplete = {folder for path in (*retired, *self.paths) for folder in _steps_to(path)[:-1]}
+        remaining = self.files().difference(retired)
+        return sorted({next(path for path in _steps_to(file) if path not in incomplete) for file in remaining})
+
+
+def column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that hold some rows of ``Version.read_with_file``."""
+    return sorted(_relative(uri) for (uri,) in rows.select(FILE).distinct().collect())
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
 
 
 def _relative(uri: str) -> str:
     return unquote(uri[uri.rindex(f"/{_WRITE_ID}=") + 1 :])
 
 
+def _steps_to(file: str) -> list[str]:
+    return list(accumulate(file.split("/"), "{}/{}".format))
+
+
 def _widen(rows: DataFrame, stored: StructType) -> DataFrame:
     old, new = column_types(stored), column_types(rows.schema)
     clashes = [f"{name}: {kind} to {new[name]}" for name, kind in old.items() if new.get(name, kind) != kind]
     if clashes:
         raise SchemaMismatch(f"a stored column cannot change its type ({', '.join(clashes)})")
-    absent = {name: F.lit(None).cast(kind) for name, kind in old.items() if name not in new}
-    return rows.withColumns(absent).select(*{**old, **new})
+    if list(new)[: len(old)] == list(old):
+        return rows
+    return no_rows(rows.sparkSession, stored).unionByName(rows, allowMissingColumns=True)

@@ -78,7 +78,7 @@ class FolderTopic:
             {
                 "msg_partition": F.spark_partition_id(),
                 "msg_offset": row_in_task + number * _ROWS_PER_TASK,
-                "msg_key": F.lit(None).cast(BYTES),
+                "msg_key": F.lit(None).cast("binary"),
                 "timestamp_type": F.lit(0),
             }
         )
@@ -142,7 +142,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def header_value(name: str) -> Column:
     """The text of a message header; null where it is absent."""
     named = F.filter("headers", lambda header: header["key"] == name)
-    return F.get(named, 0)["value"].cast(TEXT)
+    return F.get(named, 0)["value"].cast("string")
 
 
 def end_offsets(messages: DataFrame) -> dict[int, int]:

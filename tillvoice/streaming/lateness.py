@@ -17,7 +17,7 @@ from tillvoice.streaming.sinks import into_table
 LATE_MESSAGES = "live.late_messages"
 
 TOLERANCE = timedelta(hours=1)
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 # For each partition, the greatest offset and the greatest message time in microseconds seen so far.
 _MARKS = schema_of(msg_partition=INT, msg_offset=LONG, micros=LONG)

@@ -16,11 +16,11 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers import gold, silver
 from tillvoice.layers.bronze import decode
 from tillvoice.operators.frames import cached
-from tillvoice.plans.maintain import merged_tweets
 from tillvoice.plans.publish import outgoing_messages, quarantine_table, set_aside, triage
 from tillvoice.schemas import POSITION, SALES, TWEETS, Feed
 from tillvoice.session import side_by_side
 from tillvoice.sources.lake import Lake, Notes, Table
+from tillvoice.sources.merge import Merge
 from tillvoice.sources.topics import Topic
 from tillvoice.streaming.sinks import MicroBatch, for_each_batch, into_table
 
@@ -45,9 +45,14 @@ def stream_files(
     return for_each_batch(triage(records, feed), lake, f"files.{feed.name}", handle, every)
 
 
-def stream_bronze(messages: DataFrame, feed: Feed, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append one bronze row per message, with the message's position."""
-    return into_table(decode(messages, feed, keep=POSITION), lake, f"bronze.{feed.name}", every)
+def stream_bronze_sales(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append one bronze order line per message, with the message's position."""
+    return into_table(decode(messages, SALES, keep=POSITION), lake, "bronze.sales", every)
+
+
+def stream_bronze_tweets(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append one bronze tweet per message, with the message's position."""
+    return into_table(decode(messages, TWEETS, keep=POSITION), lake, "bronze.tweets", every)
 
 
 def stream_silver_sales(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -95,21 +100,21 @@ def stream_sales_vs_complaints(
 def merge_sales(table: Table, bronze: DataFrame, notes: Notes) -> None:
     """Let arriving order lines compete with the stored ones, by the rules of a full rebuild."""
     with cached(silver.surviving_sales(bronze)) as arrivals:
-        match = table.match(_to_silver(arrivals), silver.SALES_KEY)
-        rivals = _to_bronze(match.rows).unionByName(arrivals)
-        match.replace_with(_to_silver(silver.surviving_sales(rivals)), notes)
+        merge = Merge.begin(table, arrivals, silver.SALES_KEY)
+        current = silver.surviving_sales(_to_bronze(merge.matched).union(arrivals)) if merge.files else arrivals
+        merge.replace_with(_to_silver(current), notes)
 
 
 def merge_tweets(table: Table, bronze: DataFrame, notes: Notes, rules: KeywordRules = BUILT_IN_RULES) -> None:
-    """Let arriving tweets compete with the stored ones, and label the survivors."""
-    with cached(silver.surviving_tweets(bronze)) as arrivals:
-        match = table.match(arrivals, silver.TWEET_KEY)
-        match.replace_with(merged_tweets(match.rows, arrivals, rules), notes)
+    """Label arriving tweets and let them compete with the stored ones."""
+    with cached(silver.clean_tweets(bronze, rules)) as arrivals:
+        merge = Merge.begin(table, arrivals, silver.TWEET_KEY)
+        merge.replace_with(silver.latest_tweets(merge.matched, arrivals) if merge.files else arrivals, notes)
 
 
 def _to_silver(lines: DataFrame) -> DataFrame:
-    enriched = silver.enrich_sales(lines.withColumn(AS_SENT, F.struct(*_RETYPED)))
-    return enriched.select(*enriched.drop(AS_SENT).columns, AS_SENT)
+    enriched = silver.enrich_sales(lines.withColumn("_sent", F.struct(*_RETYPED)))
+    return enriched.withColumn(AS_SENT, F.col("_sent")).drop("_sent")
 
 
 def _to_bronze(stored: DataFrame) -> DataFrame:
@@ -117,4 +122,4 @@ def _to_bronze(stored: DataFrame) -> DataFrame:
     restored = {name: F.col(name).cast(SALES.bronze_schema[name].dataType) for name in _RETYPED}
     if AS_SENT in stored.columns:
         restored = {name: F.coalesce(F.col(AS_SENT)[name], typed) for name, typed in restored.items()}
-    return stored.withColumns(restored).select(*SALES.bronze_schema.names)
+    return stored.withColumns(restored).to(SALES.bronze_schema)

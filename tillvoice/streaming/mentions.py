@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillvoice.functions.text import cited_orders
+from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.labels import with_labels
 from tillvoice.layers.silver import is_sale
 from tillvoice.operators.frames import cached
 from tillvoice.operators.time_windows import MICROSECOND
+from tillvoice.reports.citations import citations
 from tillvoice.schemas import POSITION, SALES, TWEETS
 from tillvoice.sources.lake import Lake, Table
 from tillvoice.streaming.sinks import MicroBatch, for_each_batch
@@ -31,7 +32,7 @@ WEEK_MICROS = timedelta(days=7) // MICROSECOND
 
 
 def stream_order_mentions(
-    sales: DataFrame, tweets: DataFrame, lake: Lake, every: str | None = None
+    sales: DataFrame, tweets: DataFrame, lake: Lake, every: str | None = None, rules: KeywordRules = BUILT_IN_RULES
 ) -> StreamingQuery:
     """Append a row for each tweet message that cites the order of a sales message sent up to a week before."""
     history = Table(lake.spark, lake.path(HISTORY), partition_by=["week"])
@@ -42,16 +43,16 @@ def stream_order_mentions(
             batch.apply_once(lake.table(ORDER_MENTIONS), _new_pairs(arrivals, history))
             batch.apply_once(history, arrivals)
 
-    return for_each_batch(_events(sales, tweets), lake, ORDER_MENTIONS, handle, every)
+    return for_each_batch(_events(sales, tweets, rules), lake, ORDER_MENTIONS, handle, every)
 
 
-def _events(sales: DataFrame, tweets: DataFrame) -> DataFrame:
+def _events(sales: DataFrame, tweets: DataFrame, rules: KeywordRules) -> DataFrame:
     """One stream of order lines and citations, told apart by ``is_citation``."""
     common = [*POSITION, "order_id", F.unix_micros("kafka_timestamp").alias("micros")]
     lines = decode(sales, SALES, keep=POSITION).where(is_sale())
-    citations = decode(tweets, TWEETS, keep=POSITION).withColumn("order_id", F.explode(cited_orders(F.col("text"))))
+    citing = with_labels(citations(decode(tweets, TWEETS, keep=POSITION)), rules)
     sold = lines.select(*common, F.lit(False).alias("is_citation"), "product_id", "sales")
-    cited = with_labels(citations).select(*common, F.lit(True).alias("is_citation"), "tweet_id", "complaint_category")
+    cited = citing.select(*common, F.lit(True).alias("is_citation"), "tweet_id", "complaint_category")
     events = sold.unionByName(cited, allowMissingColumns=True)
     return events.withColumn("week", F.expr(f"micros div {WEEK_MICROS}"))
 

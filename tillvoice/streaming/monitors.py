@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.labels import is_defect, is_negative, with_labels
 from tillvoice.layers.silver import has_enough_text
@@ -15,6 +16,7 @@ from tillvoice.operators.frames import cached
 from tillvoice.operators.time_windows import merge_sessions
 from tillvoice.schemas import TWEETS
 from tillvoice.sources.lake import Lake, Notes, Table
+from tillvoice.sources.merge import Merge
 from tillvoice.streaming.sinks import into_table
 
 HOURLY_COMPLAINTS = "live.hourly_complaints"
@@ -24,19 +26,23 @@ DEFECT_ALERTS = "live.defect_alerts"
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _labelled(messages: DataFrame) -> DataFrame:
-    return with_labels(decode(messages, TWEETS).where(has_enough_text()))
+def _labelled(messages: DataFrame, rules: KeywordRules) -> DataFrame:
+    return with_labels(decode(messages, TWEETS).where(has_enough_text()), rules)
 
 
 def stream_hourly_complaints(
-    messages: DataFrame, lake: Lake, every: str | None = None, max_lateness: str | None = None
+    messages: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    rules: KeywordRules = BUILT_IN_RULES,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Count messages per complaint category in one-hour windows that start every 15 minutes.
 
     By default no message is too late, at the price of 96 rows of state per category and day. With
     ``max_lateness``, such as '7 days', Spark forgets older windows and drops their stragglers.
     """
-    tweets = _labelled(messages)
+    tweets = _labelled(messages, rules)
     if max_lateness:
         tweets = tweets.withWatermark("kafka_timestamp", max_lateness)
     counts = (
@@ -47,13 +53,17 @@ def stream_hourly_complaints(
 
     def store(table: Table, changed: DataFrame, notes: Notes) -> None:
         with cached(changed):
-            table.match(changed, ["window_start", "complaint_category"]).replace_with(changed, notes)
+            Merge.begin(table, changed, ["window_start", "complaint_category"]).replace_with(changed, notes)
 
     return into_table(counts, lake, HOURLY_COMPLAINTS, every, store, output_mode="update")
 
 
 def stream_complaint_sessions(
-    messages: DataFrame, lake: Lake, every: str | None = None, gap: timedelta = SESSION_GAP
+    messages: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    rules: KeywordRules = BUILT_IN_RULES,
+    gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
     """Group each author's messages into sessions that end with a silence longer than ``gap``.
 
@@ -61,7 +71,7 @@ def stream_complaint_sessions(
     by emitting all sessions again. So each micro-batch is merged with its authors' stored sessions.
     """
     spans = (
-        _labelled(messages)
+        _labelled(messages, rules)
         .where(F.col("author_id").isNotNull())
         .select(
             "author_id",
@@ -72,25 +82,27 @@ def stream_complaint_sessions(
         )
     )
 
-    def store(table: Table, arrivals: DataFrame, notes: Notes) -> None:
-        with cached(merge(arrivals)) as bursts:
-            match = table.match(bursts, ["author_id"])
-            match.replace_with(merge(match.rows.unionByName(bursts)), notes)
-
-    def merge(rows: DataFrame) -> DataFrame:
+    def sessions_of(rows: DataFrame) -> DataFrame:
         return merge_sessions(rows, "author_id", gap, sums=["message_count", "negative_count"])
 
+    def store(table: Table, arrivals: DataFrame, notes: Notes) -> None:
+        with cached(sessions_of(arrivals)) as bursts:
+            merge = Merge.begin(table, bursts, ["author_id"])
+            merge.replace_with(sessions_of(merge.matched.unionByName(bursts)) if merge.files else bursts, notes)
+
     return into_table(spans, lake, COMPLAINT_SESSIONS, every, store)
 
 
-def stream_defect_alerts(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+def stream_defect_alerts(
+    messages: DataFrame, lake: Lake, every: str | None = None, rules: KeywordRules = BUILT_IN_RULES
+) -> StreamingQuery:
     """Append one alert per negative defect tweet and wording, however often or late it is sent again.
 
     An aggregation remembers in which micro-batches a wording was first and last seen, and it is new if
     they are the same. Unlike dropDuplicates, that combines a flood of resends before the shuffle.
     """
     alerts = (
-        _labelled(messages)
+        _labelled(messages, rules)
         .where(F.col("tweet_id").isNotNull() & is_defect() & is_negative())
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("tweet_id", "text", "product_category")

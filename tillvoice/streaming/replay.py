@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillvoice.operators.frames import local_table
 from tillvoice.session import scratch_folder, side_by_side
 from tillvoice.sources.folders import Folder
 
@@ -39,6 +40,8 @@ class Archive:
         extents = self.rows.groupBy(self.lane).agg(
             F.min(self.position).alias("_first"), F.max(self.position).alias("_last")
         )
+        # One row per lane, as Spark itself keeps for a topic. Of known size, they join without a shuffle.
+        extents = local_table(spark, extents.collect(), extents.schema)
         progress = (self.position - F.col("_first")) / (F.col("_last") - F.col("_first") + 1.0)
         leg = F.least(F.floor(progress * legs), F.lit(legs - 1)).alias("leg")
         folder = Folder(spark, scratch_folder(spark, "replay"))
@@ -53,6 +56,9 @@ def replay(start_job: Callable[..., StreamingQuery], *archives: Archive, legs: i
     folders = side_by_side(spark, lambda archive: archive.split(legs), archives)
     streams = []
     for archive, folder in zip(archives, folders, strict=True):
+        if not folder.has("leg=0"):
+            # Even an empty archive makes one micro-batch, so that the job creates its tables.
+            archive.rows.write.parquet(f"{folder.path}/leg=0")
         inbox = Folder(spark, f"{folder.path}/inbox")
         inbox.create()
         streams.append(spark.readStream.schema(archive.rows.schema).parquet(inbox.path, recursiveFileLookup=True))
