@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import write_awkward_folder, write_empty_folder
 from tillvoice.session import build_session
 from tillvoice.sources.lake import Lake
 
@@ -32,6 +33,20 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(data_root, tmp_path_factory):
+    """Data folders by name: the usual sample, one full of awkward rows, and one with no rows at all."""
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_folder(awkward)
+    write_empty_folder(empty)
+    return {"sample": str(data_root / "sf0.01"), "awkward": str(awkward), "empty": str(empty)}
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, folders):
+    return folders[request.param]
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "the lake"))

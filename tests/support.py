@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillvoice.operators.frames import local_table
@@ -63,6 +64,11 @@ def topic_of(spark, *messages):
     return frame(spark, ENVELOPE, messages)
 
 
+def failing(rows):
+    """The same columns, but any task that reads a row fails."""
+    return rows.where(F.raise_error(F.lit("made to fail")).isNull())
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
@@ -86,12 +92,15 @@ def rows_of(result, *columns):
 
 def assert_rows(result, expected, *columns):
     """The same rows in any order; floating-point values may differ in their last digits."""
-    found, expected = rows_of(result, *columns), sorted(map(tuple, expected), key=_order)
-    assert len(found) == len(expected)
+    _assert_close(rows_of(result, *columns), sorted(map(tuple, expected), key=_order))
+
+
+def _assert_close(found, expected):
     for found_row, expected_row in zip(found, expected):
         if found_row != expected_row:
             close = [pytest.approx(v, 1e-9, 1e-9, nan_ok=True) if isinstance(v, float) else v for v in expected_row]
-            assert list(found_row) == close
+            assert list(found_row) == close, f"found {found_row}, expected {expected_row}"
+    assert len(found) == len(expected)
 
 
 def run_sql(data_dir, sql):
@@ -102,11 +111,11 @@ def run_sql(data_dir, sql):
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result, name, data_dir):
+def assert_matches_sql(table, name, data_dir):
     expected = run_sql(data_dir, duckdb_sql.statement(name))
     left_out = RUN_TIME_COLUMNS - set(expected.column_names)
-    assert [column for column in result.columns if column not in left_out] == expected.column_names
-    assert_rows(result, _sorted_rows(expected), *expected.column_names)
+    assert [column for column in table.column_names if column not in left_out] == expected.column_names
+    _assert_close(_sorted_rows(table.select(expected.column_names)), _sorted_rows(expected))
 
 
 def plan_of(result):

@@ -1,14 +1,33 @@
-"""Every query whose result SQL can state must agree with that statement."""
+"""Every query must run on usual, awkward and empty data, and agree with its SQL statement if it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tillvoice.queries import all_queries, duckdb_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if duckdb_sql.has_statement(name)}
+QUERIES = all_queries()
+# On data this small a query mostly waits, so several can share the session.
+AT_ONCE = 5
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results of the selected tests' queries, started ahead of the tests that wait for them."""
+
+    def run(name, data):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
+def test_query(results, folders, name, data):
+    result = results.pop((name, data)).result()
+    if duckdb_sql.has_statement(name):
+        assert_matches_sql(result, name, folders[data])
