@@ -15,7 +15,6 @@ from tillvoice.schemas import ENVELOPE, SALES, TWEETS
 from tillvoice.sources.dataset import TABLES
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
-RUN_TIME_COLUMNS = {"ingestion_timestamp", "bronze_load_date", "silver_processed_date"}
 
 
 def at(**offset):
@@ -113,9 +112,10 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(table, name, data_dir):
     expected = run_sql(data_dir, duckdb_sql.statement(name))
-    left_out = RUN_TIME_COLUMNS - set(expected.column_names)
-    assert [column for column in table.column_names if column not in left_out] == expected.column_names
-    _assert_close(_sorted_rows(table.select(expected.column_names)), _sorted_rows(expected))
+    run_times = duckdb_sql.RUN_TIME_COLUMNS.get(name, [])
+    assert not any(table[column].null_count for column in run_times)
+    assert table.drop_columns(run_times).column_names == expected.column_names
+    _assert_close(_sorted_rows(table.drop_columns(run_times)), _sorted_rows(expected))
 
 
 def plan_of(result):

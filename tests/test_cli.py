@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import bronze_tweets, frame, rows_of, tweet
 from tillvoice import cli
-from tillvoice.schemas import SALES, TWEETS
+from tillvoice.layers import silver
+from tillvoice.schemas import SALES, TWEET_REVIEWS, TWEETS
 
 
 def write_sales(file, *lines):
@@ -79,6 +80,22 @@ def test_watching_files_and_loading_only_what_is_new(lake, run, delivery):
     assert "broken chair" in run("show", "live.defect_alerts")
 
 
+def test_training_and_scoring(spark, lake, run, tmp_path):
+    texts = ["it wobbles a lot", "the van drove past", "this one wobbles too"]
+    tweets = bronze_tweets(spark, *(tweet(tweet_id=str(number), text=text) for number, text in enumerate(texts)))
+    lake.table("silver.tweets").overwrite(silver.clean_tweets(tweets))
+    reviews = [
+        {"review_id": number, "tweet_id": str(number), "judged_complaint": verdict, "holdout": number == 2}
+        for number, verdict in enumerate(["Product Defect", "Shipping Issue", "Product Defect"])
+    ]
+    frame(spark, TWEET_REVIEWS, reviews).write.parquet(str(tmp_path / "reviews"))
+
+    run("train", "complaint", tmp_path / "reviews", "--model", tmp_path / "model")
+    scores = json.loads((tmp_path / "model" / "holdout.json").read_text())
+    assert scores == {"holdout_tweets": 1, "model_accuracy": 1.0, "keyword_accuracy": 0.0}
+    assert "|this one wobbles too|Product Defect|" in run("score", "--model", tmp_path / "model")
+
+
 @pytest.mark.parametrize("words", [["backfill", "March"], ["query", "unheard_of"], ["--conf", "x", "build"]])
 def test_bad_arguments_are_refused(run, words):
     with pytest.raises(SystemExit):

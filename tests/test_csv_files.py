@@ -8,12 +8,12 @@ import pytest
 
 from tests.support import START, assert_rows, frame, rows_of
 from tillvoice.schemas import FILE_ARCHIVE, SALES, TWEETS
-from tillvoice.sources.csv_files import MALFORMED, read_csv, unpack_archive, well_formed
+from tillvoice.sources.csv_files import LARGE_FILE_BYTES, MALFORMED, read_csv, unpack_archive, well_formed
 
 HEADER = b"tweet_id,author_id,inbound,created_at,text,response_tweet_id,in_response_to_tweet_id"
 
 
-@pytest.fixture(params=["folder", "archive"])
+@pytest.fixture(params=["folder", "archive", "archive of large files"])
 def read(request, spark, tmp_path):
     def from_folder(contents, feed):
         for number, content in enumerate(contents):
@@ -22,7 +22,8 @@ def read(request, spark, tmp_path):
 
     def from_archive(contents, feed):
         files = [(number, feed.name, f"{number}.csv", START, content) for number, content in enumerate(contents)]
-        return unpack_archive(frame(spark, FILE_ARCHIVE, files), feed)
+        large_bytes = LARGE_FILE_BYTES if request.param == "archive" else len(HEADER)
+        return unpack_archive(frame(spark, FILE_ARCHIVE, files), feed, large_bytes)
 
     return from_folder if request.param == "folder" else from_archive
 

@@ -96,12 +96,15 @@ def test_rows_replaced_by_one_merge_do_not_return_with_the_next(table, rows):
         assert rows_of(table.read()) == sorted(expected.values())
 
 
-def test_compacting_keeps_rows_and_notes(table, rows):
+def test_compacting_gathers_only_small_files_and_keeps_rows_and_notes(table, rows):
+    large = table.append(rows(*(("b", 1, amount) for amount in range(5000)))).files()
     for amount in range(3):
         table.append(rows(("a", 1, amount)), {"reached": amount})
-    compacted = table.compact()
-    assert (len(compacted.files()), compacted.notes) == (1, {"reached": 2})
-    assert rows_of(table.read(), "amount") == [(0,), (1,), (2,)]
+    before = rows_of(table.read())
+
+    compacted = table.compact(small_bytes=5000)
+    assert large < compacted.files() and len(compacted.files()) == 2
+    assert (rows_of(table.read()), compacted.notes) == (before, {"reached": 2})
 
 
 def test_a_table_survives_export_and_import(lake, rows, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
 from tillvoice.operators import cooccurrence
-from tillvoice.operators.ancestry import SPLICES_PER_PASS, trace_roots
+from tillvoice.operators.ancestry import FIRST_SPLICES, LATER_SPLICES, trace_roots
 from tillvoice.operators.dedup import keep_greatest
 from tillvoice.operators.heavy_hitters import frequent_items
 from tillvoice.operators.ranking import percentile, value_distribution
@@ -69,9 +69,9 @@ def tangle():
 
 FORESTS = {
     "deep, cyclic and random": tangle(),
-    "absent parent at the end of the first pass": chain(SPLICES_PER_PASS, top=-1),
-    "just beyond the first pass": chain(SPLICES_PER_PASS + 1),
-    "absent parent at the end of the second pass": chain((SPLICES_PER_PASS + 1) ** 2 - 1, top=-1),
+    "absent parent at the end of the first pass": chain(FIRST_SPLICES, top=-1),
+    "just beyond the first pass": chain(FIRST_SPLICES + 1),
+    "absent parent at the end of the second pass": chain((FIRST_SPLICES + 1) * (LATER_SPLICES + 1) - 1, top=-1),
     "only a cycle": {1: 2, 2: 1},
 }
 

@@ -11,7 +11,7 @@ from tillvoice.schemas import SALES
 from tillvoice.sources.csv_files import watch_csv
 from tillvoice.sources.lake import Version
 from tillvoice.sources.topics import FolderTopic
-from tillvoice.streaming import lateness, layers, mentions, monitors
+from tillvoice.streaming import lateness, layers, mentions, monitors, sinks
 
 DEFECT = "my chair came broken"
 
@@ -53,6 +53,13 @@ def test_bronze_gets_every_message_once(play, lake):
     assert rows_of(lake.read("bronze.sales"), "msg_offset", "sales") == [(1, 10.0), (2, 10.0), (3, None)]
 
 
+def test_a_stream_compacts_its_table_now_and_then(play, lake, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 2)
+    play(layers.stream_bronze_tweets, [[post(1)]], [[post(2)]])
+    stored = lake.table("bronze.tweets").current()
+    assert (len(stored.files()), rows_of(stored.read(), "msg_offset")) == (1, [(1,), (2,)])
+
+
 def test_silver_sales_applies_corrections_but_not_stale_or_empty_ones(play, lake):
     first = [sale(1, order_date="2024-03-05"), sale(2, product_id="tie", order_date="junk")]
     second = [

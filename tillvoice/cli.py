@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.functions.lexicon import KeywordRules
 from tillvoice.layers.bronze import decode
-from tillvoice.layers.feeds import repair_sales
+from tillvoice.learning import classifiers
 from tillvoice.plans import end_to_end, exchange, load, maintain, publish
 from tillvoice.plans.build import Build
 from tillvoice.queries import all_queries
 from tillvoice.reports import dashboard
-from tillvoice.schemas import FEEDS, SALES, TWEETS, Feed
+from tillvoice.schemas import FEEDS, SALES, TWEET_REVIEWS, TWEETS, Feed
 from tillvoice.session import build_session
 from tillvoice.sources.catalog import DEFAULT_DATABASE, register_gold
-from tillvoice.sources.csv_files import read_csv, watch_csv
+from tillvoice.sources.csv_files import watch_csv
 from tillvoice.sources.lake import Lake
 from tillvoice.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillvoice.streaming import lateness, layers, mentions, monitors
@@ -41,6 +41,12 @@ STREAMS = {
     "late-messages": (lateness.stream_late_messages, [SALES], False),
 }
 
+LEARNERS = {
+    "complaint": classifiers.learn_complaint_category,
+    "negativity": classifiers.learn_negative_score,
+    "product": classifiers.learn_missing_products,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
@@ -73,10 +79,8 @@ def run_command(lake: Lake, args: Namespace) -> dict:
 def publish_command(lake: Lake, args: Namespace) -> dict:
     """Send the good records of CSV files to a feed's topic and quarantine the others."""
     feed = FEEDS[args.feed]
-    records = read_csv(lake.spark, args.csv, feed, multi_line=not args.single_line)
-    if args.repair and feed is SALES:
-        records = repair_sales(records)
-    return asdict(publish.publish(records, feed, _topic(lake, args, feed), lake))
+    counts = publish.publish_csv(args.csv, feed, _topic(lake, args, feed), lake, not args.single_line, args.repair)
+    return asdict(counts)
 
 
 def watch_command(lake: Lake, args: Namespace) -> None:
@@ -150,6 +154,17 @@ def report_command(lake: Lake, args: Namespace) -> DataFrame:
     return dashboard.filtered_report(lake.read("silver.sales"), lake.read("silver.tweets"), filters)
 
 
+def train_command(lake: Lake, args: Namespace) -> DataFrame:
+    """Learn a label from people's verdicts on silver tweets, and store the model with its holdout result."""
+    reviews = lake.spark.read.schema(TWEET_REVIEWS).parquet(args.reviews)
+    return LEARNERS[args.label](lake.read("silver.tweets"), reviews, args.model)
+
+
+def score_command(lake: Lake, args: Namespace) -> DataFrame:
+    """Apply a stored model to the silver tweets."""
+    return classifiers.TextClassifier.load(args.model).predict(lake.read("silver.tweets").select("tweet_id", "text"))
+
+
 def query_command(lake: Lake, args: Namespace) -> DataFrame:
     """Run a named query on the lake, or on a data folder given in its place."""
     return all_queries()[args.name](lake.spark, lake.root)
@@ -162,7 +177,7 @@ def show_command(lake: Lake, args: Namespace) -> DataFrame:
 
 
 def compact_command(lake: Lake, args: Namespace) -> dict:
-    """Rewrite a lake table as few, large files."""
+    """Gather a lake table's small files into large ones."""
     return {"version": lake.table(args.table).compact().number}
 
 
@@ -206,6 +221,10 @@ def build_parser() -> ArgumentParser:
     add("register", register_command, _database_option, _output_options)
     add("dashboard", dashboard_command, _output_options)
     add("report", report_command, _filter_options, _output_options)
+    train = add("train", train_command, _model_option, _output_options)
+    train.add_argument("label", choices=LEARNERS)
+    train.add_argument("reviews", help="a Parquet table of verdicts")
+    add("score", score_command, _model_option, _output_options)
     query = add("query", query_command, _output_options)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     show = add("show", show_command, _table_option, _output_options)
@@ -253,6 +272,10 @@ def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write all rows to this new Parquet folder instead")
 
 
+def _model_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--model", required=True, metavar="FOLDER")
+
+
 def _table_option(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="a name such as silver.sales")
 

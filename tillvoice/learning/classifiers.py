@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.ml import PipelineModel, Transformer
@@ -9,16 +10,20 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.functions.lexicon import NEGATIVE, UNKNOWN
 from tillvoice.reports.keywords import TASKS, latest_reviews
 from tillvoice.session import materialise
+from tillvoice.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-FEATURES = 1 << 16
+HOLDOUT_REPORT = "holdout.json"
+
+# Every task holds all weights, one per label and feature, so more labels get fewer features each.
+WEIGHTS = 1 << 17
 # Handles, links and everything but letters and emoji separate the words.
 _BETWEEN_WORDS = r"(?:@\w++|https?://\S++|[^\p{L}\p{So}])++"
 
@@ -79,7 +84,7 @@ def learn_complaint_category(tweets: DataFrame, reviews: DataFrame, model_path:
     """Train and store a complaint classifier, and return every tweet's category with its probability."""
     examples = split_by_review(tweets, reviews, "complaint")
     predictions = TextClassifier.train(_part(examples, "train"), F.col("verdict"), model_path).predict(examples)
-    log.info("complaint categories: %s", holdout_accuracy(predictions))
+    _report(tweets.sparkSession, model_path, holdout_accuracy(predictions))
     confidence = F.array_max(F.map_values("chances")).alias("confidence")
     return predictions.select("tweet_id", "data_split", F.col("predicted").alias("predicted_category"), confidence)
 
@@ -96,7 +101,7 @@ def learn_negative_score(tweets: DataFrame, reviews: DataFrame, model_path: str)
     if model.labels:
         holdout = _part(scored, "holdout").select("negative_score", judged_negative.cast("double").alias("label"))
         area = BinaryClassificationEvaluator(rawPredictionCol="negative_score").evaluate(holdout)
-        log.info("negative score: area under the holdout ROC curve %.3f", area)
+        _report(tweets.sparkSession, model_path, {"area_under_roc": area})
     return scored.select("tweet_id", "data_split", "negative_score")
 
 
@@ -105,10 +110,16 @@ def learn_missing_products(tweets: DataFrame, reviews: DataFrame, model_path: st
     examples = split_by_review(tweets, reviews, "product")
     model = TextClassifier.train(_part(examples, "train"), F.col("verdict"), model_path)
     predictions = model.predict(examples.where(F.col("rule_label") == UNKNOWN)).fillna({"predicted": UNKNOWN})
-    log.info("products of unknown tweets: %s", holdout_accuracy(predictions))
+    _report(tweets.sparkSession, model_path, holdout_accuracy(predictions))
     return predictions.select("tweet_id", "data_split", F.col("predicted").alias("predicted_product"))
 
 
+def _report(spark: SparkSession, model_path: str, scores: dict) -> None:
+    """Log how a model did on the holdout tweets, and keep that beside it."""
+    log.info("holdout result of %s: %s", model_path, scores)
+    Folder(spark, model_path).write_text(HOLDOUT_REPORT, json.dumps(scores))
+
+
 def _part(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("data_split") == split)
 
@@ -118,7 +129,7 @@ def _fit_stages(examples: DataFrame, answer: Column) -> list[Transformer]:
     if not labels:
         return []
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=_BETWEEN_WORDS)
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WEIGHTS // len(labels) + 1, binary=True)
     numbered = examples.select("text", (F.array_position(F.lit(labels), answer) - 1).alias("label"))
     # Examples are a thin slice of the tweets: gathered into full partitions, each step needs few tasks.
     gathered = numbered.hint("rebalance").sortWithinPartitions("text", "label")

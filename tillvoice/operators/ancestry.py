@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tillvoice.session import materialise
 
-SPLICES_PER_PASS = 4
+# A splice shuffles every node in play. The first pass has them all, and few splices close most of them.
+FIRST_SPLICES = 3
+LATER_SPLICES = 9
 
 
 def trace_roots(nodes: DataFrame, node: str, parent: str, mark: Column | None = None) -> DataFrame:
@@ -38,15 +40,15 @@ def trace_roots(nodes: DataFrame, node: str, parent: str, mark: Column | None =
         F.when(mark.isNotNull(), own_mark).alias("nearest"),
     )
 
-    tiers, stride = [], 1
+    tiers, stride, splices = [], 1, FIRST_SPLICES
     while True:
-        closed, in_play, longest_closed = _run_pass(in_play)
+        closed, in_play, longest_closed = _run_pass(in_play, splices)
         tiers.append(closed)
         # A rooted path that is still open has an ancestor that closed only at the last splice.
         # Where no path took that long, whatever is still open leads into a cycle.
-        if longest_closed < SPLICES_PER_PASS * stride - 1:
+        if longest_closed < splices * stride - 1:
             break
-        stride *= SPLICES_PER_PASS + 1
+        stride, splices = stride * (splices + 1), LATER_SPLICES
 
     rooted = tiers.pop()
     for earlier in reversed(tiers):
@@ -55,11 +57,11 @@ def trace_roots(nodes: DataFrame, node: str, parent: str, mark: Column | None =
     return traced.unionByName(in_play.select("node"), allowMissingColumns=True).withColumnRenamed("node", node)
 
 
-def _run_pass(in_play: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _run_pass(in_play: DataFrame, splices: int) -> tuple[DataFrame, DataFrame, int]:
     """Lengthen all paths in play. Returns the closed ones, the open ones, and the greatest closed depth."""
     progress, is_open = Observation(), F.col("open")
     longest_closed = F.coalesce(F.max(F.when(~is_open, F.col("depth"))), F.lit(0)).alias("longest")
-    paths = _splice(in_play, in_play, SPLICES_PER_PASS).observe(progress, longest_closed)
+    paths = _splice(in_play, in_play, splices).observe(progress, longest_closed)
     stored = materialise(paths, "ancestry")
     return stored.where(~is_open).drop("open"), stored.where(is_open).drop("open"), progress.get["longest"]
 

@@ -52,9 +52,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions inside the block. Lineage stays, so a lost block is computed again."""
-    rows.persist()
+    """Compute rows once for the actions inside the block, which are then planned with their true size.
+
+    Lineage stays, so what a lost executor held is computed again.
+    """
     try:
+        rows.persist().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.layers import feeds
 from tillvoice.schemas import SALES, Feed
-from tillvoice.sources.csv_files import MALFORMED, as_records
+from tillvoice.sources.csv_files import MALFORMED, as_records, read_csv, well_formed
 from tillvoice.sources.lake import Lake, Table
 from tillvoice.sources.topics import Topic
 
@@ -64,6 +64,13 @@ def quarantine_table(lake: Lake, feed: Feed) -> Table:
     return lake.table(f"quarantine.{feed.name}")
 
 
+def quarantine_malformed(records: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
+    """Add the records with a wrong number of cells to the quarantine, and return all others."""
+    reason = {"bad_fields": F.lit(None).cast("string"), "outcome": F.lit("malformed")}
+    quarantine_table(lake, feed).append(records.where(F.col(MALFORMED).isNotNull()).withColumns(reason))
+    return well_formed(records)
+
+
 def quarantine_faults(rows: DataFrame, feed: Feed, lake: Lake) -> FeedCounts:
     """Add a delivery's faulty records to the quarantine without sending anything: a dry run."""
     counts = Observation()
@@ -87,6 +94,14 @@ def publish(rows: DataFrame, feed: Feed, topic: Topic, lake: Lake, start_afresh:
     return report
 
 
+def publish_csv(
+    path: str, feed: Feed, topic: Topic, lake: Lake, multi_line: bool = True, repair: bool = False
+) -> FeedCounts:
+    """Publish a CSV file with a header, or a folder of them. ``repair`` first respells sales numbers."""
+    records = read_csv(lake.spark, path, feed, multi_line)
+    return publish(feeds.repair_sales(records) if repair and feed.name == SALES.name else records, feed, topic, lake)
+
+
 def _is(*outcomes: str) -> Column:
     return F.col("outcome").isin(*outcomes)
 

@@ -9,11 +9,30 @@ from importlib.resources import files
 
 _FOLDER = files("tillvoice.queries") / "sql"
 
+# The queries that return the time of their run, and the columns that hold it.
+RUN_TIME_COLUMNS = {
+    "sales_feed_publish": ["ingestion_timestamp"],
+    "tweet_feed_publish": ["ingestion_timestamp"],
+    "bronze_sales": ["bronze_load_date"],
+    "bronze_tweets": ["bronze_load_date"],
+    "bronze_schema_merge": ["bronze_load_date"],
+    "silver_sales": ["silver_processed_date"],
+    "silver_tweets": ["silver_processed_date"],
+    "stream_bronze_sales": ["bronze_load_date"],
+    "stream_bronze_tweets": ["bronze_load_date"],
+    "stream_silver_sales": ["bronze_load_date", "silver_processed_date"],
+    "stream_silver_tweets": ["bronze_load_date", "silver_processed_date"],
+}
+
 
 def has_statement(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
+def states_every_column(name: str) -> bool:
+    return has_statement(name) and name not in RUN_TIME_COLUMNS
+
+
 def statement(name: str) -> str:
     """The self-contained statement of that name."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

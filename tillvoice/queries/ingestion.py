@@ -11,7 +11,7 @@ from tillvoice.queries.inputs import landed_orders, new_lake, topics
 from tillvoice.reports import runs
 from tillvoice.schemas import FEEDS, SALES, TEXT, TWEETS, Feed
 from tillvoice.session import side_by_side
-from tillvoice.sources.csv_files import unpack_archive, well_formed
+from tillvoice.sources.csv_files import unpack_archive
 from tillvoice.sources.dataset import read_table
 from tillvoice.sources.topics import FolderTopic, end_offsets, messages_through
 
@@ -93,8 +93,7 @@ def bronze_offset_resume(spark: SparkSession, data_dir: str, first_load: datetim
 
 def _scan(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     records = unpack_archive(read_table(spark, data_dir, "csv_drops"), feed)
-    publish.quarantine_faults(records, feed, new_lake(spark))
-    return well_formed(records).select("file_id", *feed.csv_columns)
+    return publish.quarantine_malformed(records, feed, new_lake(spark)).select("file_id", *feed.csv_columns)
 
 
 def _publish(export: DataFrame, feed: Feed) -> DataFrame:

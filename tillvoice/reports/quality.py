@@ -23,9 +23,9 @@ def date_audit(export: DataFrame) -> DataFrame:
     'ambiguous' cells are read but may be read wrongly; 'month_first_only' and 'unreadable' ones are lost.
     """
     cell, day_first, month_first = F.col("cell"), F.col("day_first"), F.col("month_first")
-    readings = export.unpivot([], list(DATE_FIELDS), "field_name", "cell").withColumns(
-        {"day_first": slashed_date(cell), "month_first": slashed_date(cell, day_first=False)}
-    )
+    # Dates repeat very often, so equal cells are counted first and read only once.
+    cells = export.unpivot([], list(DATE_FIELDS), "field_name", "cell").groupBy("field_name", "cell").count()
+    readings = cells.withColumns({"day_first": slashed_date(cell), "month_first": slashed_date(cell, day_first=False)})
     verdict = (
         F.when(cell.isNull() | (F.trim(cell) == ""), "missing")
         .when(day_first != month_first, "ambiguous")
@@ -33,7 +33,7 @@ def date_audit(export: DataFrame) -> DataFrame:
         .when(month_first.isNotNull(), "month_first_only")
         .otherwise("unreadable")
     )
-    counted = readings.groupBy("field_name", verdict.alias("verdict")).agg(F.count("*").alias("cell_count"))
+    counted = readings.groupBy("field_name", verdict.alias("verdict")).agg(F.sum("count").alias("cell_count"))
     return counted.withColumn("share", F.col("cell_count") / F.sum("cell_count").over(Window.partitionBy("field_name")))
 
 

@@ -14,6 +14,7 @@ from tillvoice.schemas import FILE_ARCHIVE, TEXT, Feed
 
 MALFORMED = "malformed"
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
+LARGE_FILE_BYTES = 8 << 20
 
 _DIALECT = {
     "quote": '"',
@@ -65,21 +66,26 @@ def _records(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed,
     return from_file.where(~is_blank_line).withColumn(last_cell, without_return)
 
 
-def unpack_archive(files: DataFrame, feed: Feed) -> DataFrame:
-    """The records of one feed's files in a batch or stream with the columns of ``schemas.FILE_ARCHIVE``."""
+def unpack_archive(files: DataFrame, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The records of one feed's files in a batch or stream with the columns of ``schemas.FILE_ARCHIVE``.
+
+    A usual file is parsed where it is read. A large one is only cut into records there, and those are
+    spread over all tasks for the costlier work that follows.
+    """
+    delivered, is_large = files.where(F.col("feed") == feed.name), F.length("file_bytes") > large_bytes
+    spread = _raw_records(delivered.where(is_large), feed).repartition("file_id", "place")
+    cells = F.from_csv("record", F.lit(_record_schema(feed).simpleString()), _DIALECT)
+    return _raw_records(delivered.where(~is_large), feed).union(spread).select(*FILE_COLUMNS, F.inline(F.array(cells)))
+
+
+def _raw_records(files: DataFrame, feed: Feed) -> DataFrame:
+    """Each ``record`` after the header, as text, with its ``place`` in the file."""
     if feed.csv_encoding == "UTF-8":
         content = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     else:
         content = F.decode("file_bytes", feed.csv_encoding)
     split = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 1)).alias("place", "record")
-    after_header = (F.col("place") > 0) & (F.col("record") != "")
-    cells = F.from_csv("record", F.lit(_record_schema(feed).simpleString()), _DIALECT)
-    return (
-        files.where(F.col("feed") == feed.name)
-        .select(*FILE_COLUMNS, split)
-        .where(after_header)
-        .select(*FILE_COLUMNS, F.inline(F.array(cells)))
-    )
+    return files.select(*FILE_COLUMNS, split).where((F.col("place") > 0) & (F.col("record") != ""))
 
 
 def as_records(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -31,6 +31,7 @@ from tillvoice.sources.folders import Folder
 
 Notes = Mapping[str, Any]
 
+SMALL_FILE_BYTES = 8 << 20
 FILE = "_file"
 _WRITE_ID = "write_id"
 
@@ -95,12 +96,13 @@ class Table:
     def replace_partitions(self, rows: DataFrame, chosen: Column) -> Version:
         """Replace the partitions that meet a condition on the partition columns, even with no rows."""
         old = self.committed()
-        return old.amend(rows.where(chosen), retire=files_of(old.read_with_file().where(chosen))).commit()
+        return old.amend(rows.where(chosen), retire=files_of(old.read_with_file(chosen))).commit()
 
-    def compact(self) -> Version:
-        """Rewrite the same rows as few, large files. Worth doing after many small appends or merges."""
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> Version:
+        """Gather the small files that appends and merges leave into large ones. Other files stay."""
         old = self.committed()
-        return old.stage(old.read().hint("rebalance"), old.notes).commit()
+        small = old.read_with_file(F.col("_metadata.file_size") < small_bytes)
+        return old.amend(small.drop(FILE).hint("rebalance"), retire=files_of(small)).commit()
 
 
 @dataclass(frozen=True)
@@ -119,9 +121,10 @@ class Version:
     def read(self) -> DataFrame:
         return self._scan().drop(_WRITE_ID)
 
-    def read_with_file(self) -> DataFrame:
-        """The rows, and in the column ``FILE`` the file that holds each."""
-        return self._scan().withColumn(FILE, F.col("_metadata.file_path")).drop(_WRITE_ID)
+    def read_with_file(self, condition: Column | None = None) -> DataFrame:
+        """The rows, or those that meet a condition, and in the column ``FILE`` the file that holds each."""
+        rows = self._scan() if condition is None else self._scan().where(condition)
+        return rows.withColumn(FILE, F.col("_metadata.file_path")).drop(_WRITE_ID)
 
     def read_added(self) -> DataFrame:
         """Only the rows that were written for this version."""

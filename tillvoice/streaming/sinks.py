@@ -1,7 +1,8 @@
 """Starting a stream whose micro-batches change lake tables exactly once.
 
 After a failure Spark hands out the last micro-batch again. Each table notes, in the very commit that
-changes its rows, which micro-batch did so, and a repeat is skipped.
+changes its rows, which micro-batch did so, and a repeat is skipped. Now and then a stream also compacts
+its tables, since no other writer may do that while it runs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tillvoice.sources.lake import Lake, Notes, Table
 
 Change = Callable[[Table, DataFrame, Notes], object]
 
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -30,6 +33,8 @@ class MicroBatch:
         if table.current().notes.get(key, -1) >= self.number:
             return False
         change(table, rows, {key: self.number})
+        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
         return True
 
 
