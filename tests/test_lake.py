@@ -1,5 +1,6 @@
 """Lake tables: whole versions, schema changes, partitions and merges."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import failing, frame, rows_of
 from tillvoice.plans.exchange import export_table, import_table
-from tillvoice.session import SHARED_FOLDER_SETTING, materialise
 from tillvoice.sources.lake import SchemaMismatch, Table
 from tillvoice.sources.merge import Merge
+from tillvoice.sources.scratch import SHARED_FOLDER_SETTING, materialise, materialised
 
 
 @pytest.fixture
@@ -120,3 +121,12 @@ def test_a_table_survives_export_and_import(lake, rows, tmp_path):
 def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     files = materialise(rows(("a", 1, 1)), "test").inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
+
+
+def test_a_short_lived_table_takes_nothing_else_with_it(spark, rows):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    lasting = materialise(rows(("a", 1, 1)), "test")
+    before = set(shared.iterdir())
+    with materialised(lasting, "test") as brief:
+        assert rows_of(brief) == [("a", 1, 1)]
+    assert set(shared.iterdir()) == before

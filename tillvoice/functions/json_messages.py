@@ -20,7 +20,7 @@ from tillvoice.schemas import BOOLEAN, TEXT, schema_of
 _QUOTED_MARK = ":"
 # No sender can know this name, so no body can close the frame by itself.
 _CLOSING_KEY = f"end_{secrets.token_hex(8)}"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\]+|\\.)*+'
 _BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN(?!\s*:)'
 _STRICT = {
     "allowSingleQuotes": "false",

@@ -5,9 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BETWEEN_WORDS = r"[^\p{L}\p{Nd}_]"
+# Java looks behind by whole code points only if the pattern itself has one beyond U+FFFF, such as this letter.
+_WORD_CHARACTER = r"[\p{L}\p{Nd}_" + "\N{MATHEMATICAL BOLD SMALL A}]"
 # A handle is consumed without being captured, so that no part of it becomes a term.
-_HANDLE_OR_TERM = r"@\p{L}++|(\p{L}{3,}+)"
+_HANDLE_OR_TERM = r"@\p{L}+|(\p{L}{3,})"
 _CITATION = r"(?<![A-Za-z0-9])[A-Za-z]{2}-[0-9]{4}-[0-9]+"
 
 
@@ -18,7 +19,9 @@ def word_count(text: Column) -> Column:
 
 def has_whole_word(text: Column, word: str) -> Column:
     """Whether the word or phrase occurs with no letter, decimal digit or underscore directly beside it."""
-    return text.rlike(rf"(?:\A|{_BETWEEN_WORDS}){re.escape(word)}(?:\z|{_BETWEEN_WORDS})")
+    # A pattern that starts with a literal skips through the text rather than trying every position.
+    literal = re.escape(word)
+    return text.rlike(f"{literal}(?!{_WORD_CHARACTER})(?<!{_WORD_CHARACTER}{literal})")
 
 
 def terms(text: Column) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillvoice.functions.lexicon import NEGATIVE, UNKNOWN
 from tillvoice.reports.keywords import TASKS, latest_reviews
-from tillvoice.session import materialise
 from tillvoice.sources.folders import Folder
+from tillvoice.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 

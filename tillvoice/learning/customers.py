@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:

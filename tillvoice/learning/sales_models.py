@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.functions.numbers import finite_or_null
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 YEAR = 12
 

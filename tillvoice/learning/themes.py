@@ -13,7 +13,7 @@ from tillvoice.functions.lexicon import GENERAL_INQUIRY
 from tillvoice.functions.text import terms
 from tillvoice.operators.frames import local_table, no_rows
 from tillvoice.schemas import INT, LONG, TEXT, schema_of
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 # A term counts if unlabelled tweets use it at least this many times as often as labelled ones do.
 MIN_LIFT = 1.5

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 # A splice shuffles every node in play. The first pass has them all, and few splices close most of them.
 FIRST_SPLICES = 3

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.operators.ranking import top_per_group
 from tillvoice.operators.salting import with_group_size
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 TILE_SIDE = 256
 

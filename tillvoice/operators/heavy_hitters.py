@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 # A frequent-items sketch with m counters overcounts by at most 3.5 / m of all the items fed to it.
 SKETCH_ERROR = 3.5

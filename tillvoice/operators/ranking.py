@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -11,9 +11,9 @@ from tillvoice.layers.labels import has_known_product
 from tillvoice.layers.silver import SALES_KEY, TWEET_KEY
 from tillvoice.operators.dedup import keep_greatest
 from tillvoice.operators.frames import any_of, join_nulls_equal
-from tillvoice.session import materialise
 from tillvoice.sources.lake import Lake
 from tillvoice.sources.merge import Merge
+from tillvoice.sources.scratch import materialise, materialised
 
 # A refresh broadcasts at most two eight-byte hashes for each of this many changed tweets.
 MAX_CHANGED_TWEETS = 2_000_000
@@ -76,20 +76,20 @@ def refresh_product_complaints(
     """
     arrived = Observation()
     cleaned = silver.clean_tweets(bronze, rules).observe(arrived, F.count("*").alias("tweets"))
-    arrivals = materialise(cleaned, "tweet-batch")
-    merge = Merge.begin(lake.table("silver.tweets"), arrivals, TWEET_KEY)
-    current = materialise(silver.latest_tweets(merge.matched, arrivals), "tweet-batch")
-    merged = merge.replace_with(current)
-
-    counts = lake.table("gold.product_complaints").current()
-    if counts.notes.get("tweets_version") != merge.version.number or arrived.get["tweets"] > max_changed:
-        rebuild_product_complaints(lake)
-        return
-    moved = counts.read().unionByName(_count_changes(merge.version.read(), merge.matched, current))
-    refreshed = moved.groupBy(*gold.CELL).agg(
-        F.sum("total_complaints").alias("total_complaints"), F.sum("unique_customers").alias("unique_customers")
-    )
-    counts.stage(refreshed.where("total_complaints > 0"), {"tweets_version": merged.number}).commit()
+    with materialised(cleaned, "tweet-batch") as arrivals:
+        merge = Merge.begin(lake.table("silver.tweets"), arrivals, TWEET_KEY)
+        current = silver.latest_tweets(merge.matched, arrivals)
+        merged = merge.replace_with(current)
+
+        counts = lake.table("gold.product_complaints").current()
+        if counts.notes.get("tweets_version") != merge.version.number or arrived.get["tweets"] > max_changed:
+            rebuild_product_complaints(lake)
+            return
+        moved = counts.read().unionByName(_count_changes(merge.version.read(), merge.matched, current))
+        refreshed = moved.groupBy(*gold.CELL).agg(
+            F.sum("total_complaints").alias("total_complaints"), F.sum("unique_customers").alias("unique_customers")
+        )
+        counts.stage(refreshed.where("total_complaints > 0"), {"tweets_version": merged.number}).commit()
 
 
 def _count_changes(before: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:

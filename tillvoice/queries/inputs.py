@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillvoice.layers import gold, silver
 from tillvoice.plans.build import GOLD_TABLES
 from tillvoice.schemas import SALES, TWEETS
-from tillvoice.session import scratch_folder, side_by_side
+from tillvoice.session import side_by_side
 from tillvoice.sources.dataset import read_table
 from tillvoice.sources.lake import Lake
+from tillvoice.sources.scratch import scratch_folder
 
 
 def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from tillvoice.learning import classifiers, sales_models
 from tillvoice.learning.customers import segment_customers
 from tillvoice.learning.themes import discover_themes
 from tillvoice.queries.inputs import sales, tweets
-from tillvoice.session import scratch_folder
 from tillvoice.sources.dataset import read_table
+from tillvoice.sources.scratch import scratch_folder
 
 FORECAST_START = date(2024, 7, 1)
 

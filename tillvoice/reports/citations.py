@@ -10,7 +10,7 @@ from tillvoice.layers.gold import HOME_REGIONS, RegionRule
 from tillvoice.layers.labels import has_known_product, is_defect, is_negative
 from tillvoice.operators.salting import salted_lookup
 from tillvoice.reports.sales import order_lines
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 
 def citations(tweets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillvoice.layers.labels import is_negative
 from tillvoice.operators.frames import evaluate_once
 from tillvoice.operators.ranking import top_per_group
 from tillvoice.operators.time_windows import with_trailing_count
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 BASELINE_DAYS = 28
 

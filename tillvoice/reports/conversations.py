@@ -13,7 +13,7 @@ from tillvoice.operators.ancestry import trace_roots
 from tillvoice.operators.dedup import keep_greatest
 from tillvoice.operators.ranking import percentile, value_distribution
 from tillvoice.operators.salting import salted_lookup, with_group_size
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 PARENT = "in_response_to_tweet_id"
 SECONDS_PER_HOUR = 3600
@@ -30,7 +30,7 @@ def threads(export: DataFrame) -> DataFrame:
     """Each tweet's root, depth and thread size; all null for a tweet that a cycle cuts off from any root."""
     traced = trace_roots(_distinct_tweets(export), "tweet_id", PARENT)
     placed = traced.select("tweet_id", F.col("root").alias("root_id"), F.col("depth").cast("int"))
-    sized = with_group_size(placed, "root_id", spread_by="tweet_id", name="thread_size")
+    sized = with_group_size(materialise(placed, "threads"), "root_id", spread_by="tweet_id", name="thread_size")
     return sized.select(*placed.columns, "thread_size")
 
 

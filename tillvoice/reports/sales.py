@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.operators.cooccurrence import frequent_pairs
 from tillvoice.operators.ranking import percentile, top_per_group, value_distribution
-from tillvoice.session import materialise
+from tillvoice.sources.scratch import materialise
 
 # The highest discount of each band; anything above the last is 'high'.
 DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.4}

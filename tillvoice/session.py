@@ -1,22 +1,17 @@
-"""The Spark session, and the shared scratch space in which jobs keep intermediate tables."""
+"""Starting a Spark session, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,32 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillvoice-", ignore_cleanup_errors=True)
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach.
-
-    It lies below ``spark.checkpoint.dir``. Only a local session may leave that unset; it then gets a
-    temporary folder, which goes away with the process.
-    """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.conf.get("spark.master").startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = _local_scratch().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and outlives any executor."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

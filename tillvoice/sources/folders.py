@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder named by a path or URI. Nothing here deletes or replaces a file."""
+    """A folder named by a path or URI. Nothing here deletes or replaces a file that was there before."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -53,3 +55,13 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name} exists already")
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name inside this one, and remove it again when the block ends."""
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

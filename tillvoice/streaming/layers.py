@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers import gold, silver
 from tillvoice.layers.bronze import decode
-from tillvoice.operators.frames import cached
 from tillvoice.plans.publish import outgoing_messages, quarantine_table, set_aside, triage
 from tillvoice.schemas import POSITION, SALES, TWEETS, Feed
 from tillvoice.session import side_by_side
 from tillvoice.sources.lake import Lake, Notes, Table
 from tillvoice.sources.merge import Merge
+from tillvoice.sources.scratch import materialised
 from tillvoice.sources.topics import Topic
 from tillvoice.streaming.sinks import MicroBatch, for_each_batch, into_table
 
@@ -37,10 +37,10 @@ def stream_files(
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         delivery = f"{batch.stream_id}-{batch.number}"
-        with cached(rows):
+        with materialised(rows, "file-batch") as triaged:
             if not topic.has_delivery(delivery):
-                topic.publish(outgoing_messages(rows, feed), delivery)
-            batch.apply_once(quarantine_table(lake, feed), set_aside(rows, feed))
+                topic.publish(outgoing_messages(triaged, feed), delivery)
+            batch.apply_once(quarantine_table(lake, feed), set_aside(triaged, feed))
 
     return for_each_batch(triage(records, feed), lake, f"files.{feed.name}", handle, every)
 
@@ -99,7 +99,7 @@ def stream_sales_vs_complaints(
 
 def merge_sales(table: Table, bronze: DataFrame, notes: Notes) -> None:
     """Let arriving order lines compete with the stored ones, by the rules of a full rebuild."""
-    with cached(silver.surviving_sales(bronze)) as arrivals:
+    with materialised(silver.surviving_sales(bronze), "sales-batch") as arrivals:
         merge = Merge.begin(table, arrivals, silver.SALES_KEY)
         current = silver.surviving_sales(_to_bronze(merge.matched).union(arrivals)) if merge.files else arrivals
         merge.replace_with(_to_silver(current), notes)
@@ -107,7 +107,7 @@ def merge_sales(table: Table, bronze: DataFrame, notes: Notes) -> None:
 
 def merge_tweets(table: Table, bronze: DataFrame, notes: Notes, rules: KeywordRules = BUILT_IN_RULES) -> None:
     """Label arriving tweets and let them compete with the stored ones."""
-    with cached(silver.clean_tweets(bronze, rules)) as arrivals:
+    with materialised(silver.clean_tweets(bronze, rules), "tweet-batch") as arrivals:
         merge = Merge.begin(table, arrivals, silver.TWEET_KEY)
         merge.replace_with(silver.latest_tweets(merge.matched, arrivals) if merge.files else arrivals, notes)
 

@@ -18,11 +18,11 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.labels import with_labels
 from tillvoice.layers.silver import is_sale
-from tillvoice.operators.frames import cached
 from tillvoice.operators.time_windows import MICROSECOND
 from tillvoice.reports.citations import citations
 from tillvoice.schemas import POSITION, SALES, TWEETS
 from tillvoice.sources.lake import Lake, Table
+from tillvoice.sources.scratch import materialised
 from tillvoice.streaming.sinks import MicroBatch, for_each_batch
 
 ORDER_MENTIONS = "live.order_mentions"
@@ -37,8 +37,8 @@ def stream_order_mentions(
     """Append a row for each tweet message that cites the order of a sales message sent up to a week before."""
     history = Table(lake.spark, lake.path(HISTORY), partition_by=["week"])
 
-    def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
-        with cached(arrivals):
+    def handle(events: DataFrame, batch: MicroBatch) -> None:
+        with materialised(events, "mention-batch") as arrivals:
             # Pairs are committed first. If a repeat finds them missing, the history lacks these rows too.
             batch.apply_once(lake.table(ORDER_MENTIONS), _new_pairs(arrivals, history))
             batch.apply_once(history, arrivals)

@@ -12,11 +12,11 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.labels import is_defect, is_negative, with_labels
 from tillvoice.layers.silver import has_enough_text
-from tillvoice.operators.frames import cached
 from tillvoice.operators.time_windows import merge_sessions
 from tillvoice.schemas import TWEETS
 from tillvoice.sources.lake import Lake, Notes, Table
 from tillvoice.sources.merge import Merge
+from tillvoice.sources.scratch import materialised
 from tillvoice.streaming.sinks import into_table
 
 HOURLY_COMPLAINTS = "live.hourly_complaints"
@@ -51,8 +51,8 @@ def stream_hourly_complaints(
         .select(F.col("window.start").alias("window_start"), "complaint_category", "message_count", "negative_count")
     )
 
-    def store(table: Table, changed: DataFrame, notes: Notes) -> None:
-        with cached(changed):
+    def store(table: Table, updates: DataFrame, notes: Notes) -> None:
+        with materialised(updates.hint("rebalance"), "window-batch") as changed:
             Merge.begin(table, changed, ["window_start", "complaint_category"]).replace_with(changed, notes)
 
     return into_table(counts, lake, HOURLY_COMPLAINTS, every, store, output_mode="update")
@@ -86,7 +86,7 @@ def stream_complaint_sessions(
         return merge_sessions(rows, "author_id", gap, sums=["message_count", "negative_count"])
 
     def store(table: Table, arrivals: DataFrame, notes: Notes) -> None:
-        with cached(sessions_of(arrivals)) as bursts:
+        with materialised(sessions_of(arrivals), "session-batch") as bursts:
             merge = Merge.begin(table, bursts, ["author_id"])
             merge.replace_with(sessions_of(merge.matched.unionByName(bursts)) if merge.files else bursts, notes)
 
@@ -110,4 +110,8 @@ def stream_defect_alerts(
         .where("is_new")
         .drop("is_new")
     )
-    return into_table(alerts, lake, DEFECT_ALERTS, every, output_mode="update")
+
+    def store(table: Table, raised: DataFrame, notes: Notes) -> None:
+        table.append(raised.hint("rebalance"), notes)
+
+    return into_table(alerts, lake, DEFECT_ALERTS, every, store, output_mode="update")

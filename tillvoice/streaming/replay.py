@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillvoice.operators.frames import local_table
-from tillvoice.session import scratch_folder, side_by_side
+from tillvoice.session import side_by_side
 from tillvoice.sources.folders import Folder
+from tillvoice.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
