@@ -38,6 +38,12 @@ def test_a_filter_on_labels_folds_the_text_once(spark, smallest):
     assert len(re.findall(r"\blower\(", plan_of(gold.product_complaints(inputs.tweets(spark, smallest))))) == 1
 
 
+def test_the_code_for_silver_tweets_is_small_enough_for_the_jvm_to_optimise(spark, smallest, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    inputs.tweets(spark, smallest).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_silver_sales_filters_in_the_scan_and_drops_copies_before_its_one_shuffle(spark, smallest):
     _, before_shuffle = plan_of(inputs.sales(spark, smallest)).split("Exchange")
     assert "partial_max" in before_shuffle and "GreaterThan(sales,0.0)" in before_shuffle

@@ -18,6 +18,10 @@ from tillvoice.schemas import GOLD
 
 CELL = ("product_category", "complaint_category")
 
+# The silver columns that gold reads.
+SALES_COLUMNS = ("region", "category", "customer_id", "sales", "discount", "profit", "profit_margin")
+TWEET_COLUMNS = ("author_id", *GOLD["tweets_detail"].names)
+
 
 @dataclass(frozen=True)
 class RegionRule:

@@ -18,11 +18,15 @@ LABELS = ("complaint_category", "product_category", "sentiment")
 def _keyword_columns(rules: KeywordRules) -> dict[str, Column]:
     """Cached, because building them takes several JVM calls per keyword."""
     folded = F.col("_folded")
+    negative, positive = (rules.words_found(folded, words) for words in (rules.negative_words, rules.positive_words))
     return {
         "complaint_category": rules.first_match(folded, rules.complaints),
         "product_category": rules.first_match(folded, rules.products),
-        "negative_words": rules.words_found(folded, rules.negative_words),
-        "positive_words": rules.words_found(folded, rules.positive_words),
+        "negative_words": negative,
+        "positive_words": positive,
+        # Used twice within one projection, each count is compiled to a method of its own. With all keywords
+        # in one method, that would outgrow what the JVM optimises, and labelling would take twice as long.
+        "sentiment": lexicon.sentiment(negative, positive),
     }
 
 
@@ -31,12 +35,8 @@ def with_labels(rows: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFr
 
     Works on batches and streams. Labels that a caller does not select are never computed.
     """
-    return (
-        evaluate_once(rows, "_folded", lexicon.fold(F.col("text")))
-        .withColumns(_keyword_columns(rules))
-        .withColumn("sentiment", lexicon.sentiment(F.col("negative_words"), F.col("positive_words")))
-        .drop("_folded")
-    )
+    folded = evaluate_once(rows, "_folded", lexicon.fold(F.col("text")))
+    return folded.withColumns(_keyword_columns(rules)).drop("_folded")
 
 
 def label_by_rule_table(tweets: DataFrame, rules: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
@@ -46,12 +47,9 @@ def discover_themes(
     if not weights:
         return unlabelled.select("tweet_id").unionByName(no_rows(tweets.sparkSession, _THEME), allowMissingColumns=True)
 
-    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
-    sieve = StopWordsRemover(inputCol="terms", outputCol="others", stopWords=vocabulary, caseSensitive=True)
-    sifted, has_known_term = sieve.transform(unlabelled), F.size("others") < F.size("terms")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
-    points = weigher.transform(counter.transform(sifted.where(has_known_term)))
+    vocabulary = list(weights)
+    vectors = materialise(_vectorise(unlabelled, weights), "theme-vectors")
+    points = vectors.where("has_known_term")
     model = KMeans(k=themes, distanceMeasure="cosine", maxIter=12, seed=seed).fit(points)
 
     described = [
@@ -60,7 +58,7 @@ def discover_themes(
     ]
     assigned = model.transform(points).select("tweet_id", F.col("prediction").alias("theme_id"))
     themed = assigned.join(local_table(tweets.sparkSession, described, _THEME), "theme_id")
-    return sifted.where(~has_known_term).select("tweet_id").unionByName(themed, allowMissingColumns=True)
+    return vectors.where("NOT has_known_term").select("tweet_id").unionByName(themed, allowMissingColumns=True)
 
 
 def _term_weights(documents: DataFrame, vocabulary_size: int) -> dict[str, float]:
@@ -82,6 +80,18 @@ def _term_weights(documents: DataFrame, vocabulary_size: int) -> dict[str, float
     return {row.term: math.log1p(unlabelled / row.inside) for row in commonest}
 
 
+def _vectorise(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Each document's weighted terms as ``features``. Without a known term it has no direction to compare."""
+    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
+    steps = [
+        StopWordsRemover(inputCol="terms", outputCol="unknown_terms", stopWords=vocabulary, caseSensitive=True),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
+        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features"),
+    ]
+    has_known_term = (F.size("unknown_terms") < F.size("terms")).alias("has_known_term")
+    return PipelineModel(steps).transform(documents).select("tweet_id", "features", has_known_term)
+
+
 def _describe(centre: np.ndarray, vocabulary: list[str], most: int) -> str:
     """A theme's heaviest terms, leaving out those that weigh less than a tenth of the first."""
     heaviest = np.argsort(-centre, kind="stable")[:most]

@@ -15,7 +15,7 @@ from tillvoice.schemas import SALES, TWEETS
 from tillvoice.session import side_by_side
 from tillvoice.sources.dataset import read_table
 from tillvoice.sources.lake import Lake
-from tillvoice.sources.scratch import scratch_folder
+from tillvoice.sources.scratch import materialise, scratch_folder
 
 
 def landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,11 @@ def new_lake(spark: SparkSession) -> Lake:
 
 
 def gold_lake(spark: SparkSession, data_dir: str, names: Sequence[str] = GOLD_TABLES) -> Lake:
-    """A new lake with the named gold tables."""
-    lake, tables = new_lake(spark), gold.Tables(*sales_and_tweets(spark, data_dir))
+    """A new lake with the named gold tables. Several tables share one pass over the landed rows."""
+    needed = [sales(spark, data_dir).select(*gold.SALES_COLUMNS), tweets(spark, data_dir).select(*gold.TWEET_COLUMNS)]
+    if len(names) > 1:
+        needed = side_by_side(spark, lambda rows: materialise(rows, "silver"), needed)
+    lake, tables = new_lake(spark), gold.Tables(*needed)
     side_by_side(spark, lambda name: lake.table(name).overwrite(tables.compute(name)), names)
     return lake
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillvoice.functions.dates import created_day
 from tillvoice.functions.lexicon import COMPLAINTS
 from tillvoice.layers import gold
+from tillvoice.operators.frames import evaluate_once
 from tillvoice.sources.lake import Lake
 
 SOURCE_TABLES = ("gold.sales_vs_complaints", "gold.product_complaints", "gold.regional_analysis")
@@ -135,7 +136,8 @@ def filtered_report(
     sale_passes = filters.passes(F.col("region"), F.col("category"), F.col("order_date"))
     product = F.col("product_category")
     tweet_passes = filters.passes(regions.region_of(product), product, created_day(F.col("created_at")))
-    return gold.sales_vs_complaints(sales.where(filters.touches_month() & sale_passes), tweets.where(tweet_passes))
+    chosen_tweets = evaluate_once(tweets, "product_category", product).where(tweet_passes)
+    return gold.sales_vs_complaints(sales.where(filters.touches_month() & sale_passes), chosen_tweets)
 
 
 def filter_cube(sales: DataFrame, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:

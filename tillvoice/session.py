@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code. These let one compilation serve them all.
