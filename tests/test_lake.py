@@ -108,6 +108,14 @@ def test_compacting_gathers_only_small_files_and_keeps_rows_and_notes(table, row
     assert (rows_of(table.read()), compacted.notes) == (before, {"reached": 2})
 
 
+def test_compacting_also_drops_the_files_of_empty_appends(lake, rows):
+    table = lake.table("test.quiet")
+    for values in ([], [("a", 1, 1)], []):
+        table.append(rows(*values))
+    assert len(table.compact().paths) == 1
+    assert rows_of(table.read()) == [("a", 1, 1)]
+
+
 def test_a_table_survives_export_and_import(lake, rows, tmp_path):
     path = str(tmp_path / "copy")
     lake.table("test.original").overwrite(rows(("a", 1, None)))

@@ -1,5 +1,6 @@
 """Streams under late data, restarts and repeated micro-batches. The messages and files are made up."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,12 @@ def test_a_late_message_counts_in_its_four_windows(play, lake):
     assert_rows(lake.read(monitors.HOURLY_COMPLAINTS), early + late, "window_start", "message_count")
 
 
+def test_a_bound_on_lateness_drops_only_older_stragglers(play, lake):
+    job = partial(monitors.stream_hourly_complaints, max_lateness="7 days")
+    play(job, [[post(1), post(2, at(days=30))]], [[post(3), post(4, at(days=29))]])
+    assert rows_of(lake.read(monitors.HOURLY_COMPLAINTS), "message_count") == [(1,)] * 12
+
+
 def test_a_late_message_joins_two_sessions(play, lake):
     apart = [post(1), post(2, at(minutes=60)), post(3, at(minutes=90, seconds=1))]
     play(monitors.stream_complaint_sessions, [apart], [[post(4, at(minutes=30), text="any news for me?")]])

@@ -47,13 +47,14 @@ def label_by_rule_table(tweets: DataFrame, rules: DataFrame, carry: Sequence[str
     ``carry`` come along, which saves joining back to it.
     """
     texts = tweets.select("tweet_id", *carry, F.lower("text").alias("text"))
-    matches = substring_join(texts, rules.withColumn("keyword", F.lower("keyword")))
+    # Rules that share a keyword are combined first, so that a hit makes one row per rule set at most.
+    keywords = rules.groupBy("rule_set", F.lower("keyword").alias("keyword")).agg(
+        F.min(F.struct("priority", "rule_id", "rule_label")).alias("winner"), F.count("*").alias("matching_rules")
+    )
     return (
-        matches.groupBy("tweet_id", *carry, "rule_set")
-        .agg(
-            F.min(F.struct("priority", "rule_id", "rule_label")).alias("winner"),
-            F.count("*").alias("matching_rules"),
-        )
+        substring_join(texts, keywords)
+        .groupBy("tweet_id", *carry, "rule_set")
+        .agg(F.min("winner").alias("winner"), F.sum("matching_rules").alias("matching_rules"))
         .select("tweet_id", *carry, "rule_set", "winner.rule_label", "winner.rule_id", "matching_rules")
     )
 

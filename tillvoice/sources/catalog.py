@@ -40,14 +40,13 @@ def register_gold(lake: Lake, database: str = DEFAULT_DATABASE, tables: Sequence
 
 
 def _checked_location(lake: Lake, name: str) -> str:
-    table = lake.table(f"gold.{name}")
-    version = table.committed()
+    version = lake.table(f"gold.{name}").committed()
     declared, stored = (list(column_types(schema).items()) for schema in (GOLD[name], version.schema))
     if declared != stored:
         raise SchemaMismatch(f"{name} is declared as {declared} but stored as {stored}")
     if len(version.paths) != 1:
-        raise ValueError(f"{name} lies in several folders; compact it before registering it")
-    return f"{table.data_path}/{version.paths[0]}"
+        raise ValueError(f"{name} lies in several folders; rebuild it before registering it")
+    return version.locations[0]
 
 
 def _check_outside_database(spark: SparkSession, database: str, locations: Iterable[str]) -> None:

@@ -96,13 +96,16 @@ class Table:
     def replace_partitions(self, rows: DataFrame, chosen: Column) -> Version:
         """Replace the partitions that meet a condition on the partition columns, even with no rows."""
         old = self.committed()
-        return old.amend(rows.where(chosen), retire=files_of(old.read_with_file(chosen))).commit()
+        return old.amend(rows.where(chosen), retire=files_of(old.read_with_file().where(chosen))).commit()
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> Version:
         """Gather the small files that appends and merges leave into large ones. Other files stay."""
         old = self.committed()
-        small = old.read_with_file(F.col("_metadata.file_size") < small_bytes)
-        return old.amend(small.drop(FILE).hint("rebalance"), retire=files_of(small)).commit()
+        listing = self.spark.read.format("binaryFile").load(old.locations, recursiveFileLookup=True)
+        small = files_of(_with_file(listing).where(F.col("length") < small_bytes))
+        if len(small) < 2:
+            return old
+        return old.amend(old.only(small).read().hint("rebalance"), retire=small).commit()
 
 
 @dataclass(frozen=True)
@@ -118,17 +121,24 @@ class Version:
     paths: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
 
+    @property
+    def locations(self) -> list[str]:
+        return [f"{self.table.data_path}/{path}" for path in self.paths]
+
     def read(self) -> DataFrame:
         return self._scan().drop(_WRITE_ID)
 
-    def read_with_file(self, condition: Column | None = None) -> DataFrame:
-        """The rows, or those that meet a condition, and in the column ``FILE`` the file that holds each."""
-        rows = self._scan() if condition is None else self._scan().where(condition)
-        return rows.withColumn(FILE, F.col("_metadata.file_path")).drop(_WRITE_ID)
+    def read_with_file(self) -> DataFrame:
+        """The rows, and in the column ``FILE`` the file that holds each."""
+        return _with_file(self._scan()).drop(_WRITE_ID)
 
     def read_added(self) -> DataFrame:
         """Only the rows that were written for this version."""
-        return replace(self, paths=self.paths[-1:]).read()
+        return self.only(self.paths[-1:]).read()
+
+    def only(self, paths: Sequence[str]) -> Version:
+        """A view of some of this version's files or folders."""
+        return replace(self, paths=paths)
 
     def files(self) -> set[str]:
         """The data files, relative to the table's data folder."""
@@ -158,9 +168,8 @@ class Version:
         return self
 
     def _scan(self) -> DataFrame:
-        data, stored = self.table.data_path, StructType([*self.schema, StructField(_WRITE_ID, TEXT)])
-        reader = self.table.spark.read.schema(stored).option("basePath", data)
-        rows = reader.parquet(*(f"{data}/{path}" for path in self.paths))
+        stored = StructType([*self.schema, StructField(_WRITE_ID, TEXT)])
+        rows = self.table.spark.read.schema(stored).option("basePath", self.table.data_path).parquet(*self.locations)
         # Spark puts partition columns last.
         return rows.selectExpr(*(f"`{name}`" for name in stored.names)) if self.table.partition_by else rows
 
@@ -191,6 +200,10 @@ def files_of(rows: DataFrame) -> list[str]:
     return sorted(_relative(uri) for (uri,) in rows.select(FILE).distinct().collect())
 
 
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(FILE, F.col("_metadata.file_path"))
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +24,14 @@ class Merge:
     def begin(cls, table: Table, batch: DataFrame, keys: Sequence[str]) -> Merge:
         """Find the batch's keys, nulls equal, by scanning the table's key columns only.
 
-        The batch is read several times, so it should be stored or cached. That also tells Spark its size,
+        The batch is read several times, so it should be a stored table. That also tells Spark its size,
         so that a small one is broadcast and the table is not shuffled.
         """
         version, batch_keys = table.current(), batch.select(*keys)
         if not version.number:
             return cls(version, [], batch.limit(0), batch_keys)
         files = files_of(join_nulls_equal(version.read_with_file(), batch_keys, keys, "semi"))
-        held = replace(version, paths=files).read_with_file() if files else no_rows(table.spark, version.schema)
+        held = version.only(files).read_with_file() if files else no_rows(table.spark, version.schema)
         return cls(version, files, held, batch_keys)
 
     @property

@@ -67,10 +67,13 @@ def _new_pairs(arrivals: DataFrame, history: Table) -> DataFrame:
 
 
 def _pairs(citing: DataFrame, cited: DataFrame) -> DataFrame:
-    tweet, order = citing.where("is_citation").alias("tweet"), cited.where("NOT is_citation").alias("line")
+    """An order message lies in the tweet's week or the one before, so no other weeks are compared."""
+    reach = F.explode(F.array(F.col("week") - 1, "week"))
+    tweet = citing.where("is_citation").withColumn("week", reach).alias("tweet")
+    line = cited.where("NOT is_citation").alias("line")
     delay = F.col("tweet.micros") - F.col("line.micros")
     return (
-        tweet.join(order, "order_id")
+        tweet.join(line, ["order_id", "week"])
         .where(delay.between(0, WEEK_MICROS))
         .select(
             F.col("tweet.msg_partition").alias("tweet_partition"),
