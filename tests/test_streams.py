@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, at, bronze_sales, message, order_line, rows_of, topic_of
-from tillvoice.layers import silver
+from tests.support import assert_rows, at, bronze_sales, bronze_tweets, message, order_line, rows_of, topic_of
+from tillvoice.layers import gold, silver
 from tillvoice.schemas import SALES
 from tillvoice.sources.csv_files import watch_csv
 from tillvoice.sources.lake import Version
 from tillvoice.sources.topics import FolderTopic
-from tillvoice.streaming import lateness, layers, mentions, monitors, sinks
+from tillvoice.streaming import lateness, layers, mentions, monitors, sinks, totals
 
 DEFECT = "my chair came broken"
 
@@ -91,6 +91,27 @@ def test_gold_takes_back_what_an_earlier_version_added(play, lake):
     assert rows_of(lake.read("gold.sales_vs_complaints"), *shown) == [("Furniture", 4.0, 0, 1, 1)]
 
 
+@pytest.mark.parametrize("max_changes", [100, 0], ids=["by differences", "afresh"])
+def test_running_totals_equal_a_fresh_count_after_every_change(spark, lake, max_changes):
+    def line(product, category="Furniture", customer="C1", **amounts):
+        return order_line(product_id=product, category=category, customer_id=customer, **amounts)
+
+    batches = [
+        [line("a", sales=0.1, profit=2.0), line("b", discount=0.2), line("c", None), line("d", "Toys", None)],
+        [line("a", sales=9e15), line("e", None), line("f", None, "C2", sales=0.3)],
+        [line("a", customer="C3", sales=0.2), line("d"), line("f", sales=0.3)],
+        [line("b", sales=1e300), line("g", sales=1e20)],
+        [line("b")],
+        [],
+    ]
+    table, no_tweets = lake.table("silver.sales"), silver.clean_tweets(bronze_tweets(spark))
+    for hour, batch in enumerate(batches):
+        sent = [row | {"kafka_timestamp": at(hours=hour)} for row in batch]
+        layers.merge_sales(table, bronze_sales(spark, *sent), {})
+        sold = totals.sold_by_category(lake, max_changes)
+        assert_rows(sold, rows_of(gold.sales_vs_complaints(table.read(), no_tweets), *sold.columns))
+
+
 def test_a_late_message_counts_in_its_four_windows(play, lake):
     play(monitors.stream_hourly_complaints, [[post(1), post(2, at(days=30))]], [[post(3, at(minutes=15))]])
     early = [(at(minutes=start), 1 if start in (-45, 15) else 2) for start in range(-45, 30, 15)]

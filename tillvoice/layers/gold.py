@@ -74,6 +74,11 @@ def sales_vs_complaints(sales: DataFrame, tweets: DataFrame) -> DataFrame:
         .groupBy(F.col("product_category").alias("category"))
         .agg(*_complaint_counts(authors_as="complaint_customers"), *severity_counts())
     )
+    return compare_categories(sold, heard)
+
+
+def compare_categories(sold: DataFrame, heard: DataFrame) -> DataFrame:
+    """The main gold table from its two sides, each of which has one row per category."""
     return (
         sold.join(F.broadcast(heard), "category", "left")
         .fillna(0, heard.drop("category").columns)

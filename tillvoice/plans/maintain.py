@@ -10,14 +10,12 @@ from tillvoice.layers import gold, silver
 from tillvoice.layers.labels import has_known_product
 from tillvoice.layers.silver import SALES_KEY, TWEET_KEY
 from tillvoice.operators.dedup import keep_greatest
+from tillvoice.operators.distinct_counts import MAX_CHANGES, with_distinct_change
 from tillvoice.operators.frames import any_of, join_nulls_equal
 from tillvoice.sources.lake import Lake
 from tillvoice.sources.merge import Merge
 from tillvoice.sources.scratch import materialise, materialised
 
-# A refresh broadcasts at most two eight-byte hashes for each of this many changed tweets.
-MAX_CHANGED_TWEETS = 2_000_000
-
 
 def upsert_sales(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Merge bronze order lines into silver sales, in one commit, and return each batch key's ``merge_action``.
@@ -67,7 +65,7 @@ def rebuild_product_complaints(lake: Lake) -> None:
 
 
 def refresh_product_complaints(
-    bronze: DataFrame, lake: Lake, rules: KeywordRules = BUILT_IN_RULES, max_changed: int = MAX_CHANGED_TWEETS
+    bronze: DataFrame, lake: Lake, rules: KeywordRules = BUILT_IN_RULES, max_changed: int = MAX_CHANGES
 ) -> None:
     """Merge new and edited tweets into silver, and move the gold counts by just what they changed.
 
@@ -93,25 +91,9 @@ def refresh_product_complaints(
 
 
 def _count_changes(before: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """By how much each author moves each gold cell when tweets are removed from and added to ``before``.
-
-    An author moves a distinct count only by gaining a first tweet in a cell or losing the last, so only
-    the tweets of affected authors need counting. Another author who shares a hash with one moves nothing.
-    """
+    """By how much each author moves each gold cell when tweets are removed from and added to ``before``."""
     grain = [*gold.CELL, "author_id"]
-
-    def weighted(tweets: DataFrame, had: int, gained: int) -> DataFrame:
-        return tweets.where(has_known_product()).select(*grain, F.lit(had).alias("had"), F.lit(gained).alias("gained"))
-
-    moves = weighted(removed, had=0, gained=-1).union(weighted(added, had=0, gained=1))
-    affected = F.broadcast(moves.select(F.xxhash64(*grain).alias("affected")))
-    held = weighted(before, had=1, gained=0).join(affected, F.xxhash64(*grain) == F.col("affected"), "semi")
-
-    had, gained = F.sum("had"), F.sum("gained")
-    presence = (had + gained > 0).cast("int") - (had > 0).cast("int")
-    return (
-        moves.union(held)
-        .groupBy(*grain)
-        .agg(gained.alias("total_complaints"), F.nvl2("author_id", presence, F.lit(0)).alias("unique_customers"))
-        .drop("author_id")
-    )
+    signed = removed.select(*grain, F.lit(-1).alias("sign")).union(added.select(*grain, F.lit(1)))
+    moves = signed.where(has_known_product()).groupBy(*grain).agg(F.sum("sign").alias("total_complaints"))
+    counted = with_distinct_change(moves, before, gold.CELL, "author_id", "total_complaints", "unique_customers")
+    return counted.drop("author_id")

@@ -126,7 +126,7 @@ class Version:
         return [f"{self.table.data_path}/{path}" for path in self.paths]
 
     def read(self) -> DataFrame:
-        return self._scan().drop(_WRITE_ID)
+        return self._scan().drop(_WRITE_ID) if self.paths else no_rows(self.table.spark, self.schema)
 
     def read_with_file(self) -> DataFrame:
         """The rows, and in the column ``FILE`` the file that holds each."""

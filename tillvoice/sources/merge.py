@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillvoice.operators.frames import join_nulls_equal, no_rows
+from tillvoice.operators.frames import join_nulls_equal
 from tillvoice.sources.lake import FILE, Notes, Table, Version, files_of
 
 
@@ -31,8 +31,8 @@ class Merge:
         if not version.number:
             return cls(version, [], batch.limit(0), batch_keys)
         files = files_of(join_nulls_equal(version.read_with_file(), batch_keys, keys, "semi"))
-        held = version.only(files).read_with_file() if files else no_rows(table.spark, version.schema)
-        return cls(version, files, held, batch_keys)
+        found = version.only(files)
+        return cls(version, files, found.read_with_file() if files else found.read(), batch_keys)
 
     @property
     def matched(self) -> DataFrame:

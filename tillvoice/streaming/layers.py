@@ -22,6 +22,7 @@ from tillvoice.sources.lake import Lake, Notes, Table
 from tillvoice.sources.merge import Merge
 from tillvoice.sources.scratch import materialised
 from tillvoice.sources.topics import Topic
+from tillvoice.streaming import totals
 from tillvoice.streaming.sinks import MicroBatch, for_each_batch, into_table
 
 # A streamed sales line also keeps the fields that silver retypes, as they were sent. Without them a tie
@@ -76,18 +77,19 @@ def stream_sales_vs_complaints(
 ) -> StreamingQuery:
     """Keep both silver tables and the main gold table current from the two topics.
 
-    Gold is recomputed from a few columns of silver. Running totals would not do: a correction has to
-    take back what its earlier version added, even from a distinct count.
+    Gold moves by what each micro-batch changed in silver; see ``totals``.
     """
-    merges = {SALES.name: merge_sales, TWEETS.name: partial(merge_tweets, rules=rules)}
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        def merge(feed: Feed) -> DataFrame:
-            table = lake.table(f"silver.{feed.name}")
-            batch.apply_once(table, decode(rows.where(F.col("feed") == feed.name), feed), merges[feed.name])
-            return table.read()
-
-        compared = gold.sales_vs_complaints(*side_by_side(lake.spark, merge, [SALES, TWEETS]))
+        def side(feed: Feed) -> DataFrame:
+            table, arrivals = lake.table(f"silver.{feed.name}"), decode(rows.where(F.col("feed") == feed.name), feed)
+            if feed is SALES:
+                batch.apply_once(table, arrivals, merge_sales)
+                return totals.sold_by_category(lake)
+            batch.apply_once(table, arrivals, partial(merge_tweets, rules=rules))
+            return totals.heard_by_category(lake)
+
+        compared = gold.compare_categories(*side_by_side(lake.spark, side, [SALES, TWEETS]))
         batch.apply_once(lake.table("gold.sales_vs_complaints"), compared, Table.overwrite)
 
     def tagged(messages: DataFrame, feed: Feed) -> DataFrame:
