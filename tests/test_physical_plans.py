@@ -7,6 +7,7 @@ import pytest
 from tests.support import plan_of
 from tillvoice.layers import gold
 from tillvoice.layers.bronze import decode
+from tillvoice.operators.frames import no_rows
 from tillvoice.plans.build import Build, commit_all
 from tillvoice.queries import analyses, dashboard, inputs, labels
 from tillvoice.schemas import SALES
@@ -61,5 +62,11 @@ def test_a_date_filter_prunes_month_partitions(spark, built_lake):
     assert re.search(r"PartitionFilters: \[[^]]*order_month", plan)
 
 
+def test_a_table_without_rows_drops_out_of_a_plan(spark, smallest):
+    lines = inputs.landed_orders(spark, smallest)
+    unmatched = no_rows(spark, lines.schema).join(lines, "row_id", "semi")
+    assert not re.search("Join|Union", plan_of(unmatched.union(lines)))
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, built_lake):
     assert re.search("WindowGroupLimit .*, 20, Partial", plan_of(analyses.complaint_drilldown(spark, built_lake)))

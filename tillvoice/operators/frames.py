@@ -29,7 +29,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Catalyst knows to be empty, so that joins and unions with it cost nothing."""
     nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

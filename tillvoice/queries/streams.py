@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillvoice.plans.publish import quarantine_table
@@ -21,10 +22,8 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish sales files as they arrive, and account for each file from what was written."""
     lake = new_lake(spark)
     topic = FolderTopic(spark, lake.path(f"messages.{SALES.topic}"))
-    replay(
-        lambda files: layers.stream_files(unpack_archive(files, SALES), SALES, topic, lake),
-        Archive.of_files(read_table(spark, data_dir, "csv_drops")),
-    )
+    delivered = Archive.of_files(read_table(spark, data_dir, "csv_drops").where(F.col("feed") == SALES.name))
+    replay(lambda files: layers.stream_files(unpack_archive(files, SALES), SALES, topic, lake), delivered)
     return sales_file_outcomes(topic.read(), quarantine_table(lake, SALES).read())
 
 
