@@ -113,3 +113,20 @@ def test_a_feed_can_gain_a_nested_key(spark):
     sent = [{"coupon": {"code": "A"}}, {"coupon": {"code": "B"}, "sales": "n/a"}]
     messages = topic_of(spark, *(message(offset, body) for offset, body in enumerate(sent)))
     assert rows_of(decode(messages, feed), "coupon.code") == [("A",), ("B",)]
+
+
+def test_numbers_under_text_keys_keep_their_spelling(spark):
+    spellings = ["12345678.0", "1e3", "1.50", "-0", "42", "1E400", "NaN", "[NaN]", '{"a":[1.10,"2.0",true]}']
+    spellings += ["1234567890123456789.0", "1234567890123456790.0"]
+    shapes = ['{"order_id":%s}', '{"order_id" : %s , "quantity":"x"}', '{"\\u006frder_id":%s}']
+    sent = [(shape % spelling, spelling) for shape in shapes for spelling in spellings]
+    messages = topic_of(spark, *(message(offset, body) for offset, (body, _) in enumerate(sent)))
+    expected = [(offset, spelling) for offset, (_, spelling) in enumerate(sent)]
+    assert_rows(decode(messages, FEED, keep=["msg_offset"]), expected, "msg_offset", "order_id")
+
+
+def test_a_number_beyond_a_double_is_infinite_whatever_stands_beside_it(spark):
+    bodies = [f'{{"row_id":1,"order_id":"a","sales":1e400,"quantity":{quantity}}}' for quantity in ("1", "true")]
+    messages = topic_of(spark, *(message(offset, body) for offset, body in enumerate(bodies)))
+    assert rows_of(decode(messages, FEED), "sales", "quantity") == [(math.inf, 1), (math.inf, None)]
+    assert rows_of(faulty_messages(messages, FEED), "msg_offset", "reason") == [(1, "wrong_type")]

@@ -1,13 +1,14 @@
 """JSON message bodies: one UTF-8 object each, in which a bare NaN counts as a number.
 
-On its own ``from_json`` ignores whatever follows an object, takes a quoted "NaN" for a number, and
-flags a value of the wrong kind just as it flags a cut-off message. So a body is parsed inside a frame,
-whose closing key the parser reaches only if the body is whole, and where kinds matter, values are parsed
-as text, with a mark in front of the quoted ones that keeps "5" apart from 5.
+On its own ``from_json`` ignores whatever follows an object, takes a quoted "NaN" for a number, respells numbers
+that it reads as text, and flags a value of the wrong kind just as it flags a cut-off message. So a body is parsed
+inside a frame, whose closing key the parser reaches only if the body is whole. Where kinds or spellings matter,
+numbers and booleans are first put in quotes between two marks, which keeps 5 apart from "5" and 1.50 from 1.5.
 
 The ``parse_*`` functions return such a frame; ``content`` takes the object out of it.
 """
 
+import re
 import secrets
 from collections.abc import Sequence
 
@@ -18,10 +19,13 @@ from pyspark.sql import types as T
 from tillvoice.schemas import BOOLEAN, TEXT, schema_of
 
 _QUOTED_MARK = ":"
-# No sender can know this name, so no body can close the frame by itself.
+# No sender can know this name or the marks, so no body can close the frame or pass a string for a number.
 _CLOSING_KEY = f"end_{secrets.token_hex(8)}"
 _STRING_BODY = r'(?:[^"\\]+|\\.)*+'
-_BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN(?!\s*:)'
+_OPEN, _CLOSE = f"<{secrets.token_hex(6)}", f"{secrets.token_hex(6)}>"
+_LITERAL = r"NaN|true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# The search stops at anything that is neither a string nor a literal in a value's place. That body is malformed.
+_NEXT_LITERAL = rf'\G((?:[^"0-9Ntf-]++|"{_STRING_BODY}")*+)({_LITERAL})(?=\s*[,\]}}])'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,20 +39,28 @@ def encode_fields(names: Sequence[str]) -> Column:
 
 
 def parse_typed(body: Column, schema: T.StructType) -> Column:
-    """The quick way for a faultless body. One NaN or value of the wrong kind leaves it without content."""
-    return _parse_framed(body, body.cast("string"), schema)
+    """The quick way for a faultless body.
+
+    One NaN or value of the wrong kind leaves it without content, and so does a value that it might respell: a
+    fraction, an exponent, a negative zero, an array or an object under a text key, or under any key with an escape.
+    """
+    text_keys = [re.escape(field.name) for field in schema if field.dataType == TEXT]
+    key = "|".join([*text_keys, rf"\\u.{{4,{max(map(len, schema.names)) + 4}}}"])
+    text = body.cast("string")
+    at_risk = text.rlike(rf'"(?=\s*+:\s*+(?:[\[{{]|-0|-?[0-9]++[.eE]))(?<=(?:{key})")')
+    return F.when(~at_risk, _parse_framed(body, text, schema))
 
 
 def parse_texts(body: Column, keys: Sequence[str]) -> Column:
-    """The values of the keys, each as its text whatever its kind. Only a malformed body is without content."""
-    return _parse_framed(body, _quote_nan(body, body.cast("string")), _all_text(keys))
+    """The keys' values, whatever their kind, for ``as_sent`` and ``unquoted``. Only a malformed body has none."""
+    return _parse_framed(body, _mark_literals(body.cast("string")), schema_of(**dict.fromkeys(keys, TEXT)))
 
 
-def parse_marked(body: Column, keys: Sequence[str] | None = None) -> Column:
-    """Like ``parse_texts``, but for ``value_kind`` and ``unquoted``. Without ``keys``, a map of all of them."""
+def parse_marked(body: Column) -> Column:
+    """A map of all keys' values, for ``value_kind`` and ``unquoted``."""
     # The colon before a string value is copied into the string, and so becomes its mark.
     marked = F.regexp_replace(body.cast("string"), rf'(:?+)(?:(?<=:)\s++)?+"({_STRING_BODY}"?)', '$1"$1$2')
-    return _parse_framed(body, _quote_nan(body, marked), _all_text(keys) if keys else T.MapType(TEXT, TEXT))
+    return _parse_framed(body, _mark_literals(marked), T.MapType(TEXT, TEXT))
 
 
 def content(frame: Column) -> Column:
@@ -68,9 +80,15 @@ def last_of_each_key(fields: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == size, fields).otherwise(thinned)
 
 
+def as_sent(marked: Column) -> Column:
+    """A string's own text, or the JSON text of any other value, with every number spelled as it was sent."""
+    return F.when(marked.contains(_OPEN), F.regexp_replace(marked, f'"?{_OPEN}|{_CLOSE}"?', "")).otherwise(marked)
+
+
 def unquoted(marked: Column, kind: T.DataType) -> Column:
     """A marked value as a number or boolean; null if it was quoted, of another kind or out of range."""
-    return marked.try_cast(kind)
+    literal = "true|false" if kind == BOOLEAN else ".*"
+    return F.regexp_extract(marked, rf"\A{_OPEN}({literal}){_CLOSE}", 1).try_cast(kind)
 
 
 def value_kind(marked: Column) -> Column:
@@ -80,17 +98,13 @@ def value_kind(marked: Column) -> Column:
         .when(marked.startswith(_QUOTED_MARK), "string")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.isin(f"{_OPEN}true{_CLOSE}", f"{_OPEN}false{_CLOSE}"), "boolean")
         .otherwise("number")
     )
 
 
-def _all_text(keys: Sequence[str]) -> T.StructType:
-    return schema_of(**dict.fromkeys(keys, TEXT))
-
-
-def _quote_nan(body: Column, text: Column) -> Column:
-    return F.when(F.contains(body, F.lit(b"NaN")), F.regexp_replace(text, _BARE_NAN, '$1"NaN"')).otherwise(text)
+def _mark_literals(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_LITERAL, f'$1"{_OPEN}$2\\{_CLOSE}"')
 
 
 def _parse_framed(body: Column, text: Column, shape: T.DataType) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BooleanType, NumericType, StructField
 
-from tillvoice.functions.json_messages import content, parse_marked, parse_texts, parse_typed, unquoted
+from tillvoice.functions.json_messages import as_sent, content, parse_texts, parse_typed, unquoted
 from tillvoice.operators.frames import evaluate_once
 from tillvoice.schemas import Feed
 
@@ -21,11 +21,8 @@ def decode(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     body, schema, typed = F.col("msg_value"), feed.message_schema, F.col("_typed")
     parsed = evaluate_once(messages, "_typed", parse_typed(body, schema)).withColumn("_typed", content(typed))
 
-    frames = F.array(parse_texts(body, schema.names), parse_marked(body, schema.names))
-    retried = evaluate_once(parsed, "_frames", F.when(typed.isNull(), frames)).withColumns(
-        {"_texts": content(F.col("_frames")[0]), "_marked": content(F.col("_frames")[1])}
-    )
-    return retried.select(
+    retried = evaluate_once(parsed, "_texts", F.when(typed.isNull(), parse_texts(body, schema.names)))
+    return retried.withColumn("_texts", content(F.col("_texts"))).select(
         *keep,
         *(F.coalesce(typed[field.name], _salvaged(field)).alias(field.name) for field in schema),
         F.col("msg_timestamp").alias("kafka_timestamp"),
@@ -35,8 +32,8 @@ def decode(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
 
 
 def _salvaged(field: StructField) -> Column:
-    kind = field.dataType
+    kind, marked = field.dataType, F.col(f"_texts.`{field.name}`")
     if isinstance(kind, NumericType | BooleanType):
-        return unquoted(F.col(f"_marked.`{field.name}`"), kind)
-    text = F.col(f"_texts.`{field.name}`")
+        return unquoted(marked, kind)
+    text = as_sent(marked)
     return text.try_cast(kind.simpleString()) if isinstance(kind, AtomicType) else F.from_json(text, kind)
