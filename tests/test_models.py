@@ -1,9 +1,12 @@
 """Models are judged on rows that they did not learn from. Hand-written tweets and orders are made up."""
 
+import itertools
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, bronze_tweets, frame, rows_of, tweet
 from tillvoice.layers import silver
@@ -142,4 +145,32 @@ def test_themes_separate_subjects_and_ignore_filler(spark):
     texts += ["hello, my refund please"] * 5
     tweets = bronze_tweets(spark, *(tweet(tweet_id=f"{n:02d}", text=text) for n, text in enumerate(texts)))
     found = rows_of(discover_themes(silver.clean_tweets(tweets), themes=2), "tweet_id", "theme_terms", "theme_tweets")
-    assert [row[1:] for row in found] == [("squeaks, wobbles", 6)] * 6 + [("vanished, voucher", 4)] * 4 + [(None, None)]
+    assert [row[1:] for row in found] == [("squeaks, wobbles", 6)] * 6 + [("vanished, voucher", 4)] * 4 + [("hello", 1)]
+
+
+def test_a_rare_theme_is_found_among_thousands_of_commoner_terms(spark):
+    asides = ["".join(letters) for letters in itertools.product("bcdfghjkm", repeat=4)]
+    texts = [f"wobbles squeaks {' '.join(asides[n % 3 :: 3])}" for n in range(12)] + ["voucher vanished"] * 3
+    tweets = frame(spark, "tweet_id int, text string", enumerate(texts))
+    found = discover_themes(tweets.withColumn("complaint_category", F.lit("General Inquiry")), themes=4)
+    assert rows_of(found.where("tweet_id >= 12"), "theme_terms", "theme_tweets") == [("vanished, voucher", 3)] * 3
+
+
+def test_the_earliest_lines_move_the_forecast(spark):
+    def forecast(first_sale):
+        months = [("Toys", date(year, month, 9), 100.0) for year in range(2021, 2025) for month in range(1, 13)]
+        lines = frame(spark, "category string, order_date date, sales double", [*months, (*months[0][:2], first_sale)])
+        return rows_of(forecast_category_sales(lines, date(2024, 7, 1), horizon=1), "forecast_sales")[0][0]
+
+    assert forecast(0.0) == pytest.approx(100.0)
+    assert forecast(500.0) < 95.0
+
+
+def test_the_number_of_features_does_not_depend_on_the_labels(spark, tmp_path):
+    def examples(labels):
+        return frame(spark, "text string, verdict string", [("some words", str(label)) for label in range(labels)])
+
+    classifiers.TextClassifier.train(examples(7), F.col("verdict"), str(tmp_path / "seven"))
+    assert PipelineModel.load(str(tmp_path / "seven")).stages[1].getNumFeatures() == classifiers.FEATURES
+    with pytest.raises(ValueError, match="spellings"):
+        classifiers.TextClassifier.train(examples(classifiers.MAX_LABELS + 1), F.col("verdict"), str(tmp_path / "many"))

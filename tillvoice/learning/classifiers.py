@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 
 HOLDOUT_REPORT = "holdout.json"
 
-# Every task holds all weights, one per label and feature, so more labels get fewer features each.
-WEIGHTS = 1 << 17
+FEATURES = 1 << 15
+# Every task holds a weight for each label and feature. More labels than this are free text, and are refused.
+MAX_LABELS = 100
 # Handles, links and everything but letters and emoji separate the words.
 _BETWEEN_WORDS = r"(?:@\w++|https?://\S++|[^\p{L}\p{So}])++"
 
@@ -125,11 +126,13 @@ def _part(examples: DataFrame, split: str) -> DataFrame:
 
 
 def _fit_stages(examples: DataFrame, answer: Column) -> list[Transformer]:
-    labels = sorted(label for (label,) in examples.select(answer).distinct().collect())
+    labels = sorted(label for (label,) in examples.select(answer).distinct().take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"the verdicts have more than {MAX_LABELS} spellings; map them to labels first")
     if not labels:
         return []
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=_BETWEEN_WORDS)
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=WEIGHTS // len(labels) + 1, binary=True)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     numbered = examples.select("text", (F.array_position(F.lit(labels), answer) - 1).alias("label"))
     # Examples are a thin slice of the tweets: gathered into full partitions, each step needs few tasks.
     gathered = numbered.hint("rebalance").sortWithinPartitions("text", "label")

@@ -28,10 +28,8 @@ def discount_margin_model(sales: DataFrame) -> DataFrame:
     )
 
 
-def forecast_category_sales(
-    sales: DataFrame, first_month: date, horizon: int = 6, history_years: int = 3
-) -> DataFrame:
-    """Forecast each category's monthly sales from ``first_month`` on, using earlier lines only.
+def forecast_category_sales(sales: DataFrame, first_month: date, horizon: int = 6) -> DataFrame:
+    """Forecast each category's monthly sales from ``first_month`` on, using all earlier lines and no others.
 
     A forecast is the category's straight-line trend times a seasonal index. The index is shared by all
     categories, since a small one has too few lines to show its own seasons. ``actual_sales`` and
@@ -48,15 +46,15 @@ def forecast_category_sales(
     past = totals.where(step < 0)
 
     # Months before the first sale of any category are unknown rather than zero.
-    known = step.between(F.greatest(past.agg(F.min(step)).scalar(), F.lit(-history_years * YEAR)), -1)
-    every_step = F.explode(F.sequence(F.lit(-history_years * YEAR), F.lit(horizon - 1))).alias("step")
+    first_step = past.agg(F.min(step)).first()[0] or 0
+    every_step = F.explode(F.sequence(F.lit(first_step), F.lit(horizon - 1))).alias("step")
     months = (
         past.select("category")
         .distinct()
         .select("category", every_step)
         .join(totals, ["category", "step"], "left")
         .fillna(0.0)
-        .withColumns({"season": F.pmod(step, F.lit(YEAR)), "known": known})
+        .withColumns({"season": F.pmod(step, F.lit(YEAR)), "known": step < 0})
     )
     months = materialise(months, "monthly-sales")
 

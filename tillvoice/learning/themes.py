@@ -1,41 +1,31 @@
 """Discovering what the tweets without a complaint category are about."""
 
-import math
-
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.lexicon import GENERAL_INQUIRY
 from tillvoice.functions.text import terms
-from tillvoice.operators.frames import local_table, no_rows
-from tillvoice.schemas import INT, LONG, TEXT, schema_of
+from tillvoice.operators.ranking import top_per_group
 from tillvoice.sources.scratch import materialise
 
-# A term counts if unlabelled tweets use it at least this many times as often as labelled ones do.
+# A term is telling if unlabelled tweets use it at least this many times as often as labelled ones do.
 MIN_LIFT = 1.5
+# However many terms there are, all are hashed into this many dimensions.
+DIMENSIONS = 1 << 12
 
 _LINK = r"https?://\S+"
-_THEME = schema_of(theme_id=INT, theme_terms=TEXT, theme_tweets=LONG)
 
 
 def discover_themes(
-    tweets: DataFrame,
-    themes: int = 60,
-    typical_terms: int = 5,
-    vocabulary_size: int = 5000,
-    default_label: str = GENERAL_INQUIRY,
-    seed: int = 7,
+    tweets: DataFrame, themes: int = 60, typical_terms: int = 5, default_label: str = GENERAL_INQUIRY, seed: int = 7
 ) -> DataFrame:
     """One row per tweet with the default complaint label: its theme, the theme's terms and its size.
 
-    Themes are k-means clusters of TF-IDF vectors under cosine distance; a tweet is too short to mix
-    subjects. A large theme whose terms describe a grievance is a candidate for a new keyword list. A tweet
-    with no term of the vocabulary has a null theme.
+    Themes are k-means clusters of TF-IDF vectors under cosine distance; a tweet is too short to mix subjects. A large
+    theme whose terms describe a grievance is a candidate for a new keyword list. Tweets that have no telling term
+    say nothing that labelled ones do not, and form one further theme, numbered ``themes``.
     """
     worded = tweets.select(
         "tweet_id",
@@ -43,56 +33,51 @@ def discover_themes(
         terms(F.regexp_replace("text", _LINK, " ")).alias("terms"),
     )
     documents = materialise(worded, "theme-documents")
-    unlabelled, weights = documents.where("unlabelled"), _term_weights(documents, vocabulary_size)
-    if not weights:
-        return unlabelled.select("tweet_id").unionByName(no_rows(tweets.sparkSession, _THEME), allowMissingColumns=True)
-
-    vocabulary = list(weights)
-    vectors = materialise(_vectorise(unlabelled, weights), "theme-vectors")
-    points = vectors.where("has_known_term")
-    model = KMeans(k=themes, distanceMeasure="cosine", maxIter=12, seed=seed).fit(points)
-
-    described = [
-        (theme, _describe(centre, vocabulary, typical_terms), size)
-        for theme, (centre, size) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
-    ]
-    assigned = model.transform(points).select("tweet_id", F.col("prediction").alias("theme_id"))
-    themed = assigned.join(local_table(tweets.sparkSession, described, _THEME), "theme_id")
-    return vectors.where("NOT has_known_term").select("tweet_id").unionByName(themed, allowMissingColumns=True)
-
-
-def _term_weights(documents: DataFrame, vocabulary_size: int) -> dict[str, float]:
-    """The commonest terms that set unlabelled tweets apart, each with its inverse document frequency.
-
-    Greetings, product names and mood words are as common in labelled tweets, and so drop out.
+    uses = documents.where("unlabelled").select("tweet_id", F.explode_outer("terms").alias("term"))
+    weighed = uses.join(_telling_terms(documents), "term", "left").groupBy("tweet_id")
+    # A term stands in a tweet's bag as often as it weighs.
+    telling = F.flatten(F.collect_list(F.array_repeat("term", F.zeroifnull("weight"))))
+    bags = weighed.agg(telling.alias("bag"), F.collect_list("term").alias("terms")).sortWithinPartitions("tweet_id")
+    bags = materialise(bags, "theme-bags")
+
+    assigned = bags.where(F.size("bag") == 0).select("tweet_id", F.lit(themes).alias("theme_id"), "terms")
+    hashing = HashingTF(inputCol="bag", outputCol="features", numFeatures=DIMENSIONS)
+    points = hashing.transform(bags.where(F.size("bag") > 0))
+    if not points.isEmpty():
+        model = KMeans(k=themes, distanceMeasure="cosine", maxIter=12, seed=seed).fit(points)
+        assigned = assigned.union(model.transform(points).select("tweet_id", "prediction", "bag"))
+    assigned = materialise(assigned, "themes")
+    described = assigned.join(materialise(_describe(assigned, typical_terms), "theme-names"), "theme_id")
+    return described.select("tweet_id", "theme_id", "theme_terms", "theme_tweets")
+
+
+def _telling_terms(documents: DataFrame) -> DataFrame:
+    """Every term that sets unlabelled tweets apart, with a whole ``weight`` from its inverse document frequency.
+
+    Greetings, product names and mood words are as common in labelled tweets, and so have none. A term that only one
+    tweet uses cannot tie it to another, and weighs least.
     """
     counts = [F.count_if("unlabelled").alias("inside"), F.count_if(~F.col("unlabelled")).alias("outside")]
     unlabelled, labelled = documents.agg(*counts).first()
     telling = F.col("inside") * float(labelled) >= F.col("outside") * (unlabelled * MIN_LIFT)
-    commonest = (
+    weight = F.when(F.col("inside") > 1, F.ceil(2 * F.log1p(unlabelled / F.col("inside")))).otherwise(1)
+    weights = (
         documents.withColumn("term", F.explode("terms"))
         .groupBy("term")
         .agg(*counts)
-        .where(telling & (F.col("inside") > 1) & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .orderBy(F.desc("inside"), "term")
-        .take(vocabulary_size)
+        .where(telling & (F.col("inside") > 0) & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .select("term", weight.cast("int").alias("weight"))
     )
-    return {row.term: math.log1p(unlabelled / row.inside) for row in commonest}
-
-
-def _vectorise(documents: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Each document's weighted terms as ``features``. Without a known term it has no direction to compare."""
-    vocabulary, scale = list(weights), Vectors.dense(list(weights.values()))
-    steps = [
-        StopWordsRemover(inputCol="terms", outputCol="unknown_terms", stopWords=vocabulary, caseSensitive=True),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts"),
-        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features"),
-    ]
-    has_known_term = (F.size("unknown_terms") < F.size("terms")).alias("has_known_term")
-    return PipelineModel(steps).transform(documents).select("tweet_id", "features", has_known_term)
-
-
-def _describe(centre: np.ndarray, vocabulary: list[str], most: int) -> str:
-    """A theme's heaviest terms, leaving out those that weigh less than a tenth of the first."""
-    heaviest = np.argsort(-centre, kind="stable")[:most]
-    return ", ".join(vocabulary[index] for index in heaviest if centre[index] * 10 >= centre.max())
+    return materialise(weights, "term-weights")
+
+
+def _describe(assigned: DataFrame, most: int) -> DataFrame:
+    """Each theme's size and its heaviest terms, leaving out those that weigh less than a tenth of the first."""
+    totals = assigned.select("theme_id", F.explode("terms").alias("term")).groupBy("theme_id", "term").count()
+    heaviest = top_per_group(totals, ["theme_id"], [F.desc("count"), F.col("term")], most, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term", "count")))
+    ranked = heaviest.groupBy("theme_id").agg(in_order.alias("top"))
+    weighty = F.filter("top", lambda entry: entry["count"] * 10 >= F.col("top")[0]["count"])
+    names = ranked.select("theme_id", F.array_join(weighty["term"], ", ").alias("theme_terms"))
+    sizes = assigned.groupBy("theme_id").agg(F.count("*").alias("theme_tweets"))
+    return sizes.join(names, "theme_id", "left").fillna("")
