@@ -1,7 +1,9 @@
 """Building, registering and maintaining silver and gold. The orders and tweets are made up."""
 
 import math
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tests.support import assert_rows, at, bronze_sales, bronze_tweets, failing,
 from tillvoice.layers import gold, silver
 from tillvoice.plans import maintain
 from tillvoice.plans.build import BUILT_TABLES, GOLD_TABLES, SILVER_TABLES, Build, commit_all
+from tillvoice.plans.merges import merge_tweets
 from tillvoice.reports import dashboard
 from tillvoice.schemas import GOLD
 from tillvoice.sources.catalog import list_tables, register_gold
@@ -138,9 +141,9 @@ def test_an_upsert_takes_only_later_lines_and_can_be_repeated(spark, lake):
     expected = [("P1", 3, 10.0), (None, 4, 10.0), ("P3", 3, 10.0), ("P4", 3, 10.0)]
     assert_rows(lake.read("silver.sales"), expected, "product_id", "order_month", "sales")
 
-    merged = rows_of(lake.read("silver.sales"))
+    merged = lake.table("silver.sales").current()
     assert rows_of(maintain.upsert_sales(batch, lake), "merge_action") == [("kept",)] * 3
-    assert rows_of(lake.read("silver.sales")) == merged
+    assert lake.table("silver.sales").current().number == merged.number
 
 
 def test_a_backfill_follows_lines_into_and_out_of_its_months(spark, lake):
@@ -180,3 +183,27 @@ def test_an_absent_filter_keeps_everything_and_an_empty_one_nothing(bronze):
     unfiltered = dashboard.filtered_report(sales, tweets, dashboard.Filters())
     assert_rows(unfiltered, rows_of(gold.sales_vs_complaints(sales, tweets)))
     assert dashboard.filtered_report(sales, tweets, dashboard.Filters(regions=[])).isEmpty()
+
+
+def test_a_small_batch_writes_rows_in_proportion_and_a_repeated_one_none(spark, lake):
+    def tweets(numbers, **fields):
+        return bronze_tweets(spark, *(tweet(tweet_id=str(number), **fields) for number in numbers))
+
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(lake.root).rglob("*.parquet"))
+
+    table = lake.table("silver.tweets")
+    files = table.overwrite(silver.clean_tweets(tweets(range(3200))).repartition(32)).files()
+    batch = tweets(range(3136, 3232), kafka_timestamp=at(days=1))
+    for _ in range(2):
+        merged = merge_tweets(table, batch, {})
+        assert (merged.number, merged.read().count(), rows_on_disk()) == (2, 3232, 3200 + 96 + 64)
+        assert len(files) == 32 and files < merged.files()
+
+
+def test_a_few_columns_of_silver_break_ties_as_the_whole_table_does(spark):
+    tied = [order_line(customer_name="Zoe", sales=1.0), order_line(customer_name="Abe", sales=2.0)]
+    shifted = [order_line(order_id=None, city="B", category="x"), order_line(order_id=None, city="A", region="x")]
+    lines = bronze_sales(spark, *tied, *shifted, order_line(product_id="P2"), order_line(product_id="P2"))
+    expected = [(None, None, 1.0), (None, "x", 10.0), (None, None, 10.0)]
+    assert_rows(silver.clean_sales_columns(lines, ["region", "category", "sales"]), expected)

@@ -1,6 +1,7 @@
 """The commands, from CSV files to reports. The orders and tweets are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from tillvoice.schemas import SALES, TWEET_REVIEWS, TWEETS
 def write_sales(file, *lines):
     usual = {"row_id": "1", "order_date": "5/3/2024", "city": "Köln", "region": "West", "category": "Furniture"}
     filled = [usual | {"order_id": order, "sales": sales, "quantity": "1"} for order, sales in lines]
-    records = [SALES.csv_columns, *([line.get(name, "") for name in SALES.csv_columns] for line in filled)]
+    records = [SALES.csv_header, *([line.get(name, "") for name in SALES.csv_columns] for line in filled)]
     file.write_text("\r\n".join(map(",".join, records)), encoding=SALES.csv_encoding)
 
 
@@ -60,7 +61,9 @@ def test_the_steps_one_by_one_and_then_maintenance(spark, lake, run, delivery):
     write_sales(delivery / "late.csv", ("WB-2024-3", "1"))
     run("publish", "sales", delivery / "late.csv")
     assert "inserted" in run("upsert")
+    assert "kept" not in run("upsert"), "a second upsert must start beyond the stored offsets"
     run("refresh")
+    assert lake.table("silver.tweets").current().notes["offsets"]
     run("compact", "silver.sales")
     run("query", "order_totals", "--output", delivery / "totals")
     assert spark.read.parquet(str(delivery / "totals")).count() == 3
@@ -80,6 +83,17 @@ def test_watching_files_and_loading_only_what_is_new(lake, run, delivery):
     assert "broken chair" in run("show", "live.defect_alerts")
 
 
+def test_scheduled_runs_in_another_format_and_the_history(run, delivery):
+    for feed in ("sales", "tweets"):
+        run("watch", feed, delivery / feed, "--max-batch", 1)
+    assert len(json.loads(run("--table-format", "orc", "update"))["changed"]) == 8
+    assert json.loads(run("update")) == {"changed": []}
+    folder = json.loads(run("rebuild", "--database", "scheduled"))["gold.tweets_detail"]
+    assert list(Path(folder.removeprefix("file:")).glob("*.orc"))
+    run("record")
+    assert "Köln" in run("as-of", "2999-01-01") and "Köln" not in run("as-of", "2000-01-01")
+
+
 def test_training_and_scoring(spark, lake, run, tmp_path):
     texts = ["it wobbles a lot", "the van drove past", "this one wobbles too"]
     tweets = bronze_tweets(spark, *(tweet(tweet_id=str(number), text=text) for number, text in enumerate(texts)))

@@ -1,6 +1,7 @@
 """Reading CSV files from a folder and from an archive table. The broken files are made up."""
 
 import csv
+import gzip
 import io
 
 import pyarrow.parquet as pq
@@ -8,24 +9,32 @@ import pytest
 
 from tests.support import START, assert_rows, frame, rows_of
 from tillvoice.schemas import FILE_ARCHIVE, SALES, TWEETS
-from tillvoice.sources.csv_files import LARGE_FILE_BYTES, MALFORMED, read_csv, unpack_archive, well_formed
+from tillvoice.sources.csv_files import MALFORMED, REFUSAL, read_csv, unpack_archive, watch_csv, well_formed
 
 HEADER = b"tweet_id,author_id,inbound,created_at,text,response_tweet_id,in_response_to_tweet_id"
 
 
-@pytest.fixture(params=["folder", "archive", "archive of large files"])
+@pytest.fixture(params=["folder", "archive", "watched folder"])
 def read(request, spark, tmp_path):
-    def from_folder(contents, feed):
+    def write(contents):
+        (tmp_path / "files").mkdir()
         for number, content in enumerate(contents):
-            (tmp_path / f"{number}.csv").write_bytes(content)
-        return read_csv(spark, str(tmp_path), feed)
+            (tmp_path / "files" / f"{number}.csv").write_bytes(content)
+        return str(tmp_path / "files")
+
+    def from_folder(contents, feed):
+        return read_csv(spark, write(contents), feed)
+
+    def from_watched_folder(contents, feed):
+        writer = watch_csv(spark, write(contents), feed).writeStream.trigger(availableNow=True)
+        writer.start(str(tmp_path / "records"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "records"))
 
     def from_archive(contents, feed):
         files = [(number, feed.name, f"{number}.csv", START, content) for number, content in enumerate(contents)]
-        large_bytes = LARGE_FILE_BYTES if request.param == "archive" else len(HEADER)
-        return unpack_archive(frame(spark, FILE_ARCHIVE, files), feed, large_bytes)
+        return unpack_archive(frame(spark, FILE_ARCHIVE, files), feed)
 
-    return from_folder if request.param == "folder" else from_archive
+    return {"folder": from_folder, "watched folder": from_watched_folder, "archive": from_archive}[request.param]
 
 
 @pytest.mark.parametrize("feed", [SALES, TWEETS], ids=lambda feed: feed.name)
@@ -49,7 +58,7 @@ def test_cells_keep_their_breaks_quotes_and_spaces(read):
 
 
 def test_a_wrong_number_of_cells_marks_only_that_record(read):
-    content = HEADER + b"\n1,,,,,\n2,,,,,,\n3,,,,,,,\n4" + b"," * 30_000
+    content = HEADER + b"\n1,,,,,\n2,,,,,,\n3,,,,,,,\n4" + b"," * 1_100_000
     found = rows_of(read([content, b"", HEADER], TWEETS), "tweet_id", "file_name", MALFORMED)
     assert [(number, name, raw is None) for number, name, raw in found] == [
         ("1", "0.csv", False),
@@ -70,3 +79,25 @@ def test_a_file_without_line_breaks_in_cells_is_split(spark, settings, tmp_path)
     records = read_csv(spark, str(tmp_path), TWEETS, multi_line=False)
     assert records.rdd.getNumPartitions() > 5
     assert rows_of(records, "text", "in_response_to_tweet_id", MALFORMED) == [("a, b", None, None)] * 500
+
+
+def test_the_last_code_point_of_the_basic_plane_is_plain_text(read):
+    text = f"a{chr(0xFFFF)}b"
+    assert rows_of(read([HEADER + f'\n1,"x",,,{text},,'.encode()], TWEETS), "text", MALFORMED) == [(text, None)]
+
+
+@pytest.mark.parametrize("read", ["folder", "watched folder"], indirect=True)
+def test_each_file_is_read_by_its_own_header_or_refused(read):
+    backwards = b",".join(reversed(HEADER.split(b","))) + b"\r\n,,backwards,,,,1\r\n"
+    widened = b'"' + b"Note, long" * 900 + b'",' + HEADER + b"\nignored,2,,,,widened,,"
+    incomplete = HEADER.replace(b"text", b"Text") + b"\n3,,,,lost,,\n4,,,,lost,,"
+    assert rows_of(read([backwards, widened, incomplete], TWEETS), "file_name", "tweet_id", "text", MALFORMED) == [
+        ("0.csv", "1", "backwards", None),
+        ("1.csv", "2", "widened", None),
+        ("2.csv", None, None, REFUSAL + "text"),
+    ]
+
+
+def test_a_compressed_file_with_an_odd_name(spark, tmp_path):
+    (tmp_path / "50% [a] {b}.csv.gz").write_bytes(gzip.compress(HEADER + b"\n1,,,,,,"))
+    assert rows_of(read_csv(spark, str(tmp_path), TWEETS), "tweet_id") == [("1",)]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import failing, frame, rows_of
 from tillvoice.plans.exchange import export_table, import_table
+from tillvoice.sources import merge as merges
 from tillvoice.sources.lake import SchemaMismatch, Table
-from tillvoice.sources.merge import Merge
+from tillvoice.sources.merge import merging
 from tillvoice.sources.scratch import SHARED_FOLDER_SETTING, materialise, materialised
 
 
@@ -75,26 +76,32 @@ def test_replacing_partitions_spares_the_files_of_others(table, rows):
     assert before & after == {file for file in before if "month=2" not in file and "month=3" not in file}
 
 
-def test_a_merge_rewrites_only_the_files_with_its_keys(table, rows):
-    before = table.overwrite(rows(("a", 1, 1), (None, 1, 1), ("b", 2, 1))).files()
-    batch = rows((None, 3, 5), ("c", 1, 5))
-    merge = Merge.begin(table, batch, ["key"])
-    assert rows_of(merge.matched) == [(None, 1, 1)]
-
-    after = merge.replace_with(batch).files()
+def test_a_merge_rewrites_no_file_and_reports_what_it_changed(table, rows):
+    before = table.overwrite(rows(("a", 1, 1), (None, 1, 1), ("b", 2, 1)))
+    batch = rows((None, 3, 5), ("c", 1, 5), ("b", 2, 1))
+    with merging(table, batch, ["key"]) as merge:
+        assert rows_of(merge.matched) == [("b", 2, 1), (None, 1, 1)]
+        after = merge.replace_with(batch)
     assert rows_of(table.read()) == [("a", 1, 1), ("b", 2, 1), ("c", 1, 5), (None, 3, 5)]
-    assert before & after == {file for file in before if "month=2" in file}
-    assert sum("month=1" in file for file in after) == 2, "old and new rows must not share a file"
+    assert before.files() < after.files()
+    assert list(map(rows_of, after.changes_since(before))) == [[("c", 1, 5), (None, 3, 5)], [(None, 1, 1)]]
+
+    with merging(table, batch, ["key"]) as merge:
+        assert merge.replace_with(batch).number == after.number
 
 
-def test_rows_replaced_by_one_merge_do_not_return_with_the_next(table, rows):
-    draw, expected = Random(1), {}
+def test_replaced_rows_return_neither_with_the_next_merge_nor_when_the_table_is_tidied(table, rows, monkeypatch):
+    monkeypatch.setattr(merges, "FOLD_ROWS", 9)
+    monkeypatch.setattr(merges, "MAX_SUPERSEDED_FOLDERS", 2)
+    draw, expected, folders = Random(1), {}, []
     for step in range(8):
         keys = draw.sample("abcdefgh", 2 if step else 8)
         batch = {key: (key, draw.choice([1, 2, 3, 4, None]), step) for key in keys}
-        Merge.begin(table, rows(*batch.values()), ["key"]).replace_with(rows(*batch.values()))
+        with merging(table, rows(*batch.values()), ["key"]) as merge:
+            folders.append(len(merge.upsert(rows(*batch.values()), {"step": step}).superseded))
         expected |= batch
-        assert rows_of(table.read()) == sorted(expected.values())
+        assert (rows_of(table.read()), table.current().notes) == (sorted(expected.values()), {"step": step})
+    assert folders == [0, 1, 2, 1, 2, 0, 1, 2]
 
 
 def test_compacting_gathers_only_small_files_and_keeps_rows_and_notes(table, rows):

@@ -17,7 +17,7 @@ from tillvoice.operators.heavy_hitters import frequent_items
 from tillvoice.operators.ranking import percentile, value_distribution
 from tillvoice.operators.salting import salted_lookup, with_group_size
 from tillvoice.operators.substring_join import substring_join
-from tillvoice.operators.time_windows import merge_sessions, with_trailing_count
+from tillvoice.operators.time_windows import merge_sessions, number_changes, with_trailing_count
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -133,8 +133,7 @@ def test_substring_join_finds_every_keyword(spark, max_automaton_bytes):
     assert_rows(joined, expected, "text_id", "keyword_id")
 
 
-@pytest.mark.parametrize("counters", [1500, 20], ids=["sketched", "too wide for the sketch"])
-def test_frequent_items_keep_their_promise(spark, counters):
+def test_frequent_items_are_counted_exactly(spark):
     draw, share, size = Random(6), 0.1, 4000
     chances = {"sure": 0.3, "near": 0.11, "below": 0.06}
     item_sets = [
@@ -142,10 +141,10 @@ def test_frequent_items_keep_their_promise(spark, counters):
         for row in range(size)
     ]
     rows = frame(spark, "part string, items array<string>", [(None, items) for items in item_sets])
-    found = rows_of(frequent_items(rows.repartition(3), "part", "items", share, counters))
+    found = rows_of(frequent_items(rows.repartition(3), "part", "items", share))
     exact = Counter(item for items in item_sets for item in items)
     assert [item for _, item, _, _ in found] == ["near", "sure"]
-    assert all(0 <= count - exact[item] <= size * share / 4 and total == size for _, item, count, total in found)
+    assert all(count == exact[item] and total == size for _, item, count, total in found)
 
 
 def test_trailing_counts_cross_block_borders(spark):
@@ -166,3 +165,16 @@ def test_sessions_join_across_exactly_the_gap_and_inside_long_spans(spark):
     rows = frame(spark, "key string, first_time timestamp, last_time timestamp, events long", spans)
     expected = [("a", at(), at(minutes=230), 4), ("a", at(minutes=261), at(minutes=262), 2), ("b", at(), at(), 1)]
     assert_rows(merge_sessions(rows, "key", timedelta(minutes=30), ["events"]), expected)
+
+
+def test_changes_are_numbered_across_block_borders(spark):
+    draw = Random(9)
+    states = [(key, at(hours=hour), draw.choice([1, 1, None])) for key in ("a", None) for hour in range(400)]
+    states, expected = [state for state in states if draw.random() < 0.15 + 0.5 * (state[1].day % 4 == 0)], []
+    for key in ("a", None):
+        own = [state for state in states if state[0] == key]
+        changes = [state for place, state in enumerate(own) if not place or state[2] != own[place - 1][2]]
+        ends = [*(time for _, time, _ in changes[1:]), None]
+        expected += [(*change, number, end) for number, (change, end) in enumerate(zip(changes, ends), start=1)]
+    rows = frame(spark, "key string, time timestamp, state int", states)
+    assert_rows(number_changes(rows, ["key"], "time"), expected)

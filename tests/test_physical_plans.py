@@ -9,8 +9,9 @@ from tillvoice.layers import gold
 from tillvoice.layers.bronze import decode
 from tillvoice.operators.frames import no_rows
 from tillvoice.plans.build import Build, commit_all
-from tillvoice.queries import analyses, dashboard, inputs, labels
+from tillvoice.queries import analyses, dashboard, ingestion, inputs, labels
 from tillvoice.schemas import SALES
+from tillvoice.sources import scratch
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,30 @@ def test_a_table_without_rows_drops_out_of_a_plan(spark, smallest):
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, built_lake):
     assert re.search("WindowGroupLimit .*, 20, Partial", plan_of(analyses.complaint_drilldown(spark, built_lake)))
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the intermediate tables that a query stores, in order."""
+    plans, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, path: plans.append(plan_of(rows)) or store(rows, path))
+    return plans
+
+
+def test_gold_from_landed_rows_neither_reads_nor_shuffles_names_in_its_main_pass(spark, smallest, stored_plans):
+    inputs.gold_inputs(spark, smallest)
+    assert "Exchange" in stored_plans[0] and not re.search("customer_name|product_name|city", stored_plans[0])
+
+
+def test_delivered_files_are_scanned_once(spark, smallest, stored_plans):
+    plans = [plan_of(ingestion.sales_csv_scan(spark, smallest)), *stored_plans]
+    assert "".join(plans).count("file_bytes:binary") == 1
+
+
+def test_the_regional_trend_scans_tweets_once(spark, smallest):
+    assert plan_of(analyses.regional_complaint_trend(spark, smallest)).count("landed_tweets") == 1
+
+
+def test_product_pairs_meet_their_products_in_joins_that_can_be_split(spark, built_lake):
+    joins = plan_of(analyses.product_pairs(spark, built_lake).drop("lift"))
+    assert joins.count("SortMergeJoin") == 2 and "Aggregate" not in joins

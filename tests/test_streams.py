@@ -1,6 +1,5 @@
 """Streams under late data, restarts and repeated micro-batches. The messages and files are made up."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, at, bronze_sales, bronze_tweets, message, order_line, rows_of, topic_of
 from tillvoice.layers import gold, silver
+from tillvoice.plans.merges import merge_sales
 from tillvoice.schemas import SALES
 from tillvoice.sources.csv_files import watch_csv
 from tillvoice.sources.lake import Version
@@ -107,7 +107,7 @@ def test_running_totals_equal_a_fresh_count_after_every_change(spark, lake, max_
     table, no_tweets = lake.table("silver.sales"), silver.clean_tweets(bronze_tweets(spark))
     for hour, batch in enumerate(batches):
         sent = [row | {"kafka_timestamp": at(hours=hour)} for row in batch]
-        layers.merge_sales(table, bronze_sales(spark, *sent), {})
+        merge_sales(table, bronze_sales(spark, *sent), {})
         sold = totals.sold_by_category(lake, max_changes)
         assert_rows(sold, rows_of(gold.sales_vs_complaints(table.read(), no_tweets), *sold.columns))
 
@@ -119,10 +119,21 @@ def test_a_late_message_counts_in_its_four_windows(play, lake):
     assert_rows(lake.read(monitors.HOURLY_COMPLAINTS), early + late, "window_start", "message_count")
 
 
-def test_a_bound_on_lateness_drops_only_older_stragglers(play, lake):
-    job = partial(monitors.stream_hourly_complaints, max_lateness="7 days")
-    play(job, [[post(1), post(2, at(days=30))]], [[post(3), post(4, at(days=29))]])
-    assert rows_of(lake.read(monitors.HOURLY_COMPLAINTS), "message_count") == [(1,)] * 12
+def test_live_totals_keep_amounts_of_any_size_exactly(spark, lake):
+    table = lake.table("silver.sales")
+    merge_sales(table, bronze_sales(spark, order_line(sales=1e300, profit=0.1)), {})
+    totals.sold_by_category(lake)
+    tiny = order_line(sales=1e-13, profit=1.23456e-10, discount=5e-324, kafka_timestamp=at(days=1))
+    merge_sales(table, bronze_sales(spark, tiny), {})
+    assert rows_of(totals.sold_by_category(lake)) == [(None, 1e-13, 1.23456e-10, 1, 5e-324, 0)]
+
+
+def test_silver_tweets_keep_the_latest_wording_and_the_greater_of_a_tie(play, lake):
+    first = [post(1), post(2, tweet_id=None), post(3, tweet_id="3")]
+    second = [post(4, at(days=-1), text="an older wording"), post(5, tweet_id=None, text="the desk is great")]
+    play(layers.stream_silver_tweets, [first], [[*second, post(6, at(days=1), tweet_id="3", text="too short")]])
+    expected = [("1", "Negative"), (None, "Positive"), ("3", "Negative")]
+    assert_rows(lake.read("silver.tweets"), expected, "tweet_id", "sentiment")
 
 
 def test_a_late_message_joins_two_sessions(play, lake):
@@ -137,6 +148,7 @@ def test_a_resend_raises_no_second_alert_even_after_a_repeated_batch(play, lake)
     play(monitors.stream_defect_alerts, [[post(1), post(2)]], [[post(3, text=edited)]])
     play(monitors.stream_defect_alerts, [[post(4, at(days=400)), post(5, text=edited)]])
     assert_rows(lake.read(monitors.DEFECT_ALERTS), [("1", DEFECT, "Furniture"), ("1", edited, "Furniture")])
+    assert not list(Path(lake.root).glob("checkpoints/*/*/state")), "the stream must keep no state"
 
 
 def test_an_alert_survives_a_stop_before_its_commit(play, lake, monkeypatch):
@@ -179,7 +191,7 @@ def test_watched_files_are_published_once(spark, lake, tmp_path):
         layers.stream_files(watch_csv(spark, str(inbox), SALES), SALES, topic, lake).awaitTermination()
 
     for name in ("first.csv", "same again.csv"):
-        (inbox / name).write_text("\n".join([",".join(SALES.csv_columns), good, bad, "too,few"]))
+        (inbox / name).write_text("\n".join([",".join(SALES.csv_header), good, bad, "too,few"]))
         catch_up()
     forget_last_commit(lake)
     catch_up()

@@ -8,14 +8,13 @@ import uuid
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.functions.lexicon import KeywordRules
-from tillvoice.layers.bronze import decode
 from tillvoice.learning import classifiers
-from tillvoice.plans import end_to_end, exchange, load, maintain, publish
+from tillvoice.plans import end_to_end, exchange, history, load, maintain, publish, scheduled
 from tillvoice.plans.build import Build
 from tillvoice.queries import all_queries
 from tillvoice.reports import dashboard
@@ -23,7 +22,7 @@ from tillvoice.schemas import FEEDS, SALES, TWEET_REVIEWS, TWEETS, Feed
 from tillvoice.session import build_session
 from tillvoice.sources.catalog import DEFAULT_DATABASE, register_gold
 from tillvoice.sources.csv_files import watch_csv
-from tillvoice.sources.lake import Lake
+from tillvoice.sources.lake import TABLE_FORMATS, Lake
 from tillvoice.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillvoice.streaming import lateness, layers, mentions, monitors
 
@@ -62,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def execute(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command. Rows are shown or written to ``--output``; other results are printed as JSON."""
-    result = args.command(Lake(spark, args.lake), args)
+    result = args.command(Lake(spark, args.lake, args.table_format), args)
     if not isinstance(result, DataFrame):
         print(json.dumps(result or {}))
     elif args.output:
@@ -86,7 +85,7 @@ def publish_command(lake: Lake, args: Namespace) -> dict:
 def watch_command(lake: Lake, args: Namespace) -> None:
     """Publish the CSV files that arrive in a folder, each exactly once."""
     feed = FEEDS[args.feed]
-    records = watch_csv(lake.spark, args.csv, feed, multi_line=not args.single_line)
+    records = watch_csv(lake.spark, args.csv, feed, args.max_batch)
     layers.stream_files(records, feed, _topic(lake, args, feed), lake, args.every).awaitTermination()
 
 
@@ -97,7 +96,7 @@ def load_command(lake: Lake, args: Namespace) -> dict:
 
 def load_new_command(lake: Lake, args: Namespace) -> dict:
     """Append the messages beyond the stored offsets to both bronze tables."""
-    unread = {name: _topic(lake, args, feed).read(load.loaded_offsets(lake, feed)) for name, feed in FEEDS.items()}
+    unread = _beyond_bronze(lake, args)
     return {name: load.load_new_messages(messages, FEEDS[name], lake) for name, messages in unread.items()}
 
 
@@ -114,14 +113,40 @@ def build_command(lake: Lake, args: Namespace) -> dict:
 
 
 def upsert_command(lake: Lake, args: Namespace) -> DataFrame:
-    """Merge the order lines of the sales topic into silver sales."""
-    actions = maintain.upsert_sales(decode(_topic(lake, args, SALES).read(), SALES), lake)
-    return actions.groupBy("merge_action").count().orderBy("merge_action")
+    """Merge the sales topic's new order lines into silver sales."""
+    with load.unread_by(lake.table("silver.sales"), _topic(lake, args, SALES), SALES) as (rows, notes):
+        return maintain.upsert_sales(rows, lake, notes).groupBy("merge_action").count().orderBy("merge_action")
 
 
 def refresh_command(lake: Lake, args: Namespace) -> None:
-    """Merge the tweet topic into silver tweets and update the product complaint table."""
-    maintain.refresh_product_complaints(decode(_topic(lake, args, TWEETS).read(), TWEETS), lake, _rules(args))
+    """Merge the tweet topic's new messages into silver tweets and update the product complaint table."""
+    with load.unread_by(lake.table("silver.tweets"), _topic(lake, args, TWEETS), TWEETS) as (rows, notes):
+        maintain.refresh_product_complaints(rows, lake, _rules(args), notes)
+
+
+def rebuild_command(lake: Lake, args: Namespace) -> dict:
+    """Replace every table from the topics, register gold, and say where each table can be read in place."""
+    topics = {name: _topic(lake, args, feed).read() for name, feed in FEEDS.items()}
+    return scheduled.rebuild_lake(topics, lake, args.database, _rules(args))
+
+
+def update_command(lake: Lake, args: Namespace) -> dict:
+    """Carry the topics' new messages through bronze and silver to all gold tables."""
+    return {"changed": scheduled.update_lake(_beyond_bronze(lake, args), lake, _rules(args))}
+
+
+def record_command(lake: Lake, args: Namespace) -> None:
+    """Add the sales topic's new messages, or else bronze sales, to the history of order lines."""
+    if args.from_bronze:
+        history.record_sales(lake.read("bronze.sales"), lake)
+        return
+    with load.unread_by(lake.table(history.VERSIONS), _topic(lake, args, SALES), SALES) as (rows, notes):
+        history.record_sales(rows, lake, notes)
+
+
+def as_of_command(lake: Lake, args: Namespace) -> DataFrame:
+    """Read the order lines as they stood at a past time from their history."""
+    return history.lines_as_of(lake, args.time if args.time.tzinfo else args.time.replace(tzinfo=UTC))
 
 
 def backfill_command(lake: Lake, args: Namespace) -> None:
@@ -133,7 +158,7 @@ def stream_command(lake: Lake, args: Namespace) -> None:
     """Start a streaming job, or resume it from its checkpoint."""
     job, feeds, labels_tweets = STREAMS[args.job]
     options = {"rules": _rules(args)} if labels_tweets else {}
-    streams = [_topic(lake, args, feed).stream() for feed in feeds]
+    streams = [_topic(lake, args, feed, args.max_batch).stream() for feed in feeds]
     job(*streams, lake=lake, every=args.every, **options).awaitTermination()
 
 
@@ -194,6 +219,7 @@ def export_command(lake: Lake, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillvoice", description="Order lines and complaints, from raw files to reports.")
     parser.add_argument("--lake", required=True, help="the folder or URI that holds the tables")
+    parser.add_argument("--table-format", choices=TABLE_FORMATS, help="for tables written anew; default: as they are")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--spark-log", default="ERROR", metavar="LEVEL", help="Spark's own log level")
@@ -209,6 +235,7 @@ def build_parser() -> ArgumentParser:
     add("run", run_command, _database_option).add_argument("folder", help="holds the folders sales and tweets")
     sender = add("publish", publish_command, _csv_options, _topic_options)
     sender.add_argument("--repair", action="store_true", help="first respell sales numbers such as $1,204.50")
+    sender.add_argument("--single-line", action="store_true", help="no cell has a line break, so files can be split")
     add("watch", watch_command, _csv_options, _topic_options, _trigger_option)
     add("load", load_command, _topic_options)
     add("load-new", load_new_command, _topic_options)
@@ -216,6 +243,11 @@ def build_parser() -> ArgumentParser:
     add("build", build_command, _rules_option).add_argument("--run-id", help="give a failed run's id to resume it")
     add("upsert", upsert_command, _topic_options, _output_options)
     add("refresh", refresh_command, _topic_options, _rules_option)
+    add("rebuild", rebuild_command, _topic_options, _database_option, _rules_option)
+    add("update", update_command, _topic_options, _rules_option)
+    add("record", record_command, _topic_options).add_argument("--from-bronze", action="store_true")
+    as_of = add("as-of", as_of_command, _output_options)
+    as_of.add_argument("time", type=datetime.fromisoformat, help="such as 2024-07-01T00:00, in UTC unless it says")
     add("backfill", backfill_command).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     add("stream", stream_command, _topic_options, _trigger_option, _rules_option).add_argument("job", choices=STREAMS)
     add("register", register_command, _database_option, _output_options)
@@ -238,7 +270,6 @@ def build_parser() -> ArgumentParser:
 def _csv_options(parser: ArgumentParser) -> None:
     parser.add_argument("feed", choices=FEEDS)
     parser.add_argument("csv", help="a CSV file or a folder of them")
-    parser.add_argument("--single-line", action="store_true", help="no cell has a line break, so files can be split")
 
 
 def _topic_options(parser: ArgumentParser) -> None:
@@ -250,6 +281,7 @@ def _topic_options(parser: ArgumentParser) -> None:
 
 def _trigger_option(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and end")
+    parser.add_argument("--max-batch", type=int, metavar="N", help="at most N Kafka messages, or N files, at a time")
 
 
 def _rules_option(parser: ArgumentParser) -> None:
@@ -285,10 +317,15 @@ def _folder_options(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="parquet, orc, delta or another Spark data source")
 
 
-def _topic(lake: Lake, args: Namespace, feed: Feed) -> Topic:
+def _topic(lake: Lake, args: Namespace, feed: Feed, max_batch: int | None = None) -> Topic:
+    limit = {"maxOffsetsPerTrigger" if args.kafka else "maxFilesPerTrigger": str(max_batch)} if max_batch else {}
     if args.kafka:
-        return KafkaTopic(lake.spark, args.kafka, feed.topic, args.kafka_partitions)
-    return FolderTopic(lake.spark, f"{args.topics or lake.path('messages')}/{feed.topic}")
+        return KafkaTopic(lake.spark, args.kafka, feed.topic, args.kafka_partitions, limit)
+    return FolderTopic(lake.spark, f"{args.topics or lake.path('messages')}/{feed.topic}", limit)
+
+
+def _beyond_bronze(lake: Lake, args: Namespace) -> dict[str, DataFrame]:
+    return {name: _topic(lake, args, feed).read(load.loaded_offsets(lake, feed)) for name, feed in FEEDS.items()}
 
 
 def _rules(args: Namespace) -> KeywordRules:

@@ -47,18 +47,29 @@ def label_by_rule_table(tweets: DataFrame, rules: DataFrame, carry: Sequence[str
     ``carry`` come along, which saves joining back to it.
     """
     texts = tweets.select("tweet_id", *carry, F.lower("text").alias("text"))
-    # Rules that share a keyword are combined first, so that a hit makes one row per rule set at most.
-    keywords = rules.groupBy("rule_set", F.lower("keyword").alias("keyword")).agg(
-        F.min(F.struct("priority", "rule_id", "rule_label")).alias("winner"), F.count("*").alias("matching_rules")
-    )
     return (
-        substring_join(texts, keywords)
+        substring_join(texts, _by_keyword(rules))
         .groupBy("tweet_id", *carry, "rule_set")
         .agg(F.min("winner").alias("winner"), F.sum("matching_rules").alias("matching_rules"))
         .select("tweet_id", *carry, "rule_set", "winner.rule_label", "winner.rule_id", "matching_rules")
     )
 
 
+def label_by_rule_set(tweets: DataFrame, rules: DataFrame, rule_set: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Like ``label_by_rule_table`` for one rule set, but every tweet has a row; its rule is null if none matches."""
+    texts = tweets.select("tweet_id", *carry, F.lower("text").alias("text"))
+    hits = substring_join(texts, _by_keyword(rules.where(F.col("rule_set") == rule_set)), keep_texts=True)
+    best = hits.groupBy("tweet_id", *carry).agg(F.min("winner").alias("winner"))
+    return best.select("tweet_id", *carry, "winner.rule_label", "winner.rule_id")
+
+
+def _by_keyword(rules: DataFrame) -> DataFrame:
+    """Rules that share a keyword are combined first, so that a hit makes one row per rule set at most."""
+    return rules.groupBy("rule_set", F.lower("keyword").alias("keyword")).agg(
+        F.min(F.struct("priority", "rule_id", "rule_label")).alias("winner"), F.count("*").alias("matching_rules")
+    )
+
+
 def is_negative() -> Column:
     return F.col("sentiment") == lexicon.NEGATIVE
 

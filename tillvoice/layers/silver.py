@@ -4,6 +4,8 @@ Of the rows that share a key, the one with the latest message time survives, and
 row. Rows are filtered before that choice and typed or labelled after it, so no work is spent on copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,23 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.functions.numbers import finite_or_null, is_positive_amount
 from tillvoice.functions.text import word_count
 from tillvoice.layers.labels import LABELS, with_labels
-from tillvoice.operators.dedup import keep_greatest
+from tillvoice.operators.dedup import columns_of_greatest, keep_greatest
+from tillvoice.operators.frames import no_rows
 from tillvoice.schemas import SALES, TWEETS, Feed
 
 SALES_KEY = ("order_id", "product_id")
 TWEET_KEY = ("tweet_id",)
 TOO_SHORT = 10
 
+# The bronze columns behind each column that silver adds to an order line.
+_DERIVED_FROM = {
+    "order_year": ["order_date"],
+    "order_month": ["order_date"],
+    "order_quarter": ["order_date"],
+    "profit_margin": ["sales", "profit"],
+    "is_profitable": ["profit"],
+}
+
 
 def is_sale() -> Column:
     """Whether a bronze order line has a finite amount above zero."""
@@ -63,6 +75,15 @@ def clean_sales(bronze: DataFrame, feed: Feed = SALES) -> DataFrame:
     return enrich_sales(surviving_sales(bronze, feed))
 
 
+def clean_sales_columns(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of ``clean_sales``, for a report that has no stored silver table to prune."""
+    needed = dict.fromkeys(source for name in columns for source in _DERIVED_FROM.get(name, [name]))
+    lines = bronze.select(*SALES.bronze_schema.names).where(is_sale())
+    survivors = columns_of_greatest(lines, SALES_KEY, ["kafka_timestamp", "row_id"], list(needed))
+    padded = survivors.unionByName(no_rows(bronze.sparkSession, SALES.bronze_schema), allowMissingColumns=True)
+    return enrich_sales(padded).select(*columns)
+
+
 def surviving_tweets(bronze: DataFrame, feed: Feed = TWEETS) -> DataFrame:
     """The current bronze row of each tweet."""
     tweets = bronze.select(*feed.bronze_schema.names).where(has_enough_text())
@@ -84,11 +105,3 @@ def enrich_tweets(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> Da
 def clean_tweets(bronze: DataFrame, rules: KeywordRules = BUILT_IN_RULES, feed: Feed = TWEETS) -> DataFrame:
     """Silver tweets from bronze tweets."""
     return enrich_tweets(surviving_tweets(bronze, feed), rules)
-
-
-def latest_tweets(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The current row of each tweet among two sets of silver tweets.
-
-    Silver keeps a tweet's bronze columns unchanged and in front, so the same row wins as in a rebuild.
-    """
-    return keep_greatest(stored.unionByName(arrivals), TWEET_KEY, first_by=["kafka_timestamp"])

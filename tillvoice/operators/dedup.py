@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.sources.scratch import materialise
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str] = ()) -> DataFrame:
     """One row per key, nulls equal: the greatest by ``first_by``, then by all other columns in order.
@@ -20,3 +23,25 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str]
     spread = [F.xxhash64(*keys)] if len(keys) > 1 else []
     greatest = packed.groupBy(*spread, *keys).agg(F.max("_row").alias("_row"))
     return greatest.selectExpr(*(name if name in keys else f"_row.`{name}`" for name in rows.columns))
+
+
+def columns_of_greatest(
+    rows: DataFrame, keys: Sequence[str], first_by: Sequence[str], wanted: Sequence[str]
+) -> DataFrame:
+    """The ``wanted`` columns of ``keep_greatest``, without sorting or shuffling the others.
+
+    Those matter only where rows that tie in ``first_by`` differ in what is wanted. The first pass finds such keys by
+    the greatest and the least hash among the leading rows, and only their rows compete whole.
+    """
+    digest = F.xxhash64(*(part for name in wanted for part in (F.isnull(name), F.col(name))))
+    packed = rows.select(
+        *keys,
+        F.struct(*first_by, digest.alias("_hash"), F.struct(*wanted).alias("_wanted")).alias("_high"),
+        F.struct(*first_by, F.bitwise_not(digest).alias("_hash")).alias("_low"),
+    )
+    leading = packed.groupBy(F.xxhash64(*keys), *keys).agg(F.max("_high").alias("_high"), F.max("_low").alias("_low"))
+    tied_key = F.when(F.col("_high._hash") != F.bitwise_not("_low._hash"), F.struct(*keys))
+    survivors = materialise(leading.select("_high._wanted.*", tied_key.alias("_tied")), "survivors")
+    tied = materialise(survivors.dropna(subset="_tied").select("_tied.*"), "tied-keys")
+    settled = keep_greatest(join_nulls_equal(rows, tied, keys, "semi"), keys, first_by)
+    return survivors.where(F.isnull("_tied")).select(*wanted).union(settled.select(*wanted))

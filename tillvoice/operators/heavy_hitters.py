@@ -1,4 +1,4 @@
-"""The items that occur in a large share of a group's rows, found without counting every rare item."""
+"""The items that occur in a large share of a group's rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,31 +6,15 @@ from pyspark.sql import functions as F
 from tillvoice.operators.frames import join_nulls_equal
 from tillvoice.sources.scratch import materialise
 
-# A frequent-items sketch with m counters overcounts by at most 3.5 / m of all the items fed to it.
-SKETCH_ERROR = 3.5
-COUNTERS = 90_000
 
+def frequent_items(rows: DataFrame, group: str, items: str, share: float) -> DataFrame:
+    """The group, ``item``, its ``rows`` and the ``group_rows``, for each item in at least ``share`` of those.
 
-def frequent_items(rows: DataFrame, group: str, items: str, share: float, counters: int = COUNTERS) -> DataFrame:
-    """The group, ``item``, its estimated ``rows`` and the exact ``group_rows``, for each frequent item.
-
-    ``items`` is an array without repeats. Every item in at least ``share`` of its group's rows is
-    returned, and an estimate is at most a quarter of that share too high. This takes one pass with a
-    sketch of fixed size. Only if rows prove too wide for it to keep the promise are items counted exactly.
+    ``items`` is an array without repeats or nulls. The counts are exact. They take one pass, in which each task
+    combines its own before the shuffle, and in which a null item added to every row counts the group.
     """
-    occurrences = rows.select(group, F.posexplode_outer(items).alias("place", "item"))
-    group_rows = F.count_if(F.coalesce("place", F.lit(0)) == 0)
-    tracked = F.call_function("approx_top_k", F.col("item"), F.lit(counters), F.lit(counters))
-    sketched = occurrences.groupBy(group).agg(
-        group_rows.alias("group_rows"),
-        (F.count("item") / group_rows * SKETCH_ERROR / counters).alias("error_share"),
-        tracked.alias("tracked"),
-    )
-    groups = materialise(sketched, "frequent-items")
-
-    if groups.where(F.col("error_share") > share / 4).isEmpty():
-        counted = groups.select(group, "group_rows", F.inline("tracked"))
-    else:
-        counted = join_nulls_equal(occurrences.groupBy(group, "item").count(), groups.drop("tracked"), [group])
-    frequent = counted.where(F.col("item").isNotNull() & (F.col("count") / F.col("group_rows") >= share))
-    return frequent.select(group, "item", F.col("count").alias("rows"), "group_rows")
+    marked = F.array_append(F.coalesce(items, F.array()), F.lit(None))
+    counts = materialise(rows.select(group, F.explode(marked).alias("item")).groupBy(group, "item").count(), "items")
+    sizes = counts.where(F.isnull("item")).select(group, F.col("count").alias("group_rows"))
+    sized = join_nulls_equal(counts.dropna(subset="item"), sizes, [group])
+    return sized.where(F.col("count") / F.col("group_rows") >= share).withColumnRenamed("count", "rows")

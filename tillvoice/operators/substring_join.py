@@ -13,27 +13,30 @@ ANCHOR_BYTES = 8
 
 
 def substring_join(
-    texts: DataFrame, keywords: DataFrame, max_automaton_bytes: int = MAX_AUTOMATON_BYTES
+    texts: DataFrame, keywords: DataFrame, max_automaton_bytes: int = MAX_AUTOMATON_BYTES, keep_texts: bool = False
 ) -> DataFrame:
     """Pair each row of ``texts`` with each row of ``keywords`` whose ``keyword`` occurs in its ``text``.
 
     The result has the columns of both sides except ``text``; the others must identify a text row. Null
     and empty keywords match nothing. The keywords are measured first: up to the given size they are
-    broadcast as one automaton, and beyond it they are matched by a distributed join.
+    broadcast as one automaton, and beyond it they are matched by a distributed join. With ``keep_texts``,
+    every text has one more row, without a keyword.
     """
     wanted = keywords.select("keyword").where(F.col("keyword") != "").distinct()
     size = F.octet_length("keyword")
-    total, shortest, longest = wanted.agg(F.sum(size), F.min(size), F.max(size)).first()
+    anchor_widths = F.collect_set(F.least(size, F.lit(ANCHOR_BYTES)))
+    total, longest, widths = wanted.agg(F.sum(size), F.max(size), anchor_widths).first()
+    bare = texts.drop("text").withColumn("keyword", F.lit(None).cast("string")).where(F.lit(keep_texts))
     if not total:
-        found = texts.withColumnRenamed("text", "keyword").limit(0)
+        found = bare
     elif total <= max_automaton_bytes:
-        found = _find_with_automaton(texts, [keyword for (keyword,) in wanted.collect()])
+        found = _find_with_automaton(texts, [keyword for (keyword,) in wanted.collect()], keep_texts)
     else:
-        found = _find_with_anchors(texts, wanted, shortest, longest)
-    return found.join(keywords, "keyword")
+        found = _find_with_anchors(texts, wanted, widths, longest).unionByName(bare)
+    return found.join(keywords, "keyword", "left")
 
 
-def _find_with_automaton(texts: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def _find_with_automaton(texts: DataFrame, keywords: Sequence[str], keep_texts: bool) -> DataFrame:
     """One Aho-Corasick pass over each text finds all keywords, overlapping ones included."""
     automaton = ahocorasick.Automaton()
     for keyword in keywords:
@@ -46,25 +49,24 @@ def _find_with_automaton(texts: DataFrame, keywords: Sequence[str]) -> DataFrame
         search = shared.value.iter
         return pd.Series([list({keyword for _, keyword in search(text or "")}) for text in batch])
 
-    return texts.withColumn("keyword", F.explode(keywords_in("text"))).drop("text")
+    found = F.array_append(keywords_in("text"), F.lit(None)) if keep_texts else keywords_in("text")
+    return texts.withColumn("keyword", F.explode(found)).drop("text")
 
 
-def _find_with_anchors(texts: DataFrame, keywords: DataFrame, shortest: int, longest: int) -> DataFrame:
+def _find_with_anchors(texts: DataFrame, keywords: DataFrame, widths: Sequence[int], longest: int) -> DataFrame:
     """Equi-join each position of a text to the keywords that start alike, and compare only those in full.
 
     Bytes serve as well as characters here, since no UTF-8 character starts inside another.
     """
-    # Two anchor widths: a wide, selective one, and a narrow one for the keywords too short for it.
-    narrow, wide = min(shortest, ANCHOR_BYTES), min(longest, ANCHOR_BYTES)
+    # A short keyword is its own anchor, so it makes no other keyword's less selective.
     needle = F.col("keyword").cast("binary")
-    width = F.when(F.length(needle) >= wide, wide).otherwise(narrow)
-    anchored = keywords.withColumn("_anchor", F.substring(needle, F.lit(1), width))
+    anchored = keywords.withColumn("_anchor", F.substring(needle, 1, ANCHOR_BYTES))
 
     identity = texts.drop("text").columns
     positions = (
         texts.withColumn("_bytes", F.col("text").cast("binary"))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length("_bytes"))))
-        .withColumn("_width", F.explode(F.lit(sorted({narrow, wide}))))
+        .withColumn("_width", F.explode(F.lit(sorted(widths))))
         .select(
             *identity,
             F.substring("_bytes", "_start", "_width").alias("_anchor"),

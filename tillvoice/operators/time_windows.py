@@ -1,4 +1,4 @@
-"""Sliding peaks and sessions whose work per task is bounded by the calendar, not by the busiest key."""
+"""Sliding peaks, sessions and changes whose work per task is bounded by the calendar, not by the busiest key."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,6 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.sources.scratch import materialise
+
 MICROSECOND = timedelta(microseconds=1)
 
 
@@ -54,3 +57,40 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta, sums: Sequence[st
         .agg(*combined)
         .drop("_session")
     )
+
+
+def number_changes(
+    states: DataFrame, keys: Sequence[str], time: str, block: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """The rows that differ, in more than ``time``, from their key's row before; nulls are equal.
+
+    Adds ``number``, from 1, and ``until``, the time of the key's next change. A key has one row per time. Changes
+    are found within blocks of time, and only the first and last of each block meet the key's others.
+    """
+    state = F.struct(*states.drop(time).columns)
+    within = Window.partitionBy(*keys, "_block").orderBy(time)
+    changes = (
+        states.withColumn("_block", F.floor(F.unix_seconds(time) / block.total_seconds()))
+        .withColumn("_same", F.lag(state).over(within).eqNullSafe(state))
+        .where(~F.col("_same"))
+        .withColumns({"_place": F.row_number().over(within), "until": F.lead(time).over(within)})
+    )
+    changes = materialise(changes.drop("_same"), "block-changes")
+
+    opens, closes, carries_on = F.col("_place") == 1, F.isnull("until"), F.col("_carries_on")
+    across = Window.partitionBy(*keys).orderBy(time)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+    in_earlier_blocks = F.zeroifnull(F.sum(F.when(closes, F.col("_place"))).over(earlier))
+    before_block = in_earlier_blocks - F.count_if(carries_on).over(across)
+    first_true_change = F.when(carries_on, F.col("until")).when(opens, F.col(time))
+    edges = (
+        changes.where(opens | closes)
+        .withColumn("_carries_on", opens & F.lag(state).over(across).eqNullSafe(state))
+        .withColumn("_before", before_block)
+    )
+    outer = edges.withColumn("until", F.coalesce("until", F.min(first_true_change).over(later))).where(~carries_on)
+    long_blocks = edges.where(F.col("_place") > 2).select(*keys, "_block", "_before")
+    inner = join_nulls_equal(changes.where(~opens & ~closes), long_blocks, [*keys, "_block"])
+    numbered = inner.unionByName(outer.drop("_carries_on"))
+    return numbered.select(*states.columns, (F.col("_before") + F.col("_place")).alias("number"), "until")

@@ -15,7 +15,7 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers import gold, silver
 from tillvoice.schemas import GOLD
 from tillvoice.session import side_by_side
-from tillvoice.sources.lake import Lake, Version
+from tillvoice.sources.lake import Lake, Notes, Version
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,8 @@ SILVER_TABLES = ("silver.sales", "silver.tweets")
 GOLD_TABLES = tuple(f"gold.{name}" for name in GOLD)
 BUILT_TABLES = SILVER_TABLES + GOLD_TABLES
 PREVIEW_ROWS = 10
+# The note in which a silver table names the version of the lake's bronze that it stands for.
+BRONZE_VERSION = "bronze_version"
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,9 @@ class Build:
         log.info("run %s, attempt %d", self.run_id, self.attempt)
         commit_all(self.stage_silver(bronze_sales, bronze_tweets))
         commit_all(self.stage_gold())
+        if self.attempt > 1:
+            for name in GOLD_TABLES:
+                self.lake.table(name).committed().show_in_catalog()
         preview = self.lake.read("gold.sales_vs_complaints").orderBy(F.desc("total_sales")).take(PREVIEW_ROWS)
         log.info("run %s is complete; sales_vs_complaints begins:\n%s", self.run_id, "\n".join(map(str, preview)))
         return preview
@@ -51,19 +56,23 @@ class Build:
     def stage_silver(self, sales: DataFrame | None = None, tweets: DataFrame | None = None) -> list[Version]:
         """Write the silver tables that this run lacks, without committing them."""
 
-        def cleaned(name: str) -> DataFrame:
-            if name == "silver.sales":
-                return silver.clean_sales(self.lake.read("bronze.sales") if sales is None else sales)
-            return silver.clean_tweets(self.lake.read("bronze.tweets") if tweets is None else tweets, self.rules)
+        def stage(name: str, stored: Version, notes: Notes) -> Version:
+            given = sales if name == "silver.sales" else tweets
+            if given is None:
+                bronze = self.lake.table(name.replace("silver", "bronze")).committed()
+                given, notes = bronze.read(), {**notes, BRONZE_VERSION: bronze.number}
+            cleaned = silver.clean_sales(given) if name == "silver.sales" else silver.clean_tweets(given, self.rules)
+            return stored.stage(cleaned, notes)
 
-        return self._stage(SILVER_TABLES, cleaned)
+        return self._stage(SILVER_TABLES, stage)
 
     def stage_gold(self, names: Iterable[str] = GOLD_TABLES) -> list[Version]:
         """Write the named gold tables that this run lacks or made from older silver, without committing them."""
         sales, tweets = (self.lake.table(name).committed() for name in SILVER_TABLES)
+        tables = gold.Tables(sales.read(), tweets.read(), self.regions)
         return self._stage(
             names,
-            gold.Tables(sales.read(), tweets.read(), self.regions).compute,
+            lambda name, stored, notes: stored.stage(tables.compute(name), notes),
             sales_version=sales.number,
             tweets_version=tweets.number,
         )
@@ -74,12 +83,14 @@ class Build:
         notes = [self.lake.table(name).current().notes for name in BUILT_TABLES]
         return 1 + max((note["attempt"] for note in notes if note.get("run_id") == self.run_id), default=0)
 
-    def _stage(self, names: Iterable[str], compute: Callable[[str], DataFrame], **sources: int) -> list[Version]:
+    def _stage(
+        self, names: Iterable[str], stage: Callable[[str, Version, Notes], Version], **sources: int
+    ) -> list[Version]:
         origin = {"run_id": self.run_id, **sources}
         notes = {**origin, "attempt": self.attempt}
         stored = {name: self.lake.table(name).current() for name in names}
         missing = [name for name, version in stored.items() if not origin.items() <= version.notes.items()]
-        return side_by_side(self.lake.spark, lambda name: stored[name].stage(compute(name), notes), missing)
+        return side_by_side(self.lake.spark, lambda name: stage(name, stored[name], notes), missing)
 
 
 def commit_all(staged: Iterable[Version]) -> None:

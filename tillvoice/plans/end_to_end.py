@@ -18,6 +18,7 @@ from tillvoice.session import side_by_side
 from tillvoice.sources.catalog import DEFAULT_DATABASE, register_gold
 from tillvoice.sources.csv_files import read_csv, unpack_archive
 from tillvoice.sources.lake import Lake
+from tillvoice.sources.scratch import materialise
 from tillvoice.sources.topics import FolderTopic
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,8 @@ def run_from_folder(folder: str, lake: Lake, database: str = DEFAULT_DATABASE) -
 
 def run_from_archive(files: DataFrame, lake: Lake, database: str = DEFAULT_DATABASE) -> dict[str, int]:
     """Run everything on the CSV files kept in an archive table."""
-    records = {name: unpack_archive(files, feed) for name, feed in FEEDS.items()}
-    return run_from_records(records, lake, database)
+    records = side_by_side(lake.spark, lambda feed: materialise(unpack_archive(files, feed), "records"), FEEDS.values())
+    return run_from_records(dict(zip(FEEDS, records)), lake, database)
 
 
 def run_from_records(records: Mapping[str, DataFrame], lake: Lake, database: str) -> dict[str, int]:

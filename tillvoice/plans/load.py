@@ -1,7 +1,8 @@
 """Loading topics into bronze, in full or from where the last load ended."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from tillvoice.layers.bronze import decode
 from tillvoice.operators.frames import stack
 from tillvoice.reports.topics import faulty_messages
 from tillvoice.schemas import FEEDS, POSITION, Feed
-from tillvoice.sources.lake import Lake, Table
-from tillvoice.sources.topics import end_offsets, messages_after
+from tillvoice.sources.lake import Lake, Notes, Table
+from tillvoice.sources.scratch import materialised
+from tillvoice.sources.topics import Topic, end_offsets, messages_after
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,11 @@ def load_topics(topics: Mapping[str, DataFrame], lake: Lake) -> dict[str, int]:
     return {name: load_topic(messages, FEEDS[name], lake) for name, messages in topics.items()}
 
 
+def start_from_history(rows: DataFrame, feed: Feed, lake: Lake) -> None:
+    """Make bronze rows from before the topic's earliest message the table that ``load_new_messages`` adds to."""
+    bronze_table(lake, feed).overwrite(rows, {"offsets": []})
+
+
 def loaded_offsets(lake: Lake, feed: Feed) -> dict[int, int]:
     """The last offset of each partition that ``load_new_messages`` has committed."""
     return dict(bronze_table(lake, feed).current().notes.get("offsets", ()))
@@ -52,13 +59,24 @@ def load_new_messages(messages: DataFrame, feed: Feed, lake: Lake) -> dict[int,
     if stored.number and "offsets" not in stored.notes:
         raise ValueError(f"bronze.{feed.name} was loaded without offsets, so appending would repeat its rows")
     reached, run = dict(stored.notes.get("offsets", ())), stored.notes.get("load_run", 0) + 1
-    fresh = decode(messages_after(messages, reached), feed, keep=POSITION).withColumn("load_run", F.lit(run))
-    staged = stored.amend(fresh)
+    unread = messages_after(messages, reached)
+    if stored.number and unread.isEmpty():
+        return reached
+    staged = stored.amend(decode(unread, feed, keep=POSITION).withColumn("load_run", F.lit(run)))
     reached |= end_offsets(staged.read_added())
     replace(staged, notes={**stored.notes, "offsets": sorted(reached.items()), "load_run": run}).commit()
     return reached
 
 
+@contextmanager
+def unread_by(table: Table, topic: Topic, feed: Feed) -> Iterator[tuple[DataFrame, Notes]]:
+    """For a table that is fed straight from a topic: the bronze rows beyond its offsets, and the notes that move
+    those on when they are committed with the rows."""
+    reached = dict(table.current().notes.get("offsets", ()))
+    with materialised(decode(topic.read(reached), feed, keep=POSITION), "unread-messages") as rows:
+        yield rows, {"offsets": [list(pair) for pair in sorted((reached | end_offsets(rows)).items())]}
+
+
 def quarantine_messages(topics: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     """Store the messages that bronze cannot read in full, with their bytes and position, and return them."""
     faulty = stack(faulty_messages(messages, FEEDS[name]) for name, messages in topics.items())

@@ -2,39 +2,41 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers import gold, silver
 from tillvoice.layers.labels import has_known_product
-from tillvoice.layers.silver import SALES_KEY, TWEET_KEY
+from tillvoice.layers.silver import SALES_KEY
 from tillvoice.operators.dedup import keep_greatest
 from tillvoice.operators.distinct_counts import MAX_CHANGES, with_distinct_change
 from tillvoice.operators.frames import any_of, join_nulls_equal
-from tillvoice.sources.lake import Lake
-from tillvoice.sources.merge import Merge
+from tillvoice.plans.merges import merge_tweets
+from tillvoice.sources.lake import Lake, Notes
+from tillvoice.sources.merge import merging
 from tillvoice.sources.scratch import materialise, materialised
 
 
-def upsert_sales(bronze: DataFrame, lake: Lake) -> DataFrame:
+def upsert_sales(bronze: DataFrame, lake: Lake, notes: Notes | None = None) -> DataFrame:
     """Merge bronze order lines into silver sales, in one commit, and return each batch key's ``merge_action``.
 
     A line is 'inserted' under a new key and 'updated' if its message is strictly later than the stored
-    line's; otherwise the stored line is 'kept'. So merging the same batch again changes nothing.
+    line's; otherwise the stored line is 'kept'. So merging the same batch again writes no row.
     """
-    batch = materialise(silver.clean_sales(bronze), "sales-batch")
-    merge = Merge.begin(lake.table("silver.sales"), batch, SALES_KEY)
-
-    stored_times = merge.matched.select(*SALES_KEY, F.col("kafka_timestamp").alias("stored_at"))
     action = (
         F.when(F.col("stored_at").isNull(), "inserted")
         .when(F.col("kafka_timestamp") > F.col("stored_at"), "updated")
         .otherwise("kept")
     )
-    judged = join_nulls_equal(batch, stored_times, SALES_KEY, "left").withColumn("merge_action", action)
-    merge.upsert(judged.where(F.col("merge_action") != "kept").drop("stored_at", "merge_action"))
-    return judged.select(*SALES_KEY, "merge_action")
+    with (
+        materialised(silver.clean_sales(bronze), "sales-batch") as batch,
+        merging(lake.table("silver.sales"), batch, SALES_KEY) as merge,
+    ):
+        stored_times = merge.matched.select(*SALES_KEY, F.col("kafka_timestamp").alias("stored_at"))
+        judged = join_nulls_equal(batch, stored_times, SALES_KEY, "left").withColumn("merge_action", action)
+        merge.upsert(judged.where(F.col("merge_action") != "kept").drop("stored_at", "merge_action"), notes)
+        return materialise(judged.select(*SALES_KEY, "merge_action"), "merge-actions")
 
 
 def in_months(months: Collection[tuple[int, int]]) -> Column:
@@ -65,29 +67,31 @@ def rebuild_product_complaints(lake: Lake) -> None:
 
 
 def refresh_product_complaints(
-    bronze: DataFrame, lake: Lake, rules: KeywordRules = BUILT_IN_RULES, max_changed: int = MAX_CHANGES
+    bronze: DataFrame,
+    lake: Lake,
+    rules: KeywordRules = BUILT_IN_RULES,
+    notes: Notes | None = None,
+    max_changed: int = MAX_CHANGES,
 ) -> None:
-    """Merge new and edited tweets into silver, and move the gold counts by just what they changed.
+    """Merge new and edited tweets into silver, and move the gold counts by just what has changed there.
 
-    Gold is rebuilt instead if more than ``max_changed`` tweets arrive, or if it does not stand for the
-    silver version that the merge started from, as after a stop between the two commits.
+    Gold is rebuilt instead if more than ``max_changed`` tweets have changed, or if silver has been written anew.
     """
-    arrived = Observation()
-    cleaned = silver.clean_tweets(bronze, rules).observe(arrived, F.count("*").alias("tweets"))
-    with materialised(cleaned, "tweet-batch") as arrivals:
-        merge = Merge.begin(lake.table("silver.tweets"), arrivals, TWEET_KEY)
-        current = silver.latest_tweets(merge.matched, arrivals)
-        merged = merge.replace_with(current)
-
-        counts = lake.table("gold.product_complaints").current()
-        if counts.notes.get("tweets_version") != merge.version.number or arrived.get["tweets"] > max_changed:
-            rebuild_product_complaints(lake)
-            return
-        moved = counts.read().unionByName(_count_changes(merge.version.read(), merge.matched, current))
-        refreshed = moved.groupBy(*gold.CELL).agg(
-            F.sum("total_complaints").alias("total_complaints"), F.sum("unique_customers").alias("unique_customers")
-        )
-        counts.stage(refreshed.where("total_complaints > 0"), {"tweets_version": merged.number}).commit()
+    merged = merge_tweets(lake.table("silver.tweets"), bronze, notes or {}, rules)
+    counts = lake.table("gold.product_complaints").current()
+    followed = counts.notes.get("tweets_version")
+    if followed == merged.number:
+        return
+    known = merged.table.version(followed) if followed else None
+    changes = known and merged.changes_since(known)
+    if not changes or changes.added.count() > max_changed:
+        rebuild_product_complaints(lake)
+        return
+    moved = counts.read().unionByName(_count_changes(known.read(), changes.removed, changes.added))
+    refreshed = moved.groupBy(*gold.CELL).agg(
+        F.sum("total_complaints").alias("total_complaints"), F.sum("unique_customers").alias("unique_customers")
+    )
+    counts.stage(refreshed.where("total_complaints > 0"), {"tweets_version": merged.number}).commit()
 
 
 def _count_changes(before: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:

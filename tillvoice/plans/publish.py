@@ -97,7 +97,10 @@ def publish(rows: DataFrame, feed: Feed, topic: Topic, lake: Lake, start_afresh:
 def publish_csv(
     path: str, feed: Feed, topic: Topic, lake: Lake, multi_line: bool = True, repair: bool = False
 ) -> FeedCounts:
-    """Publish a CSV file with a header, or a folder of them. ``repair`` first respells sales numbers."""
+    """Publish a CSV file, or a folder of them, by header name. ``repair`` first respells sales numbers.
+
+    A file that lacks a declared column sends nothing. The log and the quarantine name the file and the column.
+    """
     records = read_csv(lake.spark, path, feed, multi_line)
     return publish(feeds.repair_sales(records) if repair and feed.name == SALES.name else records, feed, topic, lake)
 

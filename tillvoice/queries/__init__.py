@@ -18,6 +18,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 GROUPS = (
     "ingestion",
     "tables",
+    "lifecycle",
     "quality",
     "labels",
     "dashboard",

@@ -96,6 +96,11 @@ def order_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.order_mentions(*sales_and_tweets(spark, data_dir))
 
 
+def orders_after_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customer behind each cited order bought in the 90 days before and after the tweet."""
+    return citations.orders_around_complaints(*sales_and_tweets(spark, data_dir))
+
+
 def cited_product_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product's orders are cited in tweets."""
     return citations.product_complaint_rates(*sales_and_tweets(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.layers import gold
-from tillvoice.queries.inputs import gold_lake, new_database_name, sales, sales_and_tweets, tweets
+from tillvoice.queries.inputs import gold_inputs, gold_lake, new_database_name, sales, sales_and_tweets, tweets
 from tillvoice.reports import dashboard
 from tillvoice.sources.catalog import register_gold
 
@@ -31,7 +31,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals."""
-    return dashboard.kpis(gold.sales_vs_complaints(*sales_and_tweets(spark, data_dir)))
+    return dashboard.kpis(gold.sales_vs_complaints(*gold_inputs(spark, data_dir)))
 
 
 def complaint_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def complaint_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional chart's nodes, both as charted and with sales counted once."""
-    return dashboard.region_hierarchy(gold.regional_analysis(*sales_and_tweets(spark, data_dir)))
+    return dashboard.region_hierarchy(gold.regional_analysis(*gold_inputs(spark, data_dir)))
 
 
 def filtered_sales_report(

@@ -13,7 +13,8 @@ from tillvoice.schemas import FEEDS, SALES, TEXT, TWEETS, Feed
 from tillvoice.session import side_by_side
 from tillvoice.sources.csv_files import unpack_archive
 from tillvoice.sources.dataset import read_table
-from tillvoice.sources.topics import FolderTopic, end_offsets, messages_through
+from tillvoice.sources.scratch import materialise
+from tillvoice.sources.topics import FolderTopic, as_it_stood
 
 FIRST_LOAD_TIME = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -83,8 +84,7 @@ def bronze_offset_resume(spark: SparkSession, data_dir: str, first_load: datetim
 
     def load_three_times(feed: Feed) -> None:
         messages = retained[feed.name]
-        earlier = messages_through(messages, end_offsets(messages.where(F.col("msg_timestamp") < first_load)))
-        for topic in (earlier, messages, messages):
+        for topic in (as_it_stood(messages, first_load), messages, messages):
             load.load_new_messages(topic, feed, lake)
 
     side_by_side(spark, load_three_times, FEEDS.values())
@@ -92,7 +92,7 @@ def bronze_offset_resume(spark: SparkSession, data_dir: str, first_load: datetim
 
 
 def _scan(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    records = unpack_archive(read_table(spark, data_dir, "csv_drops"), feed)
+    records = materialise(unpack_archive(read_table(spark, data_dir, "csv_drops"), feed), "records")
     return publish.quarantine_malformed(records, feed, new_lake(spark)).select("file_id", *feed.csv_columns)
 
 

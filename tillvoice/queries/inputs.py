@@ -37,6 +37,16 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_or(spark, data_dir, "silver.sales", lambda: silver.clean_sales(landed_orders(spark, data_dir)))
 
 
+def gold_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Just the columns of silver sales and tweets that gold reads."""
+
+    def derived() -> DataFrame:
+        return silver.clean_sales_columns(landed_orders(spark, data_dir), gold.SALES_COLUMNS)
+
+    lines = _stored_or(spark, data_dir, "silver.sales", derived)
+    return lines.select(*gold.SALES_COLUMNS), tweets(spark, data_dir).select(*gold.TWEET_COLUMNS)
+
+
 def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver tweets."""
     return _stored_or(spark, data_dir, "silver.tweets", lambda: silver.clean_tweets(landed_tweets(spark, data_dir)))
@@ -52,13 +62,13 @@ def topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: read_table(spark, data_dir, table) for feed, table in tables.items()}
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, scratch_folder(spark, "lake"))
+def new_lake(spark: SparkSession, table_format: str | None = None) -> Lake:
+    return Lake(spark, scratch_folder(spark, "lake"), table_format)
 
 
 def gold_lake(spark: SparkSession, data_dir: str, names: Sequence[str] = GOLD_TABLES) -> Lake:
     """A new lake with the named gold tables. Several tables share one pass over the landed rows."""
-    needed = [sales(spark, data_dir).select(*gold.SALES_COLUMNS), tweets(spark, data_dir).select(*gold.TWEET_COLUMNS)]
+    needed = gold_inputs(spark, data_dir)
     if len(names) > 1:
         needed = side_by_side(spark, lambda rows: materialise(rows, "silver"), needed)
     lake, tables = new_lake(spark), gold.Tables(*needed)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillvoice.plans.merges import AS_SENT
 from tillvoice.plans.publish import quarantine_table
 from tillvoice.queries.inputs import new_lake
 from tillvoice.reports.runs import sales_file_outcomes
@@ -40,7 +41,7 @@ def stream_bronze_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales table, with corrections applied as they arrived."""
     table = _replayed(spark, data_dir, layers.stream_silver_sales, ["order_topic"], "silver.sales")
-    return table.drop(layers.AS_SENT)
+    return table.drop(AS_SENT)
 
 
 def stream_silver_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

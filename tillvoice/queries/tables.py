@@ -12,13 +12,14 @@ from tillvoice.operators.frames import join_nulls_equal
 from tillvoice.plans import end_to_end, maintain
 from tillvoice.plans.build import BUILT_TABLES, GOLD_TABLES, Build, commit_all
 from tillvoice.queries.inputs import (
+    gold_inputs,
     gold_lake,
     landed,
     landed_orders,
+    landed_tweets,
     new_database_name,
     new_lake,
     sales,
-    sales_and_tweets,
     tweets,
 )
 from tillvoice.reports import runs
@@ -31,13 +32,13 @@ BACKFILLED_MONTHS = ((2024, 10), (2024, 11), (2024, 12))
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit and return silver sales, partitioned by the year and month of the order."""
-    return _committed("silver.sales", sales(spark, data_dir))
+    """Derive silver sales from bronze, and commit and return it, partitioned by the year and month of the order."""
+    return _committed("silver.sales", silver.clean_sales(landed_orders(spark, data_dir)))
 
 
 def silver_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit and return silver tweets."""
-    return _committed("silver.tweets", tweets(spark, data_dir))
+    """Derive silver tweets from bronze, and commit and return them."""
+    return _committed("silver.tweets", silver.clean_tweets(landed_tweets(spark, data_dir)))
 
 
 def gold_product_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +49,12 @@ def gold_product_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_regional_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit and return regional sales beside the complaints assigned to each region."""
-    return _committed("gold.regional_analysis", gold.regional_analysis(*sales_and_tweets(spark, data_dir)))
+    return _committed("gold.regional_analysis", gold.regional_analysis(*gold_inputs(spark, data_dir)))
 
 
 def gold_sales_vs_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit and return the main gold table: each category's sales against its complaints."""
-    return _committed("gold.sales_vs_complaints", gold.sales_vs_complaints(*sales_and_tweets(spark, data_dir)))
+    return _committed("gold.sales_vs_complaints", gold.sales_vs_complaints(*gold_inputs(spark, data_dir)))
 
 
 def gold_tweets_detail(spark: SparkSession, data_dir: str) -> DataFrame:

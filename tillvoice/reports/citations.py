@@ -34,6 +34,48 @@ def order_mentions(sales: DataFrame, tweets: DataFrame) -> DataFrame:
     )
 
 
+def orders_around_complaints(sales: DataFrame, tweets: DataFrame, days: int = 90) -> DataFrame:
+    """For each dated tweet and customer of an order that it cites: their orders before and after, to see who leaves.
+
+    The earlier period ends with the tweet's day, and an order is dated by its first line. ``fully_observed`` says
+    that the sales reach to the end of the later period. Orders and tweets are reduced to days before they meet, so
+    even the guest checkout has one row a day.
+    """
+    lines = materialise(sales.select("order_id", "customer_id", "order_date", "sales"), "order-lines")
+    bought = lines.dropna(subset=["order_id", "customer_id"]).groupBy("order_id", "customer_id")
+    dated_sales = F.sum(F.when(F.col("order_date").isNotNull(), F.col("sales")))
+    orders = materialise(bought.agg(F.min("order_date").alias("created_day"), dated_sales.alias("sales")), "orders")
+
+    shown = ["tweet_id", "customer_id", "created_day", "complaint_category", "sentiment"]
+    cited = citations(tweets).withColumn("created_day", created_day(F.col("created_at"))).dropna(subset="created_day")
+    linked = cited.join(orders.select("order_id", "customer_id"), "order_id").select(*shown).distinct()
+    complaints = materialise(linked, "customer-complaints")
+
+    grain, day = ["customer_id", "created_day"], F.unix_date("created_day")
+    calendar = (
+        orders.dropna(subset="created_day")
+        .unionByName(complaints.select(*grain, F.lit(True).alias("complained")), allowMissingColumns=True)
+        .groupBy(*grain)
+        .agg(
+            F.count("order_id").alias("orders"), F.sum("sales").alias("sales"), F.max("complained").alias("complained")
+        )
+    )
+    customer = Window.partitionBy("customer_id")
+    periods = {"before": (1 - days, 0), "after": (1, days)}
+    totals = [
+        F.zeroifnull(F.sum(figure).over(customer.orderBy(day).rangeBetween(*span))).alias(f"{figure}_{period}")
+        for period, span in periods.items()
+        for figure in ("orders", "sales")
+    ]
+    later = customer.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    wait = (F.min(F.when(F.col("orders") > 0, day)).over(later) - day).alias("days_to_next_order")
+    around = calendar.select(*grain, "complained", *totals, wait).where("complained").drop("complained")
+    observed = F.datediff(lines.agg(F.max("order_date")).scalar(), "created_day") >= days
+    return complaints.join(materialise(around, "customer-days"), grain).select(
+        *shown, *around.drop(*grain).columns, observed.eqNullSafe(True).alias("fully_observed")
+    )
+
+
 def product_complaint_rates(sales: DataFrame, tweets: DataFrame) -> DataFrame:
     """For each product: its orders, and how many of them are cited at all, negatively, or for a defect.
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillvoice.functions.lexicon import SHIPPING_ISSUE
 from tillvoice.functions.numbers import per_hundred
 from tillvoice.layers.gold import HOME_REGIONS, RegionRule, severity_counts
-from tillvoice.layers.labels import has_known_product, is_negative, label_by_rule_table
-from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.layers.labels import has_known_product, is_negative, label_by_rule_set, label_by_rule_table
 from tillvoice.reports.complaints import dated
 from tillvoice.reports.sales import SLOW_AFTER_DAYS, distinct_orders, order_lines, total, with_shipping_delay
 
@@ -37,10 +36,10 @@ def by_region_and_quarter(
     """
     grain = ["region", "product_category", "quarter_start"]
     complaints = dated(tweets.where(has_known_product()))
-    places = label_by_rule_table(tweets, rules.where(F.col("rule_set") == "region"))
+    carried = ["product_category", "created_day", "author_id"]
     region = F.coalesce("rule_label", regions.region_of(F.col("product_category")))
     heard = (
-        join_nulls_equal(complaints, places, ["tweet_id"], "left")
+        label_by_rule_set(complaints, rules, "region", carried)
         .withColumns({"region": region, "quarter_start": F.trunc("created_day", "quarter")})
         .groupBy(*grain)
         .agg(

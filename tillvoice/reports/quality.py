@@ -121,20 +121,28 @@ def duplicate_conflicts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.count_distinct("row_id").alias("source_lines"),
             F.greatest(*varies).alias("amounts_differ"),
-            F.sum("sales").alias("all_sales"),
             F.min("kafka_timestamp").alias("first_seen"),
             F.max("kafka_timestamp").alias("last_seen"),
         )
         .where(F.col("copies") > 1)
     )
     kept = silver.select(*SALES_KEY, F.col("sales").alias("kept_sales"))
-    return join_nulls_equal(repeated, kept, SALES_KEY).select(
+    # Amounts are added up by magnitude, and the survivor's is taken only from those as large as itself.
+    # Taken from the total, a large one would swallow the small ones.
+    magnitudes = bronze.where(is_sale()).groupBy(*SALES_KEY, F.floor(F.log2("sales")).alias("magnitude"))
+    survivor = F.when(F.col("magnitude") == F.floor(F.log2("kept_sales")), F.col("kept_sales")).otherwise(0.0)
+    dropped = (
+        join_nulls_equal(magnitudes.agg(F.sum("sales").alias("sales")), kept, SALES_KEY)
+        .groupBy(*SALES_KEY, "kept_sales")
+        .agg(F.sum(F.col("sales") - survivor).alias("dropped_sales"))
+    )
+    return join_nulls_equal(repeated, dropped.where(F.col("dropped_sales") > 0), SALES_KEY).select(
         *SALES_KEY,
         "copies",
         "source_lines",
         "amounts_differ",
         "kept_sales",
-        (F.col("all_sales") - F.col("kept_sales")).alias("dropped_sales"),
+        "dropped_sales",
         "first_seen",
         "last_seen",
     )
@@ -145,34 +153,35 @@ def column_profile(bronze_sales: DataFrame, bronze_tweets: DataFrame) -> DataFra
 
     Each table is scanned once, and equal values of a column are counted before the shuffle.
     """
+    sales = value_profile(bronze_sales, SALES.name, ORDER_FIELDS)
+    return sales.unionByName(value_profile(bronze_tweets, TWEETS.name, TWEET_FIELDS))
 
-    def profile(rows: DataFrame, feed: str, fields: dict) -> DataFrame:
-        doubles = [name for name, kind in fields.items() if kind == DOUBLE]
-        # Adding zero turns -0.0 into 0.0, so that the two are one value.
-        texts = [(F.col(name) + 0 if name in doubles else F.col(name)).cast("string").alias(name) for name in fields]
-        values = rows.select(*texts).unpivot([], list(fields), "column_name", "value")
-        counted = values.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
-        every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(fields))).alias("column_name"))
-
-        def rows_where(condition: Column) -> Column:
-            return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
-
-        value = F.col("value")
-        placeholder = F.when(F.col("column_name").isin(doubles), "NaN").otherwise("nan")
-        return (
-            counted.unionByName(every_column, allowMissingColumns=True)
-            .groupBy(F.lit(feed).alias("feed"), "column_name")
-            .agg(
-                rows_where(F.lit(True)).alias("row_count"),
-                rows_where(value.isNull()).alias("null_count"),
-                rows_where(value == placeholder).alias("nan_count"),
-                rows_where(F.trim(value) == "").alias("blank_count"),
-                F.count(value).alias("distinct_count"),
-            )
-        )
 
-    sales = profile(bronze_sales, SALES.name, ORDER_FIELDS)
-    return sales.unionByName(profile(bronze_tweets, TWEETS.name, TWEET_FIELDS))
+def value_profile(rows: DataFrame, feed: str, fields: dict) -> DataFrame:
+    """The rows of ``column_profile`` for some fields, given with their types, of one table."""
+    doubles = [name for name, kind in fields.items() if kind == DOUBLE]
+    # Adding zero turns -0.0 into 0.0, so that the two are one value.
+    texts = [(F.col(name) + 0 if name in doubles else F.col(name)).cast("string").alias(name) for name in fields]
+    values = rows.select(*texts).unpivot([], list(fields), "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(fields))).alias("column_name"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    value = F.col("value")
+    placeholder = F.when(F.col("column_name").isin(doubles), "NaN").otherwise("nan")
+    return (
+        counted.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.lit(feed).alias("feed"), "column_name")
+        .agg(
+            rows_where(F.lit(True)).alias("row_count"),
+            rows_where(value.isNull()).alias("null_count"),
+            rows_where(value == placeholder).alias("nan_count"),
+            rows_where(F.trim(value) == "").alias("blank_count"),
+            F.count(value).alias("distinct_count"),
+        )
+    )
 
 
 def ingestion_lag(bronze_sales: DataFrame, bronze_tweets: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs have committed, read back from the lake."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.gold import CELL
 from tillvoice.operators.frames import stack
+from tillvoice.reports.quality import value_profile
 from tillvoice.schemas import FEEDS, SALES, Feed
 from tillvoice.sources.lake import Lake
 from tillvoice.sources.topics import header_value
@@ -69,20 +70,53 @@ def offset_coverage(lake: Lake, **runs: int) -> DataFrame:
 
 def control_totals(lake: Lake, tables: Iterable[str]) -> DataFrame:
     """Per table: rows, summed sales and summed complaints, by which the layers can be checked."""
+    return stack(table_totals(name, lake.read(name)) for name in tables)
 
-    def total(rows: DataFrame, *candidates: str) -> Column:
-        return next((F.sum(name) for name in candidates if name in rows.columns), F.lit(None))
+
+def table_totals(name: str, rows: DataFrame) -> DataFrame:
+    """One table's row of ``control_totals``. Bronze, which keeps repeated messages, has no sums."""
+
+    def total(*candidates: str) -> Column:
+        summed = () if name.startswith("bronze.") else rows.columns
+        return next((F.sum(column) for column in candidates if column in summed), F.lit(None))
+
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        total("sales", "total_sales").cast("double").alias("sales_total"),
+        total("total_complaints").cast("long").alias("complaint_total"),
+    )
+
+
+def totals_in_place(lake: Lake, locations: Mapping[str, str]) -> DataFrame:
+    """The format, width and control totals of each table, as a reader finds them that knows only its folder."""
 
     def summarise(name: str) -> DataFrame:
-        rows = lake.read(name)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total(rows, "sales", "total_sales").cast("double").alias("sales_total"),
-            total(rows, "total_complaints").cast("long").alias("complaint_total"),
+        version = lake.table(name).committed()
+        # A partitioned table without rows has no file to tell its columns.
+        rows = lake.spark.read.load(locations[name], version.table_format) if version.files() else version.read()
+        return table_totals(name, rows).select(
+            F.lit(version.table_format).alias("table_format"),
+            "table_name",
+            F.lit(len(rows.columns)).alias("column_count"),
+            *("row_count", "sales_total", "complaint_total"),
         )
 
-    return stack(map(summarise, tables))
+    return stack(map(summarise, locations))
+
+
+def published_fields(messages: DataFrame, feed: Feed, header: Sequence[str]) -> DataFrame:
+    """Per field of the messages sent from files with that header: its place there, from 1, and the values sent."""
+    titles = dict(zip(feed.csv_columns, feed.csv_header))
+    fields = {field.name: field.dataType for field in feed.message_schema if field.name in titles}
+    title = F.lit([titles[name] for name in fields])[F.array_position(F.lit(list(fields)), F.col("column_name")) - 1]
+    return value_profile(decode(messages, feed), feed.name, fields).select(
+        F.col("column_name").alias("field_name"),
+        F.nullifzero(F.array_position(F.lit(list(header)), title)).cast("int").alias("source_position"),
+        F.col("row_count").alias("sent_rows"),
+        (F.col("row_count") - F.col("null_count")).alias("filled_values"),
+        F.col("distinct_count").alias("distinct_values"),
+    )
 
 
 def commit_attempts(lake: Lake, tables: Iterable[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from tillvoice.sources.scratch import materialise
 # The highest discount of each band; anything above the last is 'high'.
 DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.4}
 SLOW_AFTER_DAYS = 7
+SECONDS_PER_DAY = 86_400
 
 
 def order_lines() -> Column:
@@ -160,8 +161,9 @@ def ship_mode_performance(sales: DataFrame, slow_after_days: int = SLOW_AFTER_DA
 def product_pairs(sales: DataFrame, min_shared_orders: int = 3) -> DataFrame:
     """Products that are ordered together, with their ``lift`` over what chance would give."""
     lines = materialise(sales.select("order_id", "product_id").dropna(), "order-lines")
-    pairs = frequent_pairs(lines, "order_id", "product_id", min_shared_orders)
-    popularity = lines.groupBy("product_id").count()
+    # Both are stored, since adaptive execution splits the join on a best seller only if neither side is an aggregate.
+    pairs = materialise(frequent_pairs(lines, "order_id", "product_id", min_shared_orders), "product-pairs")
+    popularity = materialise(lines.groupBy("product_id").count(), "products")
     all_orders = lines.agg(F.count_distinct("order_id")).scalar()
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return (
@@ -171,3 +173,38 @@ def product_pairs(sales: DataFrame, min_shared_orders: int = 3) -> DataFrame:
         .select("product_a", "product_b", "shared_orders", "orders_a", "orders_b")
         .withColumn("lift", F.col("shared_orders").cast("double") * all_orders / expected)
     )
+
+
+def restatement(versions: DataFrame) -> DataFrame:
+    """From the history of order lines: each category and month as reported at its close in UTC, and as known now.
+
+    The difference is told apart into lines added and removed since, and amounts raised and lowered.
+    """
+    close = F.timestamp_seconds(F.unix_date(F.add_months("month_start", 1)).cast("long") * SECONDS_PER_DAY)
+    was_reported = (F.col("valid_from") < close) & (F.col("is_current") | (F.col("valid_to") >= close))
+    reported, current = F.col("reported"), F.col("current")
+
+    def sales_where(condition: Column, amount: Column, name: str) -> Column:
+        return F.sum(F.when(condition, amount).otherwise(0.0)).alias(f"{name}_sales")
+
+    return (
+        versions.dropna(subset="order_date")
+        .withColumn("month_start", F.trunc("order_date", "month"))
+        .where(was_reported | F.col("is_current"))
+        .groupBy("category", "month_start", "order_id", "product_id")
+        .agg(
+            F.max(F.when(was_reported, F.col("sales"))).alias("reported"),
+            F.max(F.when(F.col("is_current"), F.col("sales"))).alias("current"),
+        )
+        .groupBy("category", "month_start")
+        .agg(
+            F.count(reported).alias("reported_lines"),
+            sales_where(reported.isNotNull(), reported, "reported"),
+            F.count(current).alias("current_lines"),
+            sales_where(current.isNotNull(), current, "current"),
+            sales_where(reported.isNull(), current, "added"),
+            sales_where(current.isNull(), reported, "removed"),
+            sales_where(current > reported, current - reported, "raised"),
+            sales_where(current < reported, reported - current, "lowered"),
+        )
+    )

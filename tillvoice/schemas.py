@@ -29,6 +29,7 @@ class Feed:
     topic: str
     data_source: str
     csv_columns: tuple[str, ...]
+    csv_header: tuple[str, ...]
     csv_encoding: str
     message_schema: T.StructType
 
@@ -91,11 +92,18 @@ TWEET_EXPORT = schema_of(
     in_response_to_tweet_id=LONG,
 )
 
+
+def _sales_title(field: str) -> str:
+    """How a sales file's header spells a field: 'Row ID', 'Ship Mode', 'Sub-Category'."""
+    return field.title().replace("Sub_", "Sub-").replace("_Id", "_ID").replace("_", " ")
+
+
 SALES = Feed(
     name="sales",
     topic="superstore-sales",
     data_source="kafka_superstore",
     csv_columns=tuple(ORDER_FIELDS),
+    csv_header=tuple(map(_sales_title, ORDER_FIELDS)),
     csv_encoding="ISO-8859-1",
     message_schema=schema_of(**ORDER_FIELDS, ingestion_timestamp=TEXT),
 )
@@ -105,6 +113,7 @@ TWEETS = Feed(
     topic="customer-tweets",
     data_source="kafka_tweets",
     csv_columns=tuple(TWEET_EXPORT.names),
+    csv_header=tuple(TWEET_EXPORT.names),
     csv_encoding="UTF-8",
     message_schema=schema_of(**TWEET_FIELDS, ingestion_timestamp=TEXT),
 )

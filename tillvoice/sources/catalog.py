@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillvoice.operators.frames import stack
 from tillvoice.schemas import GOLD
-from tillvoice.sources.lake import Lake, SchemaMismatch, column_types
+from tillvoice.sources.lake import Lake, SchemaMismatch, Version, column_types
+from tillvoice.sources.registrations import remember, sql_string
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +19,7 @@ DEFAULT_DATABASE = "reporting"
 
 
 def register_gold(lake: Lake, database: str = DEFAULT_DATABASE, tables: Sequence[str] = tuple(GOLD)) -> list[str]:
-    """Rebuild the database with an external table on the current version of each gold table.
+    """Rebuild the database with an external table for each gold table, which every later commit keeps current.
 
     Whatever else the database held is dropped with it; gold files are not, as the tables are external.
     Schemas are checked first, so a mismatch leaves the old database in service. Returns the table names
@@ -27,26 +28,27 @@ def register_gold(lake: Lake, database: str = DEFAULT_DATABASE, tables: Sequence
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = lake.spark
-    locations = {name: _checked_location(lake, name) for name in tables}
-    _check_outside_database(spark, database, locations.values())
-    home = lake.path(f"databases.{database}").replace("\\", "\\\\").replace("'", "\\'")
+    versions = {name: _checked_version(lake, name) for name in tables}
+    _check_outside_database(spark, database, [version.location for version in versions.values()])
+    home = sql_string(lake.path(f"databases.{database}"))
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{home}'")
-    for name, location in locations.items():
-        spark.catalog.createTable(f"`{database}`.{name}", location, "parquet", GOLD[name])
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION {home}")
+    for name, version in versions.items():
+        remember(version.table.folder, database, name)
+        spark.catalog.createTable(f"`{database}`.{name}", version.location, version.table_format, GOLD[name])
     listed = list_tables(spark, database)
     log.info("database %s holds %s", database, ", ".join(listed))
     return listed
 
 
-def _checked_location(lake: Lake, name: str) -> str:
+def _checked_version(lake: Lake, name: str) -> Version:
     version = lake.table(f"gold.{name}").committed()
     declared, stored = (list(column_types(schema).items()) for schema in (GOLD[name], version.schema))
     if declared != stored:
         raise SchemaMismatch(f"{name} is declared as {declared} but stored as {stored}")
-    if len(version.paths) != 1:
+    if version.location is None:
         raise ValueError(f"{name} lies in several folders; rebuild it before registering it")
-    return version.locations[0]
+    return version
 
 
 def _check_outside_database(spark: SparkSession, database: str, locations: Iterable[str]) -> None:

@@ -2,97 +2,187 @@
 
 Files come either from a path or from an archive table that holds each file's bytes. Both ways give the
 same *records*: file_id, file_name, arrived_at, the cells as untrimmed text (empty is null), and
-``malformed``, which holds the raw record if it has too few or too many cells and is null otherwise.
+``malformed``, which holds the raw record if it has broken quoting or a wrong number of cells, and else null.
+
+In a file at a path, columns are found by their exact header names, and unknown ones are ignored. A file that lacks
+a declared column is refused: it gives a single malformed record that says which. Archived files go by position.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import csv
+import io
+import logging
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from tillvoice.schemas import FILE_ARCHIVE, TEXT, Feed
+from tillvoice.operators.frames import evaluate_once, no_rows, stack
+from tillvoice.schemas import FILE_ARCHIVE, TEXT, Feed, schema_of
+from tillvoice.session import side_by_side
+from tillvoice.sources.folders import Folder, glob_escaped
+
+log = logging.getLogger(__name__)
 
 MALFORMED = "malformed"
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
-LARGE_FILE_BYTES = 8 << 20
+REFUSAL = "file refused, its header lacks: "
+
+Header = tuple[str, ...]
 
-_DIALECT = {
+_READER_OPTIONS = {
+    "header": True,
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
-    # Beyond this many cells, the parser fails the job rather than the record.
-    "maxColumns": "1000000",
+    # Spark's reader needs a bound, beyond which it fails the job rather than the record.
+    "maxColumns": "10000000",
+    # Left to guess the line end, it would go by a file's first one, and alter those inside cells.
+    "lineSep": "\n",
+    # With column pruning, it would not notice a wrong number of cells.
+    "columnPruning": False,
 }
+_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # A record runs to the first line end outside quotes. A quote opens only at the start of a cell, so a
 # stray one harms no other record. Possessive quantifiers keep the search linear and off the stack.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)"
-
-
-def _record_schema(feed: Feed) -> StructType:
-    return feed.csv_schema.add(MALFORMED, TEXT)
+_RECORD = rf"(?:\A\ufeff)?+(?:\r?\n)*+({_CELL}(?:,{_CELL})*+)"
+# Splitting a record stops at a cell whose opening quote is not closed at its very end.
+_SOUND_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
 def read_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = True) -> DataFrame:
     """The records of a CSV file or a folder of them. A file arrived when it was last modified.
 
-    Cells may hold line breaks, so each file is read by one task. For large files known to have none,
+    Cells may hold line breaks, so each file is streamed through one task. For large files known to have none,
     ``multi_line=False`` lets Spark split them.
     """
-    return _records(spark.read, path, feed, multi_line)
-
-
-def watch_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = True) -> DataFrame:
-    """Like ``read_csv``, but as a stream of the files that are in a folder or arrive there."""
-    return _records(spark.readStream, path, feed, multi_line)
-
-
-def _records(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed, multi_line: bool) -> DataFrame:
-    # Left to guess the line end, Spark would go by a file's first one, and alter those inside cells.
-    # With column pruning, it would not notice a wrong number of cells.
-    layout = {"header": True, "multiLine": multi_line, "lineSep": "\n", "columnPruning": False}
-    cells = reader.schema(_record_schema(feed)).options(encoding=feed.csv_encoding, **layout, **_DIALECT).csv(path)
-    from_file = cells.select(
+    parts = [as_records(no_rows(spark, feed.csv_schema), feed)]
+    for header, files in files_by_header(spark, path, feed).items():
+        patterns = list(map(glob_escaped, files))
+        if missing := ", ".join(name for name in feed.csv_header if name not in header):
+            log.warning("refused for lack of %s: %s", missing, ", ".join(files))
+            listing = spark.read.format("binaryFile").load(patterns)
+            parts.append(as_records(listing.select(*_file_columns(), F.lit(REFUSAL + missing).alias(MALFORMED)), feed))
+        else:
+            parts.append(_read_layout(spark, patterns, header, feed, multi_line))
+    return stack(parts)
+
+
+def files_by_header(spark: SparkSession, path: str, feed: Feed) -> dict[Header, list[str]]:
+    """The files at a path that are not blank, grouped by header. Only their first bytes are read."""
+    files = sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+    grouped = defaultdict(list)
+    for file, header in zip(files, side_by_side(spark, lambda file: _read_header(spark, file, feed), files)):
+        if header:
+            grouped[header].append(file)
+    return grouped
+
+
+def _read_header(spark: SparkSession, file: str, feed: Feed, size: int = 1 << 12) -> Header:
+    folder, _, name = file.rpartition("/")
+    start = Folder(spark, folder).read_start(name, size)
+    lines = io.StringIO(start.decode(feed.csv_encoding, "replace").removeprefix("\ufeff"), newline="")
+    try:
+        header = next(filter(None, csv.reader(lines)), ())
+    except csv.Error:
+        return ("",)
+    return tuple(header) if len(start) < size or lines.read(1) else _read_header(spark, file, feed, size * 16)
+
+
+def _read_layout(spark: SparkSession, files: Sequence[str], header: Header, feed: Feed, multi_line: bool) -> DataFrame:
+    names = [f"cell_{place}" for place in range(len(header))]
+    reader = spark.read.schema(schema_of(**dict.fromkeys([*names, MALFORMED], TEXT)))
+    cells = reader.options(encoding=feed.csv_encoding, multiLine=multi_line, **_READER_OPTIONS).csv(list(files))
+    is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.instr(MALFORMED, ",").eqNullSafe(0)
+    values = [*map(F.col, names[:-1]), F.nullif(F.regexp_replace(names[-1], r"\r\z", ""), F.lit(""))]
+    declared = [values[header.index(title)].alias(name) for title, name in zip(feed.csv_header, feed.csv_columns)]
+    return cells.where(~is_blank_line).select(*_file_columns(), *declared, MALFORMED)
+
+
+def _file_columns() -> list[Column]:
+    return [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        *cells.columns,
+    ]
+
+
+def watch_csv(spark: SparkSession, path: str, feed: Feed, max_files: int | None = None) -> DataFrame:
+    """The records of the files that are in a folder or arrive there, as a stream of ``max_files`` at a time.
+
+    Each file is held whole by the task that parses it. Publish exports of gigabytes with ``read_csv``.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILES)
+    arrivals = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
+    files = evaluate_once(arrivals.select(*_file_columns(), "content"), "content", _decoded("content", feed))
+    header = F.transform(_split(F.regexp_extract("content", _RECORD, 1)), _unquoted)
+    titles = F.lit(list(feed.csv_header))
+    layout = F.struct(
+        F.size("header").alias("width"),
+        F.transform(titles, lambda title: F.array_position("header", title).cast("int") - 1).alias("places"),
+        F.array_join(F.array_except(titles, "header"), ", ").alias("missing"),
     )
-    first_cell, *_, last_cell = feed.csv_columns
-    is_blank_line = F.col(first_cell).eqNullSafe("\r") & (F.instr(MALFORMED, ",").eqNullSafe(0))
-    without_return = F.nullif(F.regexp_replace(last_cell, r"\r\z", ""), F.lit(""))
-    return from_file.where(~is_blank_line).withColumn(last_cell, without_return)
+    described = evaluate_once(evaluate_once(files, "header", header), "layout", layout)
+    refused = F.col("layout.missing") != ""
+    records = _cut(described, F.col("content"), "layout").where((F.col("place") == 0) == refused)
+    places = [F.when(~refused, F.col("layout.places")[place]) for place in range(len(feed.csv_columns))]
+    reason = F.when(refused, F.concat(F.lit(REFUSAL), "layout.missing"))
+    return _parse(records, feed, places, reason.when(_is_malformed(F.col("layout.width")), F.col("record")))
 
 
-def unpack_archive(files: DataFrame, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def unpack_archive(files: DataFrame, feed: Feed) -> DataFrame:
     """The records of one feed's files in a batch or stream with the columns of ``schemas.FILE_ARCHIVE``.
 
-    A usual file is parsed where it is read. A large one is only cut into records there, and those are
-    spread over all tasks for the costlier work that follows.
+    Each file is parsed where it is read. Store the records before using them more than once.
     """
-    delivered, is_large = files.where(F.col("feed") == feed.name), F.length("file_bytes") > large_bytes
-    spread = _raw_records(delivered.where(is_large), feed).repartition("file_id", "place")
-    cells = F.from_csv("record", F.lit(_record_schema(feed).simpleString()), _DIALECT)
-    return _raw_records(delivered.where(~is_large), feed).union(spread).select(*FILE_COLUMNS, F.inline(F.array(cells)))
+    records = _cut(files.where(F.col("feed") == feed.name), _decoded("file_bytes", feed)).where(F.col("place") > 0)
+    width = len(feed.csv_columns)
+    return _parse(records, feed, range(width), F.when(_is_malformed(width), F.col("record")))
 
 
-def _raw_records(files: DataFrame, feed: Feed) -> DataFrame:
-    """Each ``record`` after the header, as text, with its ``place`` in the file."""
+def _decoded(content: str, feed: Feed) -> Column:
     if feed.csv_encoding == "UTF-8":
-        content = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    else:
-        content = F.decode("file_bytes", feed.csv_encoding)
-    split = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 1)).alias("place", "record")
-    return files.select(*FILE_COLUMNS, split).where((F.col("place") > 0) & (F.col("record") != ""))
+        return F.make_valid_utf8(F.col(content).cast("string"))
+    return F.decode(content, feed.csv_encoding)
+
+
+def _cut(files: DataFrame, content: Column, *carry: str) -> DataFrame:
+    """Each ``record`` as text, with its ``place`` in the file. The header has place 0."""
+    records = F.posexplode(F.regexp_extract_all(content, F.lit(_RECORD), 1)).alias("place", "record")
+    return files.select(*FILE_COLUMNS, *carry, records).where(F.col("record") != "")
+
+
+def _parse(records: DataFrame, feed: Feed, places: Sequence[Column | int], malformed: Column) -> DataFrame:
+    split = evaluate_once(records, "cells", _split(F.col("record")))
+    cells = [_unquoted(F.get("cells", place)).alias(name) for place, name in zip(places, feed.csv_columns)]
+    return split.select(*FILE_COLUMNS, *cells, malformed.alias(MALFORMED))
+
+
+def _split(record: Column) -> Column:
+    """A record's cells, quotes and all. Without any quote, the commas alone decide."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_SOUND_CELL), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _is_malformed(width: Column | int) -> Column:
+    return (F.size("cells") != width) | (F.array_join("cells", ",") != F.col("record"))
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
 
 
 def as_records(rows: DataFrame, feed: Feed) -> DataFrame:
     """Records as they are, and the rows of an export table as well-formed records without a file."""
-    unknown = {name: FILE_ARCHIVE[name].dataType for name in FILE_COLUMNS} | {MALFORMED: TEXT}
-    absent = {name: F.lit(None).cast(kind) for name, kind in unknown.items() if name not in rows.columns}
-    return rows.withColumns(absent).select(*FILE_COLUMNS, *feed.csv_columns, MALFORMED)
+    kinds = {name: FILE_ARCHIVE[name].dataType for name in FILE_COLUMNS}
+    kinds |= dict.fromkeys([*feed.csv_columns, MALFORMED], TEXT)
+    absent = {name: F.lit(None).cast(kinds[name]) for name in kinds.keys() - rows.columns}
+    return rows.withColumns(absent).select(*kinds)
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,10 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """The pattern that matches just this path, for Spark's readers, which take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder named by a path or URI. Nothing here deletes or replaces a file that was there before."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -32,6 +39,22 @@ class Folder:
         found = self._files.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern."""
+        return [found.getPath().getName() for found in self._files.globStatus(self._child(pattern)) or ()]
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """A file's first bytes, unpacked if its name says that it is compressed."""
+        stream, codec = self._files.open(self._child(name)), self._codecs().getCodec(self._child(name))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -50,7 +73,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that is not yet taken."""
+        """Give a file or folder a name that is not yet taken. This is no lock: the check comes before the move."""
         if self.has(new_name):
             raise FileExistsError(f"{self.path}/{new_name} exists already")
         if not self._files.rename(self._child(name), self._child(new_name)):

@@ -1,14 +1,14 @@
-"""Parquet tables that change all at once.
+"""Parquet or ORC tables that change all at once.
 
-Overwriting a Parquet folder in place shows readers a half-written table and loses the old one on a
-crash. Here Spark writes every change to a new folder, and a small numbered file then says which
-folders and files make up the table::
+Overwriting a folder in place shows readers a half-written table and loses the old one on a crash. Here Spark
+writes every change to a new folder, and a small numbered file then says which folders make up the table::
 
-    <table>/data/write_id=<id>/[order_year=2024/order_month=3/]part-*.parquet
+    <table>/data/write_id=<id>/[order_year=2024/order_month=3/]part-*
+    <table>/superseded/<id>/part-*
     <table>/versions/000000000007.json
 
-Nothing is deleted, so a reader keeps the version that it started with. A table takes one writer at a
-time: of two that start from the same version, the later one fails to commit.
+Nothing is deleted, so a reader keeps the version that it started with. A table takes one writer at a time, which
+the scheduler has to ensure: a commit is refused if another has come first, but two at the same instant may not be.
 """
 
 from __future__ import annotations
@@ -18,22 +18,26 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillvoice.operators.frames import no_rows
+from tillvoice.operators.frames import join_nulls_equal, no_rows
 from tillvoice.schemas import PARTITIONING, TEXT
 from tillvoice.sources.folders import Folder
+from tillvoice.sources.registrations import move_names
 
 Notes = Mapping[str, Any]
 
+# The file formats that keep every type and value. Avro needs Spark's spark-avro package.
+TABLE_FORMATS = ("parquet", "orc", "avro")
 SMALL_FILE_BYTES = 8 << 20
 FILE = "_file"
-_WRITE_ID = "write_id"
+ORIGIN = "write_id"
 
 
 class SchemaMismatch(ValueError):
@@ -42,16 +46,24 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Lake:
-    """A folder of tables that are named by layer: 'silver.sales' lies in ``<root>/silver/sales``."""
+    """A folder of tables that are named by layer: 'silver.sales' lies in ``<root>/silver/sales``.
+
+    Tables that are written anew get ``table_format``. Without one they keep theirs, and new ones are Parquet.
+    """
 
     spark: SparkSession
     root: str
+    table_format: str | None = None
+
+    def __post_init__(self):
+        if self.table_format is not None and not _is_available(self.spark, self.table_format):
+            raise ValueError(f"the table format {self.table_format!r} is not available")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name), PARTITIONING.get(name, ()))
+        return Table(self.spark, self.path(name), PARTITIONING.get(name, ()), self.table_format)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -60,20 +72,29 @@ class Lake:
 class Table:
     """A table at a path, optionally partitioned."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), table_format: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.data_path = f"{self.folder.path}/data"
         self.partition_by = partition_by
+        self.table_format = table_format
 
     def current(self) -> Version:
         """The newest version; it has the number 0 if the table was never written."""
-        newest = self.folder.last_name("versions/*.json")
-        return self.version(int(newest.removesuffix(".json"))) if newest else Version(self)
+        # Versions are numbered without gaps, so doubling and halving a step finds the last without a listing.
+        newest, step = 0, 1
+        while self.folder.has(_version_file(newest + step)):
+            newest, step = newest + step, step * 2
+        while step := step // 2:
+            if self.folder.has(_version_file(newest + step)):
+                newest += step
+        return self.version(newest) if newest else Version(self, table_format=self.table_format or TABLE_FORMATS[0])
 
     def version(self, number: int) -> Version:
         record = json.loads(self.folder.read_text(_version_file(number)))
-        return Version(self, number, StructType.fromJson(record["schema"]), record["paths"], record["notes"])
+        return Version(self, number, StructType.fromJson(record.pop("schema")), **record)
 
     def committed(self) -> Version:
         """The current version of a table that must exist."""
@@ -103,16 +124,25 @@ class Table:
         old = self.committed()
         listing = self.spark.read.format("binaryFile").load(old.locations, recursiveFileLookup=True)
         small = files_of(_with_file(listing).where(F.col("length") < small_bytes))
-        if len(small) < 2:
+        if len(small) < 2 and len(old.superseded) < 2:
             return old
-        return old.amend(old.only(small).read().hint("rebalance"), retire=small).commit()
+        gathered = replace(old.amend(old.only(small).read().hint("rebalance"), retire=small), superseded=())
+        return (gathered.supersede(old.read_superseded(), old.keys) if old.superseded else gathered).commit()
+
+
+class Changes(NamedTuple):
+    """What turns one version into a later one. A row that came and went in between is in both."""
+
+    added: DataFrame
+    removed: DataFrame
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table.
 
-    ``notes`` are committed together with the rows, which lets a job record its progress exactly.
+    ``notes`` are committed together with the rows, which lets a job record its progress exactly. The folders in
+    ``superseded`` repeat the rows that merges have replaced; a row is known by its ``keys`` and its ``ORIGIN``.
     """
 
     table: Table
@@ -120,21 +150,46 @@ class Version:
     schema: StructType = field(default_factory=StructType)
     paths: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    table_format: str = TABLE_FORMATS[0]
+    keys: Sequence[str] = ()
+    superseded: Sequence[str] = ()
 
     @property
     def locations(self) -> list[str]:
         return [f"{self.table.data_path}/{path}" for path in self.paths]
 
+    @property
+    def location(self) -> str | None:
+        """The one folder in which any reader of the format finds just these rows, as after every overwrite."""
+        is_whole = len(self.paths) == 1 and "/" not in self.paths[0] and not self.superseded
+        return self.locations[0] if is_whole else None
+
     def read(self) -> DataFrame:
-        return self._scan().drop(_WRITE_ID) if self.paths else no_rows(self.table.spark, self.schema)
+        return self.read_with_origin().drop(ORIGIN) if self.paths else no_rows(self.table.spark, self.schema)
+
+    def read_with_origin(self) -> DataFrame:
+        """The rows, and in the column ``ORIGIN`` the write that added each."""
+        return self._still_current(self._scan())
 
     def read_with_file(self) -> DataFrame:
         """The rows, and in the column ``FILE`` the file that holds each."""
-        return _with_file(self._scan()).drop(_WRITE_ID)
+        return self._still_current(_with_file(self._scan())).drop(ORIGIN)
 
     def read_added(self) -> DataFrame:
         """Only the rows that were written for this version."""
-        return self.only(self.paths[-1:]).read()
+        return replace(self, paths=self.paths[-1:], superseded=()).read()
+
+    def read_superseded(self) -> DataFrame:
+        folders = [f"{self.table.folder.path}/{folder}" for folder in self.superseded]
+        return self._reader().load(folders) if folders else no_rows(self.table.spark, self._stored_schema)
+
+    def changes_since(self, earlier: Version) -> Changes | None:
+        """What appends and merges have done since an earlier version; None if anything else has happened."""
+        if not ({*earlier.paths} <= {*self.paths} and {*earlier.superseded} <= {*self.superseded}):
+            return None
+        added = replace(self, paths=sorted({*self.paths} - {*earlier.paths}), superseded=())
+        removed = replace(self, superseded=sorted({*self.superseded} - {*earlier.superseded}))
+        return Changes(added.read(), removed.read_superseded().drop(ORIGIN))
 
     def only(self, paths: Sequence[str]) -> Version:
         """A view of some of this version's files or folders."""
@@ -146,41 +201,58 @@ class Version:
 
     def stage(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Write a next version that holds only ``rows``. Nobody sees it until ``commit``."""
-        return self._write(self._arranged(rows), (), notes or {})
+        emptied = Version(self.table, self.number, table_format=self.table.table_format or self.table_format)
+        return emptied.amend(rows, notes=notes)
 
-    def amend(
-        self, rows: DataFrame, retire: Collection[str] = (), carry: DataFrame | None = None, notes: Notes | None = None
-    ) -> Version:
+    def amend(self, rows: DataFrame, retire: Collection[str] = (), notes: Notes | None = None) -> Version:
         """Write a next version with ``rows`` added and the files to ``retire`` left out.
 
-        ``carry`` holds the rows of those files that stay, with their ``FILE``. They are written apart from
-        the new rows and file by file, or else old rows would mix with recent ones and be rewritten by
-        every merge. Columns may come and go: a row is null in those that it was written without.
+        Columns may come and go: a row is null in those that it was written without.
         """
-        written = self._arranged(_widen(rows, self.schema))
-        if carry is not None:
-            written = written.unionByName(carry.hint("rebalance", F.col(FILE)).drop(FILE), allowMissingColumns=True)
-        return self._write(written, self._paths_without(retire), {**self.notes, **(notes or {})})
+        rows, folder, partition_by = _widen(rows, self.schema), f"{ORIGIN}={uuid.uuid4().hex}", self.table.partition_by
+        # Rebalancing gives each partition few files, yet splits a very large one over several tasks.
+        writer = (rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows).write
+        writer.partitionBy(*partition_by).save(f"{self.table.data_path}/{folder}", self.table_format)
+        paths, notes = [*self._paths_without(retire), folder], {**self.notes, **(notes or {})}
+        return replace(self, number=self.number + 1, schema=rows.schema, paths=paths, notes=notes)
+
+    def supersede(self, rows: DataFrame, keys: Sequence[str]) -> Version:
+        """This staged version without some rows of ``read_with_origin``."""
+        if self.superseded and list(keys) != list(self.keys):
+            raise SchemaMismatch(f"a table merged by {list(self.keys)} cannot be merged by {list(keys)}")
+        folder = f"superseded/{uuid.uuid4().hex}"
+        rows.hint("rebalance").write.save(f"{self.table.folder.path}/{folder}", self.table_format)
+        return replace(self, keys=keys, superseded=[*self.superseded, folder])
 
     def commit(self) -> Version:
-        record = {"schema": self.schema.jsonValue(), "paths": list(self.paths), "notes": dict(self.notes)}
+        record = {name: getattr(self, name) for name in ("paths", "notes", "table_format", "keys", "superseded")}
+        record["schema"] = self.schema.jsonValue()
         self.table.folder.write_text(_version_file(self.number), json.dumps(record))
+        self.show_in_catalog()
         return self
 
+    def show_in_catalog(self) -> None:
+        """Move the table's catalog names here. A job that skips a commit it has made before repeats just this."""
+        move_names(self.table.spark, self.table.folder, self.location, self.table_format, self.schema)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(ORIGIN, TEXT)])
+
+    def _reader(self) -> DataFrameReader:
+        return self.table.spark.read.format(self.table_format).schema(self._stored_schema)
+
     def _scan(self) -> DataFrame:
-        stored = StructType([*self.schema, StructField(_WRITE_ID, TEXT)])
-        rows = self.table.spark.read.schema(stored).option("basePath", self.table.data_path).parquet(*self.locations)
+        rows = self._reader().load(self.locations, basePath=self.table.data_path)
         # Spark puts partition columns last.
-        return rows.selectExpr(*(f"`{name}`" for name in stored.names)) if self.table.partition_by else rows
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each partition few files, yet splits a very large one over several tasks."""
-        return rows.hint("rebalance", *map(F.col, self.table.partition_by)) if self.table.partition_by else rows
+        in_order = [f"`{name}`" for name in self._stored_schema.names]
+        return rows.selectExpr(*in_order) if self.table.partition_by else rows
 
-    def _write(self, rows: DataFrame, keep: Sequence[str], notes: Notes) -> Version:
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.table.partition_by).parquet(f"{self.table.data_path}/{folder}")
-        return Version(self.table, self.number + 1, rows.schema, [*keep, folder], notes)
+    def _still_current(self, rows: DataFrame) -> DataFrame:
+        if not self.superseded:
+            return rows
+        identity = [*self.keys, ORIGIN]
+        return join_nulls_equal(rows, self.read_superseded().select(*identity), identity, "anti")
 
     def _paths_without(self, retired: Collection[str]) -> Sequence[str]:
         """To keep the list short, a file is named by its highest folder that has never lost a file."""
@@ -200,6 +272,13 @@ def files_of(rows: DataFrame) -> list[str]:
     return sorted(_relative(uri) for (uri,) in rows.select(FILE).distinct().collect())
 
 
+def _is_available(spark: SparkSession, table_format: str) -> bool:
+    try:
+        return table_format in TABLE_FORMATS and bool(spark.read.load([], table_format, "id int").columns)
+    except AnalysisException:
+        return False
+
+
 def _with_file(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FILE, F.col("_metadata.file_path"))
 
@@ -209,7 +288,7 @@ def _version_file(number: int) -> str:
 
 
 def _relative(uri: str) -> str:
-    return unquote(uri[uri.rindex(f"/{_WRITE_ID}=") + 1 :])
+    return unquote(uri[uri.rindex(f"/{ORIGIN}=") + 1 :])
 
 
 def _steps_to(file: str) -> list[str]:

@@ -1,52 +1,90 @@
-"""Merging a batch into a lake table by key, rewriting only the files that hold one of its keys."""
+"""Merging a batch into a lake table by key, writing only what the batch changes.
+
+New and changed rows are appended, and the rows that they replace are noted as superseded, which readers leave out
+with an anti-join. Once those are a large share of the table it is written afresh, so that over time each merged
+row costs a few written ones, however the keys are spread over the files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillvoice.operators.frames import join_nulls_equal, no_rows
+from tillvoice.sources.lake import ORIGIN, Notes, Table, Version
+from tillvoice.sources.scratch import materialised
+
+# A table is written afresh when it has more superseded rows than this, and they are this share of all its rows.
+FOLD_ROWS = 100_000
+FOLD_SHARE = 0.2
+MAX_SUPERSEDED_FOLDERS = 50
+
+
+@contextmanager
+def merging(
+    table: Table, batch: DataFrame, keys: Sequence[str], concerned: Callable[[DataFrame], DataFrame] | None = None
+) -> Iterator[Merge]:
+    """Look up the stored rows that share their ``keys``, nulls equal, with the batch, or else those ``concerned``.
 
-from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.sources.lake import FILE, Notes, Table, Version, files_of
+    The table has one row for each key. The search scans only the columns that it needs, and whole rows are then
+    read from just the folders and partitions where it found any. The batch should be a stored table: that tells
+    Spark its size, so that a small one is broadcast and the table is not shuffled.
+    """
+    version = table.current()
+    concerned = concerned or (lambda rows: join_nulls_equal(rows, batch.select(*keys), keys, "semi"))
+    place, places = F.concat_ws("/", ORIGIN, *table.partition_by), []
+    if version.paths:
+        places = [found for (found,) in concerned(version.read_with_origin()).select(place).distinct().collect()]
+    if not places:
+        yield Merge(version, keys, no_rows(table.spark, version.schema if version.number else batch.schema))
+        return
+    with materialised(concerned(version.read_with_origin().where(place.isin(places))), "matched-rows") as stored:
+        yield Merge(version, keys, stored)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A merge under way. ``held`` has all rows of the ``files`` in which the batch's keys were found."""
+    """A merge under way, which ends with one call of ``upsert`` or ``replace_with``."""
 
     version: Version
-    files: Sequence[str]
-    held: DataFrame
-    batch_keys: DataFrame
-
-    @classmethod
-    def begin(cls, table: Table, batch: DataFrame, keys: Sequence[str]) -> Merge:
-        """Find the batch's keys, nulls equal, by scanning the table's key columns only.
-
-        The batch is read several times, so it should be a stored table. That also tells Spark its size,
-        so that a small one is broadcast and the table is not shuffled.
-        """
-        version, batch_keys = table.current(), batch.select(*keys)
-        if not version.number:
-            return cls(version, [], batch.limit(0), batch_keys)
-        files = files_of(join_nulls_equal(version.read_with_file(), batch_keys, keys, "semi"))
-        found = version.only(files)
-        return cls(version, files, found.read_with_file() if files else found.read(), batch_keys)
+    keys: Sequence[str]
+    _stored: DataFrame
+
+    @property
+    def has_matches(self) -> bool:
+        return ORIGIN in self._stored.columns
 
     @property
     def matched(self) -> DataFrame:
-        """The stored rows that share a key with the batch."""
-        return join_nulls_equal(self.held, self.batch_keys, self.batch_keys.columns, "semi").drop(FILE)
+        return self._stored.drop(ORIGIN)
+
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Version:
+        """Commit ``rows``, each in place of the matched row with its key. Other matched rows stay."""
+        staged = self.version.amend(rows, notes=notes)
+        added_keys = staged.read_added().select(*self.keys)
+        return self._commit(staged, join_nulls_equal(self._stored, added_keys, self.keys, "semi"))
 
     def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Commit ``rows`` in place of all matched rows."""
-        return self._commit(self.batch_keys, rows, notes)
+        """Commit ``rows`` in place of all matched rows. One that is stored already is not written again."""
+        if not self.has_matches:
+            return self.upsert(rows, notes)
+        with materialised(rows, "merged-rows") as rows:
+            staged = self.version.amend(join_nulls_equal(rows, self.matched, rows.columns, "anti"), notes=notes)
+            return self._commit(staged, join_nulls_equal(self._stored, rows, rows.columns, "anti"))
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Commit a part of the batch; matched rows whose key is not in that part stay."""
-        return self._commit(rows.select(*self.batch_keys.columns), rows, notes)
+    def _commit(self, staged: Version, replaced: DataFrame) -> Version:
+        if self.version.number and staged.read_added().isEmpty():
+            staged = staged.only(self.version.paths)
+        if not self.has_matches or replaced.isEmpty():
+            unchanged = replace(staged, number=self.version.number, schema=self.version.schema) == self.version
+            return self.version if unchanged else staged.commit()
 
-    def _commit(self, dropped_keys: DataFrame, rows: DataFrame, notes: Notes | None) -> Version:
-        staying = join_nulls_equal(self.held, dropped_keys, dropped_keys.columns, "anti") if self.files else None
-        return self.version.amend(rows, self.files, staying, notes).commit()
+        merged, table = staged.supersede(replaced, self.keys).commit(), self.version.table
+        superseded = merged.read_superseded().count()
+        if superseded > FOLD_ROWS and superseded > FOLD_SHARE * replace(merged, superseded=()).read().count():
+            return table.overwrite(merged.read(), merged.notes)
+        return table.compact() if len(merged.superseded) > MAX_SUPERSEDED_FOLDERS else merged

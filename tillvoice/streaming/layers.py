@@ -13,22 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
-from tillvoice.layers import gold, silver
+from tillvoice.layers import gold
 from tillvoice.layers.bronze import decode
+from tillvoice.plans.merges import merge_sales, merge_tweets
 from tillvoice.plans.publish import outgoing_messages, quarantine_table, set_aside, triage
 from tillvoice.schemas import POSITION, SALES, TWEETS, Feed
 from tillvoice.session import side_by_side
-from tillvoice.sources.lake import Lake, Notes, Table
-from tillvoice.sources.merge import Merge
+from tillvoice.sources.lake import Lake, Table
 from tillvoice.sources.scratch import materialised
 from tillvoice.sources.topics import Topic
 from tillvoice.streaming import totals
-from tillvoice.streaming.sinks import MicroBatch, for_each_batch, into_table
-
-# A streamed sales line also keeps the fields that silver retypes, as they were sent. Without them a tie
-# in message time could be settled differently than in a full rebuild.
-AS_SENT = "as_sent"
-_RETYPED = ("order_date", "ship_date", "discount", "profit")
+from tillvoice.streaming.sinks import Change, MicroBatch, for_each_batch, into_table
 
 
 def stream_files(
@@ -58,7 +53,7 @@ def stream_bronze_tweets(messages: DataFrame, lake: Lake, every: str | None = No
 
 def stream_silver_sales(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep silver sales equal to what its rules give over all messages so far."""
-    return into_table(decode(messages, SALES), lake, "silver.sales", every, merge_sales)
+    return into_table(decode(messages, SALES), lake, "silver.sales", every, _sales_merger(lake))
 
 
 def stream_silver_tweets(
@@ -84,7 +79,7 @@ def stream_sales_vs_complaints(
         def side(feed: Feed) -> DataFrame:
             table, arrivals = lake.table(f"silver.{feed.name}"), decode(rows.where(F.col("feed") == feed.name), feed)
             if feed is SALES:
-                batch.apply_once(table, arrivals, merge_sales)
+                batch.apply_once(table, arrivals, _sales_merger(lake))
                 return totals.sold_by_category(lake)
             batch.apply_once(table, arrivals, partial(merge_tweets, rules=rules))
             return totals.heard_by_category(lake)
@@ -99,29 +94,7 @@ def stream_sales_vs_complaints(
     return for_each_batch(both, lake, "gold.sales_vs_complaints", handle, every)
 
 
-def merge_sales(table: Table, bronze: DataFrame, notes: Notes) -> None:
-    """Let arriving order lines compete with the stored ones, by the rules of a full rebuild."""
-    with materialised(silver.surviving_sales(bronze), "sales-batch") as arrivals:
-        merge = Merge.begin(table, arrivals, silver.SALES_KEY)
-        current = silver.surviving_sales(_to_bronze(merge.matched).union(arrivals)) if merge.files else arrivals
-        merge.replace_with(_to_silver(current), notes)
-
-
-def merge_tweets(table: Table, bronze: DataFrame, notes: Notes, rules: KeywordRules = BUILT_IN_RULES) -> None:
-    """Label arriving tweets and let them compete with the stored ones."""
-    with materialised(silver.clean_tweets(bronze, rules), "tweet-batch") as arrivals:
-        merge = Merge.begin(table, arrivals, silver.TWEET_KEY)
-        merge.replace_with(silver.latest_tweets(merge.matched, arrivals) if merge.files else arrivals, notes)
-
-
-def _to_silver(lines: DataFrame) -> DataFrame:
-    enriched = silver.enrich_sales(lines.withColumn("_sent", F.struct(*_RETYPED)))
-    return enriched.withColumn(AS_SENT, F.col("_sent")).drop("_sent")
-
-
-def _to_bronze(stored: DataFrame) -> DataFrame:
-    """Lines that a batch job stored have only their typed values to go by."""
-    restored = {name: F.col(name).cast(SALES.bronze_schema[name].dataType) for name in _RETYPED}
-    if AS_SENT in stored.columns:
-        restored = {name: F.coalesce(F.col(AS_SENT)[name], typed) for name, typed in restored.items()}
-    return stored.withColumns(restored).to(SALES.bronze_schema)
+def _sales_merger(lake: Lake) -> Change:
+    """A stream may carry on from a batch build, whose lines are known as they were sent only to bronze."""
+    bronze = lake.table("bronze.sales").current()
+    return partial(merge_sales, built_from=bronze.read() if bronze.number else None)

@@ -12,10 +12,11 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers.bronze import decode
 from tillvoice.layers.labels import is_defect, is_negative, with_labels
 from tillvoice.layers.silver import has_enough_text
-from tillvoice.operators.time_windows import merge_sessions
+from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.operators.time_windows import MICROSECOND, merge_sessions
 from tillvoice.schemas import TWEETS
 from tillvoice.sources.lake import Lake, Notes, Table
-from tillvoice.sources.merge import Merge
+from tillvoice.sources.merge import merging
 from tillvoice.sources.scratch import materialised
 from tillvoice.streaming.sinks import into_table
 
@@ -31,29 +32,25 @@ def _labelled(messages: DataFrame, rules: KeywordRules) -> DataFrame:
 
 
 def stream_hourly_complaints(
-    messages: DataFrame,
-    lake: Lake,
-    every: str | None = None,
-    rules: KeywordRules = BUILT_IN_RULES,
-    max_lateness: str | None = None,
+    messages: DataFrame, lake: Lake, every: str | None = None, rules: KeywordRules = BUILT_IN_RULES
 ) -> StreamingQuery:
     """Count messages per complaint category in one-hour windows that start every 15 minutes.
 
-    By default no message is too late, at the price of 96 rows of state per category and day. With
-    ``max_lateness``, such as '7 days', Spark forgets older windows and drops their stragglers.
+    No message is too late, at the price of 96 rows of state per category and day.
     """
-    tweets = _labelled(messages, rules)
-    if max_lateness:
-        tweets = tweets.withWatermark("kafka_timestamp", max_lateness)
     counts = (
-        tweets.groupBy(F.window("kafka_timestamp", "1 hour", "15 minutes"), "complaint_category")
+        _labelled(messages, rules)
+        .groupBy(F.window("kafka_timestamp", "1 hour", "15 minutes"), "complaint_category")
         .agg(F.count("*").alias("message_count"), F.count_if(is_negative()).alias("negative_count"))
         .select(F.col("window.start").alias("window_start"), "complaint_category", "message_count", "negative_count")
     )
 
     def store(table: Table, updates: DataFrame, notes: Notes) -> None:
-        with materialised(updates.hint("rebalance"), "window-batch") as changed:
-            Merge.begin(table, changed, ["window_start", "complaint_category"]).replace_with(changed, notes)
+        with (
+            materialised(updates.hint("rebalance"), "window-batch") as changed,
+            merging(table, changed, ["window_start", "complaint_category"]) as merge,
+        ):
+            merge.upsert(changed, notes)
 
     return into_table(counts, lake, HOURLY_COMPLAINTS, every, store, output_mode="update")
 
@@ -68,7 +65,7 @@ def stream_complaint_sessions(
     """Group each author's messages into sessions that end with a silence longer than ``gap``.
 
     A late message can join two stored sessions into one, which Spark's session windows could report only
-    by emitting all sessions again. So each micro-batch is merged with its authors' stored sessions.
+    by emitting all sessions again. So each micro-batch is merged with the stored sessions within ``gap`` of it.
     """
     spans = (
         _labelled(messages, rules)
@@ -87,8 +84,17 @@ def stream_complaint_sessions(
 
     def store(table: Table, arrivals: DataFrame, notes: Notes) -> None:
         with materialised(sessions_of(arrivals), "session-batch") as bursts:
-            merge = Merge.begin(table, bursts, ["author_id"])
-            merge.replace_with(sessions_of(merge.matched.unionByName(bursts)) if merge.files else bursts, notes)
+
+            def within_gap(stored: DataFrame) -> DataFrame:
+                apart = [
+                    F.unix_micros(later["first_time"]) - F.unix_micros(earlier["last_time"])
+                    for earlier, later in ((stored, bursts), (bursts, stored))
+                ]
+                close = (stored["author_id"] == bursts["author_id"]) & (F.greatest(*apart) <= gap // MICROSECOND)
+                return stored.join(bursts, close, "semi")
+
+            with merging(table, bursts, ["author_id", "first_time"], within_gap) as merge:
+                merge.replace_with(sessions_of(merge.matched.union(bursts)) if merge.has_matches else bursts, notes)
 
     return into_table(spans, lake, COMPLAINT_SESSIONS, every, store)
 
@@ -98,20 +104,14 @@ def stream_defect_alerts(
 ) -> StreamingQuery:
     """Append one alert per negative defect tweet and wording, however often or late it is sent again.
 
-    An aggregation remembers in which micro-batches a wording was first and last seen, and it is new if
-    they are the same. Unlike dropDuplicates, that combines a flood of resends before the shuffle.
+    The table itself remembers what has been raised, so the stream has no state. A flood of resends is combined
+    before the shuffle, and only the distinct wordings of a micro-batch are looked up.
     """
-    alerts = (
-        _labelled(messages, rules)
-        .where(F.col("tweet_id").isNotNull() & is_defect() & is_negative())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("tweet_id", "text", "product_category")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    wording = ["tweet_id", "text"]
+    alarming = _labelled(messages, rules).where(F.col("tweet_id").isNotNull() & is_defect() & is_negative())
 
-    def store(table: Table, raised: DataFrame, notes: Notes) -> None:
-        table.append(raised.hint("rebalance"), notes)
+    def store(table: Table, arrivals: DataFrame, notes: Notes) -> None:
+        with materialised(arrivals.distinct(), "alert-batch") as raised, merging(table, raised, wording) as merge:
+            merge.upsert(join_nulls_equal(raised, merge.matched.select(*wording), wording, "anti"), notes)
 
-    return into_table(alerts, lake, DEFECT_ALERTS, every, store, output_mode="update")
+    return into_table(alarming.select(*wording, "product_category"), lake, DEFECT_ALERTS, every, store)

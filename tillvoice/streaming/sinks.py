@@ -30,7 +30,8 @@ class MicroBatch:
     def apply_once(self, table: Table, rows: DataFrame, change: Change = Table.append) -> bool:
         """Make the change unless this micro-batch has made it before; say whether it was made now."""
         key = f"stream {self.stream_id}"
-        if table.current().notes.get(key, -1) >= self.number:
+        if (stored := table.current()).notes.get(key, -1) >= self.number:
+            stored.show_in_catalog()
             return False
         change(table, rows, {key: self.number})
         if (self.number + 1) % BATCHES_PER_COMPACTION == 0:

@@ -1,8 +1,11 @@
 """Totals per category that follow a silver table from version to version, without adding it all up again.
 
-Each silver row has a *share*: its ``category``, its ``person``, and what it adds to each total. The rows
-of files that the table has gained count for the totals, and those of files that it has lost against
-them. So a correction takes back what its earlier version added, whichever job made it.
+Each silver row has a *share*: its ``category``, its ``person``, and what it adds to each total. The rows that the
+table has gained count for the totals, and those that they superseded against them. So a correction takes back what
+its earlier version added, whichever job made it.
+
+A sum of doubles would keep a trace of what is taken back. So every amount is written as a whole number of units of
+a power of two, and units of one size are added as decimals. That is exact for all finite amounts, large or small.
 """
 
 from __future__ import annotations
@@ -14,97 +17,106 @@ from pyspark.sql import functions as F
 
 from tillvoice.layers.labels import has_known_product, is_defect, is_negative
 from tillvoice.operators.distinct_counts import MAX_CHANGES, with_distinct_change
-from tillvoice.operators.frames import any_of
-from tillvoice.sources.lake import Lake, Table, Version
+from tillvoice.sources.lake import Lake, Table
 from tillvoice.sources.scratch import materialised
 
 Shares = Callable[[DataFrame], DataFrame]
 
-# Unlike a double, a decimal can be taken back out of a sum without leaving a trace.
-_EXACT = "decimal(28, 12)"
+_MANTISSA_BITS = 53
+_LOWEST_EXPONENT = -1074
+# Amounts within so many powers of two share a unit; their numbers of units then still fit a long.
+_BAND_BITS = 8
+_PEOPLE = "people"
 
 
 def sold_by_category(lake: Lake, max_changes: int = MAX_CHANGES) -> DataFrame:
     """The sales side of the main gold table, for the current silver sales."""
     totals = _advance(lake.table("live.sales_totals"), lake.table("silver.sales"), _sales_shares, max_changes)
-
-    def total(amount: str) -> Column:
-        return F.when(F.col(f"{amount}_lines") > 0, F.col(amount).cast("double") + F.col(f"{amount}_oversized"))
-
-    return totals.select(
-        "category",
-        total("sales").alias("total_sales"),
-        total("profit").alias("total_profit"),
-        F.col("rows").alias("order_count"),
-        F.try_divide(total("discount"), "discount_lines").alias("avg_discount"),
-        F.col("people").alias("unique_customers"),
+    return totals.groupBy("category").agg(
+        _sum("sales").alias("total_sales"),
+        _sum("profit").alias("total_profit"),
+        _count("sales").alias("order_count"),
+        F.try_divide(_sum("discount"), _count("discount")).alias("avg_discount"),
+        _count(_PEOPLE).alias("unique_customers"),
     )
 
 
 def heard_by_category(lake: Lake, max_changes: int = MAX_CHANGES) -> DataFrame:
     """The complaint side of the main gold table, for the current silver tweets."""
     totals = _advance(lake.table("live.tweet_totals"), lake.table("silver.tweets"), _tweet_shares, max_changes)
-    counts = [F.col("rows").alias("total_complaints"), F.col("people").alias("complaint_customers")]
-    return totals.select("category", *counts, "negative_complaints", "defect_complaints")
+    return totals.groupBy("category").agg(
+        _count("tweet").alias("total_complaints"),
+        _count(_PEOPLE).alias("complaint_customers"),
+        _count("negative").alias("negative_complaints"),
+        _count("defect").alias("defect_complaints"),
+    )
+
+
+def _sum(measure: str) -> Column:
+    return F.sum(F.when(F.col("measure") == measure, F.col("units").cast("double") * F.pow(F.lit(2), "exponent")))
+
+
+def _count(measure: str) -> Column:
+    return F.sum(F.when(F.col("measure") == measure, F.col("terms")).otherwise(0))
 
 
 def _sales_shares(lines: DataFrame) -> DataFrame:
-    parts = []
-    for amount in ("sales", "profit", "discount"):
-        value, exact = F.col(amount), F.col(amount).try_cast(_EXACT)
-        parts += [
-            F.zeroifnull(exact).alias(amount),
-            F.zeroifnull(F.when(exact.isNull(), value)).alias(f"{amount}_oversized"),
-            value.isNotNull().cast("int").alias(f"{amount}_lines"),
-        ]
-    return lines.select("category", F.col("customer_id").alias("person"), F.lit(1).alias("rows"), *parts)
+    return lines.select("category", F.col("customer_id").alias("person"), "sales", "profit", "discount")
 
 
 def _tweet_shares(tweets: DataFrame) -> DataFrame:
     return tweets.where(has_known_product()).select(
         F.col("product_category").alias("category"),
         F.col("author_id").alias("person"),
-        F.lit(1).alias("rows"),
-        is_negative().cast("int").alias("negative_complaints"),
-        is_defect().cast("int").alias("defect_complaints"),
+        F.lit(1.0).alias("tweet"),
+        F.when(is_negative(), 1.0).alias("negative"),
+        F.when(is_defect(), 1.0).alias("defect"),
     )
 
 
 def _advance(totals: Table, source: Table, shares: Shares, max_changes: int) -> DataFrame:
-    """Bring the stored totals, with their distinct ``people``, up to the source's current version.
+    """Bring the stored totals, with their distinct people, up to the source's current version.
 
-    They are computed afresh only the first time, when too many people are affected, or when an amount
-    too large for a decimal comes or goes.
+    They are added up afresh, to the same result, if the source was written anew or too many people are affected.
     """
     stored, newest = totals.current(), source.committed()
-    notes = {"source_version": newest.number}
+    notes = {"followed_version": newest.number}
     if stored.notes == notes:
         return stored.read()
 
-    if stored.number:
-        known = source.version(stored.notes["source_version"])
-        with materialised(_changes(known, newest, shares), "total-changes") as changes:
-            is_inexact = any_of(F.col(name) != 0 for name, kind in changes.dtypes if kind == "double")
-            affected, inexact = changes.agg(F.count("*"), F.count_if(is_inexact)).first()
-            if affected <= max_changes and not inexact:
-                moves = with_distinct_change(changes, shares(known.read()), ["category"], "person", "rows", "people")
-                moved = _sum_by(stored.read().unionByName(moves.drop("person")), "category")
-                return stored.stage(moved.where(F.col("rows") > 0), notes).commit().read()
-
-    people = _sum_by(shares(newest.read()), "category", "person")
-    counted = people.withColumn("people", F.col("person").isNotNull().cast("int")).drop("person")
-    return stored.stage(_sum_by(counted, "category"), notes).commit().read()
-
-
-def _changes(old: Version, new: Version, shares: Shares) -> DataFrame:
-    """The net change per category and person. Rows that only moved to another file cancel out."""
-    old_files, new_files = old.files(), new.files()
-    gained = shares(new.only(sorted(new_files - old_files)).read())
-    lost = shares(old.only(sorted(old_files - new_files)).read())
-    parts = gained.drop("category", "person").columns
-    net = _sum_by(gained.union(lost.withColumns({name: -F.col(name) for name in parts})), "category", "person")
-    return net.where(any_of(F.col(name) != 0 for name in parts))
-
-
-def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+    def commit(parts: DataFrame) -> DataFrame:
+        sums = [F.sum("units").cast("decimal(38)").alias("units"), F.sum("terms").alias("terms")]
+        summed = parts.groupBy("category", "measure", "exponent").agg(*sums)
+        return stored.stage(summed.where(F.col("terms") != 0), notes).commit().read()
+
+    known = source.version(stored.notes["followed_version"]) if "followed_version" in stored.notes else None
+    if changes := known and newest.changes_since(known):
+        signed = _signed(shares(changes.added), 1).union(_signed(shares(changes.removed), -1))
+        net = signed.groupBy("category", "person").agg(F.sum("sign").alias("rows")).where(F.col("rows") != 0)
+        with materialised(net, "total-changes") as affected:
+            if affected.count() <= max_changes:
+                people = with_distinct_change(affected, shares(known.read()), ["category"], "person", "rows", "sign")
+                return commit(_parts(signed, people).unionByName(stored.read()))
+
+    everything = _signed(shares(newest.read()), 1)
+    everyone = everything.select("category", "person", "sign").dropna(subset="person").distinct()
+    return commit(_parts(everything, everyone))
+
+
+def _signed(shares: DataFrame, sign: int) -> DataFrame:
+    return shares.withColumn("sign", F.lit(sign))
+
+
+def _parts(shares: DataFrame, people: DataFrame) -> DataFrame:
+    """A row for each amount, as ``units`` of two to the ``exponent``, and for each person; ``terms`` is its sign."""
+    amount, terms = F.col("amount"), F.col("sign").alias("terms")
+    band = F.floor(F.log2(F.abs(amount)) / _BAND_BITS) * _BAND_BITS
+    amounts = (
+        shares.drop("person")
+        .unpivot(["category", "sign"], None, "measure", "amount")
+        .dropna(subset="amount")
+        .withColumn("exponent", F.greatest(band - _MANTISSA_BITS, F.lit(_LOWEST_EXPONENT)))
+        .withColumn("units", ((amount / F.pow(F.lit(2), "exponent")).cast("long") * F.col("sign")).cast("decimal(38)"))
+        .select("category", "measure", "exponent", "units", terms)
+    )
+    return amounts.unionByName(people.select("category", F.lit(_PEOPLE).alias("measure"), terms), True)
