@@ -4,6 +4,8 @@ import random
 import re
 
 import duckdb
+import numpy as np
+import xxhash
 
 from tests.support import frame, rows_of
 
@@ -20,6 +22,15 @@ def lower_ascii(text):
     return (text or "").encode().lower().decode()
 
 
+def plain_fingerprint(text, width, weight=lambda term: 1):
+    """The fingerprint as an unsigned integer."""
+    words = words_of(lower_ascii(text))
+    terms = [" ".join(words[at : at + width]).encode() for at in range(max(len(words) - width + 1, bool(words)))]
+    hashes = np.array([xxhash.xxh64_intdigest(term, 42) for term in terms], np.uint64)
+    weights = np.array([weight(term) for term in terms])
+    return sum(1 << bit for bit in range(64) if np.where((hashes >> bit) & 1, weights, -weights).sum() > 0)
+
+
 def prose(seed, n_words, syllables=("ka", "lo", "mi", "ne", "su", "ta", "ri", "vo", "pe", "du")):
     chance = random.Random(seed)
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
@@ -40,7 +51,7 @@ AWKWARD = [
     (3, " \t\r\n\x0b\x0c", "xx", "a"),
     (4, "One", "xx", "b"),
     (5, "oNE", None, "b"),
-    (6, "É é \U0001f600 \x00 İ\x1c", "yy", None),
+    (6, "É\u00a0é \U0001f600 \x00 İ\x1c", "yy", None),
     (7, prose(7, 60), "xx", "a"),
     (7, prose(7, 60), "xx", "a"),
     (7, prose(8, 50), "xx", "b"),

@@ -2,27 +2,16 @@ import itertools
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.support import AWKWARD, assert_same, awkward_corpus, lower_ascii, numbered, prose, run_sql, words_of
+from tests.llm.support import AWKWARD, assert_same, awkward_corpus, numbered, plain_fingerprint, prose, run_sql
 from tests.support import frame, plan_of, rows_of
 from tillvoice.llm import queries, simhash
 from tillvoice.llm.components import connected_components
 from tillvoice.llm.near_copies import chain_links, drop_near_copies, find_near_copies
 
 
-def plain_fingerprint(text, width, weight=lambda term: 1):
-    """The fingerprint as an unsigned integer."""
-    words = words_of(lower_ascii(text))
-    terms = [" ".join(words[at : at + width]).encode() for at in range(max(len(words) - width + 1, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(term, 42) for term in terms], np.uint64)
-    weights = np.array([weight(term) for term in terms])
-    return sum(1 << bit for bit in range(64) if np.where((hashes >> bit) & 1, weights, -weights).sum() > 0)
-
-
 def signed(value):
     return value - (value >> 63 << 64)
 
