@@ -32,7 +32,8 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
 
     levels = []
     while True:
-        local = map_batches(links, contract, "node long, rank long, root long")
+        # In a fixed order, a task that has to run again finds the same local components.
+        local = map_batches(links.sortWithinPartitions(*links.columns), contract, "node long, rank long, root long")
         ranked = F.sort_array(F.collect_set(F.struct("rank", "root")))
         nodes = materialise(local.groupBy("node").agg(ranked["root"].alias("roots")), "local-components")
         first = F.col("roots")[0]
@@ -40,7 +41,7 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
         ties = nodes.select(F.explode(F.array_remove("roots", first)).alias("later"), first.alias("first"))
         if not (count := ties.count()):
             break
-        links = ties.distinct().repartition(math.ceil(count / links_per_task), "later").sortWithinPartitions("later")
+        links = ties.distinct().repartition(math.ceil(count / links_per_task), "later")
 
     components = levels.pop()
     while levels:
