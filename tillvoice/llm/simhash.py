@@ -130,4 +130,6 @@ def bucket_join(probes: DataFrame, entries: DataFrame, wanted: Column, tile: int
     tiles = F.coalesce("tiles", F.lit(1))
     entries = entries.join(crowded, _BUCKET, "left").withColumn("tile", F.pmod(F.xxhash64("entry"), tiles))
     probes = probes.join(crowded, _BUCKET, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return probes.join(entries.drop("tiles"), [*_BUCKET, "tile"]).where(wanted).select("probe", "entry")
+    # Spark's size estimate ignores how often each fingerprint is filed, and a broadcast would undo the tiles.
+    met = probes.join(entries.drop("tiles").hint("merge"), [*_BUCKET, "tile"])
+    return met.where(wanted).select("probe", "entry")
