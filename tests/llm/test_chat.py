@@ -1,6 +1,7 @@
 """All chat turns and attachment addresses here are made up."""
 
 import random
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -18,8 +19,11 @@ def said(text):
 def read_back(formatted):
     text = F.col("formatted")
     turns, learnt = chat.read_turns(text).alias("turns"), chat.read_spans(text, F.col("loss_spans")).alias("learnt")
-    rows = formatted.select("conv_id", turns, learnt).collect()
-    return {row.conv_id: ([tuple(turn) for turn in row.turns], row.learnt) for row in rows}
+    conversations = defaultdict(lambda: ([], []))
+    for row in formatted.orderBy(F.asc_nulls_last("section")).select("conv_id", turns, learnt).collect():
+        conversations[row.conv_id][0].extend(map(tuple, row.turns))
+        conversations[row.conv_id][1].extend(row.learnt)
+    return conversations
 
 
 def test_parts_become_ordered_placeholders_with_references_and_token_counts(spark):

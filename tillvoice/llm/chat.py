@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillvoice.llm.documents import words
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
-_CONTROL_TOKENS_PER_TURN = 3
+# The three control strings and the role.
+_MARKUP_TOKENS_PER_TURN = 4
 
 # The fields of a content part. Each type fills in the ones that apply to it.
 PART_FIELDS = {
@@ -124,7 +125,7 @@ def format_conversations(
     visitor: PartVisitor = Flattener(),
     loss_role: str = "assistant",
     loss_on_turn_end: bool = False,
-    turns_per_section: int | None = None,
+    turns_per_section: int = 1024,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``part``; other columns are ignored.
 
@@ -132,16 +133,16 @@ def format_conversations(
     expanded), ``loss_spans`` (``start`` and ``length`` of each text of ``loss_role``) and ``attachments``
     (``number``, ``type``, ``uri``, ``start`` and ``tokens``). Positions count UTF-8 bytes from 0.
 
-    Turns are ordered by ``turn``, null last, then by role and content; repeated rows are all kept. Null roles,
-    texts and part lists are empty, and null ids are one conversation. A row must fit into a task: with
-    ``turns_per_section`` a conversation goes on in a new row after so many turn numbers, and otherwise it is
-    section 0 whole.
+    Turns are ordered by ``turn``, then by role and content; repeated rows are all kept. Null roles,
+    texts and part lists are empty, texts of any length stay whole, and null ids are one conversation. No rows give
+    none. So that no task holds an endless conversation, it goes on in a new section after every
+    ``turns_per_section`` turn numbers; turns without a number have a null section.
     """
-    section = F.floor(F.col("turn") / turns_per_section) if turns_per_section else F.lit(0).cast("long")
+    section = F.floor(F.col("turn") / turns_per_section)
     conversation = Window.partitionBy("conv_id", "section")
     role = F.coalesce(F.col("role"), F.lit("")).alias("role")
     numbered = turns.select("conv_id", section.alias("section"), "turn", role, "parts").withColumn(
-        "turn", F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+        "turn", F.row_number().over(conversation.orderBy("turn", "role", "parts"))
     )
     place = F.col("place")
     parts = (
@@ -172,7 +173,7 @@ def format_conversations(
     return laid_out.groupBy("conv_id", "section").agg(
         F.array_join(_in_order(markup)["markup"], "").alias("formatted"),
         F.count_if("opens").alias("n_turns"),
-        (F.sum("flat.tokens") + F.count_if("opens") * (_CONTROL_TOKENS_PER_TURN + 1)).alias("n_tokens"),
+        (F.sum("flat.tokens") + F.count_if("opens") * _MARKUP_TOKENS_PER_TURN).alias("n_tokens"),
         _in_order(F.when((F.col("role") == loss_role) & (learnt > 0), span)).alias("loss_spans"),
         _in_order(F.when(attached, attachment)).alias("attachments"),
     )
