@@ -42,7 +42,8 @@ def test_awkward_rows_are_tokenized_as_whole_texts_would_be(spark):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_tokenizers_with_and_without_white_space(spark, name):
-    texts = ["it's  a\n\ntest 's", "e ́ é ΟΔΟΣ ΟΔΟΣ.", "a<|endoftext|>b  c\x85d", "a " * 7, "a " * 8]
+    texts = ["it's  a\n\ntest 's", "e \u0301 e\u0301 ΟΔΟΣ ΟΔΟΣ.", "a<|endoftext|>b \u2003c\x85d"]
+    texts += ["a " * 7, "a " * 8, "a `quoted` word", "e.g.,'s it's. x.\u0338 A.B ,a"]
     pieces = tokenize_into_pieces(numbered(spark, texts), tokenizer_file(name), max_tokens=8)
     assert_same(pieces.drop("text_hash"), plain_pieces(enumerate(texts), name, 8))
 

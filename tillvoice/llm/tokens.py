@@ -10,14 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillvoice.llm.batches import document_keys, in_slices, map_batches, offsets_of, owners, ranges, split_words
+from tillvoice.llm.batches import (
+    document_keys,
+    in_slices,
+    map_batches,
+    offsets_of,
+    owners,
+    padded_bytes,
+    ranges,
+    split_words,
+)
 from tillvoice.llm.documents import KEY_SCHEMA, keyed
 
 # How ids are stored: unsigned, 32 bits, little-endian.
 ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 400_000
-_PROBE = "  Two\twords,\n\nand 34 more\x0b's \x0c\r\n"
+_WORDS_AT_ONCE = 200
+_DIVIDER = " ` "
+_PROBE = "  Two\twords,\n\nand.so... 34 more\x0b's \x0c\r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,7 +68,11 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int =
 
 
 class _Encoder:
-    """Encodes many texts at once. If the tokenizer drops white space, it sees each distinct word only once."""
+    """Encodes many texts at once.
+
+    If a probe shows that the tokenizer treats words and the stops after them apart, and drops the white space between,
+    it sees each distinct word only once.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task on each core.
@@ -65,35 +80,57 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode_each([_PROBE]) == [b"".join(self._encode_each(_PROBE.split()))]
+        self._divider_ids = self._encode_text(_DIVIDER)
+        words, _ = _words_and_stops(pa.array([_PROBE]))
+        apart = np.concatenate([self._encode_text(word) for word in words.to_pylist()])
+        self._by_word = len(self._divider_ids) == 1 and np.array_equal(self._encode_text(_PROBE), apart)
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text's."""
         if not self._by_word:
-            return _flatten(self._encode_each(texts.to_pylist()))
-        words, word_offsets = split_words(texts)
+            return _flatten([self._encode_text(text).tobytes() for text in texts.to_pylist()])
+        words, word_offsets = _words_and_stops(texts)
         encoded = words.dictionary_encode()
-        ids, offsets = _flatten(self._encode_words(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids, offsets = _flatten(self._recall(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()))
         kinds = encoded.indices.to_numpy()
         lengths = np.diff(offsets)[kinds]
         return ids[ranges(offsets[kinds], lengths)], offsets_of(lengths)[word_offsets]
 
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+    def _recall(self, words: Sequence[str]) -> list[bytes]:
         found = list(map(self._remembered.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in places]
-        new_ids = self._encode_each(new_words)
-        for place, ids in zip(places, new_ids):
-            found[place] = ids
-        # Common words come early, so a full memory is simply left as it is.
-        if len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered.update(zip(new_words, new_ids))
+        unknown = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(unknown), _WORDS_AT_ONCE):
+            places = unknown[start : start + _WORDS_AT_ONCE]
+            new_words = [words[place] for place in places]
+            new_ids = self._encode_words(new_words)
+            for place, ids in zip(places, new_ids):
+                found[place] = ids
+            # Common words come early, so a full memory is simply left as it is.
+            if len(self._remembered) < _REMEMBERED_WORDS:
+                self._remembered.update(zip(new_words, new_ids))
         return found
 
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """A call costs as much as a word, so the words go as one text with dividers, unless one holds a divider."""
+        ids = self._encode_text(_DIVIDER.join([*words, ""]))
+        ends = (np.flatnonzero(ids == self._divider_ids[0]) * ID.itemsize).tolist()
+        if len(ends) != len(words):
+            return [self._encode_text(word).tobytes() for word in words]
+        data = ids.tobytes()
+        return [data[before + ID.itemsize : end] for before, end in zip([-ID.itemsize, *ends], ends)]
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
+
+
+def _words_and_stops(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``, but a comma or full stop after a letter begins a new word."""
+    data, offsets = padded_bytes(texts, before=b" ")
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    buffers = map(pa.py_buffer, (offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))))
+    return split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
 
 
 def _flatten(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
