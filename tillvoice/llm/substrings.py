@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.llm.batches import (
+    SLICE_BYTES,
     Columns,
     as_lists,
     document_keys,
@@ -40,8 +41,9 @@ from tillvoice.llm.batches import (
 )
 from tillvoice.llm.documents import KEY, KEY_SCHEMA, keyed
 from tillvoice.operators.frames import join_nulls_equal
-from tillvoice.sources.scratch import materialise
+from tillvoice.sources.scratch import materialise, materialised
 
+_CONTEXTS_AT_ONCE = 10_000
 _ANCHORS = f"{KEY_SCHEMA}, anchor long, occurrences int"
 _SEEDS = f"{KEY_SCHEMA}, anchor long, chunk int, salted boolean, start int, lead int, context string"
 _MATCHES = f"{KEY_SCHEMA}, start int, end int, window binary"
@@ -60,12 +62,8 @@ def remove_repeats(
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
-    matcher = _Matcher(min_words, anchor_words)
-    texts = keyed(docs)
-    anchors = materialise(map_batches(texts, matcher.list_anchors, _ANCHORS), "anchors")
-    counted = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
-    shared = materialise(counted.select("anchor", F.ceil(F.col("total") / chunk_occurrences).alias("chunks")), "seeds")
-    seeds = anchors.join(shared, "anchor").groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "chunks")).alias("seeds"))
+    matcher, texts = _Matcher(min_words, anchor_words), keyed(docs)
+    seeds = _seeds_by_document(map_batches(texts, matcher.list_anchors, _ANCHORS), chunk_occurrences)
 
     # Nothing is stored from here on, so that one shuffle of the texts serves both joins.
     occurrences = map_batches(join_nulls_equal(texts, seeds, KEY), matcher.cut_out_seeds, _SEEDS)
@@ -81,6 +79,16 @@ def remove_repeats(
     return map_batches(join_nulls_equal(texts, spans, KEY, "left"), _remove_spans, _RESULT)
 
 
+def _seeds_by_document(anchors: DataFrame, chunk_occurrences: int) -> DataFrame:
+    """Store each document's ``seeds``: its anchors that occur again, and into how many chunks each is salted."""
+    with materialised(anchors, "anchors") as stored:
+        counted = stored.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1)
+        with materialised(counted, "shared-anchors") as shared:
+            seed = F.struct("anchor", F.ceil(F.col("total") / chunk_occurrences).alias("chunks"))
+            by_document = stored.join(shared, "anchor").groupBy(*KEY)
+            return materialise(by_document.agg(F.collect_set(seed).alias("seeds")), "seeds")
+
+
 @dataclass(frozen=True)
 class _Anchors:
     """The anchors in a batch of words. ``start`` and ``end`` enclose all windows that chose the one at ``place``."""
@@ -134,23 +142,25 @@ class _Matcher:
         """Each occurrence of a seed with its ``context``, in which ``lead`` words come before the anchor."""
         for batch in in_slices(batches):
             words, offsets = split_words(batch["text"])
-            anchors = self.winnow(words, offsets)
-            listed = batch["seeds"].flatten()
+            anchors, listed = self.winnow(words, offsets), batch["seeds"].flatten()
             seeds, first = np.unique(listed.field("anchor").to_numpy(), return_index=True)
-            chosen = np.flatnonzero(np.isin(anchors.hash, seeds))
-            chunks = listed.field("chunks").to_numpy()[first][np.searchsorted(seeds, anchors.hash[chosen])]
-            rows, starts, lengths = anchors.row[chosen], anchors.start[chosen], (anchors.end - anchors.start)[chosen]
+            chunks_of_seed = listed.field("chunks").to_numpy()[first]
             identity = (batch["doc_id"].fill_null(0).to_numpy() ^ batch["text_hash"].to_numpy()).view(np.uint64)
-            salt = scramble(scramble(identity)[rows] + (starts - offsets[rows]).astype(np.uint64))
-            yield {
-                **document_keys(batch, rows),
-                "anchor": anchors.hash[chosen],
-                "chunk": salt.view(np.int64) % chunks,
-                "salted": chunks > 1,
-                "start": starts - offsets[rows],
-                "lead": anchors.place[chosen] - starts,
-                "context": join_words(words.take(ranges(starts, lengths)), offsets_of(lengths)),
-            }
+            occurrences = np.flatnonzero(np.isin(anchors.hash, seeds))
+            # Contexts overlap, so those of a repetitive text are many times its size.
+            for chosen in np.array_split(occurrences, len(occurrences) // _CONTEXTS_AT_ONCE + 1):
+                rows, starts, hashes = anchors.row[chosen], anchors.start[chosen], anchors.hash[chosen]
+                lengths, chunks = anchors.end[chosen] - starts, chunks_of_seed[np.searchsorted(seeds, hashes)]
+                salt = scramble(scramble(identity[rows]) + (starts - offsets[rows]).astype(np.uint64))
+                yield {
+                    **document_keys(batch, rows),
+                    "anchor": hashes,
+                    "chunk": salt.view(np.int64) % chunks,
+                    "salted": chunks > 1,
+                    "start": starts - offsets[rows],
+                    "lead": anchors.place[chosen] - starts,
+                    "context": join_words(words.take(ranges(starts, lengths)), offsets_of(lengths)),
+                }
 
     def match(self, seeds: pa.RecordBatch) -> Iterator[Columns]:
         words, offsets = split_words(seeds["context"])
