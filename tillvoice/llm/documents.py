@@ -1,6 +1,7 @@
 """What the corpus operators agree on.
 
-* Documents are rows with an integer ``doc_id`` and a ``text``. A null text is an empty one.
+* Documents are rows with an integer ``doc_id`` and a ``text``. A null text is an empty one, and a very long
+  one is processed whole like any other.
 * An operator reads only the columns that it names, so further columns cannot clash with its own.
 * Results have one row for each input row, told apart by ``KEY``: the id and a hash of the text. Rows with a
   null id, or with one id and different texts, are therefore documents like any other. Repeated rows are

@@ -24,7 +24,8 @@ def find_exact_copies(docs: DataFrame, keep_largest_id: bool = False, ignore_asc
     """For each row: ``KEY``, the ``keep_id`` and ``group_size`` of its text, ``kept`` and ``text_sha256``.
 
     Of equal texts the smallest id stays, or the largest if asked; a null id stays only among its like. Null and
-    empty texts are equal. Exactly one row of each group is ``kept``, even if that row is repeated.
+    empty texts are equal. Exactly one row of each group is ``kept``, even if that row is repeated. Long texts are
+    compared whole, further columns are ignored, and no rows give none.
     """
     text = lower_ascii(F.col("text")) if ignore_ascii_case else F.col("text")
     compared = keyed(docs).select(*KEY, text.alias("compared"))

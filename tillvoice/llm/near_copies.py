@@ -37,7 +37,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     Fingerprints within ``max_distance`` bits are linked, and ``component_id`` is the smallest id that links lead
     to; it is null only if all those ids are. That document alone is ``kept``, and of repeated rows only one. Null,
-    empty and blank texts have fingerprint 0 and link like any other. Equal fingerprints are searched once.
+    empty and blank texts have fingerprint 0 and link like any other. Equal fingerprints are searched once. Long texts
+    count whole, further columns are ignored, and no rows give none.
     """
     prints = materialise(fingerprints(docs, shingle_words, equal_weight), "fingerprints")
     linked = connected_components(chain_links(prints, max_distance)).withColumnRenamed("node", "fingerprint")

@@ -40,7 +40,9 @@ def fingerprints(docs: DataFrame, term_words: int = 2, weight: Callable[[Column]
 
     Terms are all runs of ``term_words`` words, with A to Z lower-cased, joined by blanks and hashed by XXH64 with
     seed 42. Each occurrence votes with its ``weight``, an integer; a text's weights must add up to less than 2^31.
-    A shorter text is one term. A tied bit is 0, so null, empty and blank texts have fingerprint 0.
+    A shorter text is one term. A tied bit is 0, so null, empty and blank texts have fingerprint 0. Long texts count
+    whole, repeated rows are the ``copies``, null ids count as any other, further columns are ignored, and no rows
+    give none.
     """
     split = keyed(docs).select(*KEY, words(lower_ascii(F.col("text"))).alias("words"))
     n_terms = F.greatest(F.size("words") - term_words + 1, F.lit(1))

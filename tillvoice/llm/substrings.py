@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.llm.batches import (
-    SLICE_BYTES,
     Columns,
     as_lists,
     document_keys,
@@ -59,6 +58,7 @@ def remove_repeats(
     excluded) and ``kept_text`` (the other words, joined by blanks). All occurrences go, the first too, and all
     are judged on the input. Occurrences may overlap each other. Repeated rows repeat each other; null, empty and
     short texts lose nothing. ``anchor_words`` and ``chunk_occurrences`` change the work but never the result.
+    Long texts are searched whole, null ids count as any other, further columns are ignored, and no rows give none.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")

@@ -50,7 +50,9 @@ def describe(docs: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Store ``KEY`` and the views ``content`` and ``metadata`` of each row, reading each text once and in place.
 
     ``docs`` also needs ``source`` and ``lang``, and ``pages`` has ``doc_id``, ``url`` and ``html``. Null is a value
-    like any other, and so is having no page. Of several pages the one with the first address counts.
+    like any other, and so is having no page. Of several pages the one with the first address counts. Null and
+    empty texts have no tokens, long ones count whole, repeated rows stay, further columns are ignored, and no rows
+    give none.
     """
     if pages is None:
         pages = no_rows(docs.sparkSession, StructType.fromDDL("doc_id long, url string, html string"))
