@@ -102,11 +102,12 @@ class _Tree:
         """Each coded byte together with its context."""
         coded = join_words(*split_words(pc.ascii_lower(texts)))
         data, offsets = padded_bytes(coded, BOUNDARY * _PADDING, BOUNDARY)
-        octets = np.ndarray(len(data) - _PADDING, ">i8", data, strides=(1,)).astype(np.int64)
-        octets &= _low_bytes(self.depth + 1)
         is_coded = np.ones(len(data), bool)
         is_coded[offsets[:-1, None] + np.arange(_PADDING)] = False
-        return octets[is_coded[_PADDING:]], offsets - _PADDING * np.arange(len(offsets))
+        # Every eight consecutive bytes, read as one number and then cut to length in place.
+        grams = np.ndarray(len(data) - _PADDING, "<i8", data, strides=(1,))[is_coded[_PADDING:]].byteswap(inplace=True)
+        grams &= _low_bytes(self.depth + 1)
+        return grams, offsets - _PADDING * np.arange(len(offsets))
 
     def _weigh(self, grams: pa.RecordBatch) -> Iterator[_Weighed]:
         items, counts = grams["item"].to_numpy(), grams["count"].to_numpy()

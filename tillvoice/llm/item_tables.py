@@ -26,7 +26,10 @@ def count_items(docs: DataFrame, items_of: ItemsOf, learn_from: Column) -> DataF
         for batch in in_slices(batches, _COUNTING_SLICE_BYTES):
             learning = batch["learn"].to_numpy(zero_copy_only=False)
             for learn in np.unique(learning):
-                items, occurrences = np.unique(items_of(batch["text"].filter(learning == learn))[0], return_counts=True)
+                items, _ = items_of(batch["text"].filter(learning == learn))
+                items.sort()
+                first = np.flatnonzero(run_starts(items))
+                items, occurrences = items[first], np.diff(first, append=len(items))
                 yield {"item": items, "occurrences": occurrences, "count": occurrences * learn}
 
     texts = keyed(docs, learn_from.eqNullSafe(True).alias("learn")).select("text", "learn")
