@@ -120,6 +120,7 @@ def train(
     fitted = (
         examples.where(F.col("rank") <= F.col("quota"))
         .select("machine", "sign", "text")
+        .repartitionById(len(sides), "machine")
         .groupBy("machine")
         .applyInArrow(_fit_machine, "machine int, weights binary")
     )
