@@ -57,7 +57,7 @@ def test_the_tree_deals_every_slot_once_and_evenly(spark, shards):
     quotas = {1: 100_000, 2: 37, 3: 0, 4: 1, 5: 900}
     slots, totals = defaultdict(list), Counter()
     dealt = split_quotas(frame(spark, "source_number int, quota long", quotas.items()), shards)
-    for shard, source, first, count in rows_of(dealt):
+    for shard, source, first, count in rows_of(dealt.drop("quota")):
         slots[source] += range(first, first + count)
         totals[shard] += count
     assert all(sorted(slots[source]) == list(range(quota)) for source, quota in quotas.items())

@@ -92,7 +92,8 @@ def mix(
 
     uses = _uses(documents).withColumn("block", F.expr(f"place div {block_words}"))
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_number", "place"))
-    dealt = uses.join(_deal_blocks(sources, shards, seed), ["source_number", "block"])
+    # The blocks grow with the corpus, but as they unfold from a few rows, Spark would take them for small.
+    dealt = uses.join(_deal_blocks(sources, shards, seed).hint("merge"), ["source_number", "block"])
     draws = dealt.select(*KEY, "source", *_ROW, "shard", (F.row_number().over(local_order) - 1).alias("position"))
     return Mixture(documents, draws, shards)
 
@@ -168,7 +169,7 @@ def _uses(documents: DataFrame) -> DataFrame:
 
 def _deal_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` of each ``block`` of each source."""
-    shares = split_quotas(sources, shards, seed).join(sources.select("source_number", "quota"), "source_number")
+    shares = split_quotas(sources, shards, seed).repartitionById(shards, "shard")
     slots = shares.withColumn("slot", F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("slots") - 1)))
     shifted = F.col("slot").cast("decimal(18)") * F.lit(_PRIME) + F.xxhash64(F.lit(seed), "source_number")
     return slots.select("source_number", F.pmod(shifted, F.col("quota")).cast("long").alias("block"), "shard")

@@ -17,10 +17,10 @@ _LEVELS_PER_STAGE = 6
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Deal each ``source_number``'s ``quota`` of blocks to the shards, whose totals then differ by one at most.
 
-    Returns ``shard``, ``source_number``, ``first_slot`` and ``slots``. A source's slots run from 0 to its quota,
-    each in exactly one shard. A node of the tree is a row with one entry for each source.
+    Returns those two with ``shard``, ``first_slot`` and ``slots``. A source's slots run from 0 to its quota, each
+    in exactly one shard. A node of the tree is a row with one entry for each source.
     """
-    share = F.struct("source_number", F.lit(0).cast("long").alias("first_slot"), F.col("quota").alias("slots"))
+    share = F.struct("source_number", "quota", F.lit(0).cast("long").alias("first_slot"), F.col("quota").alias("slots"))
     root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(share)).alias("shares"))
     nodes = root.select(F.lit(0).alias("shard"), F.lit(shards).alias("width"), "shares")
 
