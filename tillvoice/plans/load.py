@@ -14,7 +14,7 @@ from tillvoice.reports.topics import faulty_messages
 from tillvoice.schemas import FEEDS, POSITION, Feed
 from tillvoice.sources.lake import Lake, Notes, Table
 from tillvoice.sources.scratch import materialised
-from tillvoice.sources.topics import Topic, end_offsets, messages_after
+from tillvoice.sources.topics import Offsets, Topic, end_offsets, messages_after
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +23,12 @@ def bronze_table(lake: Lake, feed: Feed) -> Table:
     return lake.table(f"bronze.{feed.name}")
 
 
-def load_topic(messages: DataFrame, feed: Feed, lake: Lake) -> int:
+def load_topic(messages: DataFrame, feed: Feed, lake: Lake, notes: Notes | None = None) -> int:
     """Replace a bronze table's rows with the decoded messages, and return the committed row count.
 
     Columns that only the earlier version had stay, as nulls, so that its readers keep working.
     """
-    committed = bronze_table(lake, feed).overwrite(decode(messages, feed), merge_schema=True)
+    committed = bronze_table(lake, feed).overwrite(decode(messages, feed), notes, merge_schema=True)
     rows = committed.read().count()
     log.info("bronze.%s now has %d rows", feed.name, rows)
     return rows
@@ -41,7 +41,11 @@ def load_topics(topics: Mapping[str, DataFrame], lake: Lake) -> dict[str, int]:
 
 def start_from_history(rows: DataFrame, feed: Feed, lake: Lake) -> None:
     """Make bronze rows from before the topic's earliest message the table that ``load_new_messages`` adds to."""
-    bronze_table(lake, feed).overwrite(rows, {"offsets": []})
+    bronze_table(lake, feed).overwrite(rows, offset_notes({}))
+
+
+def offset_notes(reached: Offsets) -> Notes:
+    return {"offsets": [[partition, offset] for partition, offset in sorted(reached.items())]}
 
 
 def loaded_offsets(lake: Lake, feed: Feed) -> dict[int, int]:
@@ -64,17 +68,16 @@ def load_new_messages(messages: DataFrame, feed: Feed, lake: Lake) -> dict[int,
         return reached
     staged = stored.amend(decode(unread, feed, keep=POSITION).withColumn("load_run", F.lit(run)))
     reached |= end_offsets(staged.read_added())
-    replace(staged, notes={**stored.notes, "offsets": sorted(reached.items()), "load_run": run}).commit()
+    replace(staged, notes={**stored.notes, **offset_notes(reached), "load_run": run}).commit()
     return reached
 
 
 @contextmanager
 def unread_by(table: Table, topic: Topic, feed: Feed) -> Iterator[tuple[DataFrame, Notes]]:
-    """For a table that is fed straight from a topic: the bronze rows beyond its offsets, and the notes that move
-    those on when they are committed with the rows."""
+    """For a table fed straight from a topic: the bronze rows beyond its offsets, and the notes to commit with them."""
     reached = dict(table.current().notes.get("offsets", ()))
     with materialised(decode(topic.read(reached), feed, keep=POSITION), "unread-messages") as rows:
-        yield rows, {"offsets": [list(pair) for pair in sorted((reached | end_offsets(rows)).items())]}
+        yield rows, offset_notes(reached | end_offsets(rows))
 
 
 def quarantine_messages(topics: Mapping[str, DataFrame], lake: Lake) -> DataFrame:

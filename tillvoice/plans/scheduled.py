@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
-from tillvoice.layers import gold
+from tillvoice.layers import gold, silver
 from tillvoice.plans import load
 from tillvoice.plans.build import BRONZE_VERSION, BUILT_TABLES, GOLD_TABLES, SILVER_TABLES, Build, commit_all
 from tillvoice.plans.merges import merge_sales, merge_tweets
@@ -14,6 +14,7 @@ from tillvoice.schemas import FEEDS, SALES, Feed
 from tillvoice.session import side_by_side
 from tillvoice.sources.catalog import DEFAULT_DATABASE, register_gold
 from tillvoice.sources.lake import Lake
+from tillvoice.sources.topics import end_offsets, messages_through
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,15 @@ def rebuild_lake(
 ) -> dict[str, str]:
     """Replace all eight tables, in the lake's table format, and register gold.
 
-    Returns the folder of each table, which any reader of that format can open as it is.
+    Returns the folder of each table, which any reader of that format can open as it is. ``update_lake`` can carry
+    on from here.
     """
-    side_by_side(lake.spark, lambda feed: load.load_topic(topics[feed.name], feed, lake), FEEDS.values())
+
+    def reload(feed: Feed) -> None:
+        reached = end_offsets(topics[feed.name])
+        load.load_topic(messages_through(topics[feed.name], reached), feed, lake, load.offset_notes(reached))
+
+    side_by_side(lake.spark, reload, FEEDS.values())
     Build(lake, rules=rules).run()
     register_gold(lake, database)
     return {name: lake.table(name).committed().location for name in ALL_TABLES}
@@ -59,14 +66,17 @@ def _update_silver(lake: Lake, feed: Feed, rules: KeywordRules) -> None:
     followed = table.current().notes.get(BRONZE_VERSION)
     if followed == bronze.number:
         return
-    # Where it is unknown what silver has seen, all of bronze is offered; repeats change nothing.
     known = bronze.table.version(followed) if followed else None
     changes = known and bronze.changes_since(known)
-    arrivals, notes = changes.added if changes else bronze.read(), {BRONZE_VERSION: bronze.number}
-    if feed is SALES:
-        merge_sales(table, arrivals, notes, built_from=known and known.read(), keep_as_sent=False)
+    notes = {BRONZE_VERSION: bronze.number}
+    if not changes:
+        # Silver is new, or does not stem from the rows that bronze has grown from.
+        rows = bronze.read()
+        table.overwrite(silver.clean_sales(rows) if feed is SALES else silver.clean_tweets(rows, rules), notes)
+    elif feed is SALES:
+        merge_sales(table, changes.added, notes, built_from=known.read(), keep_as_sent=False)
     else:
-        merge_tweets(table, arrivals, notes, rules)
+        merge_tweets(table, changes.added, notes, rules)
 
 
 def _update_gold(lake: Lake) -> None:

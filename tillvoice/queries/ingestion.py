@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillvoice.layers.bronze import decode
 from tillvoice.plans import load, publish

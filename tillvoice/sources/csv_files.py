@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.operators.frames import evaluate_once, no_rows, stack
@@ -37,13 +37,13 @@ _READER_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
-    # Spark's reader needs a bound, beyond which it fails the job rather than the record.
-    "maxColumns": "10000000",
-    # Left to guess the line end, it would go by a file's first one, and alter those inside cells.
+    # Left to guess the line end, Spark would go by a file's first one, and alter those inside cells.
     "lineSep": "\n",
     # With column pruning, it would not notice a wrong number of cells.
     "columnPruning": False,
 }
+# Spark's own reader sets memory aside for the most cells that a record may have, and fails the job beyond them.
+_MAX_CELLS = 1 << 24
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # A record runs to the first line end outside quotes. A quote opens only at the start of a cell, so a
@@ -63,12 +63,13 @@ def read_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = True
     parts = [as_records(no_rows(spark, feed.csv_schema), feed)]
     for header, files in files_by_header(spark, path, feed).items():
         patterns = list(map(glob_escaped, files))
+        listing = spark.read.format("binaryFile").load(patterns)
         if missing := ", ".join(name for name in feed.csv_header if name not in header):
             log.warning("refused for lack of %s: %s", missing, ", ".join(files))
-            listing = spark.read.format("binaryFile").load(patterns)
             parts.append(as_records(listing.select(*_file_columns(), F.lit(REFUSAL + missing).alias(MALFORMED)), feed))
         else:
-            parts.append(_read_layout(spark, patterns, header, feed, multi_line))
+            reader = spark.read.options(multiLine=multi_line, maxColumns=_most_cells(listing))
+            parts.append(_read_layout(reader, patterns, header, feed))
     return stack(parts)
 
 
@@ -93,10 +94,16 @@ def _read_header(spark: SparkSession, file: str, feed: Feed, size: int = 1 << 12
     return tuple(header) if len(start) < size or lines.read(1) else _read_header(spark, file, feed, size * 16)
 
 
-def _read_layout(spark: SparkSession, files: Sequence[str], header: Header, feed: Feed, multi_line: bool) -> DataFrame:
+def _most_cells(listing: DataFrame) -> int:
+    """A plain file has no more cells than bytes."""
+    most = F.when(F.col("path").endswith(".csv"), F.col("length") + 1).otherwise(_MAX_CELLS)
+    return min(listing.agg(F.max(most)).first()[0], _MAX_CELLS)
+
+
+def _read_layout(reader: DataFrameReader, files: Sequence[str], header: Header, feed: Feed) -> DataFrame:
     names = [f"cell_{place}" for place in range(len(header))]
-    reader = spark.read.schema(schema_of(**dict.fromkeys([*names, MALFORMED], TEXT)))
-    cells = reader.options(encoding=feed.csv_encoding, multiLine=multi_line, **_READER_OPTIONS).csv(list(files))
+    reader = reader.schema(schema_of(**dict.fromkeys([*names, MALFORMED], TEXT)))
+    cells = reader.options(encoding=feed.csv_encoding, **_READER_OPTIONS).csv(list(files))
     is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.instr(MALFORMED, ",").eqNullSafe(0)
     values = [*map(F.col, names[:-1]), F.nullif(F.regexp_replace(names[-1], r"\r\z", ""), F.lit(""))]
     declared = [values[header.index(title)].alias(name) for title, name in zip(feed.csv_header, feed.csv_columns)]

@@ -160,9 +160,14 @@ def messages_after(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
     return _join_on_reached(messages.where(maybe_new), offsets, "anti")
 
 
+def messages_through(messages: DataFrame, offsets: Offsets) -> DataFrame:
+    """The messages up to and including the given offsets."""
+    return _join_on_reached(messages, offsets, "semi")
+
+
 def as_it_stood(messages: DataFrame, moment: datetime) -> DataFrame:
     """Each partition up to and including its last message from before that moment."""
-    return _join_on_reached(messages, end_offsets(messages.where(F.col("msg_timestamp") < moment)), "semi")
+    return messages_through(messages, end_offsets(messages.where(F.col("msg_timestamp") < moment)))
 
 
 def _join_on_reached(messages: DataFrame, offsets: Offsets, how: str) -> DataFrame:
