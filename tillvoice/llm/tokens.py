@@ -1,16 +1,17 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillvoice.llm.batches import (
+    SLICE_BYTES,
     document_keys,
     in_slices,
     map_batches,
@@ -25,7 +26,7 @@ from tillvoice.llm.documents import KEY_SCHEMA, keyed
 # How ids are stored: unsigned, 32 bits, little-endian.
 ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_MEMORY_BYTES = 40 << 20
 _WORDS_AT_ONCE = 200
 _DIVIDER = " ` "
 _PROBE = "  Two\twords,\n\nand.so... 34 more\x0b's \x0c\r\n"
@@ -43,13 +44,14 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int =
     see ``ID``). A null or empty text is the end id alone, and each repeated row has its own pieces. The file is in
     the JSON format of the ``tokenizers`` library and is read where this function is called.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def tokenize(batches):
-        encoder = None
-        for batch in in_slices(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        for batch in in_slices(batches, 2 * SLICE_BYTES):
+            ids, offsets = shared.value["encoder"].encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // max_tokens)
             rows, piece = owners(offsets_of(counts)), ranges(0, counts)
@@ -84,41 +86,48 @@ class _Encoder:
         words, _ = _words_and_stops(pa.array([_PROBE]))
         apart = np.concatenate([self._encode_text(word) for word in words.to_pylist()])
         self._by_word = len(self._divider_ids) == 1 and np.array_equal(self._encode_text(_PROBE), apart)
-        self._remembered: dict[str, bytes] = {}
+        # The words met so far, with all their ids and the offsets of each word's.
+        self._words, self._ids, self._offsets = pa.array([], pa.large_string()), np.zeros(0, ID), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets of each text's."""
         if not self._by_word:
-            return _flatten([self._encode_text(text).tobytes() for text in texts.to_pylist()])
+            ids, lengths = self._encode_apart(texts)
+            return ids, offsets_of(lengths)
         words, word_offsets = _words_and_stops(texts)
         encoded = words.dictionary_encode()
-        ids, offsets = _flatten(self._recall(encoded.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        ids, starts, lengths = self._look_up(encoded.dictionary)
         kinds = encoded.indices.to_numpy()
-        lengths = np.diff(offsets)[kinds]
-        return ids[ranges(offsets[kinds], lengths)], offsets_of(lengths)[word_offsets]
-
-    def _recall(self, words: Sequence[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[start : start + _WORDS_AT_ONCE]
-            new_words = [words[place] for place in places]
-            new_ids = self._encode_words(new_words)
-            for place, ids in zip(places, new_ids):
-                found[place] = ids
-            # Common words come early, so a full memory is simply left as it is.
-            if len(self._remembered) < _REMEMBERED_WORDS:
-                self._remembered.update(zip(new_words, new_ids))
-        return found
-
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        return ids[ranges(starts[kinds], lengths[kinds])], offsets_of(lengths[kinds])[word_offsets]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some ids, and the start and length of each of the distinct words' among them."""
+        asked = pc.index_in(self._words, value_set=words)
+        numbers = np.full(len(words), -1)
+        numbers[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+
+        runs = [self._encode_words(new[start : start + _WORDS_AT_ONCE]) for start in range(0, len(new), _WORDS_AT_ONCE)]
+        ids = np.concatenate([self._ids, *(ids for ids, _ in runs)])
+        offsets = offsets_of(np.concatenate([np.diff(self._offsets), *(lengths for _, lengths in runs)]))
+        # Common words come early, so a full memory is simply left as it is.
+        if self._words.nbytes + new.nbytes + ids.nbytes + offsets.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids, self._offsets = pa.concat_arrays([self._words, new]), ids, offsets
+        return ids, offsets[numbers], offsets[numbers + 1] - offsets[numbers]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A call costs as much as a word, so the words go as one text with dividers, unless one holds a divider."""
-        ids = self._encode_text(_DIVIDER.join([*words, ""]))
-        ends = (np.flatnonzero(ids == self._divider_ids[0]) * ID.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._encode_text(word).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[before + ID.itemsize : end] for before, end in zip([-ID.itemsize, *ends], ends)]
+        ids = self._encode_text(_DIVIDER.join([*words.to_numpy(zero_copy_only=False), ""]))
+        is_divider = ids == self._divider_ids[0]
+        if is_divider.sum() != len(words):
+            return self._encode_apart(words)
+        return ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+
+    def _encode_apart(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and how many each has."""
+        encoded = [self._encode_text(text) for text in texts.to_pylist()]
+        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _encode_text(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID)
@@ -131,8 +140,3 @@ def _words_and_stops(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
     buffers = map(pa.py_buffer, (offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))))
     return split_words(pa.LargeStringArray.from_buffers(len(texts), *buffers))
-
-
-def _flatten(encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), ID), offsets_of(sizes // ID.itemsize)
