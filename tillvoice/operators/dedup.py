@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.operators.frames import rows_with_keys
 from tillvoice.sources.scratch import materialise
 
 
@@ -42,6 +42,6 @@ def columns_of_greatest(
     leading = packed.groupBy(F.xxhash64(*keys), *keys).agg(F.max("_high").alias("_high"), F.max("_low").alias("_low"))
     tied_key = F.when(F.col("_high._hash") != F.bitwise_not("_low._hash"), F.struct(*keys))
     survivors = materialise(leading.select("_high._wanted.*", tied_key.alias("_tied")), "survivors")
-    tied = materialise(survivors.dropna(subset="_tied").select("_tied.*"), "tied-keys")
-    settled = keep_greatest(join_nulls_equal(rows, tied, keys, "semi"), keys, first_by)
+    tied = rows_with_keys(rows, survivors.dropna(subset="_tied").select("_tied.*"), keys)
+    settled = keep_greatest(tied, keys, first_by)
     return survivors.where(F.isnull("_tied")).select(*wanted).union(settled.select(*wanted))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The most longs in a bitmap of keys, however many keys there are.
+BITMAP_WORDS = 1 << 22
+
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters use it.
@@ -44,6 +47,16 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, nulls equal, that few rows survive. A bitmap of the wanted keys spares most others the shuffle."""
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    likely = rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+    return join_nulls_equal(likely, wanted, keys)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matching columns by name."""
     return reduce(lambda above, below: above.unionByName(below), parts)
