@@ -84,6 +84,8 @@ def stream_complaint_sessions(
 
     def store(table: Table, arrivals: DataFrame, notes: Notes) -> None:
         with materialised(sessions_of(arrivals), "session-batch") as bursts:
+            # This bound reaches the scan, which then skips the files of older sessions.
+            earliest = (bursts.agg(F.min(F.unix_micros("first_time"))).first()[0] or 0) - gap // MICROSECOND
 
             def within_gap(stored: DataFrame) -> DataFrame:
                 apart = [
@@ -91,7 +93,8 @@ def stream_complaint_sessions(
                     for earlier, later in ((stored, bursts), (bursts, stored))
                 ]
                 close = (stored["author_id"] == bursts["author_id"]) & (F.greatest(*apart) <= gap // MICROSECOND)
-                return stored.join(bursts, close, "semi")
+                recent = stored.where(F.col("last_time") >= F.timestamp_micros(F.lit(earliest)))
+                return recent.join(bursts, close, "semi")
 
             with merging(table, bursts, ["author_id", "first_time"], within_gap) as merge:
                 merge.replace_with(sessions_of(merge.matched.union(bursts)) if merge.has_matches else bursts, notes)
