@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import AWKWARD, assert_same, awkward_corpus, lower_ascii, numbered, run_sql
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 from tillvoice.llm import queries
-from tillvoice.llm.exact_copies import drop_exact_copies, find_exact_copies, merge_runs
+from tillvoice.llm.exact_copies import check_equal, drop_exact_copies, find_exact_copies, merge_runs
 
 
 def brute_force(rows, choose, fold):
@@ -53,6 +53,12 @@ def test_each_round_is_one_exchange_and_a_sorted_merge_that_keeps_clashing_diges
     assert "SortAggregate" in plan and "HashAggregate" not in plan
 
 
+def test_different_texts_in_one_group_stop_the_job(spark):
+    members = frame(spark, "keeper long, text string", [(1, "same"), (1, "same"), (2, "one"), (2, "other")])
+    with pytest.raises(ValueError, match="1 groups"):
+        check_equal(members)
+
+
 def test_no_rows(spark):
     assert drop_exact_copies(numbered(spark, [])).count() == 0
 

@@ -7,29 +7,34 @@ digests, each rooted at another partition, so no level gathers the corpus. Howev
 partition hears of them only from its few partners.
 
 Entries merge only if, beside the SHA-256, the length and an independent second hash of their texts agree. This is
-verified anew at every level, and a clash of digests would leave both texts standing. No text is ever shuffled.
+verified anew at every level, and a clash of digests would leave both texts standing. No text travels through the
+tree. Afterwards the texts of those documents that have copies, and no others, are compared byte for byte.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.llm.documents import KEY, keep_documents, keyed, lower_ascii, precedence
+from tillvoice.operators.frames import rows_with_keys
 from tillvoice.sources.scratch import materialise
 
 # What two texts must share to count as equal.
 IDENTITY = ("digest", "n_bytes", "second_hash")
 
 
-def find_exact_copies(docs: DataFrame, keep_largest_id: bool = False, ignore_ascii_case: bool = False) -> DataFrame:
+def find_exact_copies(
+    docs: DataFrame, keep_largest_id: bool = False, ignore_ascii_case: bool = False, compare_texts: bool = True
+) -> DataFrame:
     """For each row: ``KEY``, the ``keep_id`` and ``group_size`` of its text, ``kept`` and ``text_sha256``.
 
     Of equal texts the smallest id stays, or the largest if asked; a null id stays only among its like. Null and
     empty texts are equal. Exactly one row of each group is ``kept``, even if that row is repeated. Long texts are
-    compared whole, further columns are ignored, and no rows give none.
+    compared whole, further columns are ignored, and no rows give none. ``compare_texts=False`` trusts the hashes and
+    saves the second scan.
     """
     text = lower_ascii(F.col("text")) if ignore_ascii_case else F.col("text")
-    compared = keyed(docs).select(*KEY, text.alias("compared"))
-    digested = compared.select(
+    texts = keyed(docs)
+    digested = texts.withColumn("compared", text).select(
         *KEY,
         F.unhex(F.sha2("compared", 256)).alias("digest"),
         F.octet_length("compared").alias("n_bytes"),
@@ -43,6 +48,9 @@ def find_exact_copies(docs: DataFrame, keep_largest_id: bool = False, ignore_asc
     runs = digests.select("holder", *IDENTITY, itself.alias("keeper"), F.lit(1).alias("group_size"))
     merged = merge_runs(runs, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = materialise(merged.where(F.col("group_size") > 1).drop("holder"), "copy-groups")
+    if compare_texts:
+        members = materialise(digests.join(groups, list(IDENTITY)).select(*KEY, "keeper").distinct(), "copies")
+        check_equal(rows_with_keys(texts, members, KEY).select("keeper", text.alias("text")))
 
     keeper = F.coalesce("keeper", itself)
     first_of_its_like = F.row_number().over(Window.partitionBy(*KEY).orderBy("n_bytes")) == 1
@@ -55,9 +63,16 @@ def find_exact_copies(docs: DataFrame, keep_largest_id: bool = False, ignore_asc
     )
 
 
-def drop_exact_copies(docs: DataFrame, keep_largest_id: bool = False, ignore_ascii_case: bool = False) -> DataFrame:
-    """One row, unchanged, of each group that ``find_exact_copies`` finds."""
-    return keep_documents(docs, find_exact_copies(docs, keep_largest_id, ignore_ascii_case))
+def drop_exact_copies(docs: DataFrame, **options: bool) -> DataFrame:
+    """One row, unchanged, of each group that ``find_exact_copies`` finds with those options."""
+    return keep_documents(docs, find_exact_copies(docs, **options))
+
+
+def check_equal(members: DataFrame) -> None:
+    """Raise unless all rows of each ``keeper`` have the same ``text``. A task sends two texts per group at most."""
+    groups = members.groupBy("keeper").agg((F.min("text") != F.max("text")).alias("mixed"))
+    if mixed := groups.where("mixed").count():
+        raise ValueError(f"{mixed} groups hold different texts with the same hashes")
 
 
 def merge_runs(runs: DataFrame, partitions: int, digit_bits: int = 3) -> DataFrame:
