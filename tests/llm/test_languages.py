@@ -34,6 +34,13 @@ def test_close_relatives_are_told_apart_on_new_texts(spark, model):
     assert_same(languages.identify_languages(numbered(spark, texts), model), enumerate(truth), "doc_id", "lang_pred")
 
 
+def test_stray_labels_do_not_capture_a_common_language(spark):
+    rows = [(n, prose(n, 40, SYLLABLES["es"]), "es" if n >= 8 else f"typo{n}") for n in range(200)]
+    model = languages.train(corpus(spark, rows), texts_per_language=60)
+    texts = [prose(1000 + n, 40, SYLLABLES["es"]) for n in range(20)]
+    assert rows_of(languages.identify_languages(numbered(spark, texts), model), "lang_pred") == [("es",)] * 20
+
+
 def test_the_whole_text_counts(spark, model):
     text = f"{prose(1, 20_000, SYLLABLES['es'])} {prose(2, 200_000, SYLLABLES['sv'])}"
     assert rows_of(languages.identify_languages(numbered(spark, [text]), model), "lang_pred") == [("sv",)]

@@ -110,10 +110,10 @@ def train(
 
     spark = labelled.sparkSession
     roles = [
-        (machine, lang, sign, math.ceil(texts_per_language / len(side)))
+        (machine, lang, sign, math.ceil(texts_per_language * share))
         for machine, pair in enumerate(sides)
         for side, sign in zip(pair, (1, -1))
-        for lang in side
+        for lang, share in _shares(side, counts).items()
     ]
     cast = local_table(spark, roles, StructType.fromDDL("machine int, lang string, sign int, quota int"))
     examples = _sample(usable, counts, texts_per_language).join(F.broadcast(cast), "lang")
@@ -158,6 +158,12 @@ def _group(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> t
     return tuple(map(tuple, members.values()))
 
 
+def _shares(side: Sequence[str], counts: Mapping[str, int]) -> dict[str, float]:
+    """Half of a side's texts are shared equally, so that rare languages are heard, and half by frequency."""
+    total = sum(counts[lang] for lang in side)
+    return {lang: (1 / len(side) + counts[lang] / total) / 2 for lang in side}
+
+
 def _sample(usable: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
     """Each language's first texts by hash, with their ``rank``. Only a few more than that leave the scan."""
     generous = size + 6 * math.sqrt(size) + 20
