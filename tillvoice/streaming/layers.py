@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.layers import gold
 from tillvoice.layers.bronze import decode
+from tillvoice.plans.build import BRONZE_VERSION
 from tillvoice.plans.merges import merge_sales, merge_tweets
 from tillvoice.plans.publish import outgoing_messages, quarantine_table, set_aside, triage
 from tillvoice.schemas import POSITION, SALES, TWEETS, Feed
@@ -96,5 +97,5 @@ def stream_sales_vs_complaints(
 
 def _sales_merger(lake: Lake) -> Change:
     """A stream may carry on from a batch build, whose lines are known as they were sent only to bronze."""
-    bronze = lake.table("bronze.sales").current()
-    return partial(merge_sales, built_from=bronze.read() if bronze.number else None)
+    number = lake.table("silver.sales").current().notes.get(BRONZE_VERSION)
+    return partial(merge_sales, built_from=lake.table("bronze.sales").version(number).read() if number else None)
