@@ -1,10 +1,12 @@
 """Bronze: messages decoded to the declared schema, with nothing dropped and nothing cleaned."""
 
+import json
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, NumericType, StructField
+from pyspark.sql.types import AtomicType, BooleanType, NumericType, StructField, StructType
 
 from tillvoice.functions.json_messages import as_sent, content, parse_texts, parse_typed, unquoted
 from tillvoice.operators.frames import evaluate_once
@@ -24,13 +26,20 @@ def decode(messages: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     retried = evaluate_once(parsed, "_texts", F.when(typed.isNull(), parse_texts(body, schema.names)))
     return retried.withColumn("_texts", content(F.col("_texts"))).select(
         *keep,
-        *(F.coalesce(typed[field.name], _salvaged(field)).alias(field.name) for field in schema),
+        *_field_values(schema.json()),
         F.col("msg_timestamp").alias("kafka_timestamp"),
         F.current_timestamp().alias("bronze_load_date"),
         F.lit(feed.data_source).alias("data_source"),
     )
 
 
+@lru_cache(maxsize=16)
+def _field_values(schema_json: str) -> list[Column]:
+    """Cached, because building them takes many JVM calls, and a stream does so for every micro-batch."""
+    schema = StructType.fromJson(json.loads(schema_json))
+    return [F.coalesce(F.col("_typed")[field.name], _salvaged(field)).alias(field.name) for field in schema]
+
+
 def _salvaged(field: StructField) -> Column:
     kind, marked = field.dataType, F.col(f"_texts.`{field.name}`")
     if isinstance(kind, NumericType | BooleanType):
