@@ -88,6 +88,9 @@ def test_every_shard_holds_the_mixture_and_row_order_does_not_matter(spark, sett
         assert [draw[1] for draw in own] == list(range(len(own)))
         for part in (own[: len(own) // 2], own[len(own) // 2 :]):
             assert 0.38 < sum(draw[3] for draw in part if draw[2] == "big") / sum(draw[3] for draw in part) < 0.62
+    in_order = [(draw[0], draw[4]) for draw in sorted(draws)]
+    assert mixture.rows(docs).select(F.spark_partition_id(), "doc_id").collect() == in_order
+
     settings({"spark.sql.shuffle.partitions": "70"})
     again = mixing.mix(docs.repartition(3), table, budget=0.7, block_words=8, shards=4)
     assert rows_of(again.draws, "shard", "position", "source", "size", "doc_id") == draws

@@ -44,7 +44,8 @@ def score_documents(
     What is coded is a text's words, with A to Z lower-cased and one blank between them, and an end mark. Returns
     ``KEY``, ``n_bytes`` (with the end mark), ``score`` (log10 of the probability) and ``bits_per_byte``.
     A null or empty text is the end mark alone. Each repeated row is learnt from. With nothing to learn from,
-    every byte costs eight bits.
+    every byte costs eight bits. Long texts count whole, a null ``learn_from`` is false, further columns are ignored,
+    and no rows give none.
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 1 and {MAX_DEPTH}")

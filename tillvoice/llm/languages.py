@@ -130,7 +130,10 @@ def train(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``KEY``, ``lang_pred`` and ``score`` of each row, from its text alone; see ``LanguageModel.identify``."""
+    """``KEY``, ``lang_pred`` and ``score`` of each row, from its whole text alone; see ``LanguageModel.identify``.
+
+    Repeated rows get equal results, further columns are ignored, and no rows give none.
+    """
     guess = model.identify(docs.sparkSession, F.col("text"))
     return keyed(docs).select(*KEY, guess.alias("guess")).select(*KEY, "guess.*")
 

@@ -28,7 +28,7 @@ MIN_SHARDS = 16
 # A prime above any quota, so that multiplying by it permutes the blocks.
 _PRIME = 2**61 - 1
 # What tells a row apart from all others, even from its repetitions, if it has any words.
-_ROW = ["source_number", "start", "size"]
+_ROW = [*KEY, "source_number", "start", "size"]
 
 
 @dataclass(frozen=True)
@@ -40,11 +40,13 @@ class Mixture:
     shards: int
 
     def report(self) -> DataFrame:
-        """For each input row: ``KEY``, ``source``, ``size``, ``source_size``, ``target``, the words ``taken`` from it,
-        and the ``shard`` and ``position`` of its first use, which are null if it has none."""
+        """For each input row: ``KEY``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``.
+
+        ``shard`` and ``position`` are those of its first use, and null if it has none.
+        """
         first_use = F.min(F.struct("shard", "position")).alias("first_use")
         uses = self.draws.groupBy(*_ROW).agg(F.sum("size").alias("taken"), first_use)
-        reported = self.documents.join(uses, _ROW, "left").fillna(0, "taken")
+        reported = join_nulls_equal(self.documents, uses, _ROW, "left").fillna(0, "taken")
         return reported.select(*KEY, "source", "size", "source_size", "target", "taken", "first_use.*")
 
     def rows(self, docs: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def mix(
     A target stops at ``max_repeats`` times the source's size, and the excess is shared among the others. Documents
     are taken whole, within a source equally often give or take one, and a source misses its target by at most half
     a document. Null is a source like any other. Sources without a positive weight and documents without words are
-    not drawn. Each repeated row counts. The result depends on the rows and the seed, not on their order.
+    not drawn. Each repeated row counts. The result depends on the rows and the seed, not on their order. Long texts
+    are never cut, further columns are ignored, and no rows give an empty mixture.
     """
     sized = keyed(docs, "source").select(*KEY, "source", F.size(words(F.col("text"))).cast("long").alias("size"))
     sizes = materialise(sized, "document-sizes")
@@ -94,7 +97,7 @@ def mix(
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_number", "place"))
     # The blocks grow with the corpus, but as they unfold from a few rows, Spark would take them for small.
     dealt = uses.join(_deal_blocks(sources, shards, seed).hint("merge"), ["source_number", "block"])
-    draws = dealt.select(*KEY, "source", *_ROW, "shard", (F.row_number().over(local_order) - 1).alias("position"))
+    draws = dealt.select(*_ROW, "source", "shard", (F.row_number().over(local_order) - 1).alias("position"))
     return Mixture(documents, draws, shards)
 
 
@@ -151,7 +154,7 @@ def _uses(documents: DataFrame) -> DataFrame:
     full_passes = F.floor(F.col("target") / source_size)
     last_pass = F.col("target") - full_passes * source_size
     fits = start + size <= last_pass
-    filled, carried = documents.where(size > 0), [*KEY, "source", *_ROW]
+    filled, carried = documents.where(size > 0), [*_ROW, "source"]
 
     passes = full_passes + fits.cast("long")
     repeated = filled.where(passes > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), passes - 1)))
