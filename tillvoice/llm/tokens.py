@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillvoice.llm.batches import (
-    SLICE_BYTES,
     document_keys,
     in_slices,
     map_batches,
@@ -42,7 +41,8 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int =
 
     Returns ``KEY``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids`` (binary,
     see ``ID``). A null or empty text is the end id alone, and each repeated row has its own pieces. The file is in
-    the JSON format of the ``tokenizers`` library and is read where this function is called.
+    the JSON format of the ``tokenizers`` library and is read where this function is called. Further columns are
+    ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
@@ -50,7 +50,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int =
         # A worker keeps its copy of a broadcast from task to task, and with it the words that the encoder has met.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
-        for batch in in_slices(batches, 2 * SLICE_BYTES):
+        for batch in in_slices(batches):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // max_tokens)
@@ -114,6 +114,8 @@ class _Encoder:
         # Common words come early, so a full memory is simply left as it is.
         if self._words.nbytes + new.nbytes + ids.nbytes + offsets.nbytes <= _MEMORY_BYTES:
             self._words, self._ids, self._offsets = pa.concat_arrays([self._words, new]), ids, offsets
+        # Arrays that keep growing never fit into what was freed before.
+        pa.default_memory_pool().release_unused()
         return ids, offsets[numbers], offsets[numbers + 1] - offsets[numbers]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
