@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import AWKWARD, awkward_corpus, corpus, numbered, run_sql, words_of
 from tests.support import frame, rows_of
 from tillvoice.llm import mixing, queries
-from tillvoice.llm.splitting_tree import multivariate_hypergeometric, split_quotas
+from tillvoice.llm.splitting_tree import hypergeometric, multivariate_hypergeometric, split_quotas
 
 
 def plain_targets(sizes, weights, budget=1.5, repeats=2):
@@ -45,16 +45,32 @@ REPORT = ("source", "size", "source_size", "target", "taken")
 
 def test_draws_follow_the_multivariate_hypergeometric_law(spark):
     colours, draws, trials = [3, 5, 2], 4, 20_000
-    drawn = multivariate_hypergeometric(F.lit(colours).cast("array<long>"), F.lit(10), F.lit(draws), F.col("id"))
+    halves = [F.lit(totals).cast("array<long>") for totals in ([10, 8, 3], [10, 8, 5], [10, 2, 2])]
+    parts = (multivariate_hypergeometric(F.lit(n), totals, F.lit(draws), F.col("id")) for n, totals in enumerate(halves))
+    drawn = F.array(*(part[2] for part in parts))
     found = {tuple(counts): n for counts, n in spark.range(trials).groupBy(drawn.alias("counts")).count().collect()}
     chances = {counts: math.prod(map(math.comb, colours, counts)) / math.comb(10, draws) for counts in found}
     assert sum(chances.values()) == pytest.approx(1)
     assert all(abs(found[counts] - trials * p) < 4 * math.sqrt(trials * p) for counts, p in chances.items())
 
 
-@pytest.mark.parametrize("shards", [1, 5, 130])
-def test_the_tree_deals_every_slot_once_and_evenly(spark, shards):
-    quotas = {1: 100_000, 2: 37, 3: 0, 4: 1, 5: 900}
+@pytest.mark.parametrize("urn", [(2, 1, 1), (1000, 1, 100), (1000, 990, 900), (10**10, 3 * 10**9, 5 * 10**9)])
+def test_draws_from_small_and_huge_urns_have_the_right_mean_and_variance(spark, urn):
+    (population, marked, draws), trials = urn, 40_000
+    count = hypergeometric(*(F.lit(each).cast("long") for each in urn), F.col("id"))
+    mean, variance = spark.range(trials).select(count.alias("n")).agg(F.avg("n"), F.var_pop("n")).first()
+    share = marked / population
+    expected = draws * share * (1 - share) * (population - draws) / (population - 1)
+    assert mean == pytest.approx(draws * share, abs=4 * math.sqrt(expected / trials))
+    assert variance == pytest.approx(expected, rel=0.05)
+
+
+FEW_QUOTAS = {1: 100_000, 2: 37, 3: 0, 4: 1, 5: 900}
+MANY_QUOTAS = {0: 15_000, **{source: source % 4 for source in range(1, 20_000)}}
+
+
+@pytest.mark.parametrize("quotas, shards", [(FEW_QUOTAS, 1), (FEW_QUOTAS, 5), (FEW_QUOTAS, 130), (MANY_QUOTAS, 7)])
+def test_the_tree_deals_every_slot_once_and_evenly(spark, quotas, shards):
     slots, totals = defaultdict(list), Counter()
     dealt = split_quotas(frame(spark, "source_number int, quota long", quotas.items()), shards)
     for shard, source, first, count in rows_of(dealt.drop("quota")):
@@ -96,6 +112,19 @@ def test_every_shard_holds_the_mixture_and_row_order_does_not_matter(spark, sett
     assert rows_of(again.draws, "shard", "position", "source", "size", "doc_id") == draws
 
 
+def test_thousands_of_sources_beside_one_with_a_third_of_the_rows(spark, like_a_cluster):
+    rows = [(n, "w " * (n % 23), None, f"host{n % 2900}" if n % 3 else None) for n in range(9000)]
+    assert_mixed(rows_of(queries.source_mixture(corpus(spark, rows)).report(), *REPORT), rows)
+
+
+@pytest.mark.parametrize("budget", [0, 0.9, 5])
+def test_fractional_weights_with_no_budget_some_and_more_than_the_caps_allow(spark, budget):
+    rows = [(n, "w " * (1 + n % 7), None, "abbcccc"[n % 7]) for n in range(140)]
+    weights = {"a": 0.7, "b": 0.2, "c": 0.1}
+    mixture = mixing.mix(corpus(spark, rows), frame(spark, "source string, weight double", weights.items()), budget)
+    assert_mixed(rows_of(mixture.report(), *REPORT), rows, weights, budget=budget)
+
+
 def test_no_rows(spark):
     assert queries.source_mixture(numbered(spark, [])).report().count() == 0
 

@@ -7,19 +7,20 @@
 4. Each shard takes its own range of each source's permuted blocks, and shuffles their documents locally.
 
 Only sizes are moved until ``Mixture.rows`` fetches the texts. A large source is spread over many tasks at every
-step. The list of sources, with one row each, is the only thing that a single task sees whole.
+step, and so is the list of sources, which may be as long as a list of web hosts.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillvoice.llm.documents import KEY, keep_documents, keyed, packed, words
 from tillvoice.llm.splitting_tree import split_quotas
 from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.operators.ranking import value_distribution
 from tillvoice.sources.scratch import materialise
 
 BLOCKS_PER_SHARD = 1024
@@ -63,8 +64,8 @@ class Mixture:
 
 def rotating_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    return docs.select("source").distinct().withColumn("weight", F.lit([float(each) for each in weights])[turn])
+    weight = F.lit([float(each) for each in weights])[(F.col("source_number") - 1) % len(weights)]
+    return _numbered_sources(docs).select("source", weight.alias("weight"))
 
 
 def mix(
@@ -101,29 +102,35 @@ def mix(
     return Mixture(documents, draws, shards)
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
-    """Water-filling. Sources reach their caps in the order of cap over weight.
+def _numbered_sources(rows: DataFrame) -> DataFrame:
+    """Each ``source`` with its ``source_number``: from 1, in code point order, null last."""
+    ranked = value_distribution(rows.select("source").distinct(), [], "source")
+    number = F.when(F.isnull("source"), F.col("valued") + 1).otherwise(F.col("at_most"))
+    return ranked.select("source", number.alias("source_number"))
 
-    Each works out the words per weight if all before it were capped, and the highest such level is the true one.
-    """
+
+def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    positive = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    cap, weight = (F.col("source_size") * max_repeats).cast("double"), F.col("weight")
-    in_turn = Window.orderBy(cap / weight, "source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_the_end = Window.orderBy((cap / weight).desc(), F.desc("source"))
-    everyone = Window.partitionBy()
-    left_over = F.sum("source_size").over(everyone) * budget - (F.sum(cap).over(in_turn) - cap)
-    return (
-        join_nulls_equal(totals, positive, ["source"], "left")
-        .withColumn("idle", F.sum(F.when(weight.isNull(), cap).otherwise(0.0)).over(everyone))
-        .withColumn("level", F.when(weight > 0, (left_over + F.col("idle")) / F.sum(weight).over(from_the_end)))
-        .select(
-            "source",
-            F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).alias("source_number"),
-            "source_size",
-            F.when(weight > 0, F.least(cap, F.max("level").over(everyone) * weight)).otherwise(0.0).alias("target"),
-        )
-    )
+    # Decimals add up to the same in any order.
+    weight = F.sum(F.col("weight").cast("decimal(38, 20)")).alias("weight")
+    positive = weights.where(F.col("weight") > 0).groupBy("source").agg(weight)
+    sources = materialise(join_nulls_equal(totals, positive, ["source"], "left").fillna(0, "weight"), "source-sizes")
+    cap = F.col("source_size") * max_repeats
+    target = F.least(cap, F.col("weight") * _words_per_weight(sources, cap, budget)).alias("target")
+    numbered = join_nulls_equal(sources, _numbered_sources(sources), ["source"])
+    return numbered.select("source", "source_number", "source_size", target)
+
+
+def _words_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
+    """Water-filling: share out what the capped sources leave of the budget, until no further one reaches its cap."""
+    level = 0.0
+    while True:
+        capped = cap <= F.col("weight") * level
+        left_over = F.sum("source_size") * float(budget) - F.sum(F.when(capped, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(left_over, F.sum(F.when(~capped, F.col("weight"))))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _in_streams(documents: DataFrame, seed: int) -> DataFrame:

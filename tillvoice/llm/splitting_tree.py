@@ -2,86 +2,114 @@
 
 If the blocks of all sources were shuffled and cut in two, the numbers from each source in the first part would be
 multivariate hypergeometric. Drawing those numbers directly, and again within each part, gives every shard its
-share of every source. The work grows with shards times sources, and is all in Column expressions.
+share of every source.
+
+One such draw is itself made by halving: first between two halves of the sources, then within each half. A source
+therefore needs only the totals of the halves that it lies in. It carries them in its own row, and sources agree on
+the draws that they share because they seed them alike. No row or task holds the list of sources, and all the work
+is in Column expressions.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.llm.documents import uniform
+from tillvoice.llm.gamma import log_gamma
+from tillvoice.sources.scratch import materialise
 
-# The nodes are spread over the cluster anew after so many doublings.
+# The rows are spread over the cluster anew after so many doublings.
 _LEVELS_PER_STAGE = 6
+# Over a fifth of all proposals are accepted, so that this many fail together less than once in 10^12 draws.
+_PROPOSALS = 128
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Deal each ``source_number``'s ``quota`` of blocks to the shards, whose totals then differ by one at most.
 
     Returns those two with ``shard``, ``first_slot`` and ``slots``. A source's slots run from 0 to its quota, each
-    in exactly one shard. A node of the tree is a row with one entry for each source.
+    in exactly one shard. Source numbers are distinct and not negative.
     """
-    share = F.struct("source_number", "quota", F.lit(0).cast("long").alias("first_slot"), F.col("quota").alias("slots"))
-    root = quotas.where(F.col("quota") > 0).agg(F.sort_array(F.collect_list(share)).alias("shares"))
-    nodes = root.select(F.lit(0).alias("shard"), F.lit(shards).alias("width"), "shares")
-
-    shard, width, shares = F.col("shard"), F.col("width"), F.col("shares")
+    shard, width, first_slot, totals, drawn = map(F.col, ("shard", "width", "first_slot", "totals", "drawn"))
     half = F.shiftright(width, 1)
-    total = F.aggregate(shares["slots"], F.lit(0).cast("long"), lambda so_far, slots: so_far + slots)
-    wanted = F.expr("total div width") * half + F.least(F.col("total") % width, half)
-    drawn = multivariate_hypergeometric(shares["slots"], F.col("total"), wanted, F.xxhash64(F.lit(seed), shard, width))
-    left = F.zip_with(shares, "drawn", lambda each, count: each.withField("slots", count))
-    right = F.zip_with(shares, "drawn", _without_first)
-    children = F.array(_node(shard, half, left), _node(shard + half, width - half, right))
-
+    wanted = F.expr("totals[0] div width") * half + F.least(totals[0] % width, half)
+    draw = multivariate_hypergeometric(F.col("source_number"), totals, wanted, F.xxhash64(F.lit(seed), shard, width))
+    undrawn = F.zip_with(totals, drawn, lambda total, count: total - count)
+    children = F.array(
+        _share(shard, half, first_slot, drawn),
+        _share(shard + half, width - half, first_slot + F.element_at(drawn, -1), undrawn),
+    )
+    source, slots = ["source_number", "quota"], F.element_at(totals, -1)
+
+    root = {"shard": F.lit(0), "width": F.lit(shards), "first_slot": F.lit(0).cast("long")}
+    shares = _with_totals(quotas.where(F.col("quota") > 0)).withColumns(root)
+    partitions = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for level in range((shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(1 << level, "shard")
-        nodes = nodes.withColumn("total", total).withColumn("drawn", drawn).select(F.inline(children)).where(width > 0)
-    return nodes.select("shard", F.inline("shares"))
+        if level % _LEVELS_PER_STAGE == 0:
+            shares = shares.repartition(max(partitions, 1 << level), "shard", "source_number")
+        shares = shares.withColumn("drawn", draw).select(*source, F.inline(children)).where(slots > 0)
+    return shares.select("shard", *source, "first_slot", slots.alias("slots"))
 
 
-def _node(shard: Column, width: Column, shares: Column) -> Column:
-    filled = F.filter(shares, lambda each: each["slots"] > 0)
-    return F.struct(shard.alias("shard"), width.alias("width"), filled.alias("shares"))
+def _share(shard: Column, width: Column, first_slot: Column, totals: Column) -> Column:
+    """What a source has in the ``width`` shards from ``shard`` on."""
+    return F.struct(shard.alias("shard"), width.alias("width"), first_slot.alias("first_slot"), totals.alias("totals"))
 
 
-def _without_first(share: Column, count: Column) -> Column:
-    return share.withField("first_slot", share["first_slot"] + count).withField("slots", share["slots"] - count)
+def _with_totals(quotas: DataFrame) -> DataFrame:
+    """Add ``totals``: the quota of all sources, then of those that share ever more leading bits with this one."""
+    bits = (quotas.agg(F.max("source_number")).first()[0] or 0).bit_length()
+    prefixes = F.array(*(F.shiftright("source_number", height) for height in range(bits + 1)))
+    halves = quotas.select("source_number", "quota", F.posexplode(prefixes).alias("height", "prefix"))
+    sums = materialise(halves.groupBy("height", "prefix").agg(F.sum("quota").alias("total")), "quota-totals")
+    largest_first = F.sort_array(F.collect_list("total"), asc=False)
+    return halves.join(sums, ["height", "prefix"]).groupBy("source_number", "quota").agg(largest_first.alias("totals"))
 
 
-def multivariate_hypergeometric(colours: Column, population: Column, draws: Column, seed: Column) -> Column:
-    """How many of each colour are among ``draws`` balls from an urn, colour by colour given the earlier ones."""
+def multivariate_hypergeometric(colour: Column, totals: Column, draws: Column, seed: Column) -> Column:
+    """One colour's part in drawing ``draws`` balls from an urn. All colours of the urn must be given the same seed.
 
-    def state(counts, population, draws):
-        return F.struct(counts.alias("counts"), population.alias("population"), draws.alias("draws"))
+    ``totals`` counts all balls, then those whose colour shares ever more leading bits with this one, and last the
+    colour's own. Returns how many of each were drawn.
+    """
 
-    def draw_colour(before, marked):
-        # The count of the colour before is taken off here, so that each count is computed only once.
-        left = before["draws"] - F.coalesce(F.try_element_at(before["counts"], F.lit(-1)), F.lit(0))
-        count = hypergeometric(before["population"], marked, left, F.xxhash64(seed, F.size(before["counts"])))
-        return state(F.array_append(before["counts"], count), before["population"] - marked, left)
+    def descend(drawn, total):
+        depth = F.size(drawn)
+        population, sample = F.element_at(totals, depth), F.element_at(drawn, depth)
+        prefix = F.call_function("shiftright", colour, F.size(totals) - depth - 1)
+        # Both halves work out the draw of the even one, and the odd one takes the rest.
+        even = prefix % 2 == 0
+        marked = F.when(even, total).otherwise(population - total)
+        count = hypergeometric(population, marked, sample, F.xxhash64(seed, depth, F.shiftright(prefix, 1)))
+        return F.array_append(drawn, F.abs(F.when(even, 0).otherwise(sample) - count))
 
-    start = state(F.array().cast("array<long>"), population.cast("long"), draws.cast("long"))
-    return F.aggregate(colours, start, draw_colour)["counts"]
+    return F.aggregate(F.slice(totals, 2, F.size(totals)), F.array(draws).cast("array<long>"), descend)
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
-    """How many marked balls are among those drawn: the count whose log probability plus Gumbel noise is greatest.
+    """How many marked balls are among those drawn, by the ratio of uniforms (Stadlober, 1990).
 
-    Only counts near the mean are tried. By Hoeffding's bound the others have a probability below 10^-21 together.
+    The time that it takes does not grow with the urn.
     """
-    mean = draws * (marked / F.greatest(population, F.lit(1)))
-    reach = 5 * F.sqrt(F.least(marked, draws))
-    lowest = F.greatest(F.floor(mean - reach), draws - (population - marked), F.lit(0))
-    highest = F.least(F.ceil(mean + reach), marked, draws)
+    lowest, highest = F.greatest(draws - (population - marked), F.lit(0)), F.least(marked, draws)
+    share = marked / population
+    variance = draws * share * (1 - share) * (population - draws) / (population - 1)
+    hat_width = math.sqrt(8 / math.e) * F.sqrt(variance + 0.5) + (3 - math.sqrt(12 / math.e))
+    mode = F.floor((draws + 1) / (population + 2) * (marked + 1))
+
+    def log_rarity(count):
+        cells = F.array(count, marked - count, draws - count, population - marked - draws + count)
+        return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + log_gamma(cell + 1.0, F.log))
+
+    def propose(accepted, number):
+        height, side = uniform(seed, number), uniform(seed, -number) - 0.5
 
-    def state(log_odds, best, count):
-        return F.struct(log_odds.alias("log_odds"), best.alias("best"), count.alias("count"))
+        def is_accepted(count):
+            return count.between(lowest, highest) & (2 * F.log(height) <= log_rarity(mode) - log_rarity(count))
 
-    def try_count(before, count):
-        noisy = before["log_odds"] - F.log(-F.log(uniform(seed, count)))
-        next_over_this = (marked - count) / (count + 1) * (draws - count) / (population - marked - draws + count + 1)
-        winner = F.when(noisy > before["best"], count).otherwise(before["count"])
-        return state(before["log_odds"] + F.log(next_over_this), F.greatest(noisy, before["best"]), winner)
+        proposal = F.array(F.floor(draws * share + 0.5 + hat_width * side / height))
+        return F.coalesce(accepted, F.get(F.filter(proposal, is_accepted), 0))
 
-    return F.aggregate(F.sequence(lowest, highest), state(F.lit(0.0), F.lit(float("-inf")), lowest), try_count)["count"]
+    first_accepted = F.aggregate(F.sequence(F.lit(1), F.lit(_PROPOSALS)), F.lit(None).cast("long"), propose)
+    return F.when(lowest == highest, lowest).otherwise(F.coalesce(first_accepted, mode))
