@@ -107,3 +107,13 @@ def test_the_query_packs_all_pieces_near_the_lower_bound(spark, sample_dir):
     placed = queries.best_fit_packing(spark, sample_dir)
     assert_same(placed.drop("sequence_id", "offset"), [(*row[:-1], zlib.crc32(row[-1])) for row in pieces])
     assert count_valid_sequences(placed, 2048) <= math.ceil(sum(row[3] for row in pieces) / 2048) + 1
+
+
+def test_often_repeated_rows_are_spread_over_all_shards(spark):
+    lengths = [6] * 5000 + [4] * 5000 + [1, 2, 7]
+    pieces = frame(spark, "length long", [(length,) for length in lengths])
+    placed = packing.pack(pieces, capacity=10, shard_pieces=1001).collect()
+    assert sorted(row.length for row in placed) == sorted(lengths)
+    assert all(850 < sum(row.sequence_id % 10 == shard for row in placed) < 1150 for shard in range(10))
+    assert len({row.sequence_id for row in placed}) < 1.03 * sum(lengths) / 10
+    assert sorted(packing.pack(pieces.repartition(3), capacity=10, shard_pieces=1001).collect()) == sorted(placed)

@@ -22,6 +22,8 @@ from tillvoice.sources.scratch import materialise
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
 
+_COPIES_AT_ONCE = 4096
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
@@ -68,8 +70,11 @@ def precedence(largest_first: bool = False) -> Column:
 
 
 def row_per_copy(counted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1 in ``copy``."""
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    """Repeat each row ``copies`` times, numbered from 1 in ``copy``. The numbers unfold in runs, never all at once."""
+    first = F.col("copy")
+    runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))))
+    numbers = F.sequence(first, F.least(first + (_COPIES_AT_ONCE - 1), "copies"))
+    return runs.withColumn("copy", F.explode(numbers)).drop("copies")
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

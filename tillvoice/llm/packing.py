@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillvoice.llm.batches import offsets_of, owners
+from tillvoice.llm.documents import row_per_copy
 from tillvoice.sources.scratch import materialise
 
 # The lengths of the pieces in one sequence, and of those that change sides in a trade.
@@ -28,16 +29,21 @@ Lot = tuple[int, ...]
 # The number of the other bin, what is taken from it, and what it is given.
 Trade = tuple[int, Lot, Lot]
 
+# So many repetitions of a row may go to the same shard.
+_COPIES_TOGETHER = 8
+
 
 def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 25_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any columns of those names.
 
     Each sequence is filled from 0 without gaps, longest piece first. Rows of equal length are placed in the order
     of their hash, so the result does not depend on partitioning; repeated rows are each placed. A length that is
-    null, below 1 or above ``capacity`` is an error. A task holds one shard of about ``shard_pieces`` rows.
+    null, below 1 or above ``capacity`` is an error. A task holds one shard of about ``shard_pieces`` rows, however
+    often a row is repeated. No rows give none.
     """
-    pieces = materialise(pieces.drop("sequence_id", "offset"), "pieces")
-    total, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
+    hashed = materialise(wrapped.withColumn("hash", F.xxhash64(F.to_json("row"))), "pieces")
+    total, fitting = hashed.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length between 1 and {capacity}")
     shards = max(1, math.ceil(total / shard_pieces))
@@ -52,10 +58,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 25_000) ->
         sequence_ids, offsets = numbers * shards + rows["shard"][0].as_py(), before[:-1] - before[first_slots[numbers]]
         return pa.table({"row": rows["row"], "sequence_id": sequence_ids[slots], "offset": offsets[slots]})
 
-    dealt = pieces.select(F.struct("*").alias("row"), "length").withColumn("hash", F.xxhash64(F.to_json("row")))
-    schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.withColumn("shard", F.pmod("hash", F.lit(shards))).groupBy("shard").applyInArrow(pack_shard, schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    dealt = _repeats_apart(hashed).withColumn("shard", F.pmod("hash", F.lit(shards)))
+    schema = StructType([hashed.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, schema).select("row.*", "sequence_id", "offset")
+
+
+def _repeats_apart(hashed: DataFrame) -> DataFrame:
+    """Give each repetition of an often repeated row a ``hash`` of its own."""
+    crowded = hashed.groupBy("hash").count().where(F.col("count") > _COPIES_TOGETHER)
+    if crowded.isEmpty():
+        return hashed
+    crowded = materialise(crowded, "repeated-pieces")
+    counted = hashed.join(crowded, "hash", "semi").groupBy(*hashed.columns).agg(F.count("*").alias("copies"))
+    salted = row_per_copy(counted).withColumn("hash", F.xxhash64("hash", "copy")).drop("copy")
+    return hashed.join(crowded, "hash", "anti").unionByName(salted)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
