@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import AWKWARD, assert_same, awkward_corpus, lower_ascii, numbered, run_sql
+from tests.llm.support import AWKWARD, assert_same, awkward_corpus, corpus, lower_ascii, numbered, run_sql
 from tests.support import frame, plan_of, rows_of
 from tillvoice.llm import queries
 from tillvoice.llm.exact_copies import check_equal, drop_exact_copies, find_exact_copies, merge_runs
@@ -36,6 +36,12 @@ def test_a_group_of_a_third_of_the_rows_across_several_rounds(spark, settings):
     assert_same(found.drop("text_hash"), brute_force(enumerate(texts), min, str))
 
 
+def test_one_row_repeated_in_every_partition_is_kept_once(spark):
+    rows = [(0, "common") if n % 3 == 0 else (n, f"text {n}") for n in range(300)]
+    found = find_exact_copies(corpus(spark, rows).repartition(20))
+    assert_same(found.drop("text_hash"), brute_force(rows, min, str))
+
+
 def test_each_round_is_one_exchange_and_a_sorted_merge_that_keeps_clashing_digests_apart(spark):
     # Made up: three texts under the same digest.
     runs = spark.range(48).select(

@@ -44,7 +44,8 @@ def find_exact_copies(
     # Once stored, a row keeps its holder whichever task reads it again.
     digests = materialise(digested, "digests")
 
-    itself = precedence(keep_largest_id)
+    # Repetitions of one row are told apart by their holder first, so they never have to meet in one task.
+    itself = precedence(keep_largest_id).withField("origin", F.col("holder"))
     runs = digests.select("holder", *IDENTITY, itself.alias("keeper"), F.lit(1).alias("group_size"))
     merged = merge_runs(runs, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = materialise(merged.where(F.col("group_size") > 1).drop("holder"), "copy-groups")
@@ -53,7 +54,7 @@ def find_exact_copies(
         check_equal(rows_with_keys(texts, members, KEY).select("keeper", text.alias("text")))
 
     keeper = F.coalesce("keeper", itself)
-    first_of_its_like = F.row_number().over(Window.partitionBy(*KEY).orderBy("n_bytes")) == 1
+    first_of_its_like = F.row_number().over(Window.partitionBy(*KEY, "holder").orderBy("n_bytes")) == 1
     return digests.join(groups, list(IDENTITY), "left").select(
         *KEY,
         keeper["doc_id"].alias("keep_id"),
