@@ -28,6 +28,12 @@ def test_machines_are_one_for_each_family_and_one_for_each_pair_within_it(model)
     assert len(model.weights) == len(languages.contests(model.families)) == 3 + 3 + 1
 
 
+def test_labels_with_a_region_or_script_join_the_family_of_their_language(spark):
+    labels = {"pt-BR": "pt", "ES_Latn": "es", "zz-North": "da", "zz-South": "no"}
+    rows = [(n, prose(n, 30, SYLLABLES[lang]), label) for label, lang in labels.items() for n in range(5)]
+    assert languages.train(corpus(spark, rows)).families == (("ES_Latn", "pt-BR"), ("zz-North", "zz-South"))
+
+
 def test_close_relatives_are_told_apart_on_new_texts(spark, model):
     truth = [lang for lang in SYLLABLES for _ in range(10)]
     texts = [prose(1000 + n, 25, SYLLABLES[lang]) for n, lang in enumerate(truth)]

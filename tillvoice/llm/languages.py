@@ -7,6 +7,7 @@ learns only what tells those two apart, and the language that wins most of its d
 
 import itertools
 import math
+import re
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -25,7 +26,7 @@ from tillvoice.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
-# Groups of closely related languages, by ISO 639-1 code. Any other label is a family of its own.
+# Groups of closely related languages, by ISO 639-1 code. Any other language is a family of its own.
 FAMILIES = {
     "Germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv"),
     "Romance": ("ca", "es", "fr", "gl", "it", "la", "oc", "pt", "ro"),
@@ -154,10 +155,12 @@ def contests(families: Sequence[Sequence[str]]) -> list[tuple[Sequence[str], Seq
 
 
 def _group(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> tuple[tuple[str, ...], ...]:
+    """The labels by family. A label such as 'pt-BR' or 'SR_Latn' goes with the language that it begins with."""
     relatives = {lang: tuple(family) for family in families.values() for lang in family}
     members = defaultdict(list)
-    for lang in languages:
-        members[relatives.get(lang, (lang,))].append(lang)
+    for label in languages:
+        lang = re.split("[-_]", label)[0].lower()
+        members[relatives.get(label) or relatives.get(lang, (lang,))].append(label)
     return tuple(map(tuple, members.values()))
 
 
