@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.llm.batches import Columns, join_words, map_groups, padded_bytes, split_words
 from tillvoice.llm.documents import KEY, row_per_copy
+from tillvoice.llm.gamma import log_gamma
 from tillvoice.llm.item_tables import BROADCAST_ITEMS, count_items, sum_over_items
 from tillvoice.sources.scratch import materialise
 
@@ -62,17 +63,9 @@ def _low_bytes(count: int) -> int:
     return (1 << 8 * count) - 1
 
 
-def _log_gamma(x: Numbers, log: Callable) -> Numbers:
-    """Stirling's series, taken six places further on so that it is good to ten digits from x = 1/2."""
-    y = x + 6
-    series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * y * y)) / (y * y)) / (y * y)) / y
-    skipped = log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-    return (y - 0.5) * log(y) - y + math.log(2 * math.pi) / 2 + series - skipped
-
-
 def _log_estimate(zeros: Numbers, ones: Numbers, log: Callable) -> Numbers:
     """The log of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
-    gammas = _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1, log)
+    gammas = log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1, log)
     return gammas - math.log(math.pi)
 
 
