@@ -65,13 +65,22 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return tokens.tokenize_into_pieces(docs, tokens.tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    pieces = tokens.tokenize_into_pieces(docs, tokens.tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir)
     summaries = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(summaries, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, as a trainer reads them; see ``packing.assemble_sequences``."""
+    return packing.assemble_sequences(packing.pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenized and packed into as few sequences of 2,048 tokens as the search finds."""
     return sequence_layout(read_table(spark, data_dir))
