@@ -3,15 +3,22 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` with their columns unchanged,
 whatever further columns those are. Nulls, ties and repeated rows are treated as each operator describes, and an
 empty table passes through every stage.
+
+``run`` returns the layout of the sequences. As a script, this writes the sequences with their token ids.
 """
 
+import argparse
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice.llm import queries
 from tillvoice.llm.exact_copies import drop_exact_copies
 from tillvoice.llm.languages import keep_identified
 from tillvoice.llm.near_copies import drop_near_copies
-from tillvoice.sources.scratch import materialise
+from tillvoice.session import build_session
+from tillvoice.sources.scratch import materialise, materialised
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +55,39 @@ STAGES = [
 ]
 
 
+@contextmanager
+def _ready_for_packing(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """The folder's ``documents`` after all stages but the last. A stage's table goes once the next one is stored."""
+    docs = queries.read_table(spark, sf_dir)
+    with ExitStack() as latest:
+        for name, stage in STAGES[:-1]:
+            with latest.pop_all():
+                docs = latest.enter_context(materialised(stage(spark, docs, sf_dir), name))
+        yield docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared scratch folder."""
-    docs = queries.read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    name, stage = STAGES[-1]
+    with _ready_for_packing(spark, sf_dir) as docs:
+        return materialise(stage(spark, docs, sf_dir), name)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, tokenizer_dir: str | None = None) -> None:
+    """Like ``run``, but write a Parquet row with the token ids of each sequence to the new folder ``output``."""
+    with _ready_for_packing(spark, sf_dir) as docs:
+        queries.training_sequences(docs, tokenizer_dir).write.parquet(output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--tokenizer-dir", help=f"the folder of {queries.TOKENIZER}; by default $TOKENIZER_DIR")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    options = parser.parse_args()
+    write_sequences(build_session(options.master), options.data_dir, options.output, options.tokenizer_dir)
+
+
+if __name__ == "__main__":
+    main()
