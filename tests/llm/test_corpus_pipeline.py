@@ -1,4 +1,7 @@
+import zlib
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +35,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert Counter(rows_of(packed.where("piece = 0"), "doc_id")) == Counter(row[:1] for row in mixed)
 
 
+def test_the_written_sequences_hold_the_pieces_of_the_layout_and_no_stage_table_is_left(spark, data_root, tmp_path):
+    data_dir, output = str(data_root / "sf0.001"), str(tmp_path / "sequences")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    layout = corpus_pipeline.run(spark, data_dir)
+    left = {folder.name.split("-")[0] for folder in set(shared.iterdir()) - before}
+    assert left & dict(corpus_pipeline.STAGES).keys() == {"best_fit_packing"}
+
+    corpus_pipeline.write_sequences(spark, data_dir, output)
+    pieces = Counter()
+    for sequence in spark.read.parquet(output).collect():
+        assert len(sequence.ids) == 4 * sequence.length <= 4 * queries.SEQUENCE_TOKENS
+        for doc_id, (start, end) in zip(sequence.doc_ids, pairwise([*sequence.offsets, sequence.length])):
+            pieces[doc_id, end - start, zlib.crc32(sequence.ids[4 * start : 4 * end])] += 1
+    assert pieces == Counter(rows_of(layout, "doc_id", "length", "ids_crc32"))
+
+
 @pytest.mark.parametrize("has_rows", [True, False])
 def test_awkward_and_empty_tables_pass_through(spark, has_rows):
     docs = awkward_corpus(spark) if has_rows else numbered(spark, [])
