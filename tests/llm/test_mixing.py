@@ -46,7 +46,7 @@ REPORT = ("source", "size", "source_size", "target", "taken")
 def test_draws_follow_the_multivariate_hypergeometric_law(spark):
     colours, draws, trials = [3, 5, 2], 4, 20_000
     halves = [F.lit(totals).cast("array<long>") for totals in ([10, 8, 3], [10, 8, 5], [10, 2, 2])]
-    parts = (multivariate_hypergeometric(F.lit(n), totals, F.lit(draws), F.col("id")) for n, totals in enumerate(halves))
+    parts = (multivariate_hypergeometric(F.lit(n), own, F.lit(draws), F.col("id")) for n, own in enumerate(halves))
     drawn = F.array(*(part[2] for part in parts))
     found = {tuple(counts): n for counts, n in spark.range(trials).groupBy(drawn.alias("counts")).count().collect()}
     chances = {counts: math.prod(map(math.comb, colours, counts)) / math.comb(10, draws) for counts in found}
