@@ -52,7 +52,7 @@ def score_documents(
         raise ValueError(f"depth must be between 1 and {MAX_DEPTH}")
     tree = _Tree(depth)
     table = materialise(_log_probabilities(count_items(docs, tree.grams, learn_from), tree), "byte-probabilities")
-    sums = sum_over_items(docs, tree.grams, table, ["score"], broadcast_items)
+    sums = materialise(sum_over_items(docs, tree.grams, table, ["score"], broadcast_items), "text-scores")
     bits_per_byte = -F.col("score") * math.log2(10) / F.col("n_items")
     return row_per_copy(sums).select(
         *KEY, F.col("n_items").alias("n_bytes"), "score", bits_per_byte.alias("bits_per_byte")

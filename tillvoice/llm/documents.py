@@ -70,9 +70,16 @@ def precedence(largest_first: bool = False) -> Column:
 
 
 def row_per_copy(counted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 1 in ``copy``. The numbers unfold in runs, never all at once."""
-    first = F.col("copy")
+    """Repeat each row ``copies`` times, numbered from 1 in ``copy``.
+
+    Very many copies are cut into runs, which are spread over all tasks before they unfold. No other row is shuffled.
+    ``counted`` is read more than once, so it should come from stored tables.
+    """
+    first, crowded = F.col("copy"), F.col("copies") > _COPIES_AT_ONCE
     runs = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))))
+    if not counted.where(crowded).isEmpty():
+        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.where(~crowded).union(runs.where(crowded).repartition(tasks))
     numbers = F.sequence(first, F.least(first + (_COPIES_AT_ONCE - 1), "copies"))
     return runs.withColumn("copy", F.explode(numbers)).drop("copies")
 

@@ -7,7 +7,8 @@
 4. Each shard takes its own range of each source's permuted blocks, and shuffles their documents locally.
 
 Only sizes are moved until ``Mixture.rows`` fetches the texts. A large source is spread over many tasks at every
-step, and so is the list of sources, which may be as long as a list of web hosts.
+step, and so is the list of sources, which may be as long as a list of web hosts. Repetitions of a row are counted
+before the first shuffle and lie side by side in the stream.
 """
 
 import math
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.llm.documents import KEY, keep_documents, keyed, packed, words
+from tillvoice.llm.documents import KEY, keep_documents, keyed, packed, row_per_copy, words
 from tillvoice.llm.splitting_tree import split_quotas
 from tillvoice.operators.frames import join_nulls_equal
 from tillvoice.operators.ranking import value_distribution
@@ -56,8 +57,7 @@ class Mixture:
         Rows that agree in id, text and source stand in for each other.
         """
         key = [*KEY, "source"]
-        first_of_its_like = F.row_number().over(Window.partitionBy(*key).orderBy("start")) == 1
-        distinct = keep_documents(docs, self.documents.withColumn("kept", first_of_its_like), ["source"])
+        distinct = keep_documents(docs, self.documents.withColumn("kept", F.col("copy") == 1), ["source"])
         drawn = join_nulls_equal(packed(distinct, "source"), self.draws.select(*key, "shard", "position"), key)
         return drawn.repartitionById(self.shards, "shard").sortWithinPartitions("position").select("row.*")
 
@@ -86,13 +86,15 @@ def mix(
     are never cut, further columns are ignored, and no rows give an empty mixture.
     """
     sized = keyed(docs, "source").select(*KEY, "source", F.size(words(F.col("text"))).cast("long").alias("size"))
-    sizes = materialise(sized, "document-sizes")
+    counted = sized.groupBy(*sized.columns).agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
+    sizes = materialise(counted, "document-sizes")
     targets = _targets(sizes, weights, budget, max_repeats).withColumn("quota", F.ceil(F.col("target") / block_words))
     sources = materialise(targets, "source-targets")
     if shards is None:
         blocks = sources.agg(F.sum("quota")).first()[0] or 0
         shards = max(MIN_SHARDS, math.ceil(blocks / BLOCKS_PER_SHARD))
-    documents = materialise(_in_streams(join_nulls_equal(sizes, sources.drop("quota"), ["source"]), seed), "streams")
+    streams = materialise(_in_streams(join_nulls_equal(sizes, sources.drop("quota"), ["source"]), seed), "streams")
+    documents = row_per_copy(streams).withColumn("start", F.col("start") + (F.col("copy") - 1) * F.col("size"))
 
     uses = _uses(documents).withColumn("block", F.expr(f"place div {block_words}"))
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_number", "place"))
@@ -110,7 +112,7 @@ def _numbered_sources(rows: DataFrame) -> DataFrame:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: int) -> DataFrame:
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("words").alias("source_size"))
     # Decimals add up to the same in any order.
     weight = F.sum(F.col("weight").cast("decimal(38, 20)")).alias("weight")
     positive = weights.where(F.col("weight") > 0).groupBy("source").agg(weight)
@@ -134,7 +136,7 @@ def _words_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
 
 
 def _in_streams(documents: DataFrame, seed: int) -> DataFrame:
-    """Add ``start``: the words of the source that come before the document in the order of its hash.
+    """Replace ``words`` by ``start``: the source's words that come before the document in the order of its hash.
 
     The top bits of that hash cut a source into stretches, which are summed apart and then put end to end.
     """
@@ -142,13 +144,13 @@ def _in_streams(documents: DataFrame, seed: int) -> DataFrame:
     turn = F.xxhash64(F.lit(seed), *KEY)
     cut = documents.withColumn("stretch", F.shiftright(turn, 64 - bits))
     stretch = ["source_number", "stretch"]
-    subtotals = cut.groupBy(*stretch).agg(F.sum("size").alias("words"))
+    subtotals = cut.groupBy(*stretch).agg(F.sum("words").alias("words"))
     earlier = F.sum("words").over(Window.partitionBy("source_number").orderBy("stretch")) - F.col("words")
     so_far = Window.partitionBy(*stretch).orderBy(turn, *KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         cut.join(subtotals.select(*stretch, earlier.alias("earlier")), stretch)
-        .withColumn("start", F.col("earlier") + F.sum("size").over(so_far) - F.col("size"))
-        .drop("stretch", "earlier")
+        .withColumn("start", F.col("earlier") + F.sum("words").over(so_far) - F.col("words"))
+        .drop("stretch", "earlier", "words")
     )
 
 
