@@ -20,7 +20,7 @@ def read_back(formatted):
     text = F.col("formatted")
     turns, learnt = chat.read_turns(text).alias("turns"), chat.read_spans(text, F.col("loss_spans")).alias("learnt")
     conversations = defaultdict(lambda: ([], []))
-    for row in formatted.orderBy(F.asc_nulls_last("section")).select("conv_id", turns, learnt).collect():
+    for row in formatted.orderBy("section").select("conv_id", turns, learnt).collect():
         conversations[row.conv_id][0].extend(map(tuple, row.turns))
         conversations[row.conv_id][1].extend(row.learnt)
     return conversations
@@ -94,5 +94,27 @@ def test_long_conversations_can_go_on_in_sections_and_the_turn_end_can_be_learnt
     assert read_back(formatted.where("section = 2"))[1][1] == ["4<|im_end|>\n"]
 
 
+def test_a_short_conversation_is_one_section_however_its_turns_are_numbered(spark):
+    numbers = [-5, 0, 1_700_000_000, 1_700_090_000, None]
+    formatted = chat.format_conversations(frame(spark, TURNS, [(1, n, "user", [said(str(n))]) for n in numbers[::-1]]))
+    assert rows_of(formatted, "section", "n_turns") == [(0, 5)]
+    assert read_back(formatted)[1][0] == [("user", str(n)) for n in numbers]
+
+
+def test_sections_stay_bounded_where_turns_share_a_number_lack_one_or_repeat(spark, like_a_cluster):
+    in_order = [
+        *((0, f"tied {n:04}") for n in range(700)),
+        *[(1, "again")] * 5000,
+        *((None, f"unnumbered {n:04}") for n in range(650)),
+    ]
+    rows = [(None, turn, "assistant", [said(text)]) for turn, text in in_order] + [(2, 0, "user", [said("hi")])]
+    random.Random(3).shuffle(rows)
+    formatted = chat.format_conversations(frame(spark, TURNS, rows), turns_per_section=100)
+    sections = rows_of(formatted.where("conv_id IS NULL"), "section", "n_turns")
+    assert sorted(sections) == [*((section, 100) for section in range(63)), (63, 50)]
+    texts = [text for _, text in in_order]
+    assert read_back(formatted) == {None: ([("assistant", text) for text in texts], texts), 2: ([("user", "hi")], [])}
+
+
 def test_no_rows(spark):
     assert chat.format_conversations(frame(spark, TURNS, [])).count() == 0

@@ -16,7 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.llm.documents import words
+from tillvoice.llm.documents import row_per_copy, words
+from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.operators.ranking import value_distribution
+from tillvoice.sources.scratch import materialise
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # The three control strings and the role.
@@ -133,17 +136,19 @@ def format_conversations(
     expanded), ``loss_spans`` (``start`` and ``length`` of each text of ``loss_role``) and ``attachments``
     (``number``, ``type``, ``uri``, ``start`` and ``tokens``). Positions count UTF-8 bytes from 0.
 
-    Turns are ordered by ``turn``, then by role and content; repeated rows are all kept. Null roles,
+    Turns are ordered by ``turn``, nulls last, then by role and content; repeated rows are all kept. Null roles,
     texts and part lists are empty, texts of any length stay whole, and null ids are one conversation. No rows give
-    none. So that no task holds an endless conversation, it goes on in a new section after every
-    ``turns_per_section`` turn numbers; turns without a number have a null section.
+    none. So that no task holds an endless conversation, it goes on in a new section, counted from 0, after every
+    ``turns_per_section`` turns, however those are numbered.
     """
-    section = F.floor(F.col("turn") / turns_per_section)
-    conversation = Window.partitionBy("conv_id", "section")
+    if turns_per_section < 1:
+        raise ValueError("turns_per_section must be at least 1")
     role = F.coalesce(F.col("role"), F.lit("")).alias("role")
-    numbered = turns.select("conv_id", section.alias("section"), "turn", role, "parts").withColumn(
-        "turn", F.row_number().over(conversation.orderBy("turn", "role", "parts"))
-    )
+    message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, "parts")
+    conversation = Window.partitionBy("conv_id", "section")
+    turn = F.row_number().over(conversation.orderBy("message")).alias("turn")
+    messages = _in_sections(turns.select("conv_id", message.alias("message")), turns_per_section)
+    numbered = messages.select("conv_id", "section", turn, "message.role", "message.parts")
     place = F.col("place")
     parts = (
         numbered.withColumn("n_parts", F.size("parts"))
@@ -199,6 +204,18 @@ def read_spans(formatted: Column, spans: Column) -> Column:
     return F.transform(F.transform(F.array(formatted.cast("binary")), cut)[0], unescape)
 
 
+def _in_sections(messages: DataFrame, size: int) -> DataFrame:
+    """Add the ``section`` of each ``message``. Only conversations of several are ranked, each across many tasks."""
+    lengths = messages.groupBy("conv_id").count()
+    long_ones = materialise(lengths.where(F.col("count") > size), "long-conversations")
+    whole = messages.withColumn("section", F.lit(0).cast("long"))
+    if long_ones.isEmpty():
+        return whole
+    ranked = value_distribution(join_nulls_equal(messages, long_ones, ["conv_id"], "semi"), ["conv_id"], "message")
+    cut = row_per_copy(ranked).select("conv_id", "message", F.expr(f"(at_most - copy) div {size}").alias("section"))
+    return join_nulls_equal(whole, long_ones, ["conv_id"], "anti").unionByName(cut)
+
+
 def _only_if(condition: str, text: Column) -> Column:
     return F.when(F.col(condition), text).otherwise("")
 
