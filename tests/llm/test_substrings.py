@@ -3,9 +3,10 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import AWKWARD, assert_same, awkward_corpus, numbered, prose, run_sql, words_of
+from tests.llm.support import AWKWARD, assert_same, awkward_corpus, corpus, numbered, prose, run_sql, words_of
 from tests.support import plan_of, rows_of
-from tillvoice.llm import queries
+from tillvoice.llm import queries, substrings
+from tillvoice.llm.batches import map_groups
 from tillvoice.llm.substrings import remove_repeats
 
 COLUMNS = ("doc_id", "n_words", "n_removed", "kept_text")
@@ -47,6 +48,19 @@ def test_a_passage_that_most_documents_share_is_salted_and_still_found(spark, li
     assert_same(remove_repeats(numbered(spark, texts), chunk_occurrences=8), expected, *COLUMNS)
 
 
+def test_an_often_repeated_row_overfills_no_chunk(spark, monkeypatch):
+    passage, largest = prose(0, 40), []
+    rows = [(None, f"{passage} {prose(1, 40)}")] * 900 + [(1, "short")] * 50 + [(2, f"a {passage}"), (3, prose(3, 50))]
+
+    def measured(occurrences, keys, *task):
+        largest.append(max(row["count"] for row in occurrences.groupBy(*keys).count().collect()))
+        return map_groups(occurrences, keys, *task)
+
+    monkeypatch.setattr(substrings, "map_groups", measured)
+    assert_same(remove_repeats(corpus(spark, rows), chunk_occurrences=16), brute_force(rows, 35), *COLUMNS)
+    assert max(largest) <= 16
+
+
 def test_awkward_rows(spark):
     assert_same(remove_repeats(awkward_corpus(spark)), brute_force(AWKWARD, 35), *COLUMNS)
 

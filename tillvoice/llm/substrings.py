@@ -10,6 +10,7 @@
 
 A seed with very many occurrences is salted into chunks that are extended apart. Each chunk then also reports
 every distinct window that it holds, once, so that a window whose only twin lies in another chunk is found too.
+No salt tells the repetitions of one row apart, so where they would overfill a chunk, two are searched for all.
 """
 
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ from tillvoice.llm.batches import (
     split_words,
 )
 from tillvoice.llm.documents import KEY, KEY_SCHEMA, keyed
-from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.operators.frames import join_nulls_equal, stack
 from tillvoice.sources.scratch import materialise, materialised
 
 _CONTEXTS_AT_ONCE = 10_000
@@ -63,10 +64,11 @@ def remove_repeats(
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
     matcher, texts = _Matcher(min_words, anchor_words), keyed(docs)
-    seeds = _seeds_by_document(map_batches(texts, matcher.list_anchors, _ANCHORS), chunk_occurrences)
+    searched = _with_stand_ins(texts, chunk_occurrences)
+    seeds = _seeds_by_document(map_batches(searched, matcher.list_anchors, _ANCHORS), chunk_occurrences)
 
-    # Nothing is stored from here on, so that one shuffle of the texts serves both joins.
-    occurrences = map_batches(join_nulls_equal(texts, seeds, KEY), matcher.cut_out_seeds, _SEEDS)
+    # Nothing is stored from here on, so that one shuffle of the texts can serve both joins.
+    occurrences = map_batches(join_nulls_equal(searched, seeds, KEY), matcher.cut_out_seeds, _SEEDS)
     found = map_groups(occurrences, ["anchor", "chunk"], matcher.match, _MATCHES)
     extended = F.col("window").isNull()
     twins = Window.partitionBy("window", F.when(extended, F.xxhash64(*KEY)))
@@ -79,6 +81,16 @@ def remove_repeats(
     return map_batches(join_nulls_equal(texts, spans, KEY, "left"), _remove_spans, _RESULT)
 
 
+def _with_stand_ins(texts: DataFrame, most_copies: int) -> DataFrame:
+    """A row with more than so many copies is left twice, which repeats the same passages."""
+    counts = texts.groupBy(*KEY).count()
+    crowded = materialise(counts.where(F.col("count") > most_copies), "repeated-rows")
+    if crowded.isEmpty():
+        return texts
+    stand_ins = materialise(join_nulls_equal(texts, crowded, KEY, "semi").distinct(), "stand-ins")
+    return stack([join_nulls_equal(texts, crowded, KEY, "anti"), stand_ins, stand_ins])
+
+
 def _seeds_by_document(anchors: DataFrame, chunk_occurrences: int) -> DataFrame:
     """Store each document's ``seeds``: its anchors that occur again, and into how many chunks each is salted."""
     with materialised(anchors, "anchors") as stored:
