@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -120,3 +122,20 @@ def assert_matches_sql(table, name, data_dir):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def traffic(spark):
+    """Filled after the block: the ``shuffled_rows``, ``shuffled_bytes`` and ``collected_bytes`` of its jobs."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(
+                shuffled_rows=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+                collected_bytes=stage.resultSize(),
+            )

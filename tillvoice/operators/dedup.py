@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.frames import rows_with_keys
+from tillvoice.operators.frames import key_hashes, rows_with_keys, split_by_hashes
 from tillvoice.sources.scratch import materialise
 
 
@@ -25,6 +25,15 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], first_by: Sequence[str]
     return greatest.selectExpr(*(name if name in keys else f"_row.`{name}`" for name in rows.columns))
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their keys, nulls equal, with another row, and those that certainly do not.
+
+    Only hashes are shuffled. ``rows`` is read more than once, so it should come from stored tables.
+    """
+    repeated = key_hashes(rows, keys).groupBy("key_hash").count().where(F.col("count") > 1)
+    return split_by_hashes(rows, materialise(repeated.select("key_hash"), "repeated-keys"), keys)
+
+
 def columns_of_greatest(
     rows: DataFrame, keys: Sequence[str], first_by: Sequence[str], wanted: Sequence[str]
 ) -> DataFrame:

@@ -47,13 +47,31 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def key_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row's keys as the one column ``key_hash``."""
+    return rows.select(F.xxhash64(*keys).alias("key_hash"))
+
+
+def split_by_hashes(rows: DataFrame, hashes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among some ``key_hashes``, and those whose keys are certainly not.
+
+    Only a bitmap of bounded size is broadcast, and no row is shuffled. All rows of a key go to the same side.
+    """
+
+    def place(digest: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS)), bit
+
+    word, bit = place(F.col("key_hash"))
+    bitmap = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = place(F.xxhash64(*keys))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join, nulls equal, that few rows survive. A bitmap of the wanted keys spares most others the shuffle."""
-    digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    likely = rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+    likely, _ = split_by_hashes(rows, key_hashes(wanted, keys), keys)
     return join_nulls_equal(likely, wanted, keys)
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillvoice.operators.dedup import split_by_repeats
 from tillvoice.operators.frames import join_nulls_equal
 from tillvoice.sources.scratch import materialise
 
@@ -65,17 +66,22 @@ def number_changes(
     """The rows that differ, in more than ``time``, from their key's row before; nulls are equal.
 
     Adds ``number``, from 1, and ``until``, the time of the key's next change. A key has one row per time. Changes
-    are found within blocks of time, and only the first and last of each block meet the key's others.
+    are found within blocks of time, and only the first and last of each block meet the key's others. A key's only
+    row is its first change wherever it lies. ``states`` is read more than once, so it should come from stored tables.
     """
-    state = F.struct(*states.drop(time).columns)
+    repeated, single = split_by_repeats(states, keys)
+    fields, state = states.drop(time).columns, F.col("_state")
+    block_number = F.floor(F.unix_seconds(time) / block.total_seconds())
     within = Window.partitionBy(*keys, "_block").orderBy(time)
     changes = (
-        states.withColumn("_block", F.floor(F.unix_seconds(time) / block.total_seconds()))
+        # Packed ahead of the windows, the fields are not shuffled both one by one and as the struct to compare.
+        repeated.select(*keys, time, F.struct(*fields).alias("_state"), block_number.alias("_block"))
         .withColumn("_same", F.lag(state).over(within).eqNullSafe(state))
         .where(~F.col("_same"))
         .withColumns({"_place": F.row_number().over(within), "until": F.lead(time).over(within)})
     )
-    changes = materialise(changes.drop("_same"), "block-changes")
+    # Without the block number, both uses of the edges read the same columns and so share one shuffle.
+    changes = materialise(changes.drop("_same", "_block"), "block-changes")
 
     opens, closes, carries_on = F.col("_place") == 1, F.isnull("until"), F.col("_carries_on")
     across = Window.partitionBy(*keys).orderBy(time)
@@ -90,7 +96,11 @@ def number_changes(
         .withColumn("_before", before_block)
     )
     outer = edges.withColumn("until", F.coalesce("until", F.min(first_true_change).over(later))).where(~carries_on)
-    long_blocks = edges.where(F.col("_place") > 2).select(*keys, "_block", "_before")
-    inner = join_nulls_equal(changes.where(~opens & ~closes), long_blocks, [*keys, "_block"])
-    numbered = inner.unionByName(outer.drop("_carries_on"))
-    return numbered.select(*states.columns, (F.col("_before") + F.col("_place")).alias("number"), "until")
+    long_blocks = edges.where(F.col("_place") > 2).select(*keys, block_number.alias("_block"), "_before")
+    inside = changes.where(~opens & ~closes).withColumn("_block", block_number)
+    inner = join_nulls_equal(inside, long_blocks, [*keys, "_block"]).drop("_block")
+    numbered = inner.unionByName(outer.drop("_carries_on")).select(
+        "_state.*", time, (F.col("_before") + F.col("_place")).alias("number"), "until"
+    )
+    never = F.lit(None).cast(states.schema[time].dataType)
+    return single.withColumns({"number": F.lit(1).cast("long"), "until": never}).unionByName(numbered)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.layers import silver
 from tillvoice.layers.silver import SALES_KEY
-from tillvoice.operators.dedup import keep_greatest
-from tillvoice.operators.frames import join_nulls_equal
+from tillvoice.operators.dedup import keep_greatest, split_by_repeats
 from tillvoice.operators.time_windows import number_changes
 from tillvoice.plans.merges import winners
 from tillvoice.schemas import ORDER_FIELDS, SALES
@@ -31,30 +30,47 @@ def record_sales(bronze: DataFrame, lake: Lake, notes: Notes | None = None) -> N
     """Add bronze order lines to the history, each in its place by its own message time.
 
     Recording the same rows again changes nothing, which is also how a run that stopped midway is finished.
+    The rows that start a history are read more than once, so they should come from stored tables.
     """
     messages, versions = lake.table(MESSAGES), lake.table(VERSIONS)
     if not messages.current().number:
-        versions.overwrite(line_versions(messages.overwrite(deciding_messages(bronze)).read()), notes)
+        first = messages.overwrite(_settle_ties(_sale_messages(bronze)))
+        versions.overwrite(line_versions(first.read()), notes)
         return
 
-    with materialised(deciding_messages(bronze), "history-batch") as arrivals:
-
-        def of_these_lines(rows: DataFrame) -> DataFrame:
-            return join_nulls_equal(rows, arrivals.select(*SALES_KEY).distinct(), SALES_KEY, "semi")
-
-        with merging(messages, arrivals, _MOMENT) as merge:
-            known = merge.upsert(winners(arrivals, merge.matched, _MOMENT, SALES)).read()
-        with merging(versions, arrivals, [*SALES_KEY, "version_number"], of_these_lines) as merge:
-            merge.replace_with(line_versions(of_these_lines(known)), notes)
+    with (
+        materialised(_sale_messages(bronze), "history-messages") as sent,
+        materialised(_settle_ties(sent), "history-batch") as arrivals,
+        merging(messages, arrivals, _MOMENT, match_by=SALES_KEY) as earlier,
+    ):
+        contested, new = earlier.split(arrivals)
+        won = winners(contested, earlier.matched, _MOMENT, SALES)
+        earlier.upsert(won.unionByName(new))
+        of_these_lines = deciding_messages(earlier.matched.unionByName(won)).unionByName(new)
+        with (
+            materialised(of_these_lines, "line-messages") as known,
+            merging(versions, arrivals, [*SALES_KEY, "version_number"], match_by=SALES_KEY) as merge,
+        ):
+            merge.replace_with(line_versions(known), notes)
 
 
 def deciding_messages(bronze: DataFrame) -> DataFrame:
     """The bronze row that silver would choose for each line at each of its message times."""
-    return keep_greatest(bronze.select(*SALES.bronze_schema.names).where(silver.is_sale()), _MOMENT)
+    return keep_greatest(_sale_messages(bronze), _MOMENT)
+
+
+def _sale_messages(bronze: DataFrame) -> DataFrame:
+    return bronze.select(*SALES.bronze_schema.names).where(silver.is_sale())
+
+
+def _settle_ties(stored: DataFrame) -> DataFrame:
+    """``deciding_messages`` for rows that are cheap to read again. Only those that may tie are shuffled."""
+    tied, single = split_by_repeats(stored, _MOMENT)
+    return single.unionByName(deciding_messages(tied))
 
 
 def line_versions(messages: DataFrame) -> DataFrame:
-    """From ``deciding_messages``: a row, typed as in silver, for each change of a line."""
+    """From stored ``deciding_messages``: a row, typed as in silver, for each change of a line."""
     states = silver.enrich_sales(messages).select(*ORDER_FIELDS, F.col("kafka_timestamp").alias("valid_from"))
     return number_changes(states, SALES_KEY, "valid_from").select(
         *ORDER_FIELDS,

@@ -93,7 +93,7 @@ def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly sales as reported at the month's close and as known now, and what lies between."""
     bronze = landed_orders(spark, data_dir).select(*SALES.bronze_schema.names)
     everything = bronze.unionByName(decode(topics(spark, data_dir)[SALES.name], SALES))
-    return restatement(history.line_versions(history.deciding_messages(everything)))
+    return restatement(history.line_versions(materialise(history.deciding_messages(everything), "line-messages")))
 
 
 def _build_from_landed(lake: Lake, data_dir: str) -> None:

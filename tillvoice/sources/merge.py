@@ -8,13 +8,13 @@ row costs a few written ones, however the keys are spread over the files.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.frames import join_nulls_equal, no_rows
+from tillvoice.operators.frames import join_nulls_equal, key_hashes, no_rows, split_by_hashes
 from tillvoice.sources.lake import ORIGIN, Notes, Table, Version
 from tillvoice.sources.scratch import materialised
 
@@ -22,28 +22,47 @@ from tillvoice.sources.scratch import materialised
 FOLD_ROWS = 100_000
 FOLD_SHARE = 0.2
 MAX_SUPERSEDED_FOLDERS = 50
+# No larger batch is broadcast. Spark goes by a share of the compressed files, and would collect millions of keys.
+BROADCAST_ROWS = 25_000
 
 
 @contextmanager
 def merging(
-    table: Table, batch: DataFrame, keys: Sequence[str], concerned: Callable[[DataFrame], DataFrame] | None = None
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    concerned: Callable[[DataFrame], DataFrame] | None = None,
+    match_by: Sequence[str] | None = None,
 ) -> Iterator[Merge]:
     """Look up the stored rows that share their ``keys``, nulls equal, with the batch, or else those ``concerned``.
 
-    The table has one row for each key. The search scans only the columns that it needs, and whole rows are then
-    read from just the folders and partitions where it found any. The batch should be a stored table: that tells
-    Spark its size, so that a small one is broadcast and the table is not shuffled.
+    The table has one row for each key; with ``match_by``, rows need to share only those of the keys. The search
+    scans only the columns that it needs, and whole rows are then read from just the folders and partitions where it
+    found any. The batch should be a stored table. A small one is broadcast, and the table is not shuffled. A large
+    one meets the table in a shuffle of hashes, and only the rows that are likely to match are shuffled whole.
     """
-    version = table.current()
-    concerned = concerned or (lambda rows: join_nulls_equal(rows, batch.select(*keys), keys, "semi"))
-    place, places = F.concat_ws("/", ORIGIN, *table.partition_by), []
-    if version.paths:
-        places = [found for (found,) in concerned(version.read_with_origin()).select(place).distinct().collect()]
-    if not places:
-        yield Merge(version, keys, no_rows(table.spark, version.schema if version.number else batch.schema))
-        return
-    with materialised(concerned(version.read_with_origin().where(place.isin(places))), "matched-rows") as stored:
-        yield Merge(version, keys, stored)
+    version, match_by = table.current(), match_by or keys
+    is_large = bool(version.paths) and not concerned and batch.count() > BROADCAST_ROWS
+    with ExitStack() as scratch:
+        if is_large:
+            held, arriving = (key_hashes(rows, match_by).distinct() for rows in (version.read(), batch))
+            shared = scratch.enter_context(materialised(held.join(arriving.hint("merge"), "key_hash"), "shared-keys"))
+
+        def sharing_keys(rows: DataFrame) -> DataFrame:
+            wanted = batch.select(*match_by)
+            if is_large:
+                rows, wanted = (split_by_hashes(side, shared, match_by)[0].hint("merge") for side in (rows, wanted))
+            return join_nulls_equal(rows, wanted, match_by, "semi")
+
+        concerned = concerned or sharing_keys
+        place, places = F.concat_ws("/", ORIGIN, *table.partition_by), []
+        if version.paths:
+            places = [found for (found,) in concerned(version.read_with_origin()).select(place).distinct().collect()]
+        if not places:
+            yield Merge(version, keys, no_rows(table.spark, version.schema if version.number else batch.schema))
+            return
+        with materialised(concerned(version.read_with_origin().where(place.isin(places))), "matched-rows") as stored:
+            yield Merge(version, keys, stored, is_large)
 
 
 @dataclass(frozen=True)
@@ -53,6 +72,7 @@ class Merge:
     version: Version
     keys: Sequence[str]
     _stored: DataFrame
+    _is_large: bool = False
 
     @property
     def has_matches(self) -> bool:
@@ -62,10 +82,20 @@ class Merge:
     def matched(self) -> DataFrame:
         return self._stored.drop(ORIGIN)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored ``rows`` that have to be compared with the matched ones, and others that share no key with those.
+
+        If the batch is large, a join with the first part broadcasts neither side.
+        """
+        if not self._is_large:
+            return rows, rows.where(F.lit(False))
+        contested, new = split_by_hashes(rows, key_hashes(self._stored, self.keys), self.keys)
+        return contested.hint("merge"), new
+
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Commit ``rows``, each in place of the matched row with its key. Other matched rows stay."""
         staged = self.version.amend(rows, notes=notes)
-        added_keys = staged.read_added().select(*self.keys)
+        added_keys, _ = self.split(staged.read_added().select(*self.keys))
         return self._commit(staged, join_nulls_equal(self._stored, added_keys, self.keys, "semi"))
 
     def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> Version:
@@ -73,8 +103,10 @@ class Merge:
         if not self.has_matches:
             return self.upsert(rows, notes)
         with materialised(rows, "merged-rows") as rows:
-            staged = self.version.amend(join_nulls_equal(rows, self.matched, rows.columns, "anti"), notes=notes)
-            return self._commit(staged, join_nulls_equal(self._stored, rows, rows.columns, "anti"))
+            contested, new = self.split(rows)
+            changed = join_nulls_equal(contested, self.matched, rows.columns, "anti")
+            staged = self.version.amend(changed.unionByName(new), notes=notes)
+            return self._commit(staged, join_nulls_equal(self._stored, contested, rows.columns, "anti"))
 
     def _commit(self, staged: Version, replaced: DataFrame) -> Version:
         if self.version.number and staged.read_added().isEmpty():
