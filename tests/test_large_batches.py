@@ -1,9 +1,11 @@
 """What merges and the line history move when a batch is large. All orders and tweets are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bronze_sales, bronze_tweets, order_line, rows_of, traffic, tweet
 from tillvoice.plans import history
+from tillvoice.plans.merges import merge_sales, merge_tweets
 
 ROWS = 30_000
 
@@ -32,3 +34,19 @@ def test_the_history_does_not_shuffle_whole_lines_that_were_sent_once(spark, lak
         (1, 2.0, None, ROWS),
     }
     assert 0 < moved["shuffled_bytes"] < ROWS * 256
+
+
+@pytest.mark.parametrize(
+    "name, merge_into, bronze, row, key",
+    [
+        ("silver.sales", merge_sales, bronze_sales, order_line, "order_id"),
+        ("silver.tweets", merge_tweets, bronze_tweets, tweet, "tweet_id"),
+    ],
+)
+def test_a_merge_does_not_collect_the_keys_of_a_large_batch(spark, lake, name, merge_into, bronze, row, key):
+    table, later = lake.table(name), row(kafka_timestamp=at(days=1))
+    merge_into(table, many(bronze(spark, row()), range(-50, 100), **{key: 64}), {})
+    with traffic(spark) as moved:
+        merge_into(table, many(bronze(spark, later), range(ROWS), **{key: 64}), {})
+    assert rows_of(table.read().groupBy("kafka_timestamp").count()) == [(at(), 50), (at(days=1), ROWS)]
+    assert 0 < moved["collected_bytes"] < ROWS * 64 / 2

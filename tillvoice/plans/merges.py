@@ -33,7 +33,9 @@ def merge_tweets(table: Table, bronze: DataFrame, notes: Notes, rules: KeywordRu
         materialised(silver.surviving_tweets(bronze), "tweet-batch") as arrivals,
         merging(table, arrivals, TWEET_KEY) as merge,
     ):
-        return merge.upsert(silver.enrich_tweets(winners(arrivals, merge.matched, TWEET_KEY, TWEETS), rules), notes)
+        contested, new = merge.split(arrivals)
+        changed = winners(contested, merge.matched, TWEET_KEY, TWEETS).unionByName(new)
+        return merge.upsert(silver.enrich_tweets(changed, rules), notes)
 
 
 def merge_sales(
@@ -48,7 +50,9 @@ def merge_sales(
         merging(table, arrivals, SALES_KEY) as merge,
     ):
         if merge.has_matches:
-            arrivals = winners(arrivals, _as_sent(merge.matched, arrivals, built_from), SALES_KEY, SALES)
+            contested, new = merge.split(arrivals)
+            rivals = _as_sent(merge.matched, contested, built_from)
+            arrivals = winners(contested, rivals, SALES_KEY, SALES).unionByName(new)
         lines = silver.enrich_sales(arrivals.withColumn("_sent", F.struct(*_RETYPED)))
         return merge.upsert((lines.withColumn(AS_SENT, F.col("_sent")) if keep_as_sent else lines).drop("_sent"), notes)
 
