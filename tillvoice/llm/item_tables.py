@@ -8,7 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import document_keys, in_slices, map_batches, reduce_rows, run_starts
+from tillvoice.llm.batches import (
+    Columns,
+    as_lists,
+    document_keys,
+    from_lists,
+    in_slices,
+    map_batches,
+    map_groups,
+    reduce_rows,
+    run_starts,
+)
 from tillvoice.llm.documents import KEY, KEY_SCHEMA, keyed
 from tillvoice.sources.scratch import materialise
 
@@ -17,6 +27,10 @@ ItemsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BROADCAST_ITEMS = 1_000_000
 _COUNTING_SLICE_BYTES = 4 << 20
+# The items that are not broadcast are dealt to shards with up to about so many occurrences each.
+_SHARD_OCCURRENCES = 1_000_000
+_MIN_SHARDS = 64
+_QUESTION = ("slice", "shard", "items", "rows", "times")
 
 
 def count_items(docs: DataFrame, items_of: ItemsOf, learn_from: Column) -> DataFrame:
@@ -45,9 +59,12 @@ def sum_over_items(
 
     ``table`` has a row for every ``item`` of the documents, with its ``occurrences``. At most ``broadcast_items``
     of the commonest are looked up where the texts lie, which settles nearly all occurrences and every hot key.
-    The others are joined to the whole table, so the bound changes no result.
+    The others are asked of the table's shards, in one row for each slice of texts and shard, so the bound changes
+    no result.
     """
-    common = _commonest(table, broadcast_items).select("item", *values).toArrow()
+    is_common, rare_occurrences = _commonest(table, broadcast_items)
+    shards = max(_MIN_SHARDS, -(-rare_occurrences // _SHARD_OCCURRENCES))
+    common = table.where(is_common).select("item", *values).toArrow()
     # An item that is not found has place -1, which is the zero at the end.
     columns = {name: np.append(common[name].to_numpy(), 0.0) for name in values}
     shared = docs.sparkSession.sparkContext.broadcast((common["item"].to_numpy(), columns))
@@ -58,35 +75,84 @@ def sum_over_items(
             items, offsets = items_of(batch["text"])
             places = known.get_indexer(items)
             sums = {name: reduce_rows(np.add, column[places], offsets) for name, column in columns.items()}
-            yield {**document_keys(batch), "rare_item": pa.nulls(len(batch)), "times": np.diff(offsets), **sums}
+            subtotals = {**document_keys(batch), "row": batch["row"], "n_items": np.diff(offsets), **sums}
+            yield {**subtotals, **dict.fromkeys(_QUESTION, pa.nulls(len(batch)))}
 
             missed = np.flatnonzero(places < 0)
-            rows = np.searchsorted(offsets, missed, side="right") - 1
-            rare = items[missed][np.lexsort((items[missed], rows))]
-            first = np.flatnonzero(run_starts(rows) | run_starts(rare))
-            times, unknown = np.diff(first, append=len(rare)), dict.fromkeys(columns, pa.nulls(len(first)))
-            yield {**document_keys(batch, rows[first]), "rare_item": rare[first], "times": times, **unknown}
-
-    # A document gives one subtotal, and a row for each of its rare items.
-    schema = ", ".join([KEY_SCHEMA, "rare_item long, times long", *(f"{name} double" for name in values)])
-    parts = map_batches(keyed(docs), look_up, schema)
-    is_subtotal = F.col("rare_item").isNull()
-    joined = parts.join(table, F.coalesce("rare_item", F.xxhash64(*KEY)) == table["item"], "left")
-    copies = F.count_if(is_subtotal)
-    totals = [
-        (F.sum(F.when(is_subtotal, parts[name]).otherwise(F.col("times") * table[name])) / copies).alias(name)
-        for name in values
-    ]
-    n_items = F.max(F.when(is_subtotal, F.col("times")))
-    return joined.groupBy(*KEY).agg(copies.alias("copies"), n_items.alias("n_items"), *totals)
-
-
-def _commonest(table: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, cut off by a histogram of no more than 512 bins rather than by a sort."""
+            if len(missed):
+                rows = batch["row"].to_numpy()[np.searchsorted(offsets, missed, side="right") - 1]
+                questions = _questions(items[missed], rows, shards)
+                yield {**questions, **dict.fromkeys(subtotals, pa.nulls(len(questions["shard"])))}
+
+    schema = (
+        f"{KEY_SCHEMA}, row long, n_items long, {_declared(values, 'double')}, "
+        "slice long, shard long, items array<long>, rows array<long>, times array<long>"
+    )
+    # Once stored, the rows keep their numbers however often a later task is retried.
+    numbered = keyed(docs, F.monotonically_increasing_id().alias("row"))
+    parts = materialise(map_batches(numbered, look_up, schema), "item-subtotals")
+    subtotals = parts.dropna(subset="row").drop(*_QUESTION)
+    rare = _rare_sums(parts.dropna(subset="shard").select(*_QUESTION), table.where(~is_common), values, shards)
+    joined = subtotals.join(rare.select("row", F.struct(*values).alias("rare")), "row", "left")
+    totals = [F.avg(F.col(name) + F.zeroifnull(F.col("rare")[name])).alias(name) for name in values]
+    return joined.groupBy(*KEY).agg(F.count("*").alias("copies"), F.max("n_items").alias("n_items"), *totals)
+
+
+def _questions(items: np.ndarray, rows: np.ndarray, shards: int) -> Columns:
+    """For each shard: the ``items`` that a slice needs from it, the ``rows`` that hold them, and how many ``times``."""
+    order = np.lexsort((items, rows, _shard_of(items, shards)))
+    items, rows = items[order], rows[order]
+    first = np.flatnonzero(run_starts(rows) | run_starts(items))
+    asked = {"items": items[first], "rows": rows[first], "times": np.diff(first, append=len(items))}
+    shard = _shard_of(asked["items"], shards)
+    starts = np.flatnonzero(run_starts(shard))
+    lists = {name: as_lists(column, np.append(starts, len(shard))) for name, column in asked.items()}
+    # Any of its rows names a slice.
+    return {"slice": np.full(len(starts), rows[0]), "shard": shard[starts], **lists}
+
+
+def _rare_sums(questions: DataFrame, table: DataFrame, values: Sequence[str], shards: int) -> DataFrame:
+    """Answer ``_questions`` shard by shard, and add the answers up slice by slice: the sums of each ``row``."""
+
+    def answer(batch):
+        held, asked = batch.filter(batch["item"].is_valid()), batch.filter(batch["item"].is_null())
+        (items, offsets), times = from_lists(asked["items"]), asked["times"].flatten().to_numpy()
+        places = pd.Index(held["item"].to_numpy()).get_indexer(items.to_numpy())
+        found = {name: as_lists(np.append(held[name].to_numpy(), 0.0)[places] * times, offsets) for name in values}
+        yield {"slice": asked["slice"], "rows": asked["rows"], **found}
+
+    def add_up(batch):
+        rows, row_of = np.unique(batch["rows"].flatten().to_numpy(), return_inverse=True)
+        yield {"row": rows, **{name: np.bincount(row_of, batch[name].flatten().to_numpy()) for name in values}}
+
+    entries = table.select(_shard_of(F.col("item"), shards).alias("shard"), "item", *values)
+    # Empty rather than null, since long runs of null lists are slow to convert to Arrow.
+    no_lists = dict.fromkeys(("items", "rows", "times"), F.array().cast("array<long>"))
+    both = questions.unionByName(entries.withColumns(no_lists), allowMissingColumns=True)
+    answers = map_groups(both, ["shard"], answer, f"slice long, rows array<long>, {_declared(values, 'array<double>')}")
+    return map_groups(answers, ["slice"], add_up, f"row long, {_declared(values, 'double')}")
+
+
+def _shard_of(items: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+    """Dividing by a prime first lets all bytes of an item count, not just the lowest."""
+    remainder = F.pmod if isinstance(items, Column) else np.mod
+    return remainder(items, 1_000_000_007) % shards
+
+
+def _declared(names: Sequence[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+def _commonest(table: DataFrame, limit: int) -> tuple[Column, int]:
+    """A condition that at most ``limit`` rows meet, and the occurrences of all others.
+
+    The cut is found in a histogram of no more than 512 bins rather than by a sort.
+    """
     level = F.floor(F.log2("occurrences") * 8)
+    bins = sorted(table.groupBy(level).agg(F.count("*"), F.sum("occurrences")).collect(), reverse=True)
     taken = 0
-    for first_left_out, rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+    for place, (first_left_out, rows, _) in enumerate(bins):
         taken += rows
         if taken > limit:
-            return table.where(level > first_left_out)
-    return table
+            return level > first_left_out, sum(occurrences for *_, occurrences in bins[place:])
+    return F.lit(True), 0
