@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bronze_sales, bronze_tweets, order_line, rows_of, traffic, tweet
+from tests.support import assert_matches_sql, at, bronze_sales, bronze_tweets, order_line, rows_of, traffic, tweet
 from tillvoice.plans import history
+from tillvoice.plans.build import Build
 from tillvoice.plans.merges import merge_sales, merge_tweets
+from tillvoice.queries import lifecycle
+from tillvoice.sources import merge
 
 ROWS = 30_000
 
@@ -50,3 +53,18 @@ def test_a_merge_does_not_collect_the_keys_of_a_large_batch(spark, lake, name, m
         merge_into(table, many(bronze(spark, later), range(ROWS), **{key: 64}), {})
     assert rows_of(table.read().groupBy("kafka_timestamp").count()) == [(at(), 50), (at(days=1), ROWS)]
     assert 0 < moved["collected_bytes"] < ROWS * 64 / 2
+
+
+def test_streamed_gold_is_the_same_when_no_batch_is_broadcast(spark, folders, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    readings = lifecycle.catalog_follows_gold(spark, folders["awkward"])
+    assert_matches_sql(readings.toArrow(), "catalog_follows_gold", folders["awkward"])
+
+
+def test_a_build_shuffles_a_line_without_a_copy_only_to_its_month(spark, lake):
+    lines = many(bronze_sales(spark, order_line()), range(ROWS), order_id=16, product_name=256)
+    corrections = many(bronze_sales(spark, order_line(kafka_timestamp=at(days=1), sales=2.0)), range(100), order_id=16)
+    with traffic(spark) as moved:
+        sales, _ = Build(lake).stage_silver(lines.union(corrections), bronze_tweets(spark, tweet()))
+    assert set(rows_of(sales.read().groupBy("sales").count())) == {(10.0, ROWS - 100), (2.0, 100)}
+    assert 0 < moved["shuffled_bytes"] < 2 * ROWS * 256

@@ -14,7 +14,7 @@ from tillvoice.functions.lexicon import BUILT_IN_RULES, KeywordRules
 from tillvoice.functions.numbers import finite_or_null, is_positive_amount
 from tillvoice.functions.text import word_count
 from tillvoice.layers.labels import LABELS, with_labels
-from tillvoice.operators.dedup import columns_of_greatest, keep_greatest
+from tillvoice.operators.dedup import columns_of_greatest, keep_greatest, split_by_repeats
 from tillvoice.operators.frames import no_rows
 from tillvoice.schemas import SALES, TWEETS, Feed
 
@@ -70,9 +70,15 @@ def enrich_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(bronze: DataFrame, feed: Feed = SALES) -> DataFrame:
-    """Silver sales from bronze order lines."""
-    return enrich_sales(surviving_sales(bronze, feed))
+def clean_sales(bronze: DataFrame, feed: Feed = SALES, is_stored: bool = False) -> DataFrame:
+    """Silver sales from bronze order lines.
+
+    Bronze that ``is_stored`` is read more than once, which spares the lines without a copy the shuffle.
+    """
+    if not is_stored:
+        return enrich_sales(surviving_sales(bronze, feed))
+    repeated, single = split_by_repeats(bronze.select(*feed.bronze_schema.names).where(is_sale()), SALES_KEY)
+    return enrich_sales(single.unionByName(surviving_sales(repeated, feed)))
 
 
 def clean_sales_columns(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -54,15 +54,16 @@ class Build:
         return preview
 
     def stage_silver(self, sales: DataFrame | None = None, tweets: DataFrame | None = None) -> list[Version]:
-        """Write the silver tables that this run lacks, without committing them."""
+        """Write the silver tables that this run lacks, from stored bronze rows, without committing them."""
 
         def stage(name: str, stored: Version, notes: Notes) -> Version:
             given = sales if name == "silver.sales" else tweets
             if given is None:
                 bronze = self.lake.table(name.replace("silver", "bronze")).committed()
                 given, notes = bronze.read(), {**notes, BRONZE_VERSION: bronze.number}
-            cleaned = silver.clean_sales(given) if name == "silver.sales" else silver.clean_tweets(given, self.rules)
-            return stored.stage(cleaned, notes)
+            if name == "silver.sales":
+                return stored.stage(silver.clean_sales(given, is_stored=True), notes)
+            return stored.stage(silver.clean_tweets(given, self.rules), notes)
 
         return self._stage(SILVER_TABLES, stage)
 
