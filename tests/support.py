@@ -126,7 +126,7 @@ def plan_of(result):
 
 @contextmanager
 def traffic(spark):
-    """Filled after the block: the ``shuffled_rows``, ``shuffled_bytes`` and ``collected_bytes`` of its jobs."""
+    """Filled after the block: its jobs' ``read_rows``, ``shuffled_rows``, ``shuffled_bytes``, ``collected_bytes``."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield totals
@@ -135,6 +135,7 @@ def traffic(spark):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(
+                read_rows=stage.inputRecords(),
                 shuffled_rows=stage.shuffleWriteRecords(),
                 shuffled_bytes=stage.shuffleWriteBytes(),
                 collected_bytes=stage.resultSize(),

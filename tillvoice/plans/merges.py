@@ -73,4 +73,6 @@ def _as_sent(stored: DataFrame, arrivals: DataFrame, built_from: DataFrame | Non
     if tied.isEmpty():
         return lines
     originals = silver.surviving_sales(join_nulls_equal(built_from, tied, moment, "semi"))
-    return join_nulls_equal(lines, originals.select(*SALES_KEY), SALES_KEY, "anti").unionByName(originals)
+    whole = F.struct(*lines.columns)
+    paired = join_nulls_equal(lines, originals.select(*SALES_KEY, whole.alias("_original")), SALES_KEY, "left")
+    return paired.select(F.coalesce("_original", whole).alias("_line")).select("_line.*")

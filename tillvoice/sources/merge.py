@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.frames import join_nulls_equal, key_hashes, no_rows, split_by_hashes
@@ -24,6 +24,7 @@ FOLD_SHARE = 0.2
 MAX_SUPERSEDED_FOLDERS = 50
 # No larger batch is broadcast. Spark goes by a share of the compressed files, and would collect millions of keys.
 BROADCAST_ROWS = 25_000
+_PLACE = "place"
 
 
 @contextmanager
@@ -36,17 +37,16 @@ def merging(
 ) -> Iterator[Merge]:
     """Look up the stored rows that share their ``keys``, nulls equal, with the batch, or else those ``concerned``.
 
-    The table has one row for each key; with ``match_by``, rows need to share only those of the keys. The search
-    scans only the columns that it needs, and whole rows are then read from just the folders and partitions where it
-    found any. The batch should be a stored table. A small one is broadcast, and the table is not shuffled. A large
-    one meets the table in a shuffle of hashes, and only the rows that are likely to match are shuffled whole.
+    The table has one row for each key; with ``match_by``, rows need to share only those of the keys. The batch should
+    be a stored table. A small one is broadcast, and the table is not shuffled. A large one meets the table in a
+    shuffle of hashes, and only the rows that are likely to match are shuffled whole.
     """
-    version, match_by = table.current(), match_by or keys
+    version, match_by, places = table.current(), match_by or keys, None
     is_large = bool(version.paths) and not concerned and batch.count() > BROADCAST_ROWS
     with ExitStack() as scratch:
         if is_large:
-            held, arriving = (key_hashes(rows, match_by).distinct() for rows in (version.read(), batch))
-            shared = scratch.enter_context(materialised(held.join(arriving.hint("merge"), "key_hash"), "shared-keys"))
+            shared = scratch.enter_context(materialised(_shared_hashes(version, batch, keys, match_by), "shared-keys"))
+            places = shared.select(_PLACE) if _PLACE in shared.columns else None
 
         def sharing_keys(rows: DataFrame) -> DataFrame:
             wanted = batch.select(*match_by)
@@ -54,17 +54,52 @@ def merging(
                 rows, wanted = (split_by_hashes(side, shared, match_by)[0].hint("merge") for side in (rows, wanted))
             return join_nulls_equal(rows, wanted, match_by, "semi")
 
-        concerned = concerned or sharing_keys
-        place, places = F.concat_ws("/", ORIGIN, *table.partition_by), []
-        if version.paths:
-            places = [found for (found,) in concerned(version.read_with_origin()).select(place).distinct().collect()]
-        if not places:
+        stored = scratch.enter_context(_looked_up(version, concerned or sharing_keys, places))
+        if stored is None:
             yield Merge(version, keys, no_rows(table.spark, version.schema if version.number else batch.schema))
-            return
-        with materialised(concerned(version.read_with_origin().where(place.isin(places))), "matched-rows") as stored:
+        else:
             yield Merge(version, keys, stored, is_large)
 
 
+def _place(table: Table) -> Column:
+    """A hash of a row's folder and partition. Under a filter on it, Spark does not open the files of other places."""
+    return F.hash(ORIGIN, *table.partition_by)
+
+
+def _shared_hashes(version: Version, batch: DataFrame, keys: Sequence[str], match_by: Sequence[str]) -> DataFrame:
+    """The ``key_hashes`` that table and batch have in common. A whole key has one row, and comes with its place."""
+    arriving = key_hashes(batch, match_by)
+    if set(match_by) != set(keys):
+        return key_hashes(version.read(), match_by).distinct().join(arriving.distinct().hint("merge"), "key_hash")
+    placed = F.xxhash64(*match_by).alias("key_hash"), _place(version.table).alias(_PLACE)
+    return version.read_with_origin().select(*placed).join(arriving.hint("merge"), "key_hash", "semi")
+
+
+@contextmanager
+def _looked_up(
+    version: Version, concerned: Callable[[DataFrame], DataFrame], places: DataFrame | None = None
+) -> Iterator[DataFrame | None]:
+    """The rows ``concerned`` as a scratch table, or None if there are none.
+
+    Whole rows are read from just the ``places`` that hold any. Unless those are given, or the table has only one,
+    they are found by a scan of the few columns that the search needs.
+    """
+    if not version.paths:
+        yield None
+        return
+    rows, place = version.read_with_origin(), _place(version.table)
+    has_one_place = len(version.paths) == 1 and not version.table.partition_by
+    if not has_one_place:
+        places = concerned(rows).select(place) if places is None else places
+        found = [number for (number,) in places.distinct().collect()]
+        if not found:
+            yield None
+            return
+        rows = rows.where(place.isin(found))
+    with materialised(concerned(rows), "matched-rows") as stored:
+        yield None if has_one_place and stored.isEmpty() else stored
+
+
 @dataclass(frozen=True)
 class Merge:
     """A merge under way, which ends with one call of ``upsert`` or ``replace_with``."""
@@ -111,11 +146,13 @@ class Merge:
     def _commit(self, staged: Version, replaced: DataFrame) -> Version:
         if self.version.number and staged.read_added().isEmpty():
             staged = staged.only(self.version.paths)
-        if not self.has_matches or replaced.isEmpty():
+        # Asking the written rows whether there are any spares a second run of the join behind them.
+        noted = staged.supersede(replaced, self.keys) if self.has_matches else None
+        if not noted or noted.changes_since(staged).removed.isEmpty():
             unchanged = replace(staged, number=self.version.number, schema=self.version.schema) == self.version
             return self.version if unchanged else staged.commit()
 
-        merged, table = staged.supersede(replaced, self.keys).commit(), self.version.table
+        merged, table = noted.commit(), self.version.table
         superseded = merged.read_superseded().count()
         if superseded > FOLD_ROWS and superseded > FOLD_SHARE * replace(merged, superseded=()).read().count():
             return table.overwrite(merged.read(), merged.notes)
