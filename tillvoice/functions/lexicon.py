@@ -24,7 +24,7 @@ class Lexicon:
     """Labelled keyword lists in order of precedence, and the label of a text that matches none."""
 
     lists: tuple[tuple[str, tuple[str, ...]], ...]
-    default: str
+    default: str | None
 
     @classmethod
     def of(cls, lists: Mapping[str, Sequence[str]], default: str) -> Lexicon:

@@ -1,6 +1,7 @@
 """Labelling rows that have a ``text`` column, by keyword lists in code or by rules in a table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,32 @@ def _keyword_columns(rules: KeywordRules) -> dict[str, Column]:
     }
 
 
-def with_labels(rows: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFrame:
+@lru_cache(maxsize=16)
+def _category_steps(rules: KeywordRules) -> list[tuple[str, Column]]:
+    """The two category labels in steps, each of which tries one keyword list on the rows that have no label yet."""
+    steps = []
+    for name, whole in (("complaint_category", rules.complaints), ("product_category", rules.products)):
+        parts = [replace(whole, lists=(one,), default=None) for one in whole.lists[:-1]]
+        parts.append(replace(whole, lists=whole.lists[-1:]))
+        first, *later = (rules.first_match(F.col("_folded"), part) for part in parts)
+        steps += [(name, first), *((name, F.coalesce(name, label)) for label in later)]
+    return steps
+
+
+def with_labels(rows: DataFrame, rules: KeywordRules = BUILT_IN_RULES, to_store: bool = False) -> DataFrame:
     """Add the three labels, and the counts of negative and positive words behind the sentiment.
 
     Works on batches and streams. Labels that a caller does not select are never computed.
+
+    Rows ``to_store`` need all labels, and get them one keyword list at a time. Otherwise all searches are compiled
+    to one method, and optimising that can take the JVM gigabytes beyond an executor's heap.
     """
     folded = evaluate_once(rows, "_folded", lexicon.fold(F.col("text")))
-    return folded.withColumns(_keyword_columns(rules)).drop("_folded")
+    labelled = folded.withColumns(_keyword_columns(rules))
+    if to_store:
+        for name, step in _category_steps(rules):
+            labelled = evaluate_once(labelled, name, step)
+    return labelled.drop("_folded")
 
 
 def label_by_rule_table(tweets: DataFrame, rules: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -96,9 +96,9 @@ def surviving_tweets(bronze: DataFrame, feed: Feed = TWEETS) -> DataFrame:
     return keep_greatest(tweets, TWEET_KEY, first_by=["kafka_timestamp"])
 
 
-def enrich_tweets(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> DataFrame:
+def enrich_tweets(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES, to_store: bool = False) -> DataFrame:
     """Add the three labels, the size of the text, and the creation date where it is in ISO form."""
-    return with_labels(tweets, rules).select(
+    return with_labels(tweets, rules, to_store).select(
         *tweets.columns,
         *LABELS,
         F.length("text").alias("text_length"),
@@ -108,6 +108,8 @@ def enrich_tweets(tweets: DataFrame, rules: KeywordRules = BUILT_IN_RULES) -> Da
     )
 
 
-def clean_tweets(bronze: DataFrame, rules: KeywordRules = BUILT_IN_RULES, feed: Feed = TWEETS) -> DataFrame:
+def clean_tweets(
+    bronze: DataFrame, rules: KeywordRules = BUILT_IN_RULES, feed: Feed = TWEETS, to_store: bool = False
+) -> DataFrame:
     """Silver tweets from bronze tweets."""
-    return enrich_tweets(surviving_tweets(bronze, feed), rules)
+    return enrich_tweets(surviving_tweets(bronze, feed), rules, to_store)

@@ -63,7 +63,7 @@ class Build:
                 given, notes = bronze.read(), {**notes, BRONZE_VERSION: bronze.number}
             if name == "silver.sales":
                 return stored.stage(silver.clean_sales(given, is_stored=True), notes)
-            return stored.stage(silver.clean_tweets(given, self.rules), notes)
+            return stored.stage(silver.clean_tweets(given, self.rules, to_store=True), notes)
 
         return self._stage(SILVER_TABLES, stage)
 

@@ -35,7 +35,7 @@ def merge_tweets(table: Table, bronze: DataFrame, notes: Notes, rules: KeywordRu
     ):
         contested, new = merge.split(arrivals)
         changed = winners(contested, merge.matched, TWEET_KEY, TWEETS).unionByName(new)
-        return merge.upsert(silver.enrich_tweets(changed, rules), notes)
+        return merge.upsert(silver.enrich_tweets(changed, rules, to_store=True), notes)
 
 
 def merge_sales(
