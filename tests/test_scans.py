@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bronze_sales, frame, order_line, rows_of, traffic
-from tillvoice.layers import silver
+from tests.support import assert_rows, at, bronze_sales, bronze_tweets, frame, order_line, rows_of, traffic, tweet
+from tillvoice.layers import gold, silver
+from tillvoice.plans.build import GOLD_TABLES, Build
 from tillvoice.plans.merges import merge_sales
+from tillvoice.reports import runs
 from tillvoice.sources import merge as merges
 from tillvoice.sources.lake import Table
 from tillvoice.sources.merge import merging
@@ -79,3 +81,45 @@ def test_ties_with_stored_lines_are_settled_in_one_scan_of_bronze(spark, lake, a
     expected = {("kept", 10.0), (None, 10.0), ("not in bronze", 2.0), ("overtaken", 3.0)}
     assert set(rows_of(table.read(), "order_id", "sales")) == expected
     assert ROWS < moved["read_rows"] < 1.1 * ROWS
+
+
+def test_gold_tables_share_their_scans_and_equal_those_computed_singly(spark, lake):
+    lines = [
+        order_line(product_id="1"),
+        order_line(product_id="2", category="Furniture", customer_id="C1", profit=1.0),
+        order_line(product_id="3", category="Furniture", customer_id="C1", region="West", discount=0.2),
+        order_line(product_id="4", category="Unknown", customer_id="", region="East", profit=-2.0),
+        order_line(product_id="5", region="East", customer_id="C1"),
+    ]
+    posts = [tweet(), tweet(), tweet(text="my desk is very late"), tweet(author_id=None), tweet(text=None)]
+    sales = lake.table("silver.sales").overwrite(silver.enrich_sales(numbered(bronze_sales(spark, *lines), "order_id")))
+    labelled = numbered(silver.enrich_tweets(bronze_tweets(spark, *posts)), "tweet_id")
+    singly = gold.Tables(sales.read(), lake.table("silver.tweets").overwrite(labelled).read())
+    with traffic(spark) as moved:
+        staged = dict(zip(GOLD_TABLES, Build(lake).stage_gold(), strict=True))
+    for name, version in staged.items():
+        assert_rows(version.read(), rows_of(singly.compute(name)))
+    people = rows_of(staged["gold.sales_vs_complaints"].read(), "category", "unique_customers", "complaint_customers")
+    assert set(people) == {(None, 1, 0), ("Furniture", 1, 1), ("Unknown", 1, 0)}
+    # The tweets are counted by cell, counted by product, and copied to tweets_detail.
+    assert 0 < moved["read_rows"] // ROWS <= len(lines) + 3 * len(posts)
+
+
+def test_control_totals_read_only_new_rows_unless_some_were_replaced(spark, lake):
+    table, schema = lake.table("test.sales"), "id long, sales double"
+    first = table.overwrite(spark.range(ROWS).selectExpr("id", "if(id = 0, 1e300, 1.0D) AS sales"))
+    known = runs.table_totals("test.sales", first.read())
+    known = frame(spark, known.schema, known.collect())
+
+    def totals(version):
+        with traffic(spark) as moved:
+            found = rows_of(runs.totals_since("test.sales", version, first, known).drop("table_name"))
+        return *found, moved["read_rows"]
+
+    assert totals(first) == ((ROWS, 1e300, None), 0)
+    assert totals(table.append(frame(spark, schema, []))) == ((ROWS, 1e300, None), 0)
+    assert totals(table.append(frame(spark, schema, [(None, None)] * 2))) == ((ROWS + 2, 1e300, None), 2)
+    correction = frame(spark, schema, [(0, 1.0)])
+    with merging(table, correction, ["id"]) as merge:
+        assert totals(merge.upsert(correction))[0] == (ROWS + 2, ROWS, None)
+    assert totals(table.overwrite(correction)) == ((1, 1.0, None), 1)

@@ -1,20 +1,24 @@
 """Gold: the four reporting tables, computed from silver rows.
 
 Sales and complaints are each aggregated before they meet. The complaint side then has at most one row
-per pair of keyword labels, whatever the size of the data, and so is safe to broadcast.
+per pair of keyword labels, whatever the size of the data, and so is safe to collect and broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.numbers import per_hundred
 from tillvoice.layers.labels import has_known_product, is_defect, is_negative
+from tillvoice.operators.frames import local_table
 from tillvoice.schemas import GOLD
+from tillvoice.sources.scratch import materialised
 
 CELL = ("product_category", "complaint_category")
 
@@ -39,40 +43,80 @@ class RegionRule:
 HOME_REGIONS = RegionRule({"Furniture": "West", "Technology": "Central"}, default="East")
 
 
-def product_complaints(tweets: DataFrame) -> DataFrame:
+class Totals(NamedTuple):
+    """Silver added up at the four levels from which the gold tables are put together."""
+
+    sold_by_region: DataFrame
+    sold_by_category: DataFrame
+    heard_by_cell: DataFrame
+    heard_by_product: DataFrame
+
+    @classmethod
+    def of(cls, sales: DataFrame, tweets: DataFrame) -> Totals:
+        """For a single table: each level that is used scans silver, for no more columns than it needs."""
+        by_product = tweets.groupBy("product_category")
+        return cls(
+            sales.groupBy("region", "category").agg(*_sales_totals()),
+            sales.groupBy("category").agg(*_sales_totals()),
+            tweets.groupBy(*CELL).agg(*_complaint_counts()),
+            by_product.agg(*_complaint_counts(), *severity_counts()),
+        )
+
+
+@contextmanager
+def shared_totals(sales: DataFrame, tweets: DataFrame) -> Iterator[Totals]:
+    """``Totals`` for several tables: sales are scanned once, and cells counted once. They last as long as the block."""
+    unshared = Totals.of(sales, tweets)
+    cells = unshared.heard_by_cell
+    cells = local_table(tweets.sparkSession, cells.collect(), cells.schema).coalesce(1)
+    with materialised(_sold_at_both_levels(sales), "sales-totals") as sold:
+        subtotal = F.col("is_subtotal")
+        yield Totals(sold.where(~subtotal), sold.where(subtotal), cells, unshared.heard_by_product)
+
+
+def product_complaints(tweets: DataFrame, totals: Totals | None = None) -> DataFrame:
     """Tweets and distinct authors for each known product and complaint category."""
-    cells = tweets.where(has_known_product()).groupBy(*CELL)
-    return cells.agg(*_complaint_counts(authors_as="unique_customers"))
+    cells = totals.heard_by_cell if totals else tweets.groupBy(*CELL).agg(*_complaint_counts())
+    return cells.where(has_known_product()).select(
+        *CELL, "total_complaints", F.col("authors").alias("unique_customers")
+    )
 
 
-def regional_analysis(sales: DataFrame, tweets: DataFrame, regions: RegionRule = HOME_REGIONS) -> DataFrame:
+def regional_analysis(
+    sales: DataFrame, tweets: DataFrame, regions: RegionRule = HOME_REGIONS, totals: Totals | None = None
+) -> DataFrame:
     """Sales by region and category, beside each kind of complaint assigned there.
 
     A group's sales figures repeat on each of its rows, so they must not be added up over this table.
     ``total_orders`` counts order lines.
     """
-    sold = sales.groupBy("region", "category").agg(
-        *_sales_totals(lines_as="total_orders"), F.avg("profit_margin").alias("avg_profit_margin")
+    totals, product = totals or Totals.of(sales, tweets), F.col("product_category")
+    sold = totals.sold_by_region.withColumnRenamed("order_count", "total_orders").select(
+        "region", "category", "total_sales", "total_profit", "total_orders", "avg_profit_margin"
+    )
+    heard = totals.heard_by_cell.select(
+        regions.region_of(product).alias("region"),
+        product.alias("category"),
+        "complaint_category",
+        "total_complaints",
+        F.col("authors").alias("unique_complainers"),
     )
-    product = F.col("product_category")
-    heard = tweets.groupBy(
-        regions.region_of(product).alias("region"), product.alias("category"), "complaint_category"
-    ).agg(*_complaint_counts(authors_as="unique_complainers"))
     silence = {"complaint_category": "No Complaints", "total_complaints": 0, "unique_complainers": 0}
     return sold.join(F.broadcast(heard), ["region", "category"], "left").fillna(silence)
 
 
-def sales_vs_complaints(sales: DataFrame, tweets: DataFrame) -> DataFrame:
+def sales_vs_complaints(sales: DataFrame, tweets: DataFrame, totals: Totals | None = None) -> DataFrame:
     """Each category's sales beside its complaints. ``order_count`` and both ratios count order lines."""
-    sold = sales.groupBy("category").agg(
-        *_sales_totals(lines_as="order_count"),
-        F.avg("discount").alias("avg_discount"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    totals = totals or Totals.of(sales, tweets)
+    sold = totals.sold_by_category.select(
+        "category", "total_sales", "total_profit", "order_count", "avg_discount", "unique_customers"
     )
-    heard = (
-        tweets.where(has_known_product())
-        .groupBy(F.col("product_category").alias("category"))
-        .agg(*_complaint_counts(authors_as="complaint_customers"), *severity_counts())
+    heard = totals.heard_by_product.where(has_known_product()).select(
+        F.col("product_category").alias("category"),
+        "total_complaints",
+        F.col("authors").alias("complaint_customers"),
+        "negative_complaints",
+        "defect_complaints",
     )
     return compare_categories(sold, heard)
 
@@ -103,16 +147,26 @@ class Tables:
     sales: DataFrame
     tweets: DataFrame
     regions: RegionRule = HOME_REGIONS
+    totals: Totals | None = None
+
+    @contextmanager
+    def prepared_for(self, names: Collection[str]) -> Iterator[Tables]:
+        """The same tables, with silver added up beforehand if those named would scan both its tables repeatedly."""
+        if "gold.regional_analysis" in names and "gold.sales_vs_complaints" in names:
+            with shared_totals(self.sales, self.tweets) as totals:
+                yield replace(self, totals=totals)
+        else:
+            yield self
 
     def compute(self, name: str) -> DataFrame:
         """The rows of the table with that lake name."""
         match name:
             case "gold.product_complaints":
-                return product_complaints(self.tweets)
+                return product_complaints(self.tweets, self.totals)
             case "gold.regional_analysis":
-                return regional_analysis(self.sales, self.tweets, self.regions)
+                return regional_analysis(self.sales, self.tweets, self.regions, self.totals)
             case "gold.sales_vs_complaints":
-                return sales_vs_complaints(self.sales, self.tweets)
+                return sales_vs_complaints(self.sales, self.tweets, self.totals)
             case "gold.tweets_detail":
                 return tweets_detail(self.tweets)
         raise ValueError(f"{name} is not a gold table")
@@ -126,10 +180,25 @@ def severity_counts() -> list[Column]:
     ]
 
 
-def _sales_totals(lines_as: str) -> list[Column]:
-    sums = [F.sum(amount).alias(f"total_{amount}") for amount in ("sales", "profit")]
-    return [*sums, F.count("*").alias(lines_as)]
+def _sales_totals(margin: Column | str = "profit_margin", customer: Column | str = "customer_id") -> list[Column]:
+    return [
+        *(F.sum(amount).alias(f"total_{amount}") for amount in ("sales", "profit")),
+        F.count("*").alias("order_count"),
+        F.avg("discount").alias("avg_discount"),
+        F.avg(margin).alias("avg_profit_margin"),
+        F.count_distinct(customer).alias("unique_customers"),
+    ]
+
+
+def _complaint_counts() -> list[Column]:
+    return [F.count("*").alias("total_complaints"), F.count_distinct("author_id").alias("authors")]
 
 
-def _complaint_counts(authors_as: str) -> list[Column]:
-    return [F.count("*").alias("total_complaints"), F.count_distinct("author_id").alias(authors_as)]
+def _sold_at_both_levels(sales: DataFrame) -> DataFrame:
+    """Sales by region and category, with margins, and each category's subtotal, with its customers."""
+    subtotal = F.col("is_subtotal")
+    figures = _sales_totals(F.when(~subtotal, F.col("profit_margin")), F.when(subtotal, F.col("customer_id")))
+    # Grouping sets would give subtotals a null region, and Spark aggregates null keys on a slower path.
+    region = F.when(subtotal, "").otherwise(F.col("region")).alias("region")
+    levels = sales.withColumn("is_subtotal", F.explode(F.lit([False, True])))
+    return levels.groupBy("is_subtotal", region, "category").agg(*figures)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -65,18 +65,15 @@ class Build:
                 return stored.stage(silver.clean_sales(given, is_stored=True), notes)
             return stored.stage(silver.clean_tweets(given, self.rules, to_store=True), notes)
 
-        return self._stage(SILVER_TABLES, stage)
+        return self._stage(self._missing(SILVER_TABLES), stage)
 
     def stage_gold(self, names: Iterable[str] = GOLD_TABLES) -> list[Version]:
         """Write the named gold tables that this run lacks or made from older silver, without committing them."""
         sales, tweets = (self.lake.table(name).committed() for name in SILVER_TABLES)
-        tables = gold.Tables(sales.read(), tweets.read(), self.regions)
-        return self._stage(
-            names,
-            lambda name, stored, notes: stored.stage(tables.compute(name), notes),
-            sales_version=sales.number,
-            tweets_version=tweets.number,
-        )
+        sources = {"sales_version": sales.number, "tweets_version": tweets.number}
+        due = self._missing(names, **sources)
+        with gold.Tables(sales.read(), tweets.read(), self.regions).prepared_for(due) as tables:
+            return self._stage(due, lambda name, stored, notes: stored.stage(tables.compute(name), notes), **sources)
 
     @cached_property
     def attempt(self) -> int:
@@ -84,14 +81,17 @@ class Build:
         notes = [self.lake.table(name).current().notes for name in BUILT_TABLES]
         return 1 + max((note["attempt"] for note in notes if note.get("run_id") == self.run_id), default=0)
 
-    def _stage(
-        self, names: Iterable[str], stage: Callable[[str, Version, Notes], Version], **sources: int
-    ) -> list[Version]:
+    def _missing(self, names: Iterable[str], **sources: int) -> dict[str, Version]:
+        """The current version of each table that this run has not yet made from those sources."""
         origin = {"run_id": self.run_id, **sources}
-        notes = {**origin, "attempt": self.attempt}
         stored = {name: self.lake.table(name).current() for name in names}
-        missing = [name for name, version in stored.items() if not origin.items() <= version.notes.items()]
-        return side_by_side(self.lake.spark, lambda name: stage(name, stored[name], notes), missing)
+        return {name: version for name, version in stored.items() if not origin.items() <= version.notes.items()}
+
+    def _stage(
+        self, missing: Mapping[str, Version], stage: Callable[[str, Version, Notes], Version], **sources: int
+    ) -> list[Version]:
+        notes = {"run_id": self.run_id, **sources, "attempt": self.attempt}
+        return side_by_side(self.lake.spark, lambda name: stage(name, missing[name], notes), missing)
 
 
 def commit_all(staged: Iterable[Version]) -> None:

@@ -81,7 +81,6 @@ def _update_silver(lake: Lake, feed: Feed, rules: KeywordRules) -> None:
 
 def _update_gold(lake: Lake) -> None:
     sales, tweets = (lake.table(name).committed() for name in SILVER_TABLES)
-    tables = gold.Tables(sales.read(), tweets.read())
     stored = {name: lake.table(name).current() for name in GOLD_TABLES}
 
     def sources(name: str) -> dict[str, int]:
@@ -89,6 +88,8 @@ def _update_gold(lake: Lake) -> None:
         return {"tweets_version": tweets.number, **sold}
 
     stale = [name for name in GOLD_TABLES if not sources(name).items() <= stored[name].notes.items()]
-    commit_all(side_by_side(lake.spark, lambda name: stored[name].stage(tables.compute(name), sources(name)), stale))
+    with gold.Tables(sales.read(), tweets.read()).prepared_for(stale) as tables:
+        staged = side_by_side(lake.spark, lambda name: stored[name].stage(tables.compute(name), sources(name)), stale)
+    commit_all(staged)
     for name in stored.keys() - stale:
         stored[name].show_in_catalog()

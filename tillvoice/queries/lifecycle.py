@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.layers.bronze import decode
-from tillvoice.operators.frames import stack
+from tillvoice.operators.frames import local_table, stack
 from tillvoice.plans import history, load, scheduled
 from tillvoice.plans.build import GOLD_TABLES, Build
 from tillvoice.queries.ingestion import FIRST_LOAD_TIME
@@ -18,7 +18,7 @@ from tillvoice.reports.sales import restatement
 from tillvoice.schemas import FEEDS, SALES
 from tillvoice.session import side_by_side
 from tillvoice.sources.catalog import register_gold
-from tillvoice.sources.lake import Lake
+from tillvoice.sources.lake import Lake, Version
 from tillvoice.sources.scratch import materialise
 from tillvoice.sources.topics import as_it_stood
 from tillvoice.streaming.layers import stream_sales_vs_complaints
@@ -36,13 +36,21 @@ def incremental_lake_run(spark: SparkSession, data_dir: str, first_load: datetim
     lake, database, whole = new_lake(spark), new_database_name(), topics(spark, data_dir)
     _build_from_landed(lake, data_dir)
     register_gold(lake, database)
+    counted: dict[str, tuple[Version, DataFrame]] = {}
 
-    def read(name: str) -> DataFrame:
-        return spark.table(name.replace("gold", database, 1)) if name in GOLD_TABLES else lake.read(name)
+    def describe(name: str) -> DataFrame:
+        if name in GOLD_TABLES:
+            return runs.table_totals(name, spark.table(name.replace("gold", database, 1)))
+        if name in counted:
+            return runs.totals_since(name, lake.table(name).committed(), *counted[name])
+        return runs.table_totals(name, lake.read(name))
 
     def totals(run: int) -> DataFrame:
-        tables = stack(runs.table_totals(name, read(name)) for name in scheduled.ALL_TABLES)
-        return materialise(tables.select(F.lit(run).alias("run_number"), "*"), "run-totals")
+        tables = stack(map(describe, scheduled.ALL_TABLES))
+        stored = materialise(tables.select(F.lit(run).alias("run_number"), "*"), "run-totals")
+        for row in stored.drop("run_number").collect():
+            counted[row.table_name] = lake.table(row.table_name).committed(), local_table(spark, [row], tables.schema)
+        return stored
 
     after = [totals(0)]
     for messages in ({name: as_it_stood(topic, first_load) for name, topic in whole.items()}, whole, whole):

@@ -10,7 +10,7 @@ from tillvoice.layers.gold import CELL
 from tillvoice.operators.frames import stack
 from tillvoice.reports.quality import value_profile
 from tillvoice.schemas import FEEDS, SALES, Feed
-from tillvoice.sources.lake import Lake
+from tillvoice.sources.lake import Lake, Version
 from tillvoice.sources.topics import header_value
 
 
@@ -88,6 +88,22 @@ def table_totals(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def totals_since(name: str, version: Version, earlier: Version, known: DataFrame) -> DataFrame:
+    """``table_totals`` of a version, given those ``known`` for an earlier one.
+
+    A table that has not changed is not read, and one that has only grown is read for its new rows. Any other is
+    added up afresh, since taking an amount back out of a sum of doubles would leave a trace.
+    """
+    if version.number == earlier.number:
+        return known
+    changes = None if version.superseded else version.changes_since(earlier)
+    if not changes:
+        return table_totals(name, version.read())
+    both = known.unionByName(table_totals(name, changes.added)).coalesce(1)
+    sums = [F.sum(total).alias(total) for total in known.drop("table_name").columns]
+    return both.agg(F.lit(name).alias("table_name"), *sums)
+
+
 def totals_in_place(lake: Lake, locations: Mapping[str, str]) -> DataFrame:
     """The format, width and control totals of each table, as a reader finds them that knows only its folder."""
 
