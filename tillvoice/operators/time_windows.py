sales_line_history: search for resent lines once for both tables

Symptom: Starting a history took six passes over the lines, and an update scanned each of its two tables two or three times.
Evidence: On 73,000 landed lines and 15,000 messages the query read 1,134,779 rows in 75 stages.
Fix: One search for resent lines serves messages and versions. A line with a single message goes straight to both tables, and stored versions are looked up only for lines that had stored messages.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1288 -> 1312 s, shuffle 1.12 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.74 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 191 -> 191 MB; at 6 GB of input CPU 4814 -> 3821 s, shuffle 6.78 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 22.67 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1478 -> 989 s, shuffle 1.13 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 191 -> 191 MB.

@@ -61,15 +61,16 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta, sums: Sequence[st
 
 
 def number_changes(
-    states: DataFrame, keys: Sequence[str], time: str, block: timedelta = timedelta(days=1)
+    states: DataFrame, keys: Sequence[str], time: str, block: timedelta = timedelta(days=1), keys_repeat: bool = False
 ) -> DataFrame:
     """The rows that differ, in more than ``time``, from their key's row before; nulls are equal.
 
     Adds ``number``, from 1, and ``until``, the time of the key's next change. A key has one row per time. Changes
     are found within blocks of time, and only the first and last of each block meet the key's others. A key's only
     row is its first change wherever it lies. ``states`` is read more than once, so it should come from stored tables.
+    If nearly all ``keys_repeat``, it is read once, and no rows are set apart; the result is the same.
     """
-    repeated, single = split_by_repeats(states, keys)
+    repeated, single = (states, states.where(F.lit(False))) if keys_repeat else split_by_repeats(states, keys)
     fields, state = states.drop(time).columns, F.col("_state")
     block_number = F.floor(F.unix_seconds(time) / block.total_seconds())
     within = Window.partitionBy(*keys, "_block").orderBy(time)

@@ -2,7 +2,8 @@
 
 Two tables are kept. ``MESSAGES`` has each line's deciding message at every message time, unchanged resends
 included, because a late message can slip in before one of those and make it a change after all. ``VERSIONS`` is
-derived from it, for just the lines that a batch touches.
+derived from it, for just the lines that a batch touches. A line with a single message has no tie to settle and
+no change to find, so one search for such lines serves both tables.
 """
 
 from datetime import datetime
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tillvoice.layers import silver
 from tillvoice.layers.silver import SALES_KEY
 from tillvoice.operators.dedup import keep_greatest, split_by_repeats
+from tillvoice.operators.frames import stack
 from tillvoice.operators.time_windows import number_changes
 from tillvoice.plans.merges import winners
 from tillvoice.schemas import ORDER_FIELDS, SALES
@@ -34,24 +36,26 @@ def record_sales(bronze: DataFrame, lake: Lake, notes: Notes | None = None) -> N
     """
     messages, versions = lake.table(MESSAGES), lake.table(VERSIONS)
     if not messages.current().number:
-        first = messages.overwrite(_settle_ties(_sale_messages(bronze)))
-        versions.overwrite(line_versions(first.read()), notes)
+        repeated, single = split_by_repeats(_sale_messages(bronze), SALES_KEY)
+        with (
+            materialised(repeated, "resent-lines") as resent,
+            materialised(_settle_ties(resent), "line-messages") as known,
+        ):
+            messages.overwrite(single.unionByName(known))
+            versions.overwrite(_only_versions(single).unionByName(line_versions(known, are_resent=True)), notes)
         return
 
     with (
         materialised(_sale_messages(bronze), "history-messages") as sent,
-        materialised(_settle_ties(sent), "history-batch") as arrivals,
-        merging(messages, arrivals, _MOMENT, match_by=SALES_KEY) as earlier,
+        merging(messages, sent, _MOMENT, match_by=SALES_KEY) as earlier,
     ):
-        contested, new = earlier.split(arrivals)
-        won = winners(contested, earlier.matched, _MOMENT, SALES)
-        earlier.upsert(won.unionByName(new))
-        of_these_lines = deciding_messages(earlier.matched.unionByName(won)).unionByName(new)
-        with (
-            materialised(of_these_lines, "line-messages") as known,
-            merging(versions, arrivals, [*SALES_KEY, "version_number"], match_by=SALES_KEY) as merge,
-        ):
-            merge.replace_with(line_versions(known), notes)
+        # Each matched message shares its line with one that was sent now, so the single ones are all of new lines.
+        repeated, single = split_by_repeats(sent.unionByName(earlier.matched), SALES_KEY)
+        with materialised(deciding_messages(repeated), "line-messages") as known:
+            contested, new = earlier.split(known)
+            earlier.upsert(stack([winners(contested, earlier.matched, _MOMENT, SALES), new, single]))
+            with earlier.followed_by(versions, [*SALES_KEY, "version_number"], SALES_KEY) as merge:
+                merge.replace_with(line_versions(known, are_resent=True), notes, unmatched=_only_versions(single))
 
 
 def deciding_messages(bronze: DataFrame) -> DataFrame:
@@ -69,10 +73,26 @@ def _settle_ties(stored: DataFrame) -> DataFrame:
     return single.unionByName(deciding_messages(tied))
 
 
-def line_versions(messages: DataFrame) -> DataFrame:
-    """From stored ``deciding_messages``: a row, typed as in silver, for each change of a line."""
-    states = silver.enrich_sales(messages).select(*ORDER_FIELDS, F.col("kafka_timestamp").alias("valid_from"))
-    return number_changes(states, SALES_KEY, "valid_from").select(
+def line_versions(messages: DataFrame, are_resent: bool = False) -> DataFrame:
+    """From stored ``deciding_messages``: a row, typed as in silver, for each change of a line.
+
+    If the lines ``are_resent``, no scan is spent on looking for those with a single message.
+    """
+    return _as_versions(number_changes(_states(messages), SALES_KEY, "valid_from", keys_repeat=are_resent))
+
+
+def _only_versions(messages: DataFrame) -> DataFrame:
+    """``line_versions`` of lines that have a single message each."""
+    never = F.lit(None).cast(messages.schema["kafka_timestamp"].dataType)
+    return _as_versions(_states(messages).withColumns({"number": F.lit(1), "until": never}))
+
+
+def _states(messages: DataFrame) -> DataFrame:
+    return silver.enrich_sales(messages).select(*ORDER_FIELDS, F.col("kafka_timestamp").alias("valid_from"))
+
+
+def _as_versions(changes: DataFrame) -> DataFrame:
+    return changes.select(
         *ORDER_FIELDS,
         F.col("number").cast("int").alias("version_number"),
         "valid_from",

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.frames import join_nulls_equal, key_hashes, no_rows, split_by_hashes
+from tillvoice.operators.frames import join_nulls_equal, key_hashes, no_rows, split_by_hashes, stack
 from tillvoice.sources.lake import ORIGIN, Notes, Table, Version
 from tillvoice.sources.scratch import materialised
 
@@ -52,6 +52,7 @@ def merging(
             wanted = batch.select(*match_by)
             if is_large:
                 rows, wanted = (split_by_hashes(side, shared, match_by)[0].hint("merge") for side in (rows, wanted))
+                wanted = wanted if set(match_by) == set(keys) else wanted.distinct()
             return join_nulls_equal(rows, wanted, match_by, "semi")
 
         stored = scratch.enter_context(_looked_up(version, concerned or sharing_keys, places))
@@ -127,20 +128,40 @@ class Merge:
         contested, new = split_by_hashes(rows, key_hashes(self._stored, self.keys), self.keys)
         return contested.hint("merge"), new
 
+    @contextmanager
+    def followed_by(self, table: Table, keys: Sequence[str], match_by: Sequence[str]) -> Iterator[Merge]:
+        """A merge into a table that is derived from this one, and so can match the batch only where this one did."""
+
+        def sharing_keys(rows: DataFrame) -> DataFrame:
+            if self._is_large:
+                rows = split_by_hashes(rows, key_hashes(self._stored, match_by), match_by)[0].hint("merge")
+            return join_nulls_equal(rows, self._stored.select(*match_by), match_by, "semi")
+
+        version = table.current()
+        with _looked_up(version, sharing_keys) as stored:
+            if stored is None:
+                yield Merge(version, keys, no_rows(table.spark, version.schema))
+            else:
+                yield Merge(version, keys, stored, self._is_large)
+
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Commit ``rows``, each in place of the matched row with its key. Other matched rows stay."""
         staged = self.version.amend(rows, notes=notes)
         added_keys, _ = self.split(staged.read_added().select(*self.keys))
         return self._commit(staged, join_nulls_equal(self._stored, added_keys, self.keys, "semi"))
 
-    def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Commit ``rows`` in place of all matched rows. One that is stored already is not written again."""
+    def replace_with(self, rows: DataFrame, notes: Notes | None = None, unmatched: DataFrame | None = None) -> Version:
+        """Commit ``rows`` in place of all matched rows. One that is stored already is not written again.
+
+        Further rows that are known to be ``unmatched`` are added without being compared.
+        """
+        unmatched = rows.where(F.lit(False)) if unmatched is None else unmatched
         if not self.has_matches:
-            return self.upsert(rows, notes)
+            return self._commit(self.version.amend(rows.unionByName(unmatched), notes=notes), self._stored)
         with materialised(rows, "merged-rows") as rows:
             contested, new = self.split(rows)
             changed = join_nulls_equal(contested, self.matched, rows.columns, "anti")
-            staged = self.version.amend(changed.unionByName(new), notes=notes)
+            staged = self.version.amend(stack([changed, new, unmatched]), notes=notes)
             return self._commit(staged, join_nulls_equal(self._stored, contested, rows.columns, "anti"))
 
     def _commit(self, staged: Version, replaced: DataFrame) -> Version:
